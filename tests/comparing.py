@@ -46,7 +46,7 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple], in_orde
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: pa.Table, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, name: str, data_dir: str, any_order=False) -> None:
     """A result must have the columns, types and rows of its SQL statement, and its order if any."""
     with duck(data_dir) as connection:
         expected = connection.sql(expected_sql(name)).to_arrow_table()
@@ -55,7 +55,7 @@ def assert_matches_sql(result: pa.Table, name: str, data_dir: str) -> None:
     result, expected = result.select(stable), expected.select(stable)
     assert _types(result) == _types(expected), f"{_types(result)} instead of {_types(expected)}"
     is_sorted = re.search(r"^ORDER BY", statements()[name], re.MULTILINE) is not None
-    assert_same_rows(_tuples(result), _tuples(expected), in_order=is_sorted)
+    assert_same_rows(_tuples(result), _tuples(expected), in_order=is_sorted and not any_order)
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

@@ -65,7 +65,7 @@ def large_tables() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
-    return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_rows(seed=7))
+    return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_rows())
 
 
 @pytest.fixture(scope="session")

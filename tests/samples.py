@@ -122,7 +122,7 @@ _TEXT_ACCOUNTS = [None, "", "0", "00", "UNKNOWN", "M5"]
 _CATEGORIES = [None, "Bags", "Toys", "Uncategorised", ""]
 
 
-def awkward_rows(seed: int) -> dict[str, list[dict]]:
+def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     """Tables full of ties, copies, hot keys, late rows and the odd values above."""
     rng = random.Random(seed)
     shop = _invoices(rng, count=260)
@@ -202,7 +202,9 @@ def _invoices(rng: random.Random, count: int, first_code: int = 100) -> list[dic
                 undone = {"invoiceno": f"C{number}", "quantity": -sale["quantity"]}
                 rows.append(sale | undone | {"invoicedate": sale["invoicedate"] + delay})
     for row in rows:
-        row.update({name: rng.choice(odd) for name, odd in _ODD_VALUES.items() if rng.random() < 0.06})
+        for name, odd_values in _ODD_VALUES.items():
+            if rng.random() < 0.06:
+                row[name] = rng.choice(odd_values)
     return rows
 
 

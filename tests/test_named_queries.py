@@ -18,12 +18,13 @@ SESSIONS = {"medium_tables": "spark", "awkward_tables": "strained", "empty_table
 
 @pytest.fixture(scope="module")
 def results(request) -> dict[tuple[str, str], Future]:
-    """The result of each selected test. On small data the queries mostly wait, so several run at once."""
+    """Each selected test's result. Small queries mostly wait, so several run at once."""
 
     def run(name, session, data_dir):
         return QUERIES[name](session, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {
             (case["name"], case["tables"]): pool.submit(

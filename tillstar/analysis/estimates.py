@@ -125,7 +125,7 @@ def approx_market_reach(spark: SparkSession, data_dir: str, target: str | None =
     store = Store(spark, target or new_folder(spark, "reach"))
     store.save_results(monthly_reach=monthly_reach_sketches(shop_lines(spark, data_dir)))
     store.commit()
-    return reach_by_period(store.read_result("monthly_reach"))
+    return reach_by_period(store.read_named("monthly_reach"))
 
 
 @query

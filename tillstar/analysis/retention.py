@@ -80,7 +80,7 @@ def winback_candidates(lines: DataFrame, as_of: date, rule: ChurnRule = DEFAULT_
         F.min_by("stock_code", spend_rank).alias("top_code"),
     )
     lapsed = materialize(customers.where(rule.is_met(F.col("days_silent"), F.col("cents"))))
-    ranked, _ = number_rows(lapsed, [F.desc("cents"), "customer_id"], "priority")
+    ranked = number_rows(lapsed, [F.desc("cents"), "customer_id"], "priority")
     return ranked.select(
         "customer_id",
         "priority",
@@ -208,7 +208,7 @@ def winback_list(spark: SparkSession, data_dir: str, target: str | None = None)
     store = Store(spark, target or new_folder(spark, "campaign"))
     store.save_results(winback_list=winback_candidates(shop_lines(spark, data_dir), REPORT_DATE))
     store.commit()
-    return store.read_result("winback_list")
+    return store.read_named("winback_list")
 
 
 @query

@@ -86,8 +86,8 @@ def reversal_pairs(lines: DataFrame) -> DataFrame:
     returns = numbered.where(~is_sale()).selectExpr(
         *key, "k", "row_id AS return_row_id", "invoice_date AS returned_at"
     )
-    pairs = numbered.where(is_sale()).join(returns, [*key, "k"]).where("returned_at >= invoice_date")
-    return pairs.select(
+    pairs = numbered.where(is_sale()).join(returns, [*key, "k"])
+    return pairs.where("returned_at >= invoice_date").select(
         F.col("row_id").alias("sale_row_id"),
         "return_row_id",
         "customer_id",
@@ -100,7 +100,7 @@ def reversal_pairs(lines: DataFrame) -> DataFrame:
 
 def large_reversals(lines: DataFrame, min_amount: int = LARGE_REVERSAL) -> DataFrame:
     """The :func:`reversal_pairs` whose sale is worth at least ``min_amount``, materialized."""
-    # Lines that compete for a partner all have the same absolute revenue, so small ones can go first.
+    # Lines that compete for a partner have the same absolute revenue, so small ones can go first.
     large = lines.where(F.abs("revenue_cents") >= min_amount * 100)
     return materialize(reversal_pairs(large).where(F.col("amount") >= min_amount))
 

@@ -96,7 +96,9 @@ def migration(lines: DataFrame, start: date, end: date) -> DataFrame:
         so_far = metrics(lines.where(F.col("full_date") <= day), day).drop("segment")
         return scores(so_far).select("customer_id", "standard_segment", "monetary")
 
-    before, after = concurrently(lines.sparkSession, partial(standing, start), partial(standing, end))
+    before, after = concurrently(
+        lines.sparkSession, partial(standing, start), partial(standing, end)
+    )
     return (
         after.toDF("customer_id", "to_segment", "spent")
         .join(before.toDF("customer_id", "from_segment", "spent_before"), "customer_id", "left")
@@ -133,7 +135,7 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's three quintiles, with the established, inverted label and a corrected one."""
+    """Each customer's three quintiles, with the established inverted label and a corrected one."""
     return _shop_scores(spark, data_dir).drop(*METRICS)
 
 

@@ -25,13 +25,21 @@ def ten_thousandths(price: Column) -> Column:
 
 
 def line_revenue_cents(quantity: Column, price: Column) -> Column:
-    """Quantity times the four-decimal price, half-even to cents; null if it cannot be stored.
+    """Quantity times the four-decimal price, half-even to cents.
 
-    Within the limits every intermediate value is far below 2**53, so doubles give the exact result.
+    Where :func:`is_storable` holds, every intermediate value is far below 2**53, so doubles give
+    the exact result.
     """
-    cents = F.rint(quantity * ten_thousandths(price) / 100)
-    storable = (F.abs(price) < PRICE_LIMIT) & (F.abs(cents) < REVENUE_LIMIT * 100)
-    return F.when(storable, cents.cast("bigint"))
+    return F.rint(quantity * ten_thousandths(price) / 100).try_cast("bigint")
+
+
+def is_storable(quantity: Column, price: Column) -> Column:
+    """Whether a line's price and revenue are within the limits. A NaN price is not."""
+    # Rounding the price moves revenue by far less than a thousandth of the limit, so only lines
+    # that come closer than that need the exact test.
+    well_within = F.abs(quantity * price) < REVENUE_LIMIT * 0.999
+    within = F.abs(line_revenue_cents(quantity, price).cast("double")) < REVENUE_LIMIT * 100
+    return (price > -PRICE_LIMIT) & (price < PRICE_LIMIT) & (well_within | within)
 
 
 def stored_price(price: Column) -> Column:

@@ -20,7 +20,7 @@ def at_most_percent(part: Column, whole: Column, limit: int) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """The quotient of two whole numbers or amounts, half-up to ``scale`` places.
 
-    Decimal division already rounds once, and rounding again could cross a halfway point.
+    A decimal quotient is already rounded, and rounding it again could cross a halfway point.
     Cutting the quotient off one place further first cannot.
     """
     shift = 10 ** (scale + 1)

@@ -54,7 +54,7 @@ def predict_product_category(
     columns = ("stock_code", "known_category", "split", "predicted_category")
     if examples.isEmpty():
         publish_model(store, {"pipeline": None}, {"accuracy": None})
-        return products.withColumn("predicted_category", F.lit(None).cast("string")).select(*columns)
+        return products.withColumn("predicted_category", F.expr("string(NULL)")).select(*columns)
 
     model = fit_classifier(examples)
     predictions = model.transform(products).select(*columns)

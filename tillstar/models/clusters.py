@@ -20,7 +20,7 @@ _LOGGED = [f"log1p(greatest(double({metric}), 0))" for metric in rfm.METRICS]
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """The mean and standard deviation of each logged metric, and the centres in the scaled space."""
+    """Each logged metric's mean and standard deviation, and the centres in the scaled space."""
 
     means: Sequence[float]
     deviations: Sequence[float]

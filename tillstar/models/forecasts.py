@@ -112,7 +112,7 @@ def forecast_product_demand(
     predictions, model = product_demand(shop_lines(spark, data_dir), cutoff)
     store = Store(spark, target or new_folder(spark, "demand-forecast"))
     store.save_results(forecasts=predictions)
-    forecasts = store.read_result("forecasts")
+    forecasts = store.read_named("forecasts")
     scores = forecasts.selectExpr(
         "sum(abs(forecast_units - actual_units)) AS absolute_error",
         "sum(abs(previous_units - actual_units)) AS absolute_error_of_previous_period",

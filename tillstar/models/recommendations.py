@@ -23,7 +23,7 @@ from tillstar.warehouse.lines import is_known_customer, is_product, is_sale, sho
 
 PROPAGATION_PASSES = 2
 
-# Purchases added to every group's volume, so that a tiny group's shares are not taken at face value.
+# Purchases added to each group's volume, so that a tiny group's shares count for less.
 VOLUME_PRIOR = 100
 
 # Taste labels are non-negative hashes, which leaves this one free for the general shelf.
@@ -48,7 +48,7 @@ def taste_groups(purchases: DataFrame, passes: int = PROPAGATION_PASSES) -> Data
 
 
 def unbought_favourites(purchases: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` products on each of a customer's two shelves that they have not bought."""
+    """The first ``count`` unbought products on each of a customer's two shelves."""
     placed = lookup(purchases, tastes, ["customer_id"], spread=["stock_code"]).select(
         *_PAIR, F.explode(F.array("taste", F.lit(GENERAL_SHELF))).alias("shelf")
     )
@@ -87,11 +87,10 @@ def recommend(lines: DataFrame, cutoff: date, target: str, count: int = 10) -> D
 
     store = Store(lines.sparkSession, target)
     store.save_results(recommendations=best_offers(favourites, count), taste_groups=tastes)
-    offers = store.read_result("recommendations")
+    offers = store.read_named("recommendations")
     best_sellers = best_offers(favourites.where(F.col("shelf") == GENERAL_SHELF), count)
-    hits, best_seller_hits = concurrently(
-        store.spark, *(rows.join(later, _PAIR, "left_semi").count for rows in (offers, best_sellers))
-    )
+    count_hits = (rows.join(later, _PAIR, "left_semi").count for rows in (offers, best_sellers))
+    hits, best_seller_hits = concurrently(store.spark, *count_hits)
     model = {"passes": PROPAGATION_PASSES, "volume_prior": VOLUME_PRIOR}
     publish_model(store, model, {"hits": hits, "best_seller_hits": best_seller_hits})
     return offers
@@ -125,12 +124,12 @@ def _front_places(owned: DataFrame, count: int) -> DataFrame:
     Whoever owns n of the first d places, with n + count <= d, has ``count`` free ones among the
     first n + count. A reseller who owns nearly everything gets the whole shelf, over many tasks.
     """
-    within = [F.count_if(F.col("place") <= count * factor) for factor in (2, 8, 64)]
-    enough = (F.when(n + count <= count * factor, n) for n, factor in zip(within, (2, 8, 64)))
+    owned_within = {d: F.count_if(F.col("place") <= d) for d in (2 * count, 8 * count, 64 * count)}
+    enough = (F.when(n + count <= d, n) for d, n in owned_within.items())
     depths = owned.groupBy("customer_id", "shelf").agg(
         (F.coalesce(*enough, F.count("*")) + count).alias("depth")
     )
-    stretches = depths.withColumn("start", F.expr(f"explode(sequence(1L, depth, {_PLACES_PER_ROW}))"))
+    stretches = depths.selectExpr("*", f"explode(sequence(1L, depth, {_PLACES_PER_ROW})) AS start")
     return stretches.repartition("customer_id", "shelf", "start").selectExpr(
         "customer_id",
         "shelf",

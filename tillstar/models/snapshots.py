@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.storage.workspace import materialize
@@ -67,15 +67,16 @@ def take_snapshots(
         "_next": f"age BETWEEN {-horizon} AND -1",
         **{f"_{name}": f"age BETWEEN 0 AND {days - 1}" for name, days in _windows(horizon).items()},
     }
-    totals: list[Column] = [
+    totals = [
         F.expr(f"sum(if({within}, {value}, 0)) AS {name}{suffix}")
         for suffix, within in periods.items()
         for name, value in (("days", "1"), ("lines", "lines"), ("amount", "amount"))
     ]
+    recency = F.expr("min(age) FILTER (WHERE age >= 0)")
     rows = (
         lagged.withColumn("age", F.expr("before_cutoff - lag"))
         .groupBy(entity, "lag")
-        .agg(F.expr("min(if(age >= 0, age, NULL)) AS recency"), F.max("age").alias("tenure"), *totals)
+        .agg(recency.alias("recency"), F.max("age").alias("tenure"), *totals)
     )
     return Snapshots(materialize(rows.where("days > 0")), horizon)
 

@@ -47,7 +47,7 @@ def frequent_itemsets(
     held = materialize(rows.select(basket, item).toDF("basket", "item").distinct())
     supports = held.groupBy("item").agg(F.count("*").alias("baskets"))
     common = supports.where(F.col("baskets") >= min_baskets)
-    (items, _), sizes = concurrently(
+    items, sizes = concurrently(
         rows.sparkSession,
         lambda: number_rows(common, ["baskets", "item"], "item_1"),
         lambda: materialize(held.groupBy("basket").count()),
@@ -82,7 +82,7 @@ def frequent_itemsets(
 
 
 def _tails(found: DataFrame, prefix: Sequence[str], baskets_per_task: int) -> DataFrame:
-    """For each found set, the ``tail`` of later items that also extend its parent in that basket."""
+    """Per found set, the ``tail`` of later items that also extend its parent in that basket."""
     *parent, last = prefix
     pieces = F.ceil(F.col("baskets") / baskets_per_task).alias("pieces")
     siblings = found.groupBy("basket", *parent).agg(
@@ -103,7 +103,7 @@ def _tails(found: DataFrame, prefix: Sequence[str], baskets_per_task: int) -> Da
 
 
 def _count_extensions(tails: DataFrame, slots: Sequence[str], at_least: int) -> DataFrame:
-    """Count the extensions of each prefix; those in fewer than ``at_least`` baskets may be left out.
+    """Count each prefix's extensions; those in fewer than ``at_least`` baskets may be left out.
 
     Tails travel to their prefix as compact arrays and are opened only there, so the many rare
     extensions are counted and dropped without ever being shuffled.

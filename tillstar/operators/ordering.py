@@ -39,23 +39,20 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> tuple[DataFrame, int]:
-    """Number rows densely from ``after + 1`` in an order without ties.
-
-    Returns the numbered rows and their count.
-    """
+def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
+    """Number rows densely from ``after + 1`` in an order without ties. The result is stored."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(
-        in_order.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    extents = sorted(sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect())
-    shifts = [0] * (extents[-1][0] + 1 if extents else 1)
-    count = 0
-    for number, first_id, size in extents:
-        shifts[number] = after + count + 1 - first_id
-        count += size
+    labels = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(labels))
+    # The ids are consecutive within a slice, and start from 0 in the first.
+    shifts = [after + 1] * max(sliced.rdd.getNumPartitions(), 1)
+    if len(shifts) > 1:
+        extents = sliced.groupBy(_SLICE).agg(F.min(name), F.count("*"))
+        for number, first_id, size in sorted(extents.collect()):
+            shifts[number] = after + 1 - first_id
+            after += size
     shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[{_SLICE}]")
-    return sliced.withColumn(name, F.col(name) + shift).drop(_SLICE), count
+    return sliced.withColumn(name, F.col(name) + shift).drop(_SLICE)
 
 
 def with_tiles(
@@ -66,8 +63,8 @@ def with_tiles(
     The measures are stacked, so that a single sort ranks them all.
     """
     stacked = rows.select("*", F.posexplode(F.array(*measures.values())).alias("_which", "_value"))
-    numbered, stacked_count = number_rows(stacked, ["_which", "_value", unique_key], "_number")
-    count = stacked_count // len(measures)
+    numbered = number_rows(stacked, ["_which", "_value", unique_key], "_number")
+    count = numbered.count() // len(measures)
     size, larger_tiles = divmod(count, tiles)
     before = f"(_number - 1 - _which * {count}L)"
     tile = F.expr(

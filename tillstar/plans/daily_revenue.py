@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import from_cents
+from tillstar.functions.money import total_revenue
 from tillstar.registry import query
 from tillstar.sources.batches import OPERATIONAL_CUTS, split_by_arrival
 from tillstar.sources.operational import transactions_to_raw
 from tillstar.sources.tables import read_table
 from tillstar.storage.store import Store, Table, month_of
-from tillstar.storage.totals import merged_totals, record_new_keys, sums_of
+from tillstar.storage.totals import add_to_totals, count_new_keys
 from tillstar.storage.workspace import new_folder
 from tillstar.warehouse.lines import is_sale, to_lines
 
@@ -44,24 +44,19 @@ def apply_batch(lines: DataFrame, target: str, batch: int) -> None:
     applied = store.state.setdefault("daily_revenue_batches", [])
     if batch in applied:
         return
-    sales = lines.where(is_sale())
-    amounts = sales.select(
-        "full_date",
-        F.col("quantity").alias("total_units_sold"),
-        from_cents(F.col("revenue_cents")).alias("total_revenue"),
+    orders = lines.where(is_sale()).groupBy(*COUNTED_ORDERS.key)
+    amounts = orders.agg(
+        F.sum("quantity").alias("total_units_sold"),
+        total_revenue().alias("total_revenue"),
         F.lit(batch).alias("first_batch"),
         F.lit(batch).alias("last_batch"),
     )
-    orders = record_new_keys(store, COUNTED_ORDERS, sales)
-    changes = amounts.unionByName(
-        orders.selectExpr("full_date", "1 AS total_orders"), allowMissingColumns=True
+    add_to_totals(
+        store,
+        DAILY_REVENUE,
+        count_new_keys(store, COUNTED_ORDERS, amounts, "total_orders"),
+        merge={"first_batch": F.min("first_batch"), "last_batch": F.max("last_batch")},
     )
-    merge = {
-        **sums_of("total_orders", "total_units_sold", "total_revenue"),
-        "first_batch": F.min("first_batch"),
-        "last_batch": F.max("last_batch"),
-    }
-    store.upsert(DAILY_REVENUE, merged_totals(store, DAILY_REVENUE, changes, merge))
     applied.append(batch)
     store.commit()
 

@@ -1,6 +1,7 @@
 """The management report: six business questions answered from a stored star."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,25 @@ from tillstar.warehouse.loader import load_rows
 from tillstar.warehouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT
 from tillstar.warehouse.star import Star, read_star, star_lines
 
+# The saved results, each laid out like the named query that it is called after.
+RESULTS = (
+    "pareto_top_products",
+    "pareto_curve",
+    "pareto_summary",
+    "country_revenue_share",
+    "monthly_seasonality",
+    "weekday_seasonality",
+    "churn_risk",
+    "product_return_rates",
+    "rfm_grid",
+    "rfm_summary",
+)
+
 # Each headline figure with the saved result that it comes from and the aggregate that finds it.
 _HEADLINES = {
     "product_revenue": ("pareto_summary", "max(total_revenue)"),
     "core_products": ("pareto_summary", "max(core_products)"),
-    "top_country": ("country_ranking", "min_by(country, (-total_revenue, country))"),
+    "top_country": ("country_revenue_share", "min_by(country, (-total_revenue, country))"),
     "peak_month": (
         "monthly_seasonality",
         "min_by(format_string('%04d-%02d', year, month), (-total_revenue, year, month))",
@@ -28,7 +43,10 @@ _HEADLINES = {
     "peak_weekday": ("weekday_seasonality", "min_by(day_name, (-total_orders, day_of_week))"),
     "churn_rows": ("churn_risk", "count(*)"),
     "churn_revenue": ("churn_risk", "CAST(nvl(sum(total_revenue), 0) AS decimal(22,2))"),
-    "worst_return_code": ("return_rates", "min_by(stock_code, (-return_rate_pct, stock_code))"),
+    "worst_return_code": (
+        "product_return_rates",
+        "min_by(stock_code, (-return_rate_pct, stock_code))",
+    ),
     "lost_customers": ("rfm_summary", "nvl(sum(if(customer_segment = 'Lost', customers, 0)), 0)"),
 }
 
@@ -49,7 +67,8 @@ def write_findings(
         lambda: _save_product_findings(store, star),
         lambda: _save_order_findings(store, star, as_of),
     )
-    saved = {name: store.read_result(name) for name in {name for name, _ in _HEADLINES.values()}}
+    readers = (partial(store.read_named, name) for name in RESULTS)
+    saved = dict(zip(RESULTS, concurrently(spark, *readers)))
 
     def headline(result: str, aggregate: str) -> Column:
         return saved[result].selectExpr(aggregate).scalar()
@@ -57,7 +76,7 @@ def write_findings(
     figures = (headline(*origin).alias(name) for name, origin in _HEADLINES.items())
     store.save_results(executive_summary=spark.range(1, numPartitions=1).select(*figures))
     store.commit()
-    return store.read_result("executive_summary")
+    return store.read_named("executive_summary")
 
 
 def _save_product_findings(store: Store, star: Star) -> None:
@@ -70,7 +89,7 @@ def _save_product_findings(store: Store, star: Star) -> None:
         lambda: store.save_results(pareto_summary=pareto.summary(products)),
         lambda: store.save_results(
             pareto_top_products=pareto.top_products(products),
-            return_rates=returns.most_returned(totals),
+            product_return_rates=returns.most_returned(totals),
         ),
     )
 
@@ -87,7 +106,7 @@ def _save_order_findings(store: Store, star: Star, as_of: date) -> None:
     concurrently(
         store.spark,
         save_rfm,
-        lambda: store.save_results(country_ranking=markets.country_ranking(attributed)),
+        lambda: store.save_results(country_revenue_share=markets.country_ranking(attributed)),
         lambda: store.save_results(churn_risk=retention.most_at_risk(attributed, as_of)),
         lambda: store.save_results(
             monthly_seasonality=seasonality.by_month(dated),

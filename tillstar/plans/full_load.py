@@ -24,13 +24,18 @@ from tillstar.warehouse.schema import (
 from tillstar.warehouse.star import read_star, star_lines
 
 
-def audited_load(raw: DataFrame, target: str) -> DataFrame:
-    """Load raw rows, store the audits beside the star, and return the :func:`row_account`.
+def audited_load(raw: DataFrame, target: str, replace: bool = False) -> Store:
+    """Load raw rows, and store the audits of the load beside the star.
 
     Rows and seconds per table are logged and kept in the store's commit.
+
+    Args:
+        replace: Build the star anew, with new keys, instead of adding to what is stored.
     """
     raw = normalize_columns(raw)
     store = Store(raw.sparkSession, target)
+    if replace:
+        store.start_over()
     load_rows(store, raw)
     extremes, internal_codes = concurrently(
         store.spark,
@@ -44,7 +49,7 @@ def audited_load(raw: DataFrame, target: str) -> DataFrame:
         audit_internal_codes=internal_codes,
     )
     store.commit()
-    return row_account(store)
+    return store
 
 
 def load_workbooks(uploads: DataFrame, target: str) -> Store:
@@ -74,7 +79,7 @@ def row_account(store: Store) -> DataFrame:
 def load_star_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean all invoice lines, build, validate and store the star, and account for every row."""
     raw = read_table(spark, data_dir, "invoice_lines")
-    return audited_load(raw, target or new_folder(spark, "warehouse"))
+    return row_account(audited_load(raw, target or new_folder(spark, "warehouse")))
 
 
 @query

@@ -39,11 +39,8 @@ def load_marketplace(feed: DataFrame, target: str) -> None:
     """
     store = Store(feed.sparkSession, target)
     current = materialize(messages_to_raw(current_messages(feed)))
-    messages = feed.selectExpr("event_id AS row_id").distinct()
-    superseded = messages.join(current, "row_id", "left_anti")
-    store.rewrite(
-        FACT_SALES, remove=materialize(superseded.withColumn("source", F.lit(conventions.MARKETPLACE)))
-    )
+    messages = feed.select(F.lit(conventions.MARKETPLACE), "event_id").toDF(*FACT_SALES.key)
+    store.delete(FACT_SALES, materialize(messages.distinct().join(current, "row_id", "left_anti")))
     load_rows(store, current, conventions.MARKETPLACE)
 
 

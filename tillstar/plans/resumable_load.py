@@ -18,7 +18,8 @@ def monthly_completeness(star: Star) -> DataFrame:
     return (
         star_lines(star)
         .groupBy(
-            F.expr("int(date_key div 10000) AS year"), F.expr("int(date_key div 100 % 100) AS month")
+            F.expr("int(date_key div 10000) AS year"),
+            F.expr("int(date_key div 100 % 100) AS month"),
         )
         .agg(
             F.count("*").alias("fact_rows"),
@@ -33,7 +34,7 @@ def monthly_completeness(star: Star) -> DataFrame:
 def resume_interrupted_load(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Stop a load half way through the fact, finish it from what is stored, and check each month."""
+    """Stop a load half way through the fact, finish it in a second run, and check each month."""
     target = target or new_folder(spark, "warehouse")
     raw = read_table(spark, data_dir, "invoice_lines")
     if not load_in_chunks(Store(spark, target), raw, chunks=2, stop_after=1):

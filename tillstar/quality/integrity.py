@@ -85,7 +85,7 @@ def members_of_star(star: Star) -> DataFrame:
 
 
 def members_after_load(usage: DataFrame) -> DataFrame:
-    """The same for the star that rows with this :func:`key_usage` would give, without building it."""
+    """The same for the star that rows with this :func:`key_usage` would give."""
     loaded = usage.where("loadable")
     days = loaded.where("dimension = 'date'").selectExpr("try_cast(value AS date) AS full_date")
     calendar = date_spine(days).selectExpr("'date'", "string(full_date)")
@@ -116,7 +116,7 @@ def missing_members(usage: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def spelling_collisions(star: Star) -> DataFrame:
-    """The codes and countries that a unique key blind to case, accents and end spaces would merge."""
+    """The codes and countries that a key blind to case, accents and end spaces would merge."""
     tables = (
         star[table].select(F.lit(table.name).alias("table_name"), F.col(column).alias("member"))
         for table, column in (_LOOKUPS["product"], _LOOKUPS["geography"])
@@ -160,7 +160,7 @@ def breach_counts(breaches: DataFrame) -> DataFrame:
 def _column_rules() -> dict[tuple[str, str], Column]:
     """The condition under which a raw row breaks each rule, by rule and column."""
     price_fits = F.abs("unitprice") < PRICE_LIMIT
-    revenue_overflows = price_fits & F.isnotnull("quantity") & cleaning.revenue_cents().isNull()
+    revenue_fits = cleaning.has_storable_amounts().eqNullSafe(True)
     return {
         **{("required", name): F.isnull(name) for name in REQUIRED_COLUMNS},
         **{
@@ -168,7 +168,7 @@ def _column_rules() -> dict[tuple[str, str], Column]:
             for name, stored_as in _LIMITED_TEXT.items()
         },
         ("overflow", "unitprice"): ~price_fits,
-        ("overflow", "total_revenue"): revenue_overflows,
+        ("overflow", "total_revenue"): price_fits & F.isnotnull("quantity") & ~revenue_fits,
     }
 
 
@@ -212,4 +212,4 @@ def check_column_constraints(
     store = Store(spark, target or new_folder(spark, "constraints"))
     store.save_results(breaches=constraint_breaches(read_table(spark, data_dir, "invoice_lines")))
     store.commit()
-    return breach_counts(store.read_result("breaches"))
+    return breach_counts(store.read_named("breaches"))

@@ -116,7 +116,7 @@ def assess(raw: DataFrame, target: str) -> DataFrame:
         issues=issue_report(raw),
     )
     store.commit()
-    return store.read_result("issues")
+    return store.read_named("issues")
 
 
 @query

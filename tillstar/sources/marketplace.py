@@ -62,7 +62,9 @@ def stage_messages(store: Store, feed: DataFrame) -> tuple[DataFrame, DataFrame]
         )
     )
     accepted, replaced = changes.drop("old"), changes.where("old IS NOT NULL").select("old.*")
-    store.rewrite(CURRENT_LINES, remove=replaced, add=accepted)
+    store.revise(
+        CURRENT_LINES, replaced, lambda rows: rows.join(replaced, key, "anti").unionByName(accepted)
+    )
     return accepted, replaced
 
 

@@ -43,7 +43,7 @@ def extract_new_rows(store: Store, transactions: DataFrame) -> None:
     raw = transactions_to_raw(transactions)
     if _LAST_ID in store.state:
         raw = raw.where(F.col("row_id") > store.state[_LAST_ID])
-    last_id = store.append(EXTRACTED_ROWS, raw).agg(F.max("row_id")).first()[0]
+    last_id = store.append(EXTRACTED_ROWS, raw).rows.agg(F.max("row_id")).first()[0]
     if last_id is not None:
         store.state[_LAST_ID] = last_id
     store.commit()

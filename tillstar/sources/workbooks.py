@@ -39,6 +39,8 @@ WORKBOOK_ROWS = Table("workbook_rows", {"workbook_id": "bigint", "sheet_row": "i
 # A row id is the file's number followed by this many bits of sheet row.
 _ROW_BITS = 32
 
+_FILES_PER_TASK = 500
+
 # Sheets count days from 1899-12-30. The range covers the years 1 to 9999.
 _INVOICE_DATE = """
     CASE WHEN invoicedate >= -693593 AND invoicedate < 2958465.99999
@@ -53,15 +55,15 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.format("binaryFile")
     files = reader.options(pathGlobFilter="*.xlsx", recursiveFileLookup=True).load(path)
     uploads = files.selectExpr("path AS file_name", "content AS file_bytes")
-    ids, _ = number_rows(uploads.select("file_name"), ["file_name"], "workbook_id")
+    ids = number_rows(uploads.select("file_name"), ["file_name"], "workbook_id")
     return lookup(uploads, ids, ["file_name"], spread=["file_name"])
 
 
-def decode(files: DataFrame) -> DataFrame:
+def decode(files: DataFrame, file_count: int) -> DataFrame:
     """The typed rows of numbered files, and one row with a ``problem`` for each bad file."""
     # Files are small to shuffle but slow to unpack, so their bytes must not decide the task count.
-    spark = files.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(file_count, cores), file_count // _FILES_PER_TASK, 1)
     cells = (
         files.select("workbook_id", "file_no", "file_bytes")
         .repartition(tasks, "file_no")
@@ -92,23 +94,24 @@ def stage_uploads(store: Store, uploads: DataFrame) -> DataFrame:
         .select("workbook_id")
     )
     files_before = store.state.get("workbook_files", 0)
-    numbers, new_files = number_rows(originals, ["workbook_id"], "file_no", after=files_before)
-    store.state["workbook_files"] = files_before + new_files
+    numbers = number_rows(originals, ["workbook_id"], "file_no", after=files_before)
+    file_count = numbers.count()
+    store.state["workbook_files"] = files_before + file_count
 
     files = lookup(uploads, numbers, ["workbook_id"], spread=["workbook_id"], how="inner")
-    decoded = materialize(decode(files))
+    decoded = materialize(decode(files, file_count))
     problems = decoded.where("problem IS NOT NULL").select("workbook_id", "problem")
     register = (
         arrivals.join(numbers, "workbook_id", "left")
         .join(problems, "workbook_id", "left")
         .withColumn("problem", F.expr("if(file_no IS NULL, 'repeats an earlier upload', problem)"))
     )
-    rows, _ = concurrently(
+    written, _ = concurrently(
         store.spark,
         lambda: store.append(WORKBOOK_ROWS, decoded.where("problem IS NULL")),
         lambda: store.append(WORKBOOKS, register),
     )
-    return rows
+    return written.rows
 
 
 def with_sheet_position(rows: DataFrame, store: Store) -> DataFrame:

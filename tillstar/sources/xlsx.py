@@ -158,6 +158,6 @@ def _value(cell: Element, shared: list[str]) -> Cell | None:
 
 def _text(string: Element) -> str:
     """A string's formatted runs joined together, without its phonetic hints."""
-    runs = (part for part in string if not part.tag.endswith("}rPh"))
-    text = "".join(node.text or "" for run in runs for node in run.iter() if node.tag.endswith("}t"))
+    nodes = (node for run in string if not run.tag.endswith("}rPh") for node in run.iter())
+    text = "".join(node.text or "" for node in nodes if node.tag.endswith("}t"))
     return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text)

@@ -15,10 +15,12 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import Any
+from itertools import chain
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from tillstar.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+Revision = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -36,7 +40,7 @@ class Table:
 
     Attributes:
         columns: Type by column name.
-        key: The columns that identify a row, for upserts and deletes.
+        key: The columns that identify a row, when rows are revised or skipped.
         extras: Further columns, null unless written, and read only on request.
         period: A SQL expression for the yyyyMM month by which the files are partitioned.
     """
@@ -62,6 +66,13 @@ class TableWrite:
     seconds: float
 
 
+class Written(NamedTuple):
+    """Newly written rows, read back from their files."""
+
+    rows: DataFrame
+    row_count: int
+
+
 def month_of(column: str) -> str:
     """A :attr:`Table.period` from a date or timestamp column. Rows without one go to period 0."""
     return f"coalesce(year({column}) * 100 + month({column}), 0)"
@@ -114,46 +125,47 @@ class Store:
         stored = self.read_near(table, rows.select(key)).select(key)
         return rows if stored.isEmpty() else materialize(rows.join(stored, key, "left_anti"))
 
-    def read_result(self, name: str) -> DataFrame:
-        """A result that was stored by :meth:`save_results`."""
-        [folder] = self._folders[name]
-        return self.spark.read.parquet(f"{self.root}/{name}/{folder}")
+    def read_named(self, name: str) -> DataFrame:
+        """A saved result, or any other table, in the layout that its files have."""
+        if not self._folders.get(name):
+            raise KeyError(f"{self.root} has no table {name}, only {sorted(self._folders)}")
+        return self.spark.read.parquet(*(f"{self.root}/{name}/{f}" for f in self._folders[name]))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as written, for auditing before the commit."""
+    def append(self, table: Table, rows: DataFrame) -> Written:
+        """Add rows to a table, and return them as written so that they can be audited."""
         folders, count = self._write(table, rows)
         if count:
             self._folders[table.name] = [*self.folders(table), *folders]
-        return self._scan(table, folders).select(*table.columns)
+        return Written(self._scan(table, folders).select(*table.columns), count)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
         self._folders[table.name], _ = self._write(table, rows)
 
-    def rewrite(self, table: Table, remove: DataFrame, add: DataFrame | None = None) -> None:
-        """Take out the rows that have the keys of ``remove``, and put in ``add``.
+    def revise(self, table: Table, keys: DataFrame, change: Revision) -> None:
+        """Put what ``change`` makes of them in place of the folders that hold any of ``keys``.
 
-        Only the folders that hold such a key are written anew. ``remove`` is read several times,
-        so it should be stored or cheap.
+        All other folders stay as they are. ``keys`` is read twice, so it should be stored.
         """
-        key = list(table.key)
-        keys = remove.select(key)
-        folder = F.concat_ws(
-            "/", *(F.concat(F.lit(f"{name}="), name) for name in table.partition_columns)
-        )
-        holders = self._scan_near(table, keys).join(keys, key, "left_semi")
-        touched = {row[0] for row in holders.select(folder).distinct().collect()}
-        if add is None and not touched:
-            return
-        kept = self._scan(table, sorted(touched)).join(keys, key, "left_anti")
-        self.append(table, kept if add is None else add.unionByName(kept, allowMissingColumns=True))
-        if touched:
-            self._folders[table.name] = [f for f in self.folders(table) if f not in touched]
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows, replacing those with the same key."""
-        rows = materialize(rows)
-        self.rewrite(table, remove=rows, add=rows)
+        self._rewrite(table, self._folders_holding(table, keys), change)
+
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Take the rows with these keys out of a table."""
+        if holding := self._folders_holding(table, keys):
+            self._rewrite(table, holding, lambda rows: rows.join(keys, [*table.key], "left_anti"))
+
+    def compact(self, table: Table, max_folders: int = 8) -> None:
+        """Merge the files of each period that many small writes have spread over more folders."""
+        by_period = defaultdict(list)
+        for folder in self.folders(table):
+            by_period[folder.partition("/")[2]].append(folder)
+        crowded = (folders for folders in by_period.values() if len(folders) > max_folders)
+        if scattered := list(chain.from_iterable(crowded)):
+            self._rewrite(table, scattered, lambda rows: rows.hint("rebalance"))
+
+    def start_over(self) -> None:
+        """Forget all tables and state, so that the next commit replaces the store's content."""
+        self._folders, self.state = {}, {}
 
     def save_results(self, **results: DataFrame) -> None:
         """Replace report tables, each laid out like its DataFrame."""
@@ -199,6 +211,19 @@ class Store:
             stored = stored.where(F.col(name).between(lowest, highest))
         return stored
 
+    def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
+        if not self.folders(table):
+            return []
+        key = list(table.key)
+        holders = self._scan_near(table, keys.select(key)).join(keys, key, "left_semi")
+        levels = (F.concat(F.lit(f"{name}="), name) for name in table.partition_columns)
+        return [row[0] for row in holders.select(F.concat_ws("/", *levels)).distinct().collect()]
+
+    def _rewrite(self, table: Table, folders: Sequence[str], change: Revision) -> None:
+        self.append(table, change(self._scan(table, folders).drop(*table.partition_columns)))
+        if outdated := set(folders):
+            self._folders[table.name] = [f for f in self.folders(table) if f not in outdated]
+
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
         started = time.monotonic()
         absent = set(table.extras) - set(rows.columns)

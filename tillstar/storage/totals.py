@@ -5,40 +5,45 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.storage.store import Store, Table
+from tillstar.storage.store import Revision, Store, Table
 from tillstar.storage.workspace import materialize
 
 
-def record_new_keys(store: Store, seen: Table, rows: DataFrame) -> DataFrame:
-    """Remember the keys of ``rows``, and return those that no earlier batch had.
+def count_new_keys(
+    store: Store, seen: Table, rows: DataFrame, name: str, where: Column | str = "true"
+) -> DataFrame:
+    """``rows``, and one more with column ``name`` at 1 for each key that no earlier batch had.
 
-    Counting these keeps a distinct count exact when the same key comes in several batches.
+    The keys of the rows that meet ``where`` are remembered in the table ``seen``. That turns an
+    exact distinct count into a sum, even if the same key comes in several batches.
     """
-    keys = materialize(rows.select(*seen.key).distinct())
-    return store.append(seen, store.unstored(seen, keys))
-
-
-def merged_totals(
-    store: Store, table: Table, changes: DataFrame, merge: Mapping[str, Column]
-) -> DataFrame:
-    """The new totals of the keys that ``changes`` touches, ready to be upserted.
+    rows = materialize(rows)
+    keys = rows.where(where).select(*seen.key)
+    new_keys = keys.distinct().join(store.read_near(seen, keys), keys.columns, "left_anti")
+    counted = store.append(seen, new_keys).rows.withColumn(name, F.lit(1))
+    return rows.unionByName(counted, allowMissingColumns=True)
+
+
+def add_to_totals(
+    store: Store,
+    table: Table,
+    changes: DataFrame,
+    merge: Mapping[str, Column] | None = None,
+    finish: Revision = lambda totals: totals,
+) -> None:
+    """Upsert the totals of the keys in ``changes``. Folders without such a key are not rewritten.
 
     Args:
-        changes: Any number of rows per key, with the columns of ``merge``.
-        merge: The aggregate for each column. It must give the same when applied in parts.
+        changes: Stored rows, any number per key. Their columns that the table has are added up.
+        merge: Other aggregates for some columns. Each must give the same when applied in parts.
+        finish: Derives further columns from the new totals, or drops some of them.
     """
-    key = list(table.key)
-
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(*(value.alias(name) for name, value in merge.items()))
-
-    if not store.folders(table):
-        return fold(changes)
-    delta = materialize(fold(changes))
-    before = store.read_near(table, delta.select(key)).join(delta, key, "left_semi")
-    return fold(delta.unionByName(before.select(delta.columns)))
+    measures = [name for name in changes.columns if name in table.columns and name not in table.key]
+    sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in measures}
+    aggregates = [value.alias(name) for name, value in {**sums, **(merge or {})}.items()]
 
+    def absorb(stored: DataFrame) -> DataFrame:
+        both = stored.unionByName(changes, allowMissingColumns=True)
+        return finish(both.groupBy(*table.key).agg(*aggregates))
 
-def sums_of(*columns: str) -> dict[str, Column]:
-    """The ``merge`` aggregates for columns that simply add up, from 0."""
-    return {name: F.coalesce(F.sum(name), F.lit(0)) for name in columns}
+    store.revise(table, changes.select(*table.key).distinct(), absorb)

@@ -7,7 +7,7 @@ from tillstar.functions.money import total_revenue
 from tillstar.registry import query
 from tillstar.sources.operational import transactions_to_raw
 from tillstar.storage.store import Store, Table, month_of
-from tillstar.storage.totals import merged_totals, record_new_keys, sums_of
+from tillstar.storage.totals import add_to_totals, count_new_keys
 from tillstar.streaming.runner import StreamJob
 from tillstar.warehouse.lines import is_sale, to_lines
 
@@ -35,17 +35,13 @@ COUNTED_ORDERS = Table(
 
 def _stage(store: Store, transactions: DataFrame) -> None:
     lines = to_lines(transactions_to_raw(transactions))
-    amounts = lines.groupBy(*COUNTRY_DAYS.key).agg(
+    invoices = lines.groupBy(*COUNTED_ORDERS.key, "is_return").agg(
         F.sum(F.when(is_sale(), F.col("quantity"))).alias("total_units_sold"),
         total_revenue(where=is_sale()).alias("total_revenue"),
         total_revenue(where=~is_sale()).alias("returned_revenue"),
     )
-    orders = record_new_keys(store, COUNTED_ORDERS, lines.where(is_sale()))
-    changes = amounts.unionByName(
-        orders.selectExpr(*COUNTRY_DAYS.key, "1 AS total_orders"), allowMissingColumns=True
-    )
-    merge = sums_of("total_orders", "total_units_sold", "total_revenue", "returned_revenue")
-    store.upsert(COUNTRY_DAYS, merged_totals(store, COUNTRY_DAYS, changes, merge))
+    changes = count_new_keys(store, COUNTED_ORDERS, invoices, "total_orders", where=is_sale())
+    add_to_totals(store, COUNTRY_DAYS, changes)
 
 
 COUNTRY_REVENUE = StreamJob("country_revenue", "oltp_transactions", _stage)

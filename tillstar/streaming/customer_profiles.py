@@ -8,7 +8,7 @@ from tillstar.functions.money import total_revenue
 from tillstar.registry import query
 from tillstar.sources.operational import transactions_to_raw
 from tillstar.storage.store import Store, Table, month_of
-from tillstar.storage.totals import merged_totals, record_new_keys, sums_of
+from tillstar.storage.totals import add_to_totals, count_new_keys
 from tillstar.streaming.runner import StreamJob
 from tillstar.warehouse.lines import is_known_customer, is_sale, to_lines
 
@@ -41,7 +41,7 @@ COUNTED_ORDERS = Table(
 
 def _stage(store: Store, transactions: DataFrame) -> None:
     lines = to_lines(transactions_to_raw(transactions)).where(is_known_customer())
-    activity = lines.groupBy("customer_id", "country").agg(
+    invoices = lines.groupBy(*COUNTED_ORDERS.key, "country", "is_return").agg(
         F.min("row_id").alias("first_row_id"),
         F.min("full_date").alias("first_order_date"),
         F.max(F.when(is_sale(), F.col("full_date"))).alias("last_order_date"),
@@ -49,20 +49,19 @@ def _stage(store: Store, transactions: DataFrame) -> None:
         F.sum(F.when(is_sale(), F.col("quantity"))).alias("units"),
         F.count_if(is_sale()).alias("sales"),
     )
-    orders = record_new_keys(store, COUNTED_ORDERS, lines.where(is_sale()))
-    changes = activity.unionByName(
-        orders.selectExpr("customer_id", "1 AS frequency"), allowMissingColumns=True
-    )
-    merge = {
-        "country": F.min_by("country", "first_row_id"),
-        "first_row_id": F.min("first_row_id"),
-        "first_order_date": F.min("first_order_date"),
-        "last_order_date": F.max("last_order_date"),
-        **sums_of("frequency", "monetary", "units", "sales"),
-    }
     segment = customer_segment(F.col("customer_id"), F.col("units"), F.col("sales"))
-    profiles = merged_totals(store, PROFILES, changes, merge).withColumn("segment", segment)
-    store.upsert(PROFILES, profiles)
+    add_to_totals(
+        store,
+        PROFILES,
+        count_new_keys(store, COUNTED_ORDERS, invoices, "frequency", where=is_sale()),
+        merge={
+            "country": F.min_by("country", "first_row_id"),
+            "first_row_id": F.min("first_row_id"),
+            "first_order_date": F.min("first_order_date"),
+            "last_order_date": F.max("last_order_date"),
+        },
+        finish=lambda profiles: profiles.withColumn("segment", segment),
+    )
 
 
 CUSTOMER_PROFILES = StreamJob("customer_profiles", "oltp_transactions", _stage)

@@ -8,7 +8,7 @@ from tillstar.functions.money import from_cents
 from tillstar.registry import query
 from tillstar.sources.marketplace import messages_to_raw, stage_messages
 from tillstar.storage.store import Store, Table
-from tillstar.storage.totals import merged_totals, sums_of
+from tillstar.storage.totals import add_to_totals
 from tillstar.storage.workspace import materialize
 from tillstar.streaming.runner import StreamJob
 from tillstar.warehouse.lines import is_sale, to_lines
@@ -29,21 +29,18 @@ CATEGORY_DAYS = Table(
 def _contributions(messages: DataFrame, sign: int) -> DataFrame:
     """What the sales among ``messages`` add to the totals or, with sign -1, take from them."""
     sales = to_lines(messages_to_raw(messages), conventions.MARKETPLACE).where(is_sale())
-    return sales.select(
-        "full_date",
-        F.coalesce("category", F.lit(conventions.UNCATEGORISED)).alias("category"),
-        F.lit(sign).alias("sale_count"),
-        (F.col("quantity").cast("bigint") * sign).alias("total_units"),
-        from_cents(F.col("revenue_cents") * sign).alias("total_revenue"),
+    category = F.coalesce("category", F.lit(conventions.UNCATEGORISED)).alias("category")
+    return sales.groupBy("full_date", category).agg(
+        (F.count("*") * sign).alias("sale_count"),
+        (F.sum("quantity") * sign).alias("total_units"),
+        from_cents(F.sum("revenue_cents") * sign).alias("total_revenue"),
     )
 
 
 def _stage(store: Store, feed: DataFrame) -> None:
     accepted, replaced = stage_messages(store, feed)
-    changes = _contributions(accepted, 1).union(_contributions(replaced, -1))
-    merge = sums_of("sale_count", "total_units", "total_revenue")
-    revised = materialize(merged_totals(store, CATEGORY_DAYS, changes, merge))
-    store.rewrite(CATEGORY_DAYS, remove=revised, add=revised.where("sale_count > 0"))
+    changes = materialize(_contributions(accepted, 1).union(_contributions(replaced, -1)))
+    add_to_totals(store, CATEGORY_DAYS, changes, finish=lambda days: days.where("sale_count > 0"))
 
 
 MARKETPLACE_REVENUE = StreamJob("marketplace_revenue", "marketplace_lines", _stage)
@@ -51,5 +48,5 @@ MARKETPLACE_REVENUE = StreamJob("marketplace_revenue", "marketplace_lines", _sta
 
 @query
 def stream_marketplace_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Marketplace revenue per day and category, kept live; a correction takes back what it replaces."""
+    """Live marketplace revenue per day and category; corrections take back what they replace."""
     return MARKETPLACE_REVENUE.replay(spark, data_dir).read(CATEGORY_DAYS)

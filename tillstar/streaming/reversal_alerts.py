@@ -1,5 +1,7 @@
 """Alerts for large sales that are cancelled in full within a day."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,10 @@ from tillstar.functions.dates import seconds_between
 from tillstar.functions.money import from_cents
 from tillstar.operators.joins import lookup
 from tillstar.registry import query
+from tillstar.session import concurrently
 from tillstar.sources.operational import transactions_to_raw
 from tillstar.storage.store import Store, Table, month_of
+from tillstar.storage.workspace import materialize
 from tillstar.streaming.runner import StreamJob
 from tillstar.warehouse.lines import is_known_customer, is_sale, to_lines
 
@@ -32,7 +36,7 @@ LARGE_LINES = Table(
         "row_id": "bigint",
         "customer_id": "string",
         "stock_code": "string",
-        "quantity": "bigint",
+        "quantity": "int",
         "revenue_cents": "bigint",
         "invoice_date": "timestamp_ntz",
         "full_date": "date",
@@ -53,7 +57,7 @@ def quick_reversals(sales: DataFrame, returns: DataFrame) -> DataFrame:
     offers = returns.selectExpr(
         "customer_id",
         "stock_code",
-        "-quantity AS quantity",
+        "try_subtract(0, quantity) AS quantity",
         "-revenue_cents AS revenue_cents",
         "explode(array(full_date, date_sub(full_date, 1))) AS full_date",
         "row_id AS return_id",
@@ -78,14 +82,18 @@ def _stage(store: Store, transactions: DataFrame) -> None:
     lines = to_lines(transactions_to_raw(transactions)).where(is_known_customer())
     sale_cents = F.expr("if(is_return = 0, revenue_cents, -revenue_cents)")
     large = lines.where(sale_cents >= LARGE_REVERSAL * 100)
-    days = large.selectExpr("explode(array(full_date - 1, full_date + 1)) AS full_date")
+    arrived = materialize(large.select(*LARGE_LINES.columns))
+    days = arrived.selectExpr("explode(array(full_date - 1, full_date + 1)) AS full_date")
     earlier = store.read_near(LARGE_LINES, days)
-    arrived = store.append(LARGE_LINES, large)
     of_new_sales = quick_reversals(
         arrived.where(is_sale()), arrived.union(earlier).where(~is_sale())
     )
     of_old_sales = quick_reversals(earlier.where(is_sale()), arrived.where(~is_sale()))
-    store.append(ALERTS, of_new_sales.union(of_old_sales))
+    concurrently(
+        store.spark,
+        partial(store.append, ALERTS, of_new_sales.union(of_old_sales)),
+        partial(store.append, LARGE_LINES, arrived),
+    )
 
 
 REVERSAL_ALERTS = StreamJob("reversal_alerts", "oltp_transactions", _stage)

@@ -1,10 +1,14 @@
 """SQL access to the star: its five tables and five KPI views by name."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillstar.operators.joins import fits_broadcast
+from tillstar.session import concurrently
 from tillstar.storage.store import Store, Table, ddl
 from tillstar.warehouse.schema import FACT_SALES, STAR_TABLES
 from tillstar.warehouse.star import Star
@@ -56,10 +60,19 @@ KPI_VIEWS = {
 
 
 def register_session_views(star: Star) -> None:
-    """Make the tables and KPI views available by their plain names in this session."""
+    """Make the tables and KPI views available by their plain names in this session.
+
+    Dimensions that are measured to be small are marked for broadcast, so that an analyst's joins
+    neither shuffle the fact nor meet its hot keys.
+    """
     spark = star[FACT_SALES].sparkSession
-    for table in STAR_TABLES:
-        star[table].select(*table.columns).createOrReplaceTempView(table.name)
+
+    def register(table: Table) -> None:
+        rows = star[table].select(*table.columns)
+        is_small = table is not FACT_SALES and fits_broadcast(rows)
+        (F.broadcast(rows) if is_small else rows).createOrReplaceTempView(table.name)
+
+    concurrently(spark, *(partial(register, table) for table in STAR_TABLES))
     names = {table.name: table.name for table in STAR_TABLES}
     for view, statement in KPI_VIEWS.items():
         spark.sql(statement.format(**names)).createOrReplaceTempView(view)

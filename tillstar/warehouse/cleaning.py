@@ -40,8 +40,13 @@ def customer_id(raw: DataFrame) -> Column:
     return codes.customer_id_from_number(account)
 
 
+def has_storable_amounts() -> Column:
+    """True if a raw row's price and revenue are known and in range; otherwise false or null."""
+    return money.is_storable(F.col("quantity"), F.col("unitprice"))
+
+
 def revenue_cents() -> Column:
-    """The signed revenue of a raw row; null if a factor is missing or out of range."""
+    """The signed revenue of a raw row that :func:`has_storable_amounts`."""
     return money.line_revenue_cents(F.col("quantity"), F.col("unitprice"))
 
 
@@ -83,8 +88,9 @@ def drop_invalid_prices(raw: DataFrame) -> DataFrame:
 
 
 def add_line_revenue(raw: DataFrame) -> DataFrame:
-    """Add ``total_revenue``."""
-    return raw.withColumn("total_revenue", money.from_cents(revenue_cents(), precision=12))
+    """Add ``total_revenue``, which is null if a factor is missing or out of range."""
+    cents = F.when(has_storable_amounts(), revenue_cents())
+    return raw.withColumn("total_revenue", money.from_cents(cents, precision=12))
 
 
 def clean(raw: DataFrame) -> DataFrame:

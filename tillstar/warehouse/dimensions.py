@@ -5,6 +5,8 @@ row per task. Where a member takes text from one particular line, the lines are
 hash aggregate: picking text needs a sort-based one, which then sees only the few distinct variants.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,17 @@ from tillstar.functions import codes, dates, money
 from tillstar.operators.joins import null_safe_join
 from tillstar.operators.ordering import number_rows
 from tillstar.registry import query
+from tillstar.session import concurrently
 from tillstar.storage.store import Table
 from tillstar.storage.workspace import materialize
 from tillstar.warehouse.lines import is_known_customer, is_sale, shop_lines
-from tillstar.warehouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, PRIMARY_KEY
+from tillstar.warehouse.schema import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_GEOGRAPHY,
+    DIM_PRODUCT,
+    PRIMARY_KEY,
+)
 
 
 def date_spine(days: DataFrame) -> DataFrame:
@@ -86,54 +95,80 @@ def customer_members(
 
     The guest placeholder stands for many people, so it has neither country nor date.
     """
-    by_country = lines.groupBy("customer_id", "country").agg(
-        F.min("row_id").alias("row_id"),
-        F.min("full_date").alias("full_date"),
-        F.sum(F.when(is_sale(), F.col("quantity"))).alias("units"),
-        F.count_if(is_sale()).alias("sales"),
-    )
-    segment = codes.customer_segment(
-        F.col("customer_id"), F.sum("units"), F.sum("sales"), wholesale_quantity
-    )
-    return by_country.groupBy("customer_id").agg(
-        segment.alias("segment"),
-        F.when(is_known_customer(), F.min_by("country", "row_id")).alias("country"),
-        F.when(is_known_customer(), F.min("full_date")).alias("first_order_date"),
-        F.min("row_id").alias("first_row_id"),
-    )
-
+    return _customers_of(_destinations(lines), wholesale_quantity)
 
-_MEMBERS = {
-    DIM_GEOGRAPHY: geography_members,
-    DIM_PRODUCT: product_members,
-    DIM_CUSTOMER: customer_members,
-}
 
-
-def build_dimension(table: Table, lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The rows that a dimension needs for ``lines``, beyond those already ``stored``.
+def keyed_dimension(table: Table, members: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The ``members`` that are not yet ``stored``, as rows of the dimension.
 
     New members are numbered densely after the highest stored key: products from the highest price
     down, the others by first appearance. The calendar grows to cover both spans without a gap.
     The result is materialized, so its keys are the same however often it is read.
     """
-    if table is DIM_DATE:
-        if stored is None:
-            return materialize(calendar(lines))
-        days = lines.select("full_date").union(stored.select("full_date"))
-        return materialize(null_safe_join(calendar(days), stored, table.key, "left_anti"))
-
     key = PRIMARY_KEY[table]
-    members, last_key = _MEMBERS[table](lines), 0
     if stored is not None:
+        if table is DIM_DATE:
+            members = calendar(members.select("full_date").union(stored.select("full_date")))
         members = null_safe_join(members, stored, table.key, "left_anti")
-        last_key = stored.agg(F.max(key)).first()[0] or 0
+    if table is DIM_DATE:
+        return materialize(members)
+
+    last_key = 0 if stored is None else stored.agg(F.max(key)).first()[0] or 0
     order = [F.desc("price"), "first_row_id"] if table is DIM_PRODUCT else ["first_row_id"]
-    numbered, _ = number_rows(members, order, key, after=last_key)
+    numbered = number_rows(members, order, key, after=last_key)
     columns = dict.fromkeys([*table.columns, *table.key])
     return numbered.withColumn(key, F.col(key).cast(table.columns[key])).select(*columns)
 
 
+def build_dimensions(
+    lines: DataFrame, stored: Mapping[Table, DataFrame] | None = None
+) -> dict[Table, DataFrame]:
+    """The :func:`keyed_dimension` of all four dimensions, from two scans of the lines."""
+
+    def keyed(table: Table, members: DataFrame) -> tuple[Table, DataFrame]:
+        return table, keyed_dimension(table, members, (stored or {}).get(table))
+
+    def all_but_products() -> list[tuple[Table, DataFrame]]:
+        destinations = materialize(_destinations(lines))
+        days = destinations.selectExpr("explode(array(first_day, last_day)) AS full_date")
+        return concurrently(
+            lines.sparkSession,
+            lambda: keyed(DIM_DATE, calendar(days)),
+            lambda: keyed(DIM_GEOGRAPHY, geography_members(destinations)),
+            lambda: keyed(DIM_CUSTOMER, _customers_of(destinations)),
+        )
+
+    products, others = concurrently(
+        lines.sparkSession, lambda: keyed(DIM_PRODUCT, product_members(lines)), all_but_products
+    )
+    return dict([products, *others])
+
+
+def _destinations(lines: DataFrame) -> DataFrame:
+    """The lines folded by customer and destination."""
+    return lines.groupBy("customer_id", *DIM_GEOGRAPHY.key).agg(
+        F.min("row_id").alias("row_id"),
+        F.min("full_date").alias("first_day"),
+        F.max("full_date").alias("last_day"),
+        F.sum(F.when(is_sale(), F.col("quantity"))).alias("units"),
+        F.count_if(is_sale()).alias("sales"),
+    )
+
+
+def _customers_of(
+    destinations: DataFrame, wholesale_quantity: int = conventions.WHOLESALE_QUANTITY
+) -> DataFrame:
+    segment = codes.customer_segment(
+        F.col("customer_id"), F.sum("units"), F.sum("sales"), wholesale_quantity
+    )
+    return destinations.groupBy("customer_id").agg(
+        segment.alias("segment"),
+        F.when(is_known_customer(), F.min_by("country", "row_id")).alias("country"),
+        F.when(is_known_customer(), F.min("first_day")).alias("first_order_date"),
+        F.min("row_id").alias("first_row_id"),
+    )
+
+
 @query
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-free calendar over the trading span."""
@@ -143,17 +178,17 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def build_dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries, keyed in order of first appearance."""
-    dimension = build_dimension(DIM_GEOGRAPHY, shop_lines(spark, data_dir))
+    dimension = keyed_dimension(DIM_GEOGRAPHY, geography_members(shop_lines(spark, data_dir)))
     return dimension.select(*DIM_GEOGRAPHY.columns)
 
 
 @query
 def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, each named and priced by its dearest line, with fee codes flagged."""
-    return build_dimension(DIM_PRODUCT, shop_lines(spark, data_dir))
+    return keyed_dimension(DIM_PRODUCT, product_members(shop_lines(spark, data_dir)))
 
 
 @query
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with segment, first country and first order date, plus one row for guests."""
-    return build_dimension(DIM_CUSTOMER, shop_lines(spark, data_dir))
+    return keyed_dimension(DIM_CUSTOMER, customer_members(shop_lines(spark, data_dir)))

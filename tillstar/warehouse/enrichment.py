@@ -4,7 +4,7 @@ Every lookup table is first reduced to one row per member, so enrichment never a
 renumbers a member, and running it again with newer lists simply brings the values up to date.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,15 @@ from tillstar.functions.codes import loose_spelling
 from tillstar.operators.latest import keep_last
 from tillstar.registry import query
 from tillstar.sources.tables import current_catalog, read_table
-from tillstar.storage.store import Store, Table
+from tillstar.storage.store import Revision, Store, Table
 from tillstar.storage.workspace import new_folder
+from tillstar.warehouse.dimensions import (
+    calendar,
+    geography_members,
+    keyed_dimension,
+    product_members,
+)
 from tillstar.warehouse.lines import shop_lines
-from tillstar.warehouse.loader import stage_members
 from tillstar.warehouse.schema import DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT
 
 
@@ -81,19 +86,17 @@ def with_holidays(
     )
 
 
-def update_dimension(store: Store, table: Table, enrich: Callable[[DataFrame], DataFrame]) -> None:
+def update_dimension(store: Store, table: Table, enrich: Revision) -> None:
     """Replace a stored dimension by its enriched version, in one commit."""
     store.replace(table, enrich(store.read(table, extras=True)))
     store.commit()
 
 
-def _enriched(
-    lines: DataFrame, target: str | None, table: Table, enrich: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Enrich the dimension stored at ``target``, building it from ``lines`` if it is not there."""
-    store = Store(lines.sparkSession, target or new_folder(lines.sparkSession, table.name))
+def _enriched(table: Table, members: DataFrame, target: str | None, enrich: Revision) -> DataFrame:
+    """Enrich the dimension stored at ``target``, first storing ``members`` if it is not there."""
+    store = Store(members.sparkSession, target or new_folder(members.sparkSession, table.name))
     if not store.folders(table):
-        stage_members(store, table, lines)
+        store.append(table, keyed_dimension(table, members))
         store.commit()
     update_dimension(store, table, enrich)
     return store.read(table, extras=True)
@@ -102,10 +105,12 @@ def _enriched(
 @query
 def enrich_dim_product(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give the stored products a category and a list price, from the catalog or the marketplace."""
-    catalog = read_table(spark, data_dir, "product_catalog")
-    feed = read_table(spark, data_dir, "marketplace_lines")
-    lines = shop_lines(spark, data_dir)
-    stored = _enriched(lines, target, DIM_PRODUCT, lambda rows: with_categories(rows, catalog, feed))
+    enrich = partial(
+        with_categories,
+        catalog=read_table(spark, data_dir, "product_catalog"),
+        feed=read_table(spark, data_dir, "marketplace_lines"),
+    )
+    stored = _enriched(DIM_PRODUCT, product_members(shop_lines(spark, data_dir)), target, enrich)
     return stored.select("stock_code", "description", "category", "category_source", "list_price")
 
 
@@ -114,16 +119,15 @@ def enrich_dim_geography(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Give the stored countries a sales region and a two-letter code from the country list."""
-    countries = read_table(spark, data_dir, "country_lookup")
-    lines = shop_lines(spark, data_dir)
-    stored = _enriched(lines, target, DIM_GEOGRAPHY, lambda rows: with_regions(rows, countries))
+    members = geography_members(shop_lines(spark, data_dir))
+    enrich = partial(with_regions, countries=read_table(spark, data_dir, "country_lookup"))
+    stored = _enriched(DIM_GEOGRAPHY, members, target, enrich)
     return stored.select(*DIM_GEOGRAPHY.columns, "matched")
 
 
 @query
 def enrich_dim_date(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Mark the home country's public holidays in the stored calendar."""
-    holidays = read_table(spark, data_dir, "holiday_calendar")
-    lines = shop_lines(spark, data_dir)
-    stored = _enriched(lines, target, DIM_DATE, lambda rows: with_holidays(rows, holidays))
+    enrich = partial(with_holidays, holidays=read_table(spark, data_dir, "holiday_calendar"))
+    stored = _enriched(DIM_DATE, calendar(shop_lines(spark, data_dir)), target, enrich)
     return stored.select("date_key", "full_date", "is_holiday", *DIM_DATE.extras)

@@ -33,9 +33,9 @@ QUARANTINE = "quarantine"
 
 
 def is_loadable() -> Column:
-    """Whether a raw row survives cleaning and fits the warehouse's columns. Never null."""
+    """True if a raw row survives cleaning and fits the warehouse; otherwise false or null."""
     present = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS)
-    return F.expr(present) & ~cleaning.has_invalid_price() & cleaning.revenue_cents().isNotNull()
+    return F.expr(present) & ~cleaning.has_invalid_price() & cleaning.has_storable_amounts()
 
 
 def to_lines(raw: DataFrame, source: str = conventions.SHOP) -> DataFrame:
@@ -74,7 +74,7 @@ def rejected_rows(raw: DataFrame, source: str = conventions.SHOP) -> DataFrame:
         F.when(F.abs("unitprice") >= money.PRICE_LIMIT, "price_out_of_range"),
         F.lit("revenue_out_of_range"),
     )
-    return raw.where(~is_loadable()).select(
+    return raw.where(~is_loadable().eqNullSafe(True)).select(
         F.lit(source).alias("source"),
         *RAW_COLUMNS,
         F.when(cleaning.has_invalid_price(), REMOVED).otherwise(QUARANTINE).alias("disposition"),

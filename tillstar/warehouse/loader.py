@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tillstar import conventions
 from tillstar.operators.dense_ids import rank_index
 from tillstar.session import concurrently
-from tillstar.storage.store import Store, Table
-from tillstar.warehouse.dimensions import build_dimension
-from tillstar.warehouse.lines import rejected_rows, to_lines
+from tillstar.storage.store import Store
+from tillstar.warehouse.cleaning import normalize_columns
+from tillstar.warehouse.dimensions import build_dimensions
+from tillstar.warehouse.lines import is_loadable, rejected_rows, to_lines
 from tillstar.warehouse.schema import DIMENSIONS, FACT_SALES, REJECTED_ROWS
 from tillstar.warehouse.star import (
     LAST_SALE_ID,
@@ -42,18 +43,15 @@ def load_rows(
     if UNFINISHED_LOAD in store.state:
         raise WarehouseNotReady(f"Finish the interrupted load into {store.root} first")
     store.state.setdefault(LAST_SALE_ID, 0)
-    lines = store.unstored(FACT_SALES, to_lines(raw, source))
-    stage_rejects = partial(_stage_rejects, store, raw, source)
-    if lines.isEmpty():
-        stage_rejects()
-    else:
-        id_index, *_ = concurrently(
+    unseen = _unseen_rows(store, raw, source)
+    if unseen is not None:
+        lines = to_lines(unseen, source)
+        id_index, dimensions, _ = concurrently(
             store.spark,
             partial(rank_index, lines, "row_id"),
-            stage_rejects,
-            *(partial(stage_members, store, table, lines, batch) for table in DIMENSIONS),
+            partial(_stage_dimensions, store, lines, batch),
+            lambda: store.append(REJECTED_ROWS, rejected_rows(unseen, source)),
         )
-        dimensions = _stored_dimensions(store)
         validate({**dimensions, FACT_SALES: _stage_fact(store, lines, dimensions, id_index)})
     store.commit()
 
@@ -79,18 +77,14 @@ def load_in_chunks(
     """
     if chunks < 1:
         raise ValueError("chunks must be at least 1")
-    lines = to_lines(raw, source)
-    fingerprint = {"source": source, **_fingerprint(lines)}
+    raw = normalize_columns(raw)
+    fingerprint = {"source": source, **_fingerprint(raw)}
     if UNFINISHED_LOAD not in store.state:
-        concurrently(
-            store.spark,
-            partial(_stage_rejects, store, raw, source),
-            *(partial(stage_members, store, table, lines) for table in DIMENSIONS),
-        )
+        _stage_dimensions(store, to_lines(raw, source))
         store.state[UNFINISHED_LOAD] = {
             "input": fingerprint,
             "after_sale_id": store.state.setdefault(LAST_SALE_ID, 0),
-            "chunks_left": _id_ranges(fingerprint["first_id"], fingerprint["last_id"], chunks),
+            "chunks_left": _id_ranges(fingerprint["first_line"], fingerprint["last_line"], chunks),
         }
         store.commit()
     progress = store.state[UNFINISHED_LOAD]
@@ -99,58 +93,85 @@ def load_in_chunks(
 
     dimensions = _stored_dimensions(store)
     for first_id, last_id in progress["chunks_left"][:stop_after]:
-        chunk = store.unstored(FACT_SALES, lines.where(F.col("row_id").between(first_id, last_id)))
-        written = _stage_fact(store, chunk, dimensions, rank_index(chunk, "row_id"))
+        unchecked_after = store.state[LAST_SALE_ID]
+        chunk = _unseen_rows(store, raw.where(F.col("row_id").between(first_id, last_id)), source)
+        if chunk is not None:
+            _stage_chunk(store, chunk, source, dimensions)
         del progress["chunks_left"][0]
-        if progress["chunks_left"]:
-            validate({**dimensions, FACT_SALES: written})
-            store.commit()
-    if progress["chunks_left"]:
-        return False
-
-    whole_load = store.read(FACT_SALES).where(F.col("sale_id") > progress["after_sale_id"])
-    validate({**dimensions, FACT_SALES: whole_load})
-    del store.state[UNFINISHED_LOAD]
-    store.commit()
-    return True
+        if not progress["chunks_left"]:
+            # The last commit vouches for the whole load, not only for its own chunk.
+            unchecked_after = store.state.pop(UNFINISHED_LOAD)["after_sale_id"]
+        fact = store.read(FACT_SALES).where(F.col("sale_id") > unchecked_after)
+        validate({**dimensions, FACT_SALES: fact})
+        store.commit()
+    return UNFINISHED_LOAD not in store.state
+
 
+def _unseen_rows(store: Store, raw: DataFrame, source: str) -> DataFrame | None:
+    """The raw rows that are neither loaded nor rejected yet, or None if there are none.
 
-def stage_members(store: Store, table: Table, lines: DataFrame, batch: int | None = None) -> None:
-    """Add the members that ``lines`` need to a stored dimension, uncommitted."""
-    stored = store.read(table, extras=True) if store.folders(table) else None
-    members = build_dimension(table, lines, stored)
-    store.append(table, members.withColumn("first_batch", F.lit(batch)))
+    The usual batch lies wholly above the highest id seen so far, and needs no look at the past.
+    """
+    raw = normalize_columns(raw)
+    first_id, last_id = raw.agg(F.min("row_id"), F.max("row_id")).first()
+    if first_id is None:
+        return None
+    highest_ids = store.state.setdefault("highest_row_ids", {})
+    seen_through = highest_ids.get(source, first_id - 1)
+    highest_ids[source] = max(seen_through, last_id)
+    if first_id > seen_through:
+        return raw
+    tagged = raw.withColumn("source", F.lit(source))
+    unseen = store.unstored(REJECTED_ROWS, store.unstored(FACT_SALES, tagged))
+    return None if unseen.isEmpty() else unseen
+
+
+def _stage_dimensions(store: Store, lines: DataFrame, batch: int | None = None) -> Star:
+    """Add the members that ``lines`` need, and return the four dimensions with them."""
+    stored = {table: store.read(table, extras=True) for table in DIMENSIONS if store.folders(table)}
+    appends = (
+        partial(store.append, table, members.withColumn("first_batch", F.lit(batch)))
+        for table, members in build_dimensions(lines, stored).items()
+    )
+    concurrently(store.spark, *appends)
+    return _stored_dimensions(store)
 
 
-def _stage_rejects(store: Store, raw: DataFrame, source: str) -> None:
-    store.append(REJECTED_ROWS, store.unstored(REJECTED_ROWS, rejected_rows(raw, source)))
+def _stage_chunk(store: Store, raw: DataFrame, source: str, dimensions: Star) -> None:
+    lines = to_lines(raw, source)
+    concurrently(
+        store.spark,
+        lambda: _stage_fact(store, lines, dimensions, rank_index(lines, "row_id")),
+        lambda: store.append(REJECTED_ROWS, rejected_rows(raw, source)),
+    )
 
 
 def _stage_fact(store: Store, lines: DataFrame, dimensions: Star, id_index: DataFrame) -> DataFrame:
-    last_sale_id = store.state[LAST_SALE_ID]
-    written = store.append(FACT_SALES, fact_rows(lines, dimensions, id_index, last_sale_id))
-    store.state[LAST_SALE_ID] = last_sale_id + store.writes[-1].rows
-    return written
+    fact = fact_rows(lines, dimensions, id_index, store.state[LAST_SALE_ID])
+    written = store.append(FACT_SALES, fact)
+    store.state[LAST_SALE_ID] += written.row_count
+    return written.rows
 
 
 def _stored_dimensions(store: Store) -> Star:
     return {table: store.read(table, extras=True) for table in DIMENSIONS}
 
 
-def _fingerprint(lines: DataFrame) -> dict[str, int | None]:
-    summary = lines.selectExpr(
-        "count(*) AS lines",
-        "min(row_id) AS first_id",
-        "max(row_id) AS last_id",
+def _fingerprint(raw: DataFrame) -> dict[str, int | None]:
+    summary = raw.withColumn("line_id", F.when(is_loadable(), F.col("row_id"))).selectExpr(
+        "count(*) AS row_count",
         "bit_xor(xxhash64(*)) AS checksum",
+        "min(line_id) AS first_line",
+        "max(line_id) AS last_line",
     )
     return summary.first().asDict()
 
 
-def _id_ranges(first_id: int | None, last_id: int | None, count: int) -> list[list[int]]:
-    """Up to ``count`` inclusive ranges of equal width that cover the ids."""
-    if first_id is None:
-        return []
-    span = last_id - first_id + 1
-    starts = sorted({first_id + span * number // count for number in range(count + 1)})
+def _id_ranges(first_line: int | None, last_line: int | None, count: int) -> list[list[int]]:
+    """Up to ``count`` inclusive ranges that cover every id and share the lines' span evenly."""
+    cuts = set()
+    if first_line is not None:
+        span = last_line - first_line + 1
+        cuts = {first_line + span * number // count for number in range(count)} - {first_line}
+    starts = [-(2**63), *sorted(cuts), 2**63]
     return [[start, following - 1] for start, following in zip(starts, starts[1:])]

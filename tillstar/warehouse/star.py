@@ -13,7 +13,7 @@ from tillstar.operators.joins import lookup_all
 from tillstar.registry import query
 from tillstar.session import concurrently
 from tillstar.storage.store import Store, Table
-from tillstar.warehouse.dimensions import build_dimension
+from tillstar.warehouse.dimensions import build_dimensions
 from tillstar.warehouse.lines import shop_lines
 from tillstar.warehouse.schema import (
     DIM_CUSTOMER,
@@ -59,30 +59,33 @@ def fact_rows(
         (dimensions[table].select(*table.key, PRIMARY_KEY[table]), table.key)
         for table in (DIM_GEOGRAPHY, DIM_PRODUCT, DIM_CUSTOMER)
     ]
+    # What differs from load to load rides on the index, so that every batch of a stream can reuse
+    # the compiled code of the large stage.
+    stamps = id_index.withColumns(
+        {"last_sale_id": F.lit(last_sale_id), "loaded_at": F.lit(datetime.now(timezone.utc))}
+    )
     keyed = lookup_all(
         lines.withColumn(dense_ids.BLOCK, dense_ids.block_of("row_id")),
-        [*keys, (id_index, [dense_ids.BLOCK])],
+        [*keys, (stamps, [dense_ids.BLOCK])],
         spread=["row_id"],
     )
     return keyed.withColumns(
         {
-            "sale_id": dense_ids.id_rank("row_id") + last_sale_id,
+            "sale_id": dense_ids.id_rank("row_id") + F.col("last_sale_id"),
             "date_key": dates.date_key(F.col("full_date")),
             "unit_price": money.stored_price(F.col("price")),
             "total_revenue": money.from_cents(F.col("revenue_cents"), precision=12),
-            "loaded_at": F.lit(datetime.now(timezone.utc)),
         }
     ).select(*FACT_SALES.columns)
 
 
 def build_star(lines: DataFrame) -> Star:
     """The star of one source's lines, without storing it. The fact stays a lazy plan."""
-    id_index, *built = concurrently(
+    dimensions, id_index = concurrently(
         lines.sparkSession,
+        partial(build_dimensions, lines),
         partial(dense_ids.rank_index, lines, "row_id"),
-        *(partial(build_dimension, table, lines) for table in DIMENSIONS),
     )
-    dimensions = dict(zip(DIMENSIONS, built))
     return {**dimensions, FACT_SALES: fact_rows(lines, dimensions, id_index)}
 
 
