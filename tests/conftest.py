@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,12 +11,34 @@ from tests import samples
 from tillstar.operators.skew import MIN_HOT_ROWS
 from tillstar.session import build_session
 
+_UNRECORDED_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
+
+@pytest.fixture(scope="session")
+def event_log(tmp_path_factory) -> Path:
+    """The folder in which Spark records every plan that the tests run."""
+    return tmp_path_factory.mktemp("events")
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def spark(tmp_path_factory, event_log) -> Iterator[SparkSession]:
+    """A local session that, like a cluster, retries a failed task."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(event_log),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(_UNRECORDED_EVENTS),
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -16,7 +16,7 @@ class Markup(str):
     """The attributes and content of a cell, written as they are."""
 
 
-def workbook(rows: list[list], shared_strings: bool = True) -> bytes:
+def workbook(rows: list[list], shared_strings: bool = True, from_1904: bool = False) -> bytes:
     """A workbook with ``rows`` on its first tab, and a second tab under the usual first name."""
     strings: dict[str, int] = {}
 
@@ -37,7 +37,8 @@ def workbook(rows: list[list], shared_strings: bool = True) -> bytes:
         body += f'<row r="{number}">{cells}</row>' if values else ""
     table = "".join(f"<si><t>{escape(text)}</t></si>" for text in strings)
     parts = {
-        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>'
+        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}">'
+        f'<workbookPr date1904="{from_1904:d}"/><sheets>'
         '<sheet name="Lines" sheetId="7" r:id="b"/><sheet name="Notes" sheetId="1" r:id="a"/>'
         "</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": "<Relationships>"

@@ -47,7 +47,7 @@ def test_workbook_files_are_loaded_queried_and_exported(spark, tmp_path, run):
     statement = "SELECT total_revenue FROM vw_revenue_by_country WHERE country = :name"
     answer = run("sql", statement, "--param", "name=Spain", "--warehouse", warehouse)
     assert rows_of(answer) == [(5,)]
-    main(["compact", "--warehouse", str(warehouse), "--max-folders", "0"])
+    main(["compact", "--target", str(warehouse), "--max-folders", "0"])
     countries = run("show", "dim_geography", "--target", warehouse)
     assert rows_of(countries, "geography_key", "country") == [(1, "France"), (2, "Spain")]
 

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import samples
@@ -74,6 +75,19 @@ def test_a_load_that_fails_validation_publishes_nothing(spark, week, target, mon
         read_star(spark, target)
 
 
+def test_a_load_gives_the_same_star_when_its_tasks_are_retried(strained, loaded, target):
+    def fail_once(batches):
+        """A made-up loss of every task that reads the input, after it has sent its rows on."""
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    raw = samples.raw_frame(strained, samples.week_of_trade()).repartition(2)
+    store = Store(strained, target)
+    loader.load_rows(store, raw.mapInArrow(fail_once, raw.schema))
+    assert content(store) == content(loaded)
+
+
 def test_a_crashed_load_is_flagged_and_then_finished(spark, week, loaded, target, monkeypatch):
     assert not loader.load_in_chunks(Store(spark, target), week, chunks=3, stop_after=1)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -1,5 +1,6 @@
 """Every named query with an exact result must agree with its plain SQL statement."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -17,14 +18,21 @@ SESSIONS = {"medium_tables": "spark", "awkward_tables": "strained", "empty_table
 
 
 @pytest.fixture(scope="module")
-def results(request) -> dict[tuple[str, str], Future]:
+def log_start(spark, event_log) -> int:
+    """Where this module's queries begin in the event log."""
+    [log] = event_log.glob("local-*")
+    return log.stat().st_size
+
+
+@pytest.fixture(scope="module")
+def results(request, log_start) -> dict[tuple[str, str], Future]:
     """Each selected test's result. Small queries mostly wait, so several run at once."""
 
     def run(name, session, data_dir):
         return QUERIES[name](session, data_dir).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params for item in selected]
+    cases = [item.callspec.params for item in selected if hasattr(item, "callspec")]
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {
             (case["name"], case["tables"]): pool.submit(
@@ -47,3 +55,13 @@ def test_agrees_with_sql(request, results, tables, name):
 @pytest.mark.parametrize("tables", ["empty_tables"])
 def test_gives_no_rows_without_input(results, tables, name):
     assert results[name, tables].result().num_rows == 0
+
+
+def test_no_step_of_any_query_pairs_all_rows_or_calls_python_per_row(results, event_log, log_start):
+    [log] = event_log.glob("local-*")
+    with log.open("rb") as events:
+        events.seek(log_start)
+        operators = {name for line in events for name in re.findall(rb'"nodeName":"(\w+)', line)}
+    assert b"HashAggregate" in operators or not results
+    slow = {b"CartesianProduct", b"BroadcastNestedLoopJoin", b"BatchEvalPython", b"ArrowEvalPython"}
+    assert not operators & slow

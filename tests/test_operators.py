@@ -100,9 +100,10 @@ def test_first_and_last_rows_are_kept_whole(spark):
     assert rows_of(keep_last(rows, ["key"], ["id"])) == [(2, "a", "x"), (3, None, "y")]
 
 
-def test_as_of_join_finds_the_latest_version(either):
-    events = skewed(either, 300).dropna()
-    versions = skewed(either, 90).dropna().selectExpr("key", "value + 4 AS since", "id AS version")
+@pytest.mark.parametrize("count", [45, 200], ids=["short histories", "one long history"])
+def test_as_of_join_finds_the_latest_version(either, count):
+    events, history = skewed(either, 300).dropna(), skewed(either, count).dropna()
+    versions = history.selectExpr("key", "value + 4 AS since", "id AS version")
     joined = as_of_join(events, versions, ["key"], ("value", "id"), ("since", "version"), "found")
     known = versions.collect()
 

@@ -60,6 +60,11 @@ def test_cells_are_typed_by_their_column(spark, target):
     ]
 
 
+def test_a_workbook_may_count_its_days_from_1904(spark, target):
+    rows, _ = ingest(spark, target, workbook([HEADER, PLAIN], from_1904=True))
+    assert rows_of(rows, "invoicedate") == [(datetime(1904, 1, 1) + timedelta(PLAIN[4]),)]
+
+
 def test_headers_may_be_in_any_order_and_case_and_the_leftmost_wins(spark, target):
     gap = [None] * 25
     header = ["Checked", *gap, *(name.upper() for name in reversed(HEADER)), "country"]

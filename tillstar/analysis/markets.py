@@ -1,11 +1,14 @@
 """Where the revenue comes from: countries, customer segments and categories."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar import conventions
 from tillstar.analysis import measures
 from tillstar.functions.codes import customer_segment
+from tillstar.functions.dates import YEAR_OF_WEEKS
 from tillstar.functions.money import from_cents, total_revenue
 from tillstar.functions.ratios import percent, rounded_ratio
 from tillstar.operators.joins import lookup
@@ -13,7 +16,7 @@ from tillstar.operators.summaries import grand_total
 from tillstar.registry import query
 from tillstar.sources.tables import current_catalog, read_table
 from tillstar.storage.workspace import materialize
-from tillstar.warehouse.lines import is_sale, shop_lines
+from tillstar.warehouse.lines import is_known_customer, is_sale, shop_lines
 
 
 def country_ranking(lines: DataFrame, count: int = 15) -> DataFrame:
@@ -55,6 +58,31 @@ def home_and_abroad(lines: DataFrame, home: str = conventions.HOME_COUNTRY) -> D
     )
 
 
+def foreign_traction(
+    lines: DataFrame, as_of: date, home: str = conventions.HOME_COUNTRY
+) -> DataFrame:
+    """Each foreign country's last 52 weeks: revenue, its growth, and revenue per account.
+
+    Guests' revenue counts in the totals but not per account, since their number is unknown.
+    """
+    age = F.datediff(F.lit(as_of), "full_date")
+    recent = age < YEAR_OF_WEEKS
+    accounts = (
+        lines.where(is_sale() & (F.col("country") != home) & age.between(0, 2 * YEAR_OF_WEEKS - 1))
+        .groupBy("country", "customer_id", recent.alias("recent"))
+        .agg(F.sum("revenue_cents").alias("revenue_cents"))
+    )
+    active = F.col("recent") & is_known_customer()
+    revenue, before = total_revenue(where=F.col("recent")), total_revenue(where=~F.col("recent"))
+    per_account = rounded_ratio(total_revenue(where=active), F.count_if(active))
+    return accounts.groupBy("country").agg(
+        revenue.alias("total_revenue"),
+        percent(revenue - before, before).alias("growth_pct"),
+        F.count_if(active).alias("known_customers"),
+        per_account.alias("revenue_per_known_customer"),
+    )
+
+
 def revenue_rollup(lines: DataFrame) -> DataFrame:
     """Gross, returned and net revenue by year, country and segment, with subtotals.
 
@@ -116,6 +144,12 @@ def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return home_and_abroad(shop_lines(spark, data_dir))
 
 
+@query
+def international_traction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth and revenue per account of each foreign market, to choose where to expand."""
+    return foreign_traction(shop_lines(spark, data_dir), conventions.REPORT_DATE)
+
+
 @query
 def net_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross, returned and net revenue by year, country and segment, with subtotals."""

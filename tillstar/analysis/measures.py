@@ -7,7 +7,7 @@ from tillstar import conventions
 from tillstar.sources.marketplace import current_messages, messages_to_raw
 from tillstar.sources.tables import read_table
 from tillstar.warehouse.dimensions import product_members
-from tillstar.warehouse.lines import shop_lines, to_lines
+from tillstar.warehouse.lines import is_known_customer, shop_lines, to_lines
 from tillstar.warehouse.schema import DIM_PRODUCT
 
 _PRODUCT_SUMS = {
@@ -45,6 +45,12 @@ def unique_customers() -> Column:
     return F.count_distinct("customer_id").alias("unique_customers")
 
 
+def known_customers() -> Column:
+    """Aggregate: the exact number of distinct accounts, leaving guests out."""
+    accounts = F.when(is_known_customer(), F.col("customer_id"))
+    return F.count_distinct(accounts).alias("known_customers")
+
+
 def product_totals(lines: DataFrame, described: bool = True) -> DataFrame:
     """Per product, its sale and return lines, units sold and returned, and ``revenue_cents``.
 

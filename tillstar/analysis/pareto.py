@@ -4,10 +4,13 @@ Fee codes are left out. Products with equal revenue enter the running share toge
 product that crosses the threshold is no longer part of the core.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.analysis import measures
+from tillstar.conventions import REPORT_DATE
 from tillstar.functions.money import from_cents
 from tillstar.functions.ratios import at_most_percent, percent
 from tillstar.operators.joins import lookup
@@ -113,6 +116,34 @@ def core_by_market(lines: DataFrame, core_percent: int = CORE_PERCENT) -> DataFr
     )
 
 
+def long_tail(lines: DataFrame, as_of: date, core_percent: int = CORE_PERCENT) -> DataFrame:
+    """The sold goods outside the core, with what it takes to decide on delisting each.
+
+    ``known_customers`` is how many accounts would miss the product.
+    """
+    products = materialize(
+        lines.where(is_sale() & is_product())
+        .groupBy("stock_code")
+        .agg(
+            F.sum("revenue_cents").alias("cents"),
+            measures.known_customers(),
+            F.datediff(F.lit(as_of), F.max("full_date")).alias("days_since_last_sale"),
+        )
+    )
+    in_core = at_most_percent(F.col("cumulative"), grand_total(products, "cents"), core_percent)
+    return (
+        with_standing(products, "cents", spread=["stock_code"])
+        .where(~in_core)
+        .select(
+            "stock_code",
+            from_cents(F.col("cents")).alias("revenue"),
+            F.col("rank").alias("revenue_rank"),
+            "known_customers",
+            "days_since_last_sale",
+        )
+    )
+
+
 @query
 def pareto_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 products with the most revenue, with their share and running share."""
@@ -136,3 +167,9 @@ def pareto_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def pareto_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that make up 80 percent of each country's revenue in each year."""
     return core_by_market(shop_lines(spark, data_dir))
+
+
+@query
+def long_tail_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products outside the 80 percent core, as candidates for pruning the catalog."""
+    return long_tail(shop_lines(spark, data_dir), REPORT_DATE)

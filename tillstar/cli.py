@@ -22,7 +22,6 @@ from tillstar.streaming.marketplace_revenue import MARKETPLACE_REVENUE
 from tillstar.streaming.reversal_alerts import REVERSAL_ALERTS
 from tillstar.warehouse import catalog
 from tillstar.warehouse.loader import load_in_chunks
-from tillstar.warehouse.schema import REJECTED_ROWS, STAR_TABLES
 from tillstar.warehouse.star import open_warehouse, read_star
 
 STREAM_JOBS = {
@@ -75,6 +74,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return full_load.row_account(open_warehouse(spark, args.warehouse))
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Restate a warehouse's customer segments and first orders after further loads."""
+    return incremental_load.refresh_customers(spark, args.warehouse)
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the new rows of a database's operational table into a stored raw table."""
     transactions = operational.read_transactions(_database(spark, args.connection), args.table)
@@ -110,10 +114,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files that many batches have left in a warehouse."""
-    store = open_warehouse(spark, args.warehouse)
-    for table in (*STAR_TABLES, REJECTED_ROWS):
-        store.compact(table, args.max_folders)
+    """Merge the small files that many batches have left in a warehouse or a stream's target."""
+    store = Store(spark, args.target)
+    for job in STREAM_JOBS.values():
+        for table in job.tables:
+            store.compact(table, args.max_folders)
     store.commit()
 
 
@@ -160,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--chunks", type=int, help="commit in this many steps; rerun to resume")
     mode.add_argument("--replace", action="store_true", help="replace the warehouse's content")
 
+    add(_refresh, "--warehouse")
     add(_extract, "--connection", "--target").add_argument("--table", default="transactions")
 
     stream = add(_stream, "--landing", "--target")
@@ -174,6 +180,6 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_publish, "--warehouse", "--database")
     add(_export, "--warehouse", "--connection")
-    add(_compact, "--warehouse").add_argument("--max-folders", type=int, default=8)
+    add(_compact, "--target").add_argument("--max-folders", type=int, default=8)
     add(_show, "--target").add_argument("table")
     return parser

@@ -5,6 +5,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Fifty-two whole weeks in days, so that weekdays line up with those a year earlier.
+YEAR_OF_WEEKS = 364
+
 
 def date_key(day: Column) -> Column:
     """A day as the number yyyyMMdd."""

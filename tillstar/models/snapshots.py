@@ -6,11 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import YEAR_OF_WEEKS
 from tillstar.storage.workspace import materialize
 
-# Fifty-two whole weeks, so that weekdays line up with those a year earlier.
-YEAR = 364
-
 
 @dataclass(frozen=True)
 class Snapshots:
@@ -43,7 +41,7 @@ class Snapshots:
 
     def same_season(self) -> DataFrame:
         """The snapshot a year ago or, if trade had barely begun by then, the more recent one."""
-        year_ago = self.rows.where(F.col("lag") == YEAR)
+        year_ago = self.rows.where(F.col("lag") == YEAR_OF_WEEKS)
         if year_ago.where(F.col("tenure") >= self.horizon).isEmpty():
             return self.rows.where(F.col("lag") == self.horizon)
         return year_ago
@@ -53,15 +51,15 @@ def take_snapshots(
     sales: DataFrame, entity: str, amount: str, cutoff: date, horizon: int
 ) -> Snapshots:
     """Summarise sale lines per ``entity`` in a single scan. ``amount`` is the column to add up."""
-    if not 0 < horizon <= YEAR:
-        raise ValueError(f"horizon must be from 1 to {YEAR} days")
+    if not 0 < horizon <= YEAR_OF_WEEKS:
+        raise ValueError(f"horizon must be from 1 to {YEAR_OF_WEEKS} days")
     daily = (
         sales.withColumn("before_cutoff", F.datediff(F.lit(cutoff), "full_date"))
         .where(F.col("before_cutoff") >= -horizon)
         .groupBy(entity, "before_cutoff")
         .agg(F.count("*").alias("lines"), F.sum(amount).alias("amount"))
     )
-    lagged = daily.withColumn("lag", F.explode(F.lit(sorted({0, horizon, YEAR}))))
+    lagged = daily.withColumn("lag", F.explode(F.lit(sorted({0, horizon, YEAR_OF_WEEKS}))))
     periods = {
         "": "age >= 0",
         "_next": f"age BETWEEN {-horizon} AND -1",
@@ -82,4 +80,4 @@ def take_snapshots(
 
 
 def _windows(horizon: int) -> dict[str, int]:
-    return {"short": horizon, "medium": 3 * horizon, "year": YEAR}
+    return {"short": horizon, "medium": 3 * horizon, "year": YEAR_OF_WEEKS}

@@ -85,7 +85,9 @@ def _tails(found: DataFrame, prefix: Sequence[str], baskets_per_task: int) -> Da
     """Per found set, the ``tail`` of later items that also extend its parent in that basket."""
     *parent, last = prefix
     pieces = F.ceil(F.col("baskets") / baskets_per_task).alias("pieces")
-    siblings = found.groupBy("basket", *parent).agg(
+    # Collecting saves nothing before a shuffle, so the plain rows are shuffled instead.
+    by_basket = found.repartition("basket").groupBy("basket", *parent)
+    siblings = by_basket.agg(
         F.sort_array(F.collect_list(F.struct(last, pieces))).alias("siblings")
     )
     compact = materialize(

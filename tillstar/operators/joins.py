@@ -13,11 +13,14 @@ from tillstar.session import concurrently
 _SALT = "_salt"
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: str = "true"
+) -> DataFrame:
     """An equi-join in which null keys match each other. Only the left key columns are kept."""
     twins = {key: f"_right_{key}" for key in on}
-    condition = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
-    return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
+    equal_keys = (f"`{key}` <=> `{twin}`" for key, twin in twins.items())
+    condition = F.expr(" AND ".join([*equal_keys, f"({where})"]))
+    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -33,7 +36,12 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread: Sequence[str],
+    how: str = "left",
+    where: str = "true",
 ) -> DataFrame:
     """Join ``table`` to ``rows`` without sending all rows of a hot key to one task.
 
@@ -47,34 +55,36 @@ def lookup(
         on: Key columns, with the same names and types on both sides.
         spread: Columns of ``rows`` that differ within a key, such as a row id.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        where: A further SQL condition that a row and a table row must meet to match.
     """
-    return _choose_join(rows, table, on, spread, how)(rows)
+    return _choose_join(rows, table, on, spread)(rows, how=how, where=where)
 
 
 def lookup_all(
     rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], spread: Sequence[str]
 ) -> DataFrame:
     """A left :func:`lookup` of each ``(table, on)``, all measured before any join is added."""
-    choices = (partial(_choose_join, rows, table, on, spread, "left") for table, on in tables)
+    choices = (partial(_choose_join, rows, table, on, spread) for table, on in tables)
     for join in concurrently(rows.sparkSession, *choices):
-        rows = join(rows)
+        rows = join(rows, how="left")
     return rows
 
 
 def _choose_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Sequence[str], how: str
-) -> Callable[[DataFrame], DataFrame]:
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Sequence[str]
+) -> Callable[..., DataFrame]:
+    """Measure both sides, and return :func:`null_safe_join` with the right side filled in."""
     if fits_broadcast(table):
-        return partial(null_safe_join, right=F.broadcast(table), on=on, how=how)
+        return partial(null_safe_join, right=F.broadcast(table), on=on)
     # The hint stops Spark from broadcasting on an estimate what was just measured to be too large.
     table = table.hint("merge")
     hot = find_hot_keys(rows, on)
     if not hot:
-        return partial(null_safe_join, right=table, on=on, how=how)
+        return partial(null_safe_join, right=table, on=on)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
 
-    def salted_join(left: DataFrame) -> DataFrame:
+    def salted_join(left: DataFrame, **options: str) -> DataFrame:
         salted = left.withColumn(_SALT, hot.salt(spread))
-        return null_safe_join(salted, copies, [*on, _SALT], how).drop(_SALT)
+        return null_safe_join(salted, copies, [*on, _SALT], **options).drop(_SALT)
 
     return salted_join

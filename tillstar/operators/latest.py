@@ -2,10 +2,15 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import running_max, with_running
+from tillstar.storage.workspace import materialize
+
+# The most versions of one key that an event is ever compared with.
+SHORT_HISTORY = 24
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -31,28 +36,51 @@ def as_of_join(
 ) -> DataFrame:
     """Give each event the latest version of its key that is not after it, as struct ``into``.
 
-    Both inputs are merged into one timeline per key, along which the latest version is carried
-    forward. No event is ever paired with a key's other versions, so the work is one sort.
+    A key with a short history has its versions turned into spans of time, which the events look
+    up; they are not even shuffled if the spans are small. A key with a long history is merged with
+    its events into one timeline instead, so that no event is compared with many versions.
 
     Args:
         event_order: The time column and a unique id of ``events``.
         version_order: The same for ``versions``; at equal times the higher id wins.
     """
     details = [name for name in versions.columns if name not in (*by, *version_order)]
-    version_marks = versions.select(
-        *by,
-        F.col(version_order[0]).alias("_time"),
-        F.lit(False).alias("_is_event"),
-        F.col(version_order[1]).alias("_id"),
-        F.struct(*version_order, *details).alias("_version"),
-    )
-    event_marks = events.withColumns(
-        {"_time": F.col(event_order[0]), "_is_event": F.lit(True), "_id": F.col(event_order[1])}
-    )
-    timeline = event_marks.unionByName(version_marks, allowMissingColumns=True)
-    latest = {into: running_max(F.col("_version"))}
-    carried = with_running(timeline, by, ["_time", "_is_event", "_id"], **latest)
-    return carried.where("_is_event").select(*events.columns, into)
+    marks = versions.select(*by, *version_order, F.struct(*version_order, *details))
+    marks = marks.toDF(*by, "_time", "_id", into)
+    lengths = versions.groupBy(*by).count()
+    long_keys = materialize(lengths.where(F.col("count") > SHORT_HISTORY).select(*by))
+    if long_keys.isEmpty():
+        return _look_up_spans(events, marks, by, event_order)
+
+    def with_history(how: str) -> tuple[DataFrame, DataFrame]:
+        return (
+            lookup(events, long_keys, by, [event_order[1]], how),
+            lookup(marks, long_keys, by, ["_id"], how),
+        )
+
+    short = _look_up_spans(*with_history("left_anti"), by, event_order)
+    return short.union(_carry_forward(*with_history("left_semi"), by, event_order, into))
+
+
+def _look_up_spans(
+    events: DataFrame, marks: DataFrame, by: Sequence[str], event_order: tuple[str, str]
+) -> DataFrame:
+    time, event_id = event_order
+    history = Window.partitionBy(*by).orderBy("_time", "_id")
+    spans = materialize(marks.withColumn("_until", F.lead("_time").over(history)))
+    in_force = f"_time <= `{time}` AND (_until IS NULL OR `{time}` < _until)"
+    return lookup(events, spans, by, [event_id], where=in_force).drop("_time", "_id", "_until")
+
+
+def _carry_forward(
+    events: DataFrame, marks: DataFrame, by: Sequence[str], event_order: tuple[str, str], into: str
+) -> DataFrame:
+    time, event_id = map(F.col, event_order)
+    stops = events.withColumns({"_time": time, "_is_event": F.lit(True), "_id": event_id})
+    timeline = materialize(stops.unionByName(marks, allowMissingColumns=True))
+    order = ["_time", F.asc_nulls_first("_is_event"), "_id"]
+    carried = with_running(timeline, by, order, _latest=running_max(F.col(into)))
+    return carried.where("_is_event").select(*events.columns, F.col("_latest").alias(into))
 
 
 def _pick(

@@ -13,15 +13,18 @@ from tillstar.sources.operational import transactions_to_raw
 from tillstar.sources.tables import read_table
 from tillstar.storage.store import Store, Table
 from tillstar.storage.workspace import materialize, new_folder
+from tillstar.warehouse.dimensions import customer_members
+from tillstar.warehouse.enrichment import update_dimension
 from tillstar.warehouse.loader import load_rows
 from tillstar.warehouse.schema import (
     DIM_CUSTOMER,
+    DIM_DATE,
     DIM_GEOGRAPHY,
     DIM_PRODUCT,
     FACT_SALES,
     PRIMARY_KEY,
 )
-from tillstar.warehouse.star import Star, read_star
+from tillstar.warehouse.star import Star, open_warehouse, read_star, star_lines
 
 
 def append_transactions(transactions: DataFrame, target: str, batch: int | None = None) -> None:
@@ -44,6 +47,25 @@ def load_marketplace(feed: DataFrame, target: str) -> None:
     load_rows(store, current, conventions.MARKETPLACE)
 
 
+def refresh_customers(spark: SparkSession, target: str) -> DataFrame:
+    """Restate every customer's segment, country and first order date from the whole fact.
+
+    Loads leave stored members as their first batch described them. Run this now and then to let
+    later and late lines count too. Keys do not change. Returns the new dimension.
+    """
+    store, star = open_warehouse(spark, target), read_star(spark, target)
+    current = materialize(customer_members(star_lines(star, DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_DATE)))
+    identity = ("customer_key", "customer_id", *DIM_CUSTOMER.extras)
+
+    def restate(stored: DataFrame) -> DataFrame:
+        without_lines = stored.join(current, "customer_id", "left_anti")
+        restated = stored.select(*identity).join(current, "customer_id")
+        return restated.unionByName(without_lines, allowMissingColumns=True)
+
+    update_dimension(store, DIM_CUSTOMER, restate)
+    return store.read(DIM_CUSTOMER)
+
+
 def member_usage(star: Star) -> DataFrame:
     """Every customer, country and product with its key, first batch and number of fact rows."""
 
@@ -97,6 +119,18 @@ def append_warehouse_batches(
     return member_usage(read_star(spark, target))
 
 
+@query
+def refresh_dim_customer(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Load the operational table in two batches, then restate the customers from all lines."""
+    target = target or new_folder(spark, "warehouse")
+    transactions = read_table(spark, data_dir, "oltp_transactions")
+    for batch in split_by_arrival(transactions, "ingested_at", OPERATIONAL_CUTS[:1]):
+        append_transactions(batch, target)
+    return refresh_customers(spark, target)
+
+
 @query
 def load_marketplace_source(
     spark: SparkSession, data_dir: str, target: str | None = None

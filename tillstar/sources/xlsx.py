@@ -46,6 +46,9 @@ _DAMAGE = (
 # How the format writes control characters, and an underscore that would look like such an escape.
 _ESCAPE = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
+# Dates are day numbers from 1899-12-30, unless a workbook says that it counts from 1904-01-01.
+_DAYS_TO_1904 = 1462
+
 Cell = str | Decimal
 
 
@@ -70,7 +73,10 @@ def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def invoice_rows(content: bytes) -> Iterator[dict]:
     """The rows below the header that have a value in any invoice column."""
-    rows = _first_sheet(zipfile.ZipFile(io.BytesIO(content)))
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+    from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
+    rows = _first_sheet(archive, book)
     number, header = next(rows, (0, {}))
     columns: dict[str, int] = {}
     for column, title in sorted(header.items() if number == 1 else ()):
@@ -85,6 +91,8 @@ def invoice_rows(content: bytes) -> Iterator[dict]:
             for name, column in columns.items()
             if column in cells
         }
+        if from_1904 and values.get("invoicedate") is not None:
+            values["invoicedate"] += _DAYS_TO_1904
         if values:
             yield {"sheet_row": number, **values}
 
@@ -103,14 +111,14 @@ def _as_number(cell: Cell) -> float | None:
     return None if isinstance(cell, str) else float(cell)
 
 
-def _first_sheet(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, Cell]]]:
+def _first_sheet(archive: zipfile.ZipFile, book: Element) -> Iterator[tuple[int, dict[int, Cell]]]:
     """Stream the row numbers and cells of the first sheet in tab order, whatever its file name."""
     links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
     paths = {}
     for link in links:
         path = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         paths[link.attrib["Id"]] = paths[posixpath.basename(link.attrib["Type"])] = path
-    tab = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")[0]
+    tab = book.findall("{*}sheets/{*}sheet")[0]
     [link_id] = (value for name, value in tab.attrib.items() if name.endswith("}id"))
 
     shared = []

@@ -44,7 +44,9 @@ def _stage(store: Store, transactions: DataFrame) -> None:
     add_to_totals(store, COUNTRY_DAYS, changes)
 
 
-COUNTRY_REVENUE = StreamJob("country_revenue", "oltp_transactions", _stage)
+COUNTRY_REVENUE = StreamJob(
+    "country_revenue", "oltp_transactions", _stage, (COUNTRY_DAYS, COUNTED_ORDERS)
+)
 
 
 @query

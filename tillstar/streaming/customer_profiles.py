@@ -64,7 +64,9 @@ def _stage(store: Store, transactions: DataFrame) -> None:
     )
 
 
-CUSTOMER_PROFILES = StreamJob("customer_profiles", "oltp_transactions", _stage)
+CUSTOMER_PROFILES = StreamJob(
+    "customer_profiles", "oltp_transactions", _stage, (PROFILES, COUNTED_ORDERS)
+)
 
 
 @query

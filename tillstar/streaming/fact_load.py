@@ -7,6 +7,7 @@ from tillstar.sources.operational import transactions_to_raw
 from tillstar.storage.store import Store
 from tillstar.streaming.runner import StreamJob
 from tillstar.warehouse.loader import load_rows
+from tillstar.warehouse.schema import REJECTED_ROWS, STAR_TABLES
 from tillstar.warehouse.star import read_star, star_lines
 
 
@@ -14,7 +15,7 @@ def _stage(store: Store, transactions: DataFrame) -> None:
     load_rows(store, transactions_to_raw(transactions))
 
 
-FACT_LOAD = StreamJob("fact_load", "oltp_transactions", _stage)
+FACT_LOAD = StreamJob("fact_load", "oltp_transactions", _stage, (*STAR_TABLES, REJECTED_ROWS))
 
 
 @query

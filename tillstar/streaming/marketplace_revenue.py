@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar import conventions
 from tillstar.functions.money import from_cents
 from tillstar.registry import query
-from tillstar.sources.marketplace import messages_to_raw, stage_messages
+from tillstar.sources.marketplace import CURRENT_LINES, messages_to_raw, stage_messages
 from tillstar.storage.store import Store, Table
 from tillstar.storage.totals import add_to_totals
 from tillstar.storage.workspace import materialize
@@ -43,7 +43,9 @@ def _stage(store: Store, feed: DataFrame) -> None:
     add_to_totals(store, CATEGORY_DAYS, changes, finish=lambda days: days.where("sale_count > 0"))
 
 
-MARKETPLACE_REVENUE = StreamJob("marketplace_revenue", "marketplace_lines", _stage)
+MARKETPLACE_REVENUE = StreamJob(
+    "marketplace_revenue", "marketplace_lines", _stage, (CATEGORY_DAYS, CURRENT_LINES)
+)
 
 
 @query

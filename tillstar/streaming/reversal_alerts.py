@@ -96,7 +96,7 @@ def _stage(store: Store, transactions: DataFrame) -> None:
     )
 
 
-REVERSAL_ALERTS = StreamJob("reversal_alerts", "oltp_transactions", _stage)
+REVERSAL_ALERTS = StreamJob("reversal_alerts", "oltp_transactions", _stage, (ALERTS, LARGE_LINES))
 
 
 @query

@@ -1,6 +1,6 @@
 """Running a job on a stream so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.sources.batches import split_evenly
 from tillstar.sources.tables import LAYOUTS, read_table
-from tillstar.storage.store import Store, ddl
+from tillstar.storage.store import Store, Table, ddl
 from tillstar.storage.workspace import new_folder
 
 # The column that says when each feed's rows arrived.
@@ -24,11 +24,13 @@ class StreamJob:
     Attributes:
         feed: The input table whose layout the arriving files have.
         stage: Applies a micro-batch to a store, which is then committed.
+        tables: The tables that it writes, which need compacting now and then.
     """
 
     name: str
     feed: str
     stage: Callable[[Store, DataFrame], None]
+    tables: Sequence[Table]
 
     def start(
         self,
