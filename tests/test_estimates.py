@@ -41,6 +41,23 @@ def test_market_reach_is_close_and_revenue_exact(spark, tables):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05)
 
 
+def test_large_estimates_do_not_depend_on_repeats_or_row_order(spark):
+    lines = spark.range(40_000, numPartitions=1).selectExpr(
+        "string(id) AS invoice_no",
+        "string(id % 5000) AS customer_id",
+        "'Spain' AS country",
+        "DATE'2011-01-03' AS full_date",
+        "0 AS is_return",
+        "0L AS revenue_cents",
+    )
+    plain, shuffled = (
+        rows_of(estimates.reach_by_period(estimates.monthly_reach_sketches(rows)))
+        for rows in (lines, lines.union(lines).repartition(7))
+    )
+    assert plain == shuffled
+    assert plain[0][3:] == pytest.approx((5000, 40_000), rel=0.03)
+
+
 def test_order_value_quantiles_are_within_half_a_point(spark, tables):
     exact = duck_rows(
         tables,

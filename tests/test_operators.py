@@ -44,6 +44,12 @@ def test_broadcast_depends_on_measured_bytes(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2kb")
     assert fits_broadcast(session.range(10).selectExpr("repeat('x', 100)"))
     assert not fits_broadcast(session.range(10).selectExpr("repeat('x', 300)"))
+    assert not fits_broadcast(session.range(10).selectExpr("struct(id, repeat('x', 300)) AS s"))
+
+
+def test_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"], ["id"])
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

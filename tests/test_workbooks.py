@@ -1,14 +1,16 @@
 """Spreadsheet uploads, from bytes to the star. The damaged files are made up for these tests."""
 
+import random
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests import samples
 from tests.comparing import assert_same_rows, duck_rows, rows_of
 from tests.spreadsheets import HEADER, Markup, workbook
 from tillstar.plans.full_load import load_workbooks, workbooks_to_warehouse
-from tillstar.sources import workbooks
+from tillstar.sources import workbooks, xlsx
 from tillstar.storage.store import Store
 from tillstar.warehouse.schema import DIM_PRODUCT, FACT_SALES, REJECTED_ROWS
 
@@ -91,6 +93,18 @@ def test_bad_and_repeated_files_give_no_rows_but_a_reason(spark, target):
     assert [text and text.split(":")[0] for _, text in register] == [why for _, why in reasons]
 
 
+def test_no_damage_to_a_file_can_fail_its_task():
+    rng, sound = random.Random(4), workbook([HEADER, PLAIN])
+    damaged = [sound[:length] for length in range(0, len(sound), 7)]
+    for position in range(len(sound)):
+        for byte in (0, 14, 255, rng.randrange(256)):
+            damaged.append(sound[:position] + bytes([byte]) + sound[position + 1 :])
+    batch = pa.RecordBatch.from_pydict({"file_bytes": damaged})
+    for decoded in xlsx.decode_batches(iter([batch])):
+        [row] = decoded.to_pylist()
+        assert row["problem"] or row["country"] == "France"
+
+
 def test_later_uploads_are_added_and_earlier_ones_skipped(spark, target):
     first = workbook([HEADER, PLAIN, [*PLAIN[:7], None]])
     second = workbook([HEADER, ["1002", "200", *PLAIN[2:]]])

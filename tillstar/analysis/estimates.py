@@ -53,8 +53,8 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
         .groupBy("country", "period")
         .agg(
             total_revenue().alias("total_revenue"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
-            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+            _merged_estimate("customers").alias("approx_customers"),
+            _merged_estimate("orders").alias("approx_orders"),
         )
     )
 
@@ -115,6 +115,13 @@ def frequent_values(rows: DataFrame, keys: Mapping[str, Column], share: float) -
     )
 
 
+def _merged_estimate(sketches: str) -> Column:
+    # A sketch that was never merged estimates from the order in which it saw its values. Merging
+    # it with itself makes the estimate depend on the set of values alone.
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def _quantiles(value: Column, percents: tuple[int, ...]) -> Column:
     return F.percentile_approx(value, [pct / 100 for pct in percents], QUANTILE_ACCURACY)
 

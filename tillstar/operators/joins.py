@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillstar.operators.skew import find_hot_keys
 from tillstar.session import concurrently
@@ -24,15 +25,14 @@ def null_safe_join(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalar columns against ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Measure a table's bytes against ``spark.sql.autoBroadcastJoinThreshold``."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     limit = int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
     if limit <= 0:
         return False
-    texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(8 * (len(table.columns) + 1)), *texts])
-    return table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= limit
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
+    return table.selectExpr(f"nvl(sum(8 + {row_bytes}), 0)").first()[0] <= limit
 
 
 def lookup(
@@ -74,6 +74,10 @@ def _choose_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Sequence[str]
 ) -> Callable[..., DataFrame]:
     """Measure both sides, and return :func:`null_safe_join` with the right side filled in."""
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(row_types[key] != table_types[key] for key in on):
+        # Equal values of different types hash differently, and would be salted differently.
+        raise TypeError(f"The keys {on} must have the same types on both sides")
     if fits_broadcast(table):
         return partial(null_safe_join, right=F.broadcast(table), on=on)
     # The hint stops Spark from broadcasting on an estimate what was just measured to be too large.
@@ -88,3 +92,12 @@ def _choose_join(
         return null_safe_join(salted, copies, [*on, _SALT], **options).drop(_SALT)
 
     return salted_join
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """A SQL expression for about how much memory a value takes in a row."""
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes_of(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    if isinstance(kind, StringType | BinaryType | ArrayType | MapType):
+        return f"8 + nvl(octet_length(string({value})), 0)"
+    return "8"
