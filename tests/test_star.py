@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparing import rows_of
+from tillstar.plans.resumable_load import monthly_completeness
 from tillstar.quality import integrity
 from tillstar.sources.tables import LayoutError
 from tillstar.storage.workspace import materialize
@@ -111,6 +112,17 @@ def test_validation_finds_every_kind_of_damage(star):
         validate(damaged)
 
 
+def test_the_monthly_check_counts_doubled_and_orphaned_rows(star):
+    damaged = {
+        **star,
+        FACT_SALES: star[FACT_SALES].union(star[FACT_SALES].where("row_id = 1")),
+        DIM_GEOGRAPHY: star[DIM_GEOGRAPHY].where("country != 'Spain'"),
+        DIM_CUSTOMER: star[DIM_CUSTOMER].where("customer_id IN ('20500', 'UNKNOWN')"),
+    }
+    months = monthly_completeness(damaged).drop("net_revenue")
+    assert rows_of(months) == [(2010, 12, 2, 1, 0), (2011, 1, 9, 9, 4)]
+
+
 def test_long_text_only_warns(star, caplog):
     validate({**star, DIM_PRODUCT: star[DIM_PRODUCT].withColumn("description", F.lit("x" * 256))})
     assert "dim_product.description: 6 values exceed 255 characters" in caplog.text

@@ -16,7 +16,7 @@ from tillstar.operators.summaries import grand_total
 from tillstar.registry import query
 from tillstar.sources.tables import current_catalog, read_table
 from tillstar.storage.workspace import materialize
-from tillstar.warehouse.lines import is_known_customer, is_sale, shop_lines
+from tillstar.warehouse.lines import is_known_customer, is_sale, sale_lines, shop_lines, units_sold
 
 
 def country_ranking(lines: DataFrame, count: int = 15) -> DataFrame:
@@ -92,8 +92,8 @@ def revenue_rollup(lines: DataFrame) -> DataFrame:
     invoices = materialize(
         lines.groupBy(measures.year(), "country", "customer_id", "invoice_no", "is_return").agg(
             F.sum("revenue_cents").alias("revenue_cents"),
-            F.sum(F.when(is_sale(), F.col("quantity"))).alias("units"),
-            F.count_if(is_sale()).alias("sales"),
+            units_sold().alias("units"),
+            sale_lines().alias("sales"),
         )
     )
     segment = customer_segment(F.col("customer_id"), F.sum("units"), F.sum("sales"))

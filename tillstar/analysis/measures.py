@@ -11,8 +11,8 @@ from tillstar.warehouse.lines import is_known_customer, shop_lines, to_lines
 from tillstar.warehouse.schema import DIM_PRODUCT
 
 _PRODUCT_SUMS = {
-    "sales_count": "1 - is_return",
-    "return_count": "is_return",
+    "sales_count": "if(is_return = 0, line_count, 0)",
+    "return_count": "if(is_return = 1, line_count, 0)",
     "units_sold": "if(is_return = 0, quantity, 0)",
     "units_returned": "if(is_return = 1, abs(bigint(quantity)), 0)",
     "revenue_cents": "if(is_return = 0, revenue_cents, 0)",

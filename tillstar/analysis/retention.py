@@ -17,7 +17,14 @@ from tillstar.registry import query
 from tillstar.storage.store import Store
 from tillstar.storage.workspace import materialize, new_folder
 from tillstar.warehouse.dimensions import date_spine
-from tillstar.warehouse.lines import is_known_customer, is_product, is_sale, shop_lines
+from tillstar.warehouse.lines import (
+    is_known_customer,
+    is_product,
+    is_sale,
+    sale_lines,
+    shop_lines,
+    units_sold,
+)
 
 
 @dataclass(frozen=True)
@@ -187,8 +194,8 @@ def _activity() -> list[Column]:
     return [
         F.sum("revenue_cents").alias("revenue_cents"),
         F.max("full_date").alias("last_day"),
-        F.sum("quantity").alias("units"),
-        F.count("*").alias("sales"),
+        units_sold().alias("units"),
+        sale_lines().alias("sales"),
     ]
 
 

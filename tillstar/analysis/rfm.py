@@ -18,7 +18,7 @@ from tillstar.functions.ratios import rounded_ratio
 from tillstar.operators.ordering import with_tiles
 from tillstar.registry import query
 from tillstar.session import concurrently
-from tillstar.warehouse.lines import is_known_customer, is_sale, shop_lines
+from tillstar.warehouse.lines import is_known_customer, is_sale, sale_lines, shop_lines, units_sold
 
 METRICS = ("recency_days", "frequency", "monetary")
 SCORES = ("r_score", "f_score", "m_score")
@@ -43,7 +43,7 @@ def segment_label(standard: bool = False) -> Column:
 
 def metrics(lines: DataFrame, as_of: date) -> DataFrame:
     """Days since the last sale, orders and revenue of every known customer with sales."""
-    segment = customer_segment(F.col("customer_id"), F.sum("quantity"), F.count("*"))
+    segment = customer_segment(F.col("customer_id"), units_sold(), sale_lines())
     return (
         lines.where(is_sale() & is_known_customer())
         .groupBy("customer_id")

@@ -8,7 +8,7 @@ from tillstar.functions import dates
 from tillstar.functions.money import total_revenue
 from tillstar.functions.ratios import percent, rounded_ratio
 from tillstar.registry import query
-from tillstar.warehouse.lines import is_sale, shop_lines
+from tillstar.warehouse.lines import is_sale, sale_lines, shop_lines
 
 
 def by_month(lines: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def by_weekday(lines: DataFrame, include_weekends: bool = False) -> DataFrame:
     days = sales.groupBy(dates.day_of_week(F.col("full_date")).alias("day_of_week")).agg(
         measures.total_orders(),
         total_revenue().alias("total_revenue"),
-        F.count("*").alias("sales"),
+        sale_lines().alias("sales"),
     )
     return days.select(
         "day_of_week",

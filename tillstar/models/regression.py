@@ -52,7 +52,7 @@ def fit_linear_model(
         )
     )
     if examples.isEmpty():
-        return LinearModel(family, 0.0, {})
+        return LinearModel(family, 0.0, dict.fromkeys(features, 0.0))
     fitted = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=1e-3, maxIter=12, tol=1e-4
     ).fit(examples)

@@ -20,6 +20,11 @@ def block_of(id_column: str) -> Column:
     return F.shiftright(id_column, 6)
 
 
+def id_bits(id_column: str) -> Column:
+    """Aggregate: one bit for each distinct id in a block."""
+    return F.expr(f"bit_or(shiftleft(1L, int({id_column} & 63)))")
+
+
 def rank_index(rows: DataFrame, id_column: str) -> DataFrame:
     """Per block, which ids are present and how many there are up to its end."""
     blocks = _blocks(rows, id_column).drop("id_rows")
@@ -40,6 +45,5 @@ def repeated_ids(rows: DataFrame, id_column: str, within: Sequence[str] = ()) ->
 
 def _blocks(rows: DataFrame, id_column: str, within: Sequence[str] = ()) -> DataFrame:
     return rows.groupBy(*within, block_of(id_column).alias(BLOCK)).agg(
-        F.expr(f"bit_or(shiftleft(1L, int({id_column} & 63))) AS id_bits"),
-        F.count(id_column).alias("id_rows"),
+        id_bits(id_column).alias("id_bits"), F.count(id_column).alias("id_rows")
     )

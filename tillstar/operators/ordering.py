@@ -138,12 +138,12 @@ def _across_slices(
         rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
     )
     parts = [*by, _SLICE]
+    slice_count = sliced.rdd.getNumPartitions()
+    if slice_count <= 1:
+        return _within_groups(sliced, parts, order, totals).drop(_SLICE)
+
     # One task per slice: hashing could send several to one task, and Spark could merge them again.
-    slice_count = max(sliced.rdd.getNumPartitions(), 1)
     local = _within_groups(sliced.repartitionById(slice_count, _SLICE), parts, order, totals)
-    if slice_count == 1:
-        return local.drop(_SLICE)
-
     carried = {name: f"_earlier_{name}" for name in totals}
     earlier = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # Only one group can cross each slice boundary, so fewer rows than slices are left to broadcast.

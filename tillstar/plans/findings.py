@@ -15,7 +15,7 @@ from tillstar.storage.store import Store
 from tillstar.storage.workspace import materialize, new_folder
 from tillstar.warehouse.loader import load_rows
 from tillstar.warehouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT
-from tillstar.warehouse.star import Star, read_star, star_lines
+from tillstar.warehouse.star import Star, folded_lines, read_star
 
 # The saved results, each laid out like the named query that it is called after.
 RESULTS = (
@@ -81,7 +81,7 @@ def write_findings(
 
 def _save_product_findings(store: Store, star: Star) -> None:
     """The results that follow from one pass that totals the fact by product."""
-    totals = materialize(measures.product_totals(star_lines(star, DIM_PRODUCT)))
+    totals = measures.product_totals(folded_lines(star, DIM_PRODUCT))
     products = pareto.product_revenue(totals)
     concurrently(
         store.spark,
@@ -95,22 +95,21 @@ def _save_product_findings(store: Store, star: Star) -> None:
 
 
 def _save_order_findings(store: Store, star: Star, as_of: date) -> None:
-    """The results about markets, seasons and customers."""
-    dated = star_lines(star, DIM_DATE)
-    attributed = star_lines(star, DIM_DATE, DIM_CUSTOMER, DIM_GEOGRAPHY)
+    """The results that follow from one pass that totals the fact by invoice."""
+    invoices = folded_lines(star, DIM_DATE, DIM_CUSTOMER, DIM_GEOGRAPHY, per_invoice=True)
 
     def save_rfm() -> None:
-        scored = materialize(rfm.scores(rfm.metrics(attributed, as_of).drop("segment")))
+        scored = materialize(rfm.scores(rfm.metrics(invoices, as_of).drop("segment")))
         store.save_results(rfm_grid=rfm.grid(scored), rfm_summary=rfm.summary(scored))
 
     concurrently(
         store.spark,
         save_rfm,
-        lambda: store.save_results(country_revenue_share=markets.country_ranking(attributed)),
-        lambda: store.save_results(churn_risk=retention.most_at_risk(attributed, as_of)),
+        lambda: store.save_results(country_revenue_share=markets.country_ranking(invoices)),
+        lambda: store.save_results(churn_risk=retention.most_at_risk(invoices, as_of)),
         lambda: store.save_results(
-            monthly_seasonality=seasonality.by_month(dated),
-            weekday_seasonality=seasonality.by_weekday(dated),
+            monthly_seasonality=seasonality.by_month(invoices),
+            weekday_seasonality=seasonality.by_weekday(invoices),
         ),
     )
 

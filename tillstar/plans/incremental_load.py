@@ -24,7 +24,7 @@ from tillstar.warehouse.schema import (
     FACT_SALES,
     PRIMARY_KEY,
 )
-from tillstar.warehouse.star import Star, open_warehouse, read_star, star_lines
+from tillstar.warehouse.star import Star, folded_lines, open_warehouse, read_star
 
 
 def append_transactions(transactions: DataFrame, target: str, batch: int | None = None) -> None:
@@ -54,7 +54,7 @@ def refresh_customers(spark: SparkSession, target: str) -> DataFrame:
     later and late lines count too. Keys do not change. Returns the new dimension.
     """
     store, star = open_warehouse(spark, target), read_star(spark, target)
-    current = materialize(customer_members(star_lines(star, DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_DATE)))
+    current = customer_members(folded_lines(star, DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_DATE))
     identity = ("customer_key", "customer_id", *DIM_CUSTOMER.extras)
 
     def restate(stored: DataFrame) -> DataFrame:

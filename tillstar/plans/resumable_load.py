@@ -1,33 +1,53 @@
 """A load that is spread over two runs, and the evidence that nothing was lost between them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators import dense_ids
+from tillstar.operators.joins import lookup_all
 from tillstar.registry import query
+from tillstar.session import concurrently
 from tillstar.sources.tables import read_table
-from tillstar.storage.store import Store
-from tillstar.storage.workspace import new_folder
+from tillstar.storage.store import Store, Table
+from tillstar.storage.workspace import materialize, new_folder
 from tillstar.warehouse.loader import load_in_chunks
-from tillstar.warehouse.star import Star, read_star, star_lines
+from tillstar.warehouse.schema import DIMENSIONS, FACT_SALES, PRIMARY_KEY
+from tillstar.warehouse.star import Star, read_star
 
 
 def monthly_completeness(star: Star) -> DataFrame:
-    """Per month, the fact's rows, distinct source rows, net revenue and rows with an orphan key."""
-    members = ("full_date", "stock_code", "customer_id", "country")
-    is_orphan = " OR ".join(f"{member} IS NULL" for member in members)
-    return (
-        star_lines(star)
-        .groupBy(
-            F.expr("int(date_key div 10000) AS year"),
-            F.expr("int(date_key div 100 % 100) AS month"),
-        )
+    """Per month, the fact's rows, distinct source rows, net revenue and rows with an orphan key.
+
+    The fact is joined only to the keys that its dimensions lack, which are normally none, and its
+    row ids are counted as bitmaps. So its rows are not shuffled, however large the dimensions.
+    """
+    fact = star[FACT_SALES]
+
+    def lacking(table: Table) -> tuple[DataFrame, list[str]]:
+        key = PRIMARY_KEY[table]
+        orphans = fact.select(key).distinct().join(star[table], key, "left_anti")
+        return materialize(orphans.withColumn(f"not_in_{table.name}", F.lit(True))), [key]
+
+    orphans = concurrently(fact.sparkSession, *(partial(lacking, table) for table in DIMENSIONS))
+    month = ("int(date_key div 10000) AS year", "int(date_key div 100 % 100) AS month")
+    blocks = (
+        lookup_all(fact, orphans, spread=["sale_id"])
+        .groupBy(*map(F.expr, month), "source", dense_ids.block_of("row_id"))
         .agg(
             F.count("*").alias("fact_rows"),
-            F.count_distinct("source", "row_id").alias("source_rows"),
+            F.bit_count(dense_ids.id_bits("row_id")).alias("source_rows"),
             F.sum("total_revenue").alias("net_revenue"),
-            F.count_if(F.expr(is_orphan)).alias("orphan_rows"),
+            F.count(F.coalesce(*(f"not_in_{t.name}" for t in DIMENSIONS))).alias("orphan_rows"),
         )
     )
+    return blocks.groupBy("year", "month").agg(
+        F.sum("fact_rows").alias("fact_rows"),
+        F.sum("source_rows").alias("source_rows"),
+        F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue"),
+        F.sum("orphan_rows").alias("orphan_rows"),
+    )
 
 
 @query

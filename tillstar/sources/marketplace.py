@@ -50,21 +50,24 @@ def messages_to_raw(messages: DataFrame) -> DataFrame:
 def stage_messages(store: Store, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of messages into the stored current lines, uncommitted.
 
-    Only the months that hold a superseded line are rewritten. Returns the messages that became
-    current and those that they replaced; a replayed batch has neither.
+    Only the folders that hold one of the batch's lines are rewritten. Returns the messages that
+    became current and those that they replaced; a replayed batch has neither.
     """
     key = list(CURRENT_LINES.key)
     incoming = materialize(current_messages(feed))
-    stored = store.read_near(CURRENT_LINES, incoming.select(key))
-    changes = materialize(
-        incoming.join(stored.select(*key, F.struct("*").alias("old")), key, "left").where(
-            "old IS NULL OR (revision, event_id) > (old.revision, old.event_id)"
-        )
+    holding = store.folders_holding(CURRENT_LINES, incoming)
+    stored = store.read(CURRENT_LINES, folders=holding).select(*key, F.struct("*").alias("old"))
+    changes = incoming.join(stored, key, "left").where(
+        "old IS NULL OR (revision, event_id) > (old.revision, old.event_id)"
     )
+    changes = materialize(changes) if holding else changes
     accepted, replaced = changes.drop("old"), changes.where("old IS NOT NULL").select("old.*")
-    store.revise(
-        CURRENT_LINES, replaced, lambda rows: rows.join(replaced, key, "anti").unionByName(accepted)
-    )
+    if not changes.isEmpty():
+        store.rewrite(
+            CURRENT_LINES,
+            holding,
+            lambda rows: rows.join(replaced, key, "left_anti").unionByName(accepted),
+        )
     return accepted, replaced
 
 

@@ -86,11 +86,12 @@ def stage_uploads(store: Store, uploads: DataFrame) -> DataFrame:
     """
     uploads = check_layout(uploads, LAYOUTS["invoice_workbooks"], "workbook uploads")
     listing = uploads.select("workbook_id", "file_name", F.sha2("file_bytes", 256).alias("digest"))
-    arrivals = store.unstored(WORKBOOKS, materialize(listing))
+    known = store.read(WORKBOOKS)
+    arrivals = materialize(listing.join(known, [*WORKBOOKS.key], "left_anti"))
     originals = (
         arrivals.groupBy("digest")
         .agg(F.min("workbook_id").alias("workbook_id"))
-        .join(store.read(WORKBOOKS).where("file_no IS NOT NULL"), "digest", "left_anti")
+        .join(known.where("file_no IS NOT NULL"), "digest", "left_anti")
         .select("workbook_id")
     )
     files_before = store.state.get("workbook_files", 0)

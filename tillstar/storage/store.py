@@ -5,7 +5,7 @@ goes to a new folder, and a small commit file then lists the folders that make u
 
     <root>/_commits/00000002.json
     <root>/dim_product/write_id=w5e0c.../part-*.parquet
-    <root>/fact_sales/write_id=w91b7.../period=201011/part-*.parquet
+    <root>/fact_sales/write_id=w91b7.../period=2010/part-*.parquet
 
 A job that stops half way leaves only folders that no commit mentions. Nothing is overwritten or
 deleted, so readers of an earlier commit are never disturbed. A store has one writer at a time.
@@ -25,9 +25,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import fits_broadcast
 from tillstar.session import concurrently
 from tillstar.storage.files import Folder
-from tillstar.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -40,9 +40,12 @@ class Table:
 
     Attributes:
         columns: Type by column name.
-        key: The columns that identify a row, when rows are revised or skipped.
+        key: The columns that identify a row.
         extras: Further columns, null unless written, and read only on request.
-        period: A SQL expression for the yyyyMM month by which the files are partitioned.
+        period: A SQL expression for the year or month, as an integer, that partitions the files.
+            Rows are shuffled by it, so that each period gets few, well-filled files.
+        sorted_by: For a table too large to shuffle for that: the column by which each task sorts
+            the rows that it has, so that readers can skip most of each file.
     """
 
     name: str
@@ -50,6 +53,7 @@ class Table:
     key: Sequence[str] = ()
     extras: Mapping[str, str] = field(default_factory=dict)
     period: str | None = None
+    sorted_by: str | None = None
 
     @property
     def partition_columns(self) -> dict[str, str]:
@@ -107,23 +111,29 @@ class Store:
         """The folders that hold the table's rows, relative to the table's own folder."""
         return self._folders.get(table.name, [])
 
-    def read(self, table: Table, extras: bool = False) -> DataFrame:
-        """All rows of a table; none if it has never been written."""
-        return self._scan(table, self.folders(table)).select(
-            *table.columns, *(table.extras if extras else ())
-        )
+    def folders_holding(self, table: Table, rows: DataFrame) -> list[str]:
+        """The folders that hold the key of any of these stored rows. Only key columns are read."""
+        if not self.folders(table):
+            return []
+        keys = rows.select(*table.key)
+        holders = self._scan_near(table, keys).join(keys, keys.columns, "left_semi")
+        levels = (F.concat(F.lit(f"{name}="), name) for name in table.partition_columns)
+        return [row[0] for row in holders.select(F.concat_ws("/", *levels)).distinct().collect()]
+
+    def read(
+        self, table: Table, extras: bool = False, folders: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The rows of a table, or of some of its folders; none if it has never been written."""
+        stored = self._scan(table, self.folders(table) if folders is None else folders)
+        return stored.select(*table.columns, *(table.extras if extras else ()))
 
     def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows within the range of ``keys``, so that older files are skipped unread."""
-        return self._scan_near(table, keys).select(*table.columns)
+        """The stored rows that match a row of ``keys`` in its columns, and perhaps some others.
 
-    def unstored(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table does not hold yet."""
-        if not self.folders(table):
-            return rows
-        key = list(table.key)
-        stored = self.read_near(table, rows.select(key)).select(key)
-        return rows if stored.isEmpty() else materialize(rows.join(stored, key, "left_anti"))
+        Files outside the keys' range are skipped, and keys that are measured to be few filter the
+        scan. So joining a batch to the result does not shuffle the table's whole history.
+        """
+        return self._scan_near(table, keys).select(*table.columns)
 
     def read_named(self, name: str) -> DataFrame:
         """A saved result, or any other table, in the layout that its files have."""
@@ -136,23 +146,22 @@ class Store:
         folders, count = self._write(table, rows)
         if count:
             self._folders[table.name] = [*self.folders(table), *folders]
-        return Written(self._scan(table, folders).select(*table.columns), count)
+        return Written(self.read(table, folders=folders), count)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
         self._folders[table.name], _ = self._write(table, rows)
 
-    def revise(self, table: Table, keys: DataFrame, change: Revision) -> None:
-        """Put what ``change`` makes of them in place of the folders that hold any of ``keys``.
-
-        All other folders stay as they are. ``keys`` is read twice, so it should be stored.
-        """
-        self._rewrite(table, self._folders_holding(table, keys), change)
+    def rewrite(self, table: Table, folders: Sequence[str], change: Revision) -> None:
+        """Replace some folders by what ``change`` makes of their rows. The others stay."""
+        self.append(table, change(self.read(table, extras=True, folders=folders)))
+        if outdated := set(folders):
+            self._folders[table.name] = [f for f in self.folders(table) if f not in outdated]
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Take the rows with these keys out of a table."""
-        if holding := self._folders_holding(table, keys):
-            self._rewrite(table, holding, lambda rows: rows.join(keys, [*table.key], "left_anti"))
+        if holding := self.folders_holding(table, keys):
+            self.rewrite(table, holding, lambda rows: rows.join(keys, [*table.key], "left_anti"))
 
     def compact(self, table: Table, max_folders: int = 8) -> None:
         """Merge the files of each period that many small writes have spread over more folders."""
@@ -161,7 +170,7 @@ class Store:
             by_period[folder.partition("/")[2]].append(folder)
         crowded = (folders for folders in by_period.values() if len(folders) > max_folders)
         if scattered := list(chain.from_iterable(crowded)):
-            self._rewrite(table, scattered, lambda rows: rows.hint("rebalance"))
+            self.rewrite(table, scattered, lambda rows: rows.hint("rebalance"))
 
     def start_over(self) -> None:
         """Forget all tables and state, so that the next commit replaces the store's content."""
@@ -206,23 +215,11 @@ class Store:
         stored = self._scan(table, self.folders(table))
         if not self.folders(table):
             return stored
-        bounds = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+        ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns))
+        bounds, are_few = concurrently(self.spark, ranges.first, partial(fits_broadcast, keys))
         for name, (lowest, highest) in zip(keys.columns, bounds):
             stored = stored.where(F.col(name).between(lowest, highest))
-        return stored
-
-    def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
-        if not self.folders(table):
-            return []
-        key = list(table.key)
-        holders = self._scan_near(table, keys.select(key)).join(keys, key, "left_semi")
-        levels = (F.concat(F.lit(f"{name}="), name) for name in table.partition_columns)
-        return [row[0] for row in holders.select(F.concat_ws("/", *levels)).distinct().collect()]
-
-    def _rewrite(self, table: Table, folders: Sequence[str], change: Revision) -> None:
-        self.append(table, change(self._scan(table, folders).drop(*table.partition_columns)))
-        if outdated := set(folders):
-            self._folders[table.name] = [f for f in self.folders(table) if f not in outdated]
+        return stored.join(F.broadcast(keys), keys.columns, "left_semi") if are_few else stored
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
         started = time.monotonic()
@@ -236,9 +233,12 @@ class Store:
         folder = f"write_id=w{uuid.uuid4().hex}"
         path = f"{table.name}/{folder}"
         if table.period:
-            # Rebalancing merges thin months into few files and splits a heavy one over many tasks.
-            by_period = rows.withColumn("period", F.expr(table.period)).hint("rebalance", "period")
-            by_period.write.partitionBy("period").parquet(f"{self.root}/{path}")
+            rows = rows.withColumn("period", F.expr(table.period))
+            if table.sorted_by:
+                rows = rows.sortWithinPartitions("period", table.sorted_by)
+            else:
+                rows = rows.hint("rebalance", "period")
+            rows.write.partitionBy("period").parquet(f"{self.root}/{path}")
             names = self._folder.names(path)
             folders = [f"{folder}/{name}" for name in names if name.startswith("period=")]
         else:

@@ -46,4 +46,5 @@ def add_to_totals(
         both = stored.unionByName(changes, allowMissingColumns=True)
         return finish(both.groupBy(*table.key).agg(*aggregates))
 
-    store.revise(table, changes.select(*table.key).distinct(), absorb)
+    touched = store.folders_holding(table, changes.select(*table.key).distinct())
+    store.rewrite(table, touched, absorb)

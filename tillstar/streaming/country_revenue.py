@@ -1,7 +1,6 @@
 """Live orders, revenue and returns per day and country."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.functions.money import total_revenue
 from tillstar.registry import query
@@ -9,7 +8,7 @@ from tillstar.sources.operational import transactions_to_raw
 from tillstar.storage.store import Store, Table, month_of
 from tillstar.storage.totals import add_to_totals, count_new_keys
 from tillstar.streaming.runner import StreamJob
-from tillstar.warehouse.lines import is_sale, to_lines
+from tillstar.warehouse.lines import is_sale, to_lines, units_sold
 
 COUNTRY_DAYS = Table(
     "country_days",
@@ -36,7 +35,7 @@ COUNTED_ORDERS = Table(
 def _stage(store: Store, transactions: DataFrame) -> None:
     lines = to_lines(transactions_to_raw(transactions))
     invoices = lines.groupBy(*COUNTED_ORDERS.key, "is_return").agg(
-        F.sum(F.when(is_sale(), F.col("quantity"))).alias("total_units_sold"),
+        units_sold().alias("total_units_sold"),
         total_revenue(where=is_sale()).alias("total_revenue"),
         total_revenue(where=~is_sale()).alias("returned_revenue"),
     )

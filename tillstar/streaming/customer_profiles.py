@@ -10,7 +10,7 @@ from tillstar.sources.operational import transactions_to_raw
 from tillstar.storage.store import Store, Table, month_of
 from tillstar.storage.totals import add_to_totals, count_new_keys
 from tillstar.streaming.runner import StreamJob
-from tillstar.warehouse.lines import is_known_customer, is_sale, to_lines
+from tillstar.warehouse.lines import is_known_customer, is_sale, sale_lines, to_lines, units_sold
 
 # What a profile must remember so that its country and segment can be revised by any later row.
 _MEMORY = {"first_row_id": "bigint", "units": "bigint", "sales": "bigint"}
@@ -46,8 +46,8 @@ def _stage(store: Store, transactions: DataFrame) -> None:
         F.min("full_date").alias("first_order_date"),
         F.max(F.when(is_sale(), F.col("full_date"))).alias("last_order_date"),
         total_revenue(where=is_sale()).alias("monetary"),
-        F.sum(F.when(is_sale(), F.col("quantity"))).alias("units"),
-        F.count_if(is_sale()).alias("sales"),
+        units_sold().alias("units"),
+        sale_lines().alias("sales"),
     )
     segment = customer_segment(F.col("customer_id"), F.col("units"), F.col("sales"))
     add_to_totals(

@@ -18,7 +18,7 @@ from tillstar.registry import query
 from tillstar.session import concurrently
 from tillstar.storage.store import Table
 from tillstar.storage.workspace import materialize
-from tillstar.warehouse.lines import is_known_customer, is_sale, shop_lines
+from tillstar.warehouse.lines import is_known_customer, sale_lines, shop_lines, units_sold
 from tillstar.warehouse.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -150,8 +150,8 @@ def _destinations(lines: DataFrame) -> DataFrame:
         F.min("row_id").alias("row_id"),
         F.min("full_date").alias("first_day"),
         F.max("full_date").alias("last_day"),
-        F.sum(F.when(is_sale(), F.col("quantity"))).alias("units"),
-        F.count_if(is_sale()).alias("sales"),
+        units_sold().alias("units"),
+        sale_lines().alias("sales"),
     )
 
 

@@ -12,6 +12,7 @@
 ``customer_id``    text, with one placeholder for all guests
 ``country``        the line's own destination, with ``ship_region``, perhaps null
 ``is_return``      1 for a return and 0 for a sale
+``line_count``     1, unless several lines were folded into the row
 =================  ================================================================
 
 Every raw row is either a line or, with a reason, a rejected row.
@@ -61,6 +62,7 @@ def to_lines(raw: DataFrame, source: str = conventions.SHOP) -> DataFrame:
         "country",
         optional("ship_region"),
         cleaning.is_return().cast("int").alias("is_return"),
+        F.expr("1 AS line_count"),
     )
 
 
@@ -92,6 +94,16 @@ def is_sale() -> Column:
     return F.expr("is_return = 0")
 
 
+def sale_lines() -> Column:
+    """Aggregate: the number of sale lines."""
+    return F.expr("sum(if(is_return = 0, line_count, 0))")
+
+
+def units_sold() -> Column:
+    """Aggregate: the signed units of the sale lines."""
+    return F.expr("sum(if(is_return = 0, quantity, 0))")
+
+
 def is_known_customer() -> Column:
     """Whether a line belongs to an account rather than a guest."""
     return F.col("customer_id") != conventions.UNKNOWN_CUSTOMER

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tillstar import conventions
 from tillstar.operators.dense_ids import rank_index
+from tillstar.operators.joins import lookup
 from tillstar.session import concurrently
 from tillstar.storage.store import Store
+from tillstar.storage.workspace import materialize
 from tillstar.warehouse.cleaning import normalize_columns
 from tillstar.warehouse.dimensions import build_dimensions
 from tillstar.warehouse.lines import is_loadable, rejected_rows, to_lines
@@ -121,9 +123,17 @@ def _unseen_rows(store: Store, raw: DataFrame, source: str) -> DataFrame | None:
     highest_ids[source] = max(seen_through, last_id)
     if first_id > seen_through:
         return raw
-    tagged = raw.withColumn("source", F.lit(source))
-    unseen = store.unstored(REJECTED_ROWS, store.unstored(FACT_SALES, tagged))
-    return None if unseen.isEmpty() else unseen
+    keys = raw.select(F.lit(source).alias("source"), "row_id")
+    loaded, rejected = concurrently(
+        store.spark, *(partial(store.read_near, t, keys) for t in (FACT_SALES, REJECTED_ROWS))
+    )
+    seen = loaded.select("row_id").union(rejected.select("row_id"))
+    if seen.isEmpty():
+        return raw
+    new_ids = materialize(raw.select("row_id").join(seen, "row_id", "left_anti"))
+    if new_ids.isEmpty():
+        return None
+    return materialize(lookup(raw, new_ids, ["row_id"], spread=["row_id"], how="left_semi"))
 
 
 def _stage_dimensions(store: Store, lines: DataFrame, batch: int | None = None) -> Star:

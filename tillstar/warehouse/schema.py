@@ -78,7 +78,8 @@ FACT_SALES = Table(
         "loaded_at": "timestamp",
     },
     key=("source", "row_id"),
-    period="int(date_key div 100)",
+    period="int(date_key div 10000)",
+    sorted_by="date_key",
 )
 
 REJECTED_ROWS = Table(

@@ -1,6 +1,6 @@
 """The star: the sales fact with its four dimensions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
@@ -13,6 +13,7 @@ from tillstar.operators.joins import lookup_all
 from tillstar.registry import query
 from tillstar.session import concurrently
 from tillstar.storage.store import Store, Table
+from tillstar.storage.workspace import materialize
 from tillstar.warehouse.dimensions import build_dimensions
 from tillstar.warehouse.lines import shop_lines
 from tillstar.warehouse.schema import (
@@ -106,16 +107,40 @@ def read_star(spark: SparkSession, path: str) -> Star:
 
 
 def star_lines(star: Star, *through: Table) -> DataFrame:
-    """The fact as lines again, so that every analysis also runs on a stored star.
+    """The fact as lines again, so that the analyses also run on a stored star.
 
-    Name only the dimensions that the analysis reads, since each costs a join; the default is all.
+    Name only the dimensions that an analysis reads, since each costs a join; the default is all.
     The star keeps days rather than times and prices in cents, and describes a line by its product.
     """
+    fact = star[FACT_SALES].withColumn("line_count", F.lit(1))
+    return _as_lines(star, fact, through or DIMENSIONS)
+
+
+def folded_lines(star: Star, *through: Table, per_invoice: bool = False) -> DataFrame:
+    """Like :func:`star_lines`, but with the lines that these dimensions cannot tell apart summed.
+
+    The fact is reduced on its integer keys before anything is joined, and the result is
+    materialized. It serves every analysis that adds lines up rather than looking at single ones.
+    """
+    keys = [PRIMARY_KEY[table] for table in through] + (["invoice_no"] if per_invoice else [])
+    # Quantities of different sign stay apart, so that absolute units still add up.
+    groups = star[FACT_SALES].groupBy(*keys, "source", "is_return", F.expr("quantity < 0 AS minus"))
+    totals = groups.agg(
+        F.count("*").alias("line_count"),
+        F.min("row_id").alias("row_id"),
+        F.sum("quantity").alias("quantity"),
+        F.max("unit_price").alias("unit_price"),
+        F.sum("total_revenue").alias("total_revenue"),
+    )
+    return materialize(_as_lines(star, materialize(totals.drop("minus")), through))
+
+
+def _as_lines(star: Star, fact: DataFrame, through: Sequence[Table]) -> DataFrame:
     attributes = [
         (star[table].select(PRIMARY_KEY[table], *_LINE_COLUMNS[table]), [PRIMARY_KEY[table]])
-        for table in through or DIMENSIONS
+        for table in through
     ]
-    return lookup_all(star[FACT_SALES], attributes, spread=["sale_id"]).withColumns(
+    return lookup_all(fact, attributes, spread=["row_id"]).withColumns(
         {
             "price": F.col("unit_price").cast("double"),
             "revenue_cents": money.to_cents(F.col("total_revenue")),
