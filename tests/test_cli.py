@@ -36,6 +36,11 @@ def test_a_named_query_is_shown(spark, small_tables, capsys):
     assert "stock_adjustments" in capsys.readouterr().out
 
 
+def test_an_operators_mistake_ends_in_a_message(spark, target):
+    with pytest.raises(SystemExit, match="tillstar sql: Nothing has been loaded"):
+        main(["sql", "SELECT 1", "--warehouse", target])
+
+
 def test_workbook_files_are_loaded_queried_and_exported(spark, tmp_path, run):
     uploads, warehouse = tmp_path / "uploads", tmp_path / "warehouse"
     uploads.mkdir()

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparing import rows_of
+from tillstar.errors import IntegrityError, LayoutError, WarehouseNotReady
 from tillstar.plans import daily_revenue, full_load, incremental_load
 from tillstar.sources import marketplace, operational
-from tillstar.sources.tables import LayoutError
 from tillstar.storage.store import Store
 from tillstar.warehouse import enrichment, loader
 from tillstar.warehouse.schema import (
@@ -24,8 +24,7 @@ from tillstar.warehouse.schema import (
     REJECTED_ROWS,
     STAR_TABLES,
 )
-from tillstar.warehouse.star import WarehouseNotReady, read_star
-from tillstar.warehouse.validation import IntegrityError
+from tillstar.warehouse.star import read_star
 
 
 def content(store):
@@ -64,6 +63,13 @@ def test_a_second_run_changes_nothing(spark, week, loaded):
     assert (again.version, again.writes) == (loaded.version, [])
 
 
+@pytest.mark.parametrize("row_id", [2, 5], ids=["loaded", "rejected"])
+def test_another_row_under_a_stored_id_is_refused_rather_than_skipped(spark, loaded, row_id):
+    other_file = samples.raw_frame(spark, [{"row_id": row_id}, {"row_id": 99}])
+    with pytest.raises(IntegrityError, match=f"different row with id {row_id}"):
+        loader.load_rows(Store(spark, loaded.root), other_file)
+
+
 def test_a_load_that_fails_validation_publishes_nothing(spark, week, target, monkeypatch):
     sound = loader.fact_rows
     monkeypatch.setattr(

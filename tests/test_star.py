@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparing import rows_of
+from tillstar.errors import IntegrityError, LayoutError
 from tillstar.plans.resumable_load import monthly_completeness
 from tillstar.quality import integrity
-from tillstar.sources.tables import LayoutError
 from tillstar.storage.workspace import materialize
 from tillstar.warehouse import cleaning
 from tillstar.warehouse.lines import rejected_rows
 from tillstar.warehouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, FACT_SALES
 from tillstar.warehouse.star import build_star
-from tillstar.warehouse.validation import IntegrityError, find_violations, validate
+from tillstar.warehouse.validation import find_violations, validate
 
 
 @pytest.fixture(scope="module")

@@ -7,8 +7,10 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.errors import JobError
 from tillstar.plans import findings, full_load, incremental_load, serving
 from tillstar.registry import named_queries
 from tillstar.session import build_session
@@ -40,7 +42,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
-    result = args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
+    try:
+        result = args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
+    except (JobError, AnalysisException, OSError) as error:
+        raise SystemExit(f"tillstar {args.command}: {error}") from error
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

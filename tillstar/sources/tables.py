@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.errors import LayoutError
 from tillstar.operators.latest import keep_last
 
 # The raw layout to which every source of invoice lines is brought. `row_id` is unique within a
@@ -80,10 +81,6 @@ _CONVERTIBLE = {
 }
 
 
-class LayoutError(ValueError):
-    """An input lacks a column or holds it in an unusable type."""
-
-
 def check_layout(rows: DataFrame, columns: Mapping[str, str], label: str) -> DataFrame:
     """Lower-case the column names and make sure that ``columns`` are there in their types."""
     if any(name != name.lower() for name in rows.columns):

@@ -25,6 +25,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.errors import JobError
 from tillstar.operators.joins import fits_broadcast
 from tillstar.session import concurrently
 from tillstar.storage.files import Folder
@@ -138,7 +139,7 @@ class Store:
     def read_named(self, name: str) -> DataFrame:
         """A saved result, or any other table, in the layout that its files have."""
         if not self._folders.get(name):
-            raise KeyError(f"{self.root} has no table {name}, only {sorted(self._folders)}")
+            raise JobError(f"{self.root} has no table {name}, only {sorted(self._folders)}")
         return self.spark.read.parquet(*(f"{self.root}/{name}/{f}" for f in self._folders[name]))
 
     def append(self, table: Table, rows: DataFrame) -> Written:

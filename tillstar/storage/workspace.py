@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.errors import JobError
+
 _SETUP_LOCK = threading.Lock()
 
 
@@ -26,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if not folder:
             if not runs_in_one_process(spark):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+                raise JobError("Set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tillstar-")
         if not in_use:
             context.setCheckpointDir(folder)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.errors import JobError
 from tillstar.sources.batches import split_evenly
 from tillstar.sources.tables import LAYOUTS, read_table
 from tillstar.storage.store import Store, Table, ddl
@@ -64,7 +65,7 @@ class StreamJob:
         marker = f"{self.name}_batch_id"
         last_id = store.state.get(marker, -1)
         if batch_id < last_id:
-            raise RuntimeError(f"The saved progress of {self.name} is older than {target}")
+            raise JobError(f"The saved progress of {self.name} is older than {target}")
         if batch_id > last_id:
             store.state[marker] = batch_id
             self.stage(store, rows)

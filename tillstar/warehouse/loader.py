@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import conventions
+from tillstar.errors import IntegrityError, WarehouseNotReady
+from tillstar.functions.dates import date_key
 from tillstar.operators.dense_ids import rank_index
 from tillstar.operators.joins import lookup
 from tillstar.session import concurrently
@@ -20,13 +22,7 @@ from tillstar.warehouse.cleaning import normalize_columns
 from tillstar.warehouse.dimensions import build_dimensions
 from tillstar.warehouse.lines import is_loadable, rejected_rows, to_lines
 from tillstar.warehouse.schema import DIMENSIONS, FACT_SALES, REJECTED_ROWS
-from tillstar.warehouse.star import (
-    LAST_SALE_ID,
-    UNFINISHED_LOAD,
-    Star,
-    WarehouseNotReady,
-    fact_rows,
-)
+from tillstar.warehouse.star import LAST_SALE_ID, UNFINISHED_LOAD, Star, fact_rows
 from tillstar.warehouse.validation import validate
 
 
@@ -37,7 +33,7 @@ def load_rows(
 
     The dimensions and the rejected rows are written first, then the fact. The written files are
     validated before the commit lets any reader see them. ``row_id`` must identify a row within
-    its ``source`` across all batches.
+    its ``source`` across all batches; another row under a stored id is refused.
 
     Args:
         batch: The caller's number for these rows, kept as ``first_batch`` on new members.
@@ -121,19 +117,30 @@ def _unseen_rows(store: Store, raw: DataFrame, source: str) -> DataFrame | None:
     highest_ids = store.state.setdefault("highest_row_ids", {})
     seen_through = highest_ids.get(source, first_id - 1)
     highest_ids[source] = max(seen_through, last_id)
-    if first_id > seen_through:
-        return raw
+    return raw if first_id > seen_through else _without_stored_rows(store, raw, source)
+
+
+def _without_stored_rows(store: Store, raw: DataFrame, source: str) -> DataFrame | None:
+    """Drop the rows that are stored under their id, having made sure that they are the same."""
     keys = raw.select(F.lit(source).alias("source"), "row_id")
     loaded, rejected = concurrently(
         store.spark, *(partial(store.read_near, t, keys) for t in (FACT_SALES, REJECTED_ROWS))
     )
-    seen = loaded.select("row_id").union(rejected.select("row_id"))
-    if seen.isEmpty():
+    signature = F.xxhash64("invoiceno", "quantity", date_key(F.col("invoicedate")))
+    of_lines = loaded.selectExpr("row_id", "xxhash64(invoice_no, quantity, date_key) AS stored")
+    stored = of_lines.union(rejected.select("row_id", signature))
+    if stored.isEmpty():
         return raw
-    new_ids = materialize(raw.select("row_id").join(seen, "row_id", "left_anti"))
-    if new_ids.isEmpty():
+    compared = raw.select("row_id", signature.alias("given")).join(stored, "row_id", "left")
+    differing = materialize(compared.where("NOT given <=> stored"))
+    count, reused_id = differing.selectExpr(
+        "count(*)", "min(row_id) FILTER (WHERE stored IS NOT NULL)"
+    ).first()
+    if reused_id is not None:
+        raise IntegrityError(f"Source {source} already has a different row with id {reused_id}")
+    if not count:
         return None
-    return materialize(lookup(raw, new_ids, ["row_id"], spread=["row_id"], how="left_semi"))
+    return materialize(lookup(raw, differing.select("row_id"), ["row_id"], ["row_id"], "left_semi"))
 
 
 def _stage_dimensions(store: Store, lines: DataFrame, batch: int | None = None) -> Star:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.errors import WarehouseNotReady
 from tillstar.functions import dates, money
 from tillstar.operators import dense_ids
 from tillstar.operators.joins import lookup_all
@@ -43,10 +44,6 @@ _LINE_COLUMNS = {
 }
 
 
-class WarehouseNotReady(RuntimeError):
-    """The warehouse has never been loaded, or a load has stopped half way."""
-
-
 def fact_rows(
     lines: DataFrame, dimensions: Star, id_index: DataFrame, last_sale_id: int = 0
 ) -> DataFrame:
@@ -96,7 +93,7 @@ def open_warehouse(spark: SparkSession, path: str) -> Store:
     if LAST_SALE_ID not in store.state:
         raise WarehouseNotReady(f"Nothing has been loaded into {path}")
     if UNFINISHED_LOAD in store.state:
-        raise WarehouseNotReady(f"A load into {path} is unfinished: {store.state[UNFINISHED_LOAD]}")
+        raise WarehouseNotReady(f"A load into {path} is unfinished; run it again to complete it")
     return store
 
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.errors import IntegrityError
 from tillstar.operators.dense_ids import repeated_ids
 from tillstar.operators.summaries import summary_rows
 from tillstar.session import concurrently
@@ -26,10 +27,6 @@ logger = logging.getLogger(__name__)
 TOO_LONG = "too_long"
 
 
-class IntegrityError(RuntimeError):
-    """A star has a null, repeated or orphaned key, or a null in a required column."""
-
-
 def find_violations(star: Star) -> dict[tuple[str, str, str], int]:
     """The number of offending rows by table, rule and column, for the rules that are broken.
 
@@ -44,7 +41,7 @@ def find_violations(star: Star) -> dict[tuple[str, str, str], int]:
 
 
 def validate(star: Star) -> None:
-    """Raise :class:`IntegrityError` on any broken rule, except that over-long text only warns."""
+    """Raise ``IntegrityError`` on any broken rule, except that over-long text only warns."""
     errors = []
     for (table, rule, column), count in sorted(find_violations(star).items()):
         if rule == TOO_LONG:
