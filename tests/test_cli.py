@@ -1,6 +1,7 @@
 """The command line, from workbook files to a report."""
 
 import inspect
+import json
 
 import pytest
 
@@ -36,9 +37,13 @@ def test_a_named_query_is_shown(spark, small_tables, capsys):
     assert "stock_adjustments" in capsys.readouterr().out
 
 
-def test_an_operators_mistake_ends_in_a_message(spark, target):
+def test_an_operators_mistake_ends_in_a_message(spark, small_tables, tmp_path, target):
     with pytest.raises(SystemExit, match="tillstar sql: Nothing has been loaded"):
         main(["sql", "SELECT 1", "--warehouse", target])
+    with pytest.raises(SystemExit, match="tillstar show: Nothing has been stored"):
+        main(["show", "--target", target])
+    with pytest.raises(SystemExit, match="already exists"):
+        main(["run", "cleaning_funnel", "--data", small_tables, "--output", str(tmp_path)])
 
 
 def test_workbook_files_are_loaded_queried_and_exported(spark, tmp_path, run):
@@ -62,8 +67,10 @@ def test_workbook_files_are_loaded_queried_and_exported(spark, tmp_path, run):
     assert ("fact_sales", 2, 10) in rows_of(exported.drop("seconds"))
 
 
-def test_a_stream_catches_up_and_stops(spark, tmp_path, run):
+def test_a_stream_catches_up_and_stops(spark, tmp_path, run, capsys):
     landing, target = str(tmp_path / "landing"), str(tmp_path / "live")
     samples.frame(spark, "oltp_transactions", [{}, {}]).write.parquet(landing)
     main(["stream", "country_revenue", "--landing", landing, "--target", target])
     assert rows_of(run("show", "country_days", "--target", target), "total_revenue") == [(4,)]
+    main(["show", "--target", target])
+    assert json.loads(capsys.readouterr().out)["country_revenue_batch_id"] == 0

@@ -65,11 +65,19 @@ def test_a_second_run_changes_nothing(spark, week, loaded):
 
 @pytest.mark.parametrize("row_id", [2, 5], ids=["loaded", "rejected"])
 def test_another_row_under_a_stored_id_is_refused_rather_than_skipped(spark, loaded, row_id):
-    other_file = samples.raw_frame(spark, [{"row_id": row_id}, {"row_id": 99}])
+    altered = samples.week_of_trade()[row_id - 1] | {"stockcode": "999"}
+    other_file = samples.raw_frame(spark, [altered, {"row_id": 99}])
     with pytest.raises(IntegrityError, match=f"different row with id {row_id}"):
         loader.load_rows(Store(spark, loaded.root), other_file)
 
 
+def test_a_refused_or_repeated_chunked_load_leaves_the_warehouse_as_it_is(spark, week, loaded):
+    with pytest.raises(IntegrityError, match="different row"):
+        loader.load_in_chunks(Store(spark, loaded.root), samples.raw_frame(spark, [{}]), chunks=2)
+    assert loader.load_in_chunks(Store(spark, loaded.root), week, chunks=2)
+    assert Store(spark, loaded.root).version == loaded.version
+
+
 def test_a_load_that_fails_validation_publishes_nothing(spark, week, target, monkeypatch):
     sound = loader.fact_rows
     monkeypatch.setattr(

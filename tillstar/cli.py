@@ -3,6 +3,7 @@
 import argparse
 import configparser
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -44,12 +45,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillstar").setLevel(logging.INFO)
     try:
         result = args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(args.rows, truncate=60)
     except (JobError, AnalysisException, OSError) as error:
         raise SystemExit(f"tillstar {args.command}: {error}") from error
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(args.rows, truncate=60)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -58,14 +59,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not args.target:
         return function(spark, args.data)
     if "target" not in inspect.signature(function).parameters:
-        raise SystemExit(f"{args.query} takes no --target")
+        raise JobError(f"{args.query} takes no --target")
     return function(spark, args.data, target=args.target)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add a source to a warehouse, skipping the rows that it already has."""
     if (args.chunks or args.replace) and args.kind != "lines":
-        raise SystemExit("--chunks and --replace apply only to lines")
+        raise JobError("--chunks and --replace apply only to lines")
     if args.kind == "workbooks":
         full_load.load_workbooks(workbooks.read_workbook_files(spark, args.input), args.warehouse)
     elif args.kind == "transactions":
@@ -120,16 +121,30 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files that many batches have left in a warehouse or a stream's target."""
-    store = Store(spark, args.target)
+    store = _existing_store(spark, args.target)
     for job in STREAM_JOBS.values():
         for table in job.tables:
             store.compact(table, args.max_folders)
     store.commit()
 
 
-def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Read a table or saved result from a warehouse or any other target folder."""
-    return Store(spark, args.target).read_named(args.table)
+def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Read a table from any target folder, or list its tables, progress, model and scores."""
+    store = _existing_store(spark, args.target)
+    if args.table:
+        return store.read_named(args.table)
+    if args.output:
+        raise JobError("Name the table that --output is to receive")
+    overview = {"version": store.version, "tables": store.table_names(), **store.state}
+    print(json.dumps(overview, indent=2))
+    return None
+
+
+def _existing_store(spark: SparkSession, path: str) -> Store:
+    store = Store(spark, path)
+    if not store.version:
+        raise JobError(f"Nothing has been stored in {path}")
+    return store
 
 
 def _database(spark: SparkSession, settings_file: str) -> Database:
@@ -148,15 +163,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def add(handler, *required: str) -> argparse.ArgumentParser:
+    def add(handler, *required: str, has_result: bool = True) -> argparse.ArgumentParser:
         name, purpose = handler.__name__.lstrip("_"), handler.__doc__
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(handler=handler)
         for option in required:
             command.add_argument(option, required=True)
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        command.add_argument("--output", help="write the whole result to this new Parquet folder")
-        command.add_argument("--rows", type=int, default=50, help="how many rows to show otherwise")
+        if has_result:
+            command.add_argument("--output", help="write the whole result to this Parquet folder")
+            command.add_argument("--rows", type=int, default=50, help="or show this many rows")
         return command
 
     run = add(_run, "--data")
@@ -171,9 +187,11 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--replace", action="store_true", help="replace the warehouse's content")
 
     add(_refresh, "--warehouse")
-    add(_extract, "--connection", "--target").add_argument("--table", default="transactions")
 
-    stream = add(_stream, "--landing", "--target")
+    extract = add(_extract, "--connection", "--target", has_result=False)
+    extract.add_argument("--table", default="transactions")
+
+    stream = add(_stream, "--landing", "--target", has_result=False)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
@@ -185,6 +203,6 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_publish, "--warehouse", "--database")
     add(_export, "--warehouse", "--connection")
-    add(_compact, "--target").add_argument("--max-folders", type=int, default=8)
-    add(_show, "--target").add_argument("table")
+    add(_compact, "--target", has_result=False).add_argument("--max-folders", type=int, default=8)
+    add(_show, "--target").add_argument("table", nargs="?")
     return parser

@@ -53,8 +53,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     settings = rows.sparkSession.conf
     pieces = int(settings.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK
     cell = F.pmod(F.xxhash64(*keys), F.lit(pieces * _CELLS_PER_PIECE))
-    sizes = dict(rows.groupBy(cell).count().collect())
     floor = int(settings.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
-    limit = max(floor, sum(sizes.values()) // pieces)
-    hot = {number: math.ceil(size / limit) for number, size in sizes.items() if size > limit}
-    return HotKeys(cell, dict(sorted(hot.items())))
+    sizes = rows.groupBy(cell.alias("cell")).count()
+    summary = sizes.selectExpr(
+        f"greatest({floor}, sum(count) div {pieces}) AS piece",
+        f"collect_list(struct(cell, count)) FILTER (WHERE count > {floor}) AS cells",
+    )
+    piece, hot = summary.selectExpr("piece", "filter(cells, c -> c.count > piece)").first()
+    return HotKeys(cell, {number: math.ceil(size / piece) for number, size in sorted(hot)})

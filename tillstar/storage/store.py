@@ -108,6 +108,10 @@ class Store:
         self._folders: dict[str, list[str]] = latest.get("folders", {})
         self._committed = self._content()
 
+    def table_names(self) -> list[str]:
+        """The tables and saved results that have files."""
+        return sorted(name for name, folders in self._folders.items() if folders)
+
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table's rows, relative to the table's own folder."""
         return self._folders.get(table.name, [])
@@ -134,12 +138,12 @@ class Store:
         Files outside the keys' range are skipped, and keys that are measured to be few filter the
         scan. So joining a batch to the result does not shuffle the table's whole history.
         """
-        return self._scan_near(table, keys).select(*table.columns)
+        return self._scan_near(table, keys).select(*table.columns, *table.extras)
 
     def read_named(self, name: str) -> DataFrame:
         """A saved result, or any other table, in the layout that its files have."""
         if not self._folders.get(name):
-            raise JobError(f"{self.root} has no table {name}, only {sorted(self._folders)}")
+            raise JobError(f"{self.root} has no table {name}, only {self.table_names()}")
         return self.spark.read.parquet(*(f"{self.root}/{name}/{f}" for f in self._folders[name]))
 
     def append(self, table: Table, rows: DataFrame) -> Written:

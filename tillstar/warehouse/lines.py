@@ -13,6 +13,7 @@
 ``country``        the line's own destination, with ``ship_region``, perhaps null
 ``is_return``      1 for a return and 0 for a sale
 ``line_count``     1, unless several lines were folded into the row
+``digest``         tells the same raw row from another one under its id
 =================  ================================================================
 
 Every raw row is either a line or, with a reason, a rejected row.
@@ -39,6 +40,11 @@ def is_loadable() -> Column:
     return F.expr(present) & ~cleaning.has_invalid_price() & cleaning.has_storable_amounts()
 
 
+def row_digest() -> Column:
+    """A hash of what a raw row contributes to the fact. The description is not part of that."""
+    return F.hash(*REQUIRED_COLUMNS, "customerid").alias("digest")
+
+
 def to_lines(raw: DataFrame, source: str = conventions.SHOP) -> DataFrame:
     """The lines among raw rows. ``category`` and ``ship_region`` are taken along if present."""
     raw = cleaning.normalize_columns(raw)
@@ -63,12 +69,13 @@ def to_lines(raw: DataFrame, source: str = conventions.SHOP) -> DataFrame:
         optional("ship_region"),
         cleaning.is_return().cast("int").alias("is_return"),
         F.expr("1 AS line_count"),
+        row_digest(),
     )
 
 
 def rejected_rows(raw: DataFrame, source: str = conventions.SHOP) -> DataFrame:
     """The raw rows that are not lines, each with its ``disposition`` and first ``reason``."""
-    raw = cleaning.nan_to_null(cleaning.normalize_columns(raw))
+    raw = cleaning.nan_to_null(cleaning.normalize_columns(raw).select(*RAW_COLUMNS, row_digest()))
     reason = F.coalesce(
         F.when(cleaning.is_stock_adjustment(), "stock_adjustment"),
         F.when(cleaning.has_invalid_price(), "invalid_price"),
@@ -81,6 +88,7 @@ def rejected_rows(raw: DataFrame, source: str = conventions.SHOP) -> DataFrame:
         *RAW_COLUMNS,
         F.when(cleaning.has_invalid_price(), REMOVED).otherwise(QUARANTINE).alias("disposition"),
         reason.alias("reason"),
+        "digest",
     )
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillstar import conventions
 from tillstar.errors import IntegrityError, WarehouseNotReady
-from tillstar.functions.dates import date_key
 from tillstar.operators.dense_ids import rank_index
 from tillstar.operators.joins import lookup
 from tillstar.session import concurrently
@@ -20,7 +19,7 @@ from tillstar.storage.store import Store
 from tillstar.storage.workspace import materialize
 from tillstar.warehouse.cleaning import normalize_columns
 from tillstar.warehouse.dimensions import build_dimensions
-from tillstar.warehouse.lines import is_loadable, rejected_rows, to_lines
+from tillstar.warehouse.lines import is_loadable, rejected_rows, row_digest, to_lines
 from tillstar.warehouse.schema import DIMENSIONS, FACT_SALES, REJECTED_ROWS
 from tillstar.warehouse.star import LAST_SALE_ID, UNFINISHED_LOAD, Star, fact_rows
 from tillstar.warehouse.validation import validate
@@ -78,7 +77,11 @@ def load_in_chunks(
     raw = normalize_columns(raw)
     fingerprint = {"source": source, **_fingerprint(raw)}
     if UNFINISHED_LOAD not in store.state:
-        _stage_dimensions(store, to_lines(raw, source))
+        # Input that will be refused must be so now, before the warehouse is marked unfinished.
+        unseen = _without_stored_rows(store, raw, source)
+        if unseen is None:
+            return True
+        _stage_dimensions(store, to_lines(unseen, source))
         store.state[UNFINISHED_LOAD] = {
             "input": fingerprint,
             "after_sale_id": store.state.setdefault(LAST_SALE_ID, 0),
@@ -126,13 +129,12 @@ def _without_stored_rows(store: Store, raw: DataFrame, source: str) -> DataFrame
     loaded, rejected = concurrently(
         store.spark, *(partial(store.read_near, t, keys) for t in (FACT_SALES, REJECTED_ROWS))
     )
-    signature = F.xxhash64("invoiceno", "quantity", date_key(F.col("invoicedate")))
-    of_lines = loaded.selectExpr("row_id", "xxhash64(invoice_no, quantity, date_key) AS stored")
-    stored = of_lines.union(rejected.select("row_id", signature))
+    stored = loaded.select("row_id", "digest").union(rejected.select("row_id", "digest"))
     if stored.isEmpty():
         return raw
-    compared = raw.select("row_id", signature.alias("given")).join(stored, "row_id", "left")
-    differing = materialize(compared.where("NOT given <=> stored"))
+    given = raw.select("row_id", row_digest())
+    compared = given.join(stored.toDF("row_id", "stored"), "row_id", "left")
+    differing = materialize(compared.where("NOT digest <=> stored"))
     count, reused_id = differing.selectExpr(
         "count(*)", "min(row_id) FILTER (WHERE stored IS NOT NULL)"
     ).first()

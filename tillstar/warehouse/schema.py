@@ -78,6 +78,7 @@ FACT_SALES = Table(
         "loaded_at": "timestamp",
     },
     key=("source", "row_id"),
+    extras={"digest": "int"},
     period="int(date_key div 10000)",
     sorted_by="date_key",
 )
@@ -86,6 +87,7 @@ REJECTED_ROWS = Table(
     "rejected_rows",
     {"source": "string", **TEXT_RAW_COLUMNS, "disposition": "string", "reason": "string"},
     key=("source", "row_id"),
+    extras={"digest": "int"},
 )
 
 DIMENSIONS = (DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, DIM_CUSTOMER)

@@ -74,7 +74,7 @@ def fact_rows(
             "unit_price": money.stored_price(F.col("price")),
             "total_revenue": money.from_cents(F.col("revenue_cents"), precision=12),
         }
-    ).select(*FACT_SALES.columns)
+    ).select(*FACT_SALES.columns, *FACT_SALES.extras)
 
 
 def build_star(lines: DataFrame) -> Star:
@@ -148,4 +148,4 @@ def _as_lines(star: Star, fact: DataFrame, through: Sequence[Table]) -> DataFram
 @query
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per invoice line with its four dimension keys, in the warehouse's types."""
-    return build_star(shop_lines(spark, data_dir))[FACT_SALES]
+    return build_star(shop_lines(spark, data_dir))[FACT_SALES].select(*FACT_SALES.columns)
