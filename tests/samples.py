@@ -106,7 +106,7 @@ def week_of_trade() -> list[dict]:
 _ODD_VALUES = {
     "invoiceno": [None, "", "c77", " C77", "C", "A9", "😀1", "9" * 21],
     "stockcode": [None, "", " 100 ", "10a", "10A", "10A ", "POST", "DCGS1", "gift_1", "Gift", "É1"]
-    + ["é1", "1～", "1😀", "7" * 21],
+    + ["e\u03011", "1～", "1😀", "7" * 21, "10²", "100\u200b"],
     "description": [None, "", "  ", "ITEM 101", " item 102 ", "two\nlines", "x" * 300, "ÉCRU"],
     "quantity": [None, 0, -3, 101, 5000, 2**31 - 1, -(2**31)],
     "invoicedate": [None, datetime(2011, 3, 13, 2, 30), datetime(2011, 11, 6, 1, 30)]
@@ -114,7 +114,7 @@ _ODD_VALUES = {
     "unitprice": [None, NAN, INF, -INF, 0.0, -0.0, -1.5, 0.00004, 0.00005, 0.125, 1.015, 2.00025]
     + [1e8, 99999999.99, 2011874645036.0],
     "customerid": [None, NAN, INF, 0.0, -0.0, 0.7, -5.0, 12.5, 2.0**63, -(2.0**63), 1e15],
-    "country": [None, "", "ALDERMARK", "Aldermark ", " Aldermark", "Côte", "Côte", "Cote"]
+    "country": [None, "", "ALDERMARK", "Aldermark ", " Aldermark", "Côte", "Co\u0302te", "Cote"]
     + ["O'Land", "y" * 101],
 }
 

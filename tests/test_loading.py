@@ -143,9 +143,10 @@ def test_the_marketplace_shares_customers_and_its_corrections_replace_lines(spar
     loader.load_rows(Store(spark, target), samples.raw_frame(spark, [{}]))
     shop_fact = rows_of(read_star(spark, target)[FACT_SALES])
     original = {"category": "Mugs", "ship_region": "North"}
-    messages = [original, original | {"line_no": 2}, original | {"revision": 2, "quantity": 7}]
+    correction = original | {"event_id": 3, "revision": 2, "quantity": 7}
+    messages = [original, original | {"line_no": 2}, correction]
     versions = []
-    for known in (messages[:2], messages, messages):
+    for known in (messages[:2], messages[2:], messages[:2]):
         incremental_load.load_marketplace(samples.frame(spark, "marketplace_lines", known), target)
         versions.append(Store(spark, target).version)
 
@@ -159,6 +160,15 @@ def test_the_marketplace_shares_customers_and_its_corrections_replace_lines(spar
     assert star[DIM_CUSTOMER].count() == 1
 
 
+def test_customers_are_restated_from_both_sources_with_the_shop_first(spark, target):
+    loader.load_rows(Store(spark, target), samples.raw_frame(spark, [{"row_id": 50}]))
+    bulk_order = {"country": "Peru", "quantity": 900, "invoice_date": datetime(2010, 5, 5)}
+    feed = samples.frame(spark, "marketplace_lines", [bulk_order])
+    incremental_load.load_marketplace(feed, target)
+    customers = incremental_load.refresh_customers(spark, target)
+    assert rows_of(customers) == [(1, "10100", "B2B", "France", date(2010, 5, 5))]
+
+
 def test_an_enriched_country_is_still_found_by_the_next_load(spark, target):
     store = Store(spark, target)
     loader.load_rows(store, samples.raw_frame(spark, [{}]))

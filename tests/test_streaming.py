@@ -75,6 +75,14 @@ def test_an_alert_is_raised_once_whichever_half_comes_first(spark, target):
     assert pairs == [(2, 1, 86400), (2, 4, 86400)]
 
 
+@pytest.mark.parametrize("day", [datetime(2011, 10, 5), datetime(9999, 12, 31)], ids=str)
+def test_the_halves_of_an_alert_may_share_a_day_but_not_a_batch(spark, target, day):
+    sale = {"id": 1, "quantity": 500, "invoice_date": day.replace(hour=10)}
+    undo = {"id": 2, "invoice_no": "C1", "quantity": -500, "invoice_date": day.replace(hour=11)}
+    alerts = feed(spark, REVERSAL_ALERTS, target, [sale], [undo]).read(ALERTS)
+    assert rows_of(alerts, "sale_id", "return_id", "seconds_between") == [(1, 2, 3600)]
+
+
 def test_a_group_disappears_when_its_last_sale_is_corrected_away(spark, target):
     sale = {"event_id": 1, "category": "Mugs"}
     moved = {"event_id": 2, "revision": 2, "category": "Toys", "quantity": 3}

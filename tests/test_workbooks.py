@@ -118,6 +118,17 @@ def test_later_uploads_are_added_and_earlier_ones_skipped(spark, target):
     assert rows_of(store.read(REJECTED_ROWS), "reason") == [("missing_country",)]
 
 
+def test_files_added_to_a_folder_get_new_ids(spark, tmp_path, target):
+    store, folder = Store(spark, target), tmp_path / "uploads"
+    folder.mkdir()
+    for name in ("b", "a"):
+        (folder / f"{name}.xlsx").write_bytes(workbook([HEADER, [name, *PLAIN[1:]]]))
+        workbooks.stage_uploads(store, workbooks.read_new_files(store, str(folder)))
+    rows = store.read(workbooks.WORKBOOK_ROWS)
+    assert rows_of(rows, "workbook_id", "invoiceno") == [(1, "b"), (2, "a")]
+    assert rows_of(store.read(workbooks.WORKBOOKS), "problem") == [(None,), (None,)]
+
+
 def test_the_star_of_the_uploads_is_that_of_their_rows(spark, medium_tables, tmp_path):
     decoded = workbooks.ingest_workbooks(spark, medium_tables).toArrow().to_pylist()
     raw = [row | {"row_id": row["workbook_id"] * 10**7 + row["sheet_row"]} for row in decoded]

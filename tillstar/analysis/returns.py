@@ -71,11 +71,11 @@ def returned_ranges(totals: DataFrame, min_units: int = MIN_UNITS_SOLD) -> DataF
 def reversal_pairs(lines: DataFrame) -> DataFrame:
     """The sales that a return cancels in full, with no line in two pairs.
 
-    Among a customer's lines of one product, price and number of units, the k-th sale pairs with
-    the k-th return unless that return is earlier. Matching by number is a one-to-one join, so a
-    thousand equal sales and returns make a thousand candidates, not a million.
+    Among a customer's lines of one source, product, price and number of units, the k-th sale pairs
+    with the k-th return unless that return is earlier. Matching by number is a one-to-one join, so
+    a thousand equal sales and returns make a thousand candidates, not a million.
     """
-    key = ["customer_id", "stock_code", "price", "units"]
+    key = ["source", "customer_id", "stock_code", "price", "units"]
     sized = lines.withColumn("units", F.expr(_UNITS))
     relevant = _near_returns(sized, key, "is_return", "invoice_date", "row_id", "revenue_cents")
     numbered = materialize(
@@ -88,6 +88,7 @@ def reversal_pairs(lines: DataFrame) -> DataFrame:
     )
     pairs = numbered.where(is_sale()).join(returns, [*key, "k"])
     return pairs.where("returned_at >= invoice_date").select(
+        "source",
         F.col("row_id").alias("sale_row_id"),
         "return_row_id",
         "customer_id",
@@ -107,12 +108,12 @@ def large_reversals(lines: DataFrame, min_amount: int = LARGE_REVERSAL) -> DataF
 
 def paired_lines(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Both lines of each pair, tied together by ``sale_row_id``."""
-    return lookup(lines, _pair_members(pairs), ["row_id"], spread=["row_id"], how="inner")
+    return lookup(lines, _pair_members(pairs), ["source", "row_id"], ["row_id"], "inner")
 
 
 def without_pairs(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """The lines that are in none of the pairs, for any analysis to run on."""
-    return lookup(lines, _pair_members(pairs), ["row_id"], spread=["row_id"], how="left_anti")
+    return lookup(lines, _pair_members(pairs), ["source", "row_id"], ["row_id"], "left_anti")
 
 
 def restated_revenue(lines: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -147,7 +148,8 @@ def restated_revenue(lines: DataFrame, pairs: DataFrame) -> DataFrame:
 def traced_returns(lines: DataFrame) -> DataFrame:
     """Every return with its customer's latest purchase of that product, at any price.
 
-    Guests' returns, and returns that precede any sale, are listed without one.
+    Guests' returns, and returns that precede any sale, are listed without one. Lines are named by
+    their row ids, so they should all be of one source.
     """
     key = ["customer_id", "stock_code"]
     relevant = _near_returns(lines, key, "is_return", "invoice_date", "row_id", "quantity")
@@ -178,7 +180,8 @@ def _near_returns(lines: DataFrame, key: Sequence[str], *columns: str) -> DataFr
 
 
 def _pair_members(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("sale_row_id", "explode(array(sale_row_id, return_row_id)) AS row_id")
+    both_ids = "explode(array(sale_row_id, return_row_id)) AS row_id"
+    return pairs.selectExpr("source", "sale_row_id", both_ids)
 
 
 @query
@@ -196,7 +199,7 @@ def product_line_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale paired with the cancellation that reverses it in full."""
-    return reversal_pairs(shop_lines(spark, data_dir))
+    return reversal_pairs(shop_lines(spark, data_dir)).drop("source")
 
 
 @query

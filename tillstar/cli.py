@@ -68,7 +68,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if (args.chunks or args.replace) and args.kind != "lines":
         raise JobError("--chunks and --replace apply only to lines")
     if args.kind == "workbooks":
-        full_load.load_workbooks(workbooks.read_workbook_files(spark, args.input), args.warehouse)
+        uploads = workbooks.read_new_files(Store(spark, args.warehouse), args.input)
+        full_load.load_workbooks(uploads, args.warehouse)
     elif args.kind == "transactions":
         incremental_load.append_transactions(spark.read.parquet(args.input), args.warehouse)
     elif args.kind == "marketplace":

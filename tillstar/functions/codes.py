@@ -58,5 +58,9 @@ def filled_description(description: Column) -> Column:
 
 
 def loose_spelling(text: Column) -> Column:
-    """Text that compares as a relational unique key does: blind to case, accents and end spaces."""
-    return F.collate(F.rtrim(text), "UNICODE_CI_AI")
+    """A key under which texts are equal if they differ only in case, accents or end spaces."""
+    trimmed = F.rtrim(text)
+    # The collation alone would also equate '2' with '²' and overlook invisible characters, so
+    # everything that is not a letter or an accent must match exactly.
+    non_letters = F.regexp_replace(F.regexp_replace(trimmed, r"\p{M}", ""), r"\p{L}", "a")
+    return F.struct(F.collate(trimmed, "UNICODE_CI_AI"), non_letters)

@@ -14,7 +14,7 @@ only such prefixes are extended from the wide baskets' own items. The result is
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup, lookup_all
@@ -68,7 +68,7 @@ def frequent_itemsets(
         slots = [f"item_{position}" for position in range(1, size + 1)]
         tails = _tails(narrow, slots[:-1], baskets_per_task)
         if wide is None:
-            counts = _count_extensions(tails, slots, at_least=min_baskets)
+            counts = _count_extensions(tails, slots, at_least=F.lit(min_baskets))
         else:
             counts, wide = _count_with_wide(tails, wide, wide_items, slots, min_baskets)
         frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
@@ -104,7 +104,7 @@ def _tails(found: DataFrame, prefix: Sequence[str], baskets_per_task: int) -> Da
     )
 
 
-def _count_extensions(tails: DataFrame, slots: Sequence[str], at_least: int) -> DataFrame:
+def _count_extensions(tails: DataFrame, slots: Sequence[str], at_least: Column) -> DataFrame:
     """Count each prefix's extensions; those in fewer than ``at_least`` baskets may be left out.
 
     Tails travel to their prefix as compact arrays and are opened only there, so the many rare
@@ -113,11 +113,12 @@ def _count_extensions(tails: DataFrame, slots: Sequence[str], at_least: int) ->
     *prefix, extension = slots
     salted = tails.withColumn("salt", F.pmod(F.xxhash64("basket"), F.col("pieces")))
     opened = salted.repartition(*prefix, "salt").withColumn(extension, F.explode("tail"))
+    # The count of one piece of a hot prefix says nothing about the whole, so it is always kept.
+    needed = F.when(F.col("pieces") == 1, at_least).otherwise(1)
     parts = opened.groupBy(*slots, "salt").agg(
-        F.count("*").alias("baskets"), F.max("pieces").alias("pieces")
+        F.count("*").alias("baskets"), F.min(needed).alias("needed")
     )
-    undecided = parts.where((F.col("pieces") > 1) | (F.col("baskets") >= at_least))
-    return undecided.groupBy(*slots).agg(F.sum("baskets").alias("baskets"))
+    return parts.where("baskets >= needed").groupBy(*slots).agg(F.sum("baskets").alias("baskets"))
 
 
 def _count_with_wide(
@@ -127,8 +128,9 @@ def _count_with_wide(
     *prefix, extension = slots
     contents = wide_items.toDF("basket", extension)
     holders = materialize(wide.groupBy(*prefix).agg(F.count("*").alias("holders")))
-    most_holders = holders.agg(F.max("holders")).first()[0] or 0
-    proposed = materialize(_count_extensions(tails, slots, at_least=min_baskets - most_holders))
+    backed = lookup(tails, holders, prefix, ["basket"])
+    shortfall = F.expr(f"{min_baskets} - nvl(holders, 0)")
+    proposed = materialize(_count_extensions(backed, slots, at_least=shortfall))
 
     few = holders.where(F.col("holders") < min_baskets)
     hopeful = lookup(proposed, few, prefix, [extension], "inner").where(

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillstar import conventions
 from tillstar.registry import query
 from tillstar.sources.batches import OPERATIONAL_CUTS, split_by_arrival
-from tillstar.sources.marketplace import current_messages, messages_to_raw
+from tillstar.sources.marketplace import messages_to_raw, stage_messages
 from tillstar.sources.operational import transactions_to_raw
 from tillstar.sources.tables import read_table
 from tillstar.storage.store import Store, Table
-from tillstar.storage.workspace import materialize, new_folder
+from tillstar.storage.workspace import new_folder
 from tillstar.warehouse.dimensions import customer_members
 from tillstar.warehouse.enrichment import update_dimension
 from tillstar.warehouse.loader import load_rows
@@ -34,17 +34,17 @@ def append_transactions(transactions: DataFrame, target: str, batch: int | None
 
 
 def load_marketplace(feed: DataFrame, target: str) -> None:
-    """Bring the star in line with the marketplace feed, in one commit.
+    """Apply marketplace messages to the star, in one commit.
 
     The feed's products and shipping regions become members of their own; customers are shared
-    with the shop. A stored line that a later message has corrected gives way to its correction,
-    so ``feed`` must hold all messages about the lines that it mentions.
+    with the shop. The warehouse remembers each line's current message, so messages may come in
+    any batches and order: a correction replaces its line's fact row, and an old one does nothing.
     """
     store = Store(feed.sparkSession, target)
-    current = materialize(messages_to_raw(current_messages(feed)))
-    messages = feed.select(F.lit(conventions.MARKETPLACE), "event_id").toDF(*FACT_SALES.key)
-    store.delete(FACT_SALES, materialize(messages.distinct().join(current, "row_id", "left_anti")))
-    load_rows(store, current, conventions.MARKETPLACE)
+    accepted, replaced = stage_messages(store, feed)
+    superseded = replaced.select(F.lit(conventions.MARKETPLACE), "event_id").toDF(*FACT_SALES.key)
+    store.delete(FACT_SALES, superseded)
+    load_rows(store, messages_to_raw(accepted), conventions.MARKETPLACE)
 
 
 def refresh_customers(spark: SparkSession, target: str) -> DataFrame:
@@ -54,7 +54,10 @@ def refresh_customers(spark: SparkSession, target: str) -> DataFrame:
     later and late lines count too. Keys do not change. Returns the new dimension.
     """
     store, star = open_warehouse(spark, target), read_star(spark, target)
-    current = customer_members(folded_lines(star, DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_DATE))
+    lines = folded_lines(star, DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_DATE)
+    # Row ids order the lines of one source only, so all of the shop's count as coming first.
+    order = F.struct(F.col("source") != conventions.SHOP, "source", "row_id")
+    current = customer_members(lines.withColumn("row_id", order))
     identity = ("customer_key", "customer_id", *DIM_CUSTOMER.extras)
 
     def restate(stored: DataFrame) -> DataFrame:

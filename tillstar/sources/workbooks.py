@@ -5,7 +5,7 @@ by digest, spreads the rest over the cluster and types their cells; Python only
 """
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -50,13 +50,20 @@ _QUANTITY = """
     THEN int(quantity) END"""
 
 
-def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``.xlsx`` files at or below a path as uploads, numbered in the order of their names."""
-    reader = spark.read.format("binaryFile")
+def read_new_files(store: Store, path: str) -> DataFrame:
+    """The ``.xlsx`` files at or below a path that a store has not seen yet, as uploads.
+
+    They are numbered after the store's uploads, in the order of their names.
+    """
+    reader = store.spark.read.format("binaryFile")
     files = reader.options(pathGlobFilter="*.xlsx", recursiveFileLookup=True).load(path)
     uploads = files.selectExpr("path AS file_name", "content AS file_bytes")
-    ids = number_rows(uploads.select("file_name"), ["file_name"], "workbook_id")
-    return lookup(uploads, ids, ["file_name"], spread=["file_name"])
+    known = store.read(WORKBOOKS)
+    listing = uploads.select("file_name", _digest())
+    names = materialize(listing.join(known, listing.columns, "left_anti").drop("digest"))
+    last_id = known.agg(F.max("workbook_id")).first()[0] or 0
+    ids = number_rows(names, ["file_name"], "workbook_id", after=last_id)
+    return lookup(uploads, ids, ["file_name"], spread=["file_name"], how="inner")
 
 
 def decode(files: DataFrame, file_count: int) -> DataFrame:
@@ -85,7 +92,7 @@ def stage_uploads(store: Store, uploads: DataFrame) -> DataFrame:
     :data:`WORKBOOKS`, with the reason if it was rejected or repeated.
     """
     uploads = check_layout(uploads, LAYOUTS["invoice_workbooks"], "workbook uploads")
-    listing = uploads.select("workbook_id", "file_name", F.sha2("file_bytes", 256).alias("digest"))
+    listing = uploads.select("workbook_id", "file_name", _digest())
     known = store.read(WORKBOOKS)
     arrivals = materialize(listing.join(known, [*WORKBOOKS.key], "left_anti"))
     originals = (
@@ -127,6 +134,10 @@ def with_sheet_position(rows: DataFrame, store: Store) -> DataFrame:
     return lookup(positioned, files, ["file_no"], spread=["row_id"]).drop("file_no")
 
 
+def _digest() -> Column:
+    return F.sha2("file_bytes", 256).alias("digest")
+
+
 @query
 def ingest_workbooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Decode the uploaded workbooks into a stored raw table, and return that table."""

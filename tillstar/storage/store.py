@@ -220,10 +220,12 @@ class Store:
         stored = self._scan(table, self.folders(table))
         if not self.folders(table):
             return stored
-        ranges = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns))
+        # The bounds travel as text, because Python cannot hold every date that Spark can.
+        extremes = (F.array(F.min(name), F.max(name)) for name in keys.columns)
+        ranges = keys.agg(*(pair.cast("array<string>") for pair in extremes))
         bounds, are_few = concurrently(self.spark, ranges.first, partial(fits_broadcast, keys))
-        for name, (lowest, highest) in zip(keys.columns, bounds):
-            stored = stored.where(F.col(name).between(lowest, highest))
+        for (name, kind), pair in zip(keys.dtypes, bounds):
+            stored = stored.where(F.col(name).between(*(F.lit(end).cast(kind) for end in pair)))
         return stored.join(F.broadcast(keys), keys.columns, "left_semi") if are_few else stored
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:

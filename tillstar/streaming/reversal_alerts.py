@@ -83,7 +83,7 @@ def _stage(store: Store, transactions: DataFrame) -> None:
     sale_cents = F.expr("if(is_return = 0, revenue_cents, -revenue_cents)")
     large = lines.where(sale_cents >= LARGE_REVERSAL * 100)
     arrived = materialize(large.select(*LARGE_LINES.columns))
-    days = arrived.selectExpr("explode(array(full_date - 1, full_date + 1)) AS full_date")
+    days = arrived.selectExpr("explode(sequence(full_date - 1, full_date + 1)) AS full_date")
     earlier = store.read_near(LARGE_LINES, days)
     of_new_sales = quick_reversals(
         arrived.where(is_sale()), arrived.union(earlier).where(~is_sale())
