@@ -67,6 +67,21 @@ def test_workbook_files_are_loaded_queried_and_exported(spark, tmp_path, run):
     assert ("fact_sales", 2, 10) in rows_of(exported.drop("seconds"))
 
 
+def test_operational_rows_are_extracted_loaded_and_published(spark, tmp_path, run):
+    extract, warehouse, raw = (str(tmp_path / name) for name in ("extract", "warehouse", "raw"))
+    with embedded_database(spark) as database:
+        samples.frame(spark, "oltp_transactions", [{}, {}]).write.jdbc(database.url, "transactions")
+        (tmp_path / "db.ini").write_text(f"[jdbc]\nurl = {database.url}\n")
+        main(["extract", "--connection", str(tmp_path / "db.ini"), "--target", extract])
+    main(["show", "extracted_rows", "--target", extract, "--output", raw])
+
+    account = run("load", "lines", raw, "--warehouse", warehouse, "--chunks", 1)
+    assert ("fact_sales", 2, 4) in rows_of(account)
+    assert rows_of(run("refresh", "--warehouse", warehouse), "segment") == [("B2C",)]
+    views = run("publish", "--warehouse", warehouse, "--database", "extracted")
+    assert ("vw_monthly_trend", 1, 4) in rows_of(views)
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path, run, capsys):
     landing, target = str(tmp_path / "landing"), str(tmp_path / "live")
     samples.frame(spark, "oltp_transactions", [{}, {}]).write.parquet(landing)

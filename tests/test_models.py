@@ -120,7 +120,7 @@ def test_categories_are_learned_and_the_stored_model_ignores_case(spark, medium_
     accuracy = (test.predicted_category == test.known_category).mean()
     assert accuracy >= 0.8 and stored["scores"]["accuracy"] == pytest.approx(accuracy)
     texts = spark.createDataFrame(pd.DataFrame({"description": ["Desk Lamp", "DESK LAMP", ""]}))
-    guesses = PipelineModel.load(stored["model"]["pipeline"]).transform(texts).toPandas()
+    guesses = PipelineModel.load(stored["model"]["path"]).transform(texts).toPandas()
     assert guesses.predicted_category[0] == guesses.predicted_category[1]
 
 

@@ -45,6 +45,22 @@ def test_a_batch_counts_once_wherever_the_stream_fails(spark, tmp_path, committe
     assert rows_of(days, "total_orders", "total_units_sold") == [(1, 2)]
 
 
+def test_a_stream_with_an_interval_keeps_running_as_files_land(spark, tmp_path):
+    landing, target = tmp_path / "landing", str(tmp_path / "store")
+    landing.mkdir()
+    stream = COUNTRY_REVENUE.start(spark, str(landing), target, every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            samples.frame(spark, "oltp_transactions", [{}]).write.parquet(f"{landing}/{count}")
+            # The first wait may end with a look at the folder that began before the file landed.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            days = Store(spark, target).read(COUNTRY_DAYS)
+            assert rows_of(days, "total_units_sold") == [(count,)]
+    finally:
+        stream.stop()
+
+
 def test_lost_progress_is_refused_rather_than_counted_again(spark, target):
     feed(spark, REVERSAL_ALERTS, target, [], [])
     with pytest.raises(RuntimeError, match="older"):

@@ -117,7 +117,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy a warehouse into a relational database."""
     database = _database(spark, args.connection)
-    return serving.export_with_report(read_star(spark, args.warehouse), database)
+    return serving.export_with_report(read_star(spark, args.warehouse), database, args.only_new)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -203,7 +203,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
 
     add(_publish, "--warehouse", "--database")
-    add(_export, "--warehouse", "--connection")
+
+    export = add(_export, "--warehouse", "--connection")
+    export.add_argument("--only-new", action="store_true", help="skip the keys already exported")
+
     add(_compact, "--target", has_result=False).add_argument("--max-folders", type=int, default=8)
     add(_show, "--target").add_argument("table", nargs="?")
     return parser

@@ -56,7 +56,7 @@ def predict_product_category(
     store = Store(spark, target or new_folder(spark, "category-model"))
     columns = ("stock_code", "known_category", "split", "predicted_category")
     if examples.isEmpty():
-        publish_model(store, {"pipeline": None}, {"accuracy": None})
+        publish_model(store, {"path": None}, {"accuracy": None})
         return products.withColumn("predicted_category", F.expr("string(NULL)")).select(*columns)
 
     model = fit_classifier(examples)
@@ -64,7 +64,7 @@ def predict_product_category(
     accuracy = predictions.where("split = 'test'").selectExpr(
         "avg(int(predicted_category = known_category)) AS accuracy"
     )
-    path = f"{store.root}/pipeline-{uuid.uuid4().hex}"
+    path = f"{store.root}/classifier-{uuid.uuid4().hex}"
     scores, _ = concurrently(spark, accuracy.first, lambda: model.save(path))
-    publish_model(store, {"pipeline": path}, scores.asDict())
+    publish_model(store, {"path": path}, scores.asDict())
     return predictions
