@@ -1,7 +1,10 @@
-"""Writing small .xlsx files for tests."""
+"""Writing and reading small .xlsx files for tests."""
 
+import html
 import io
+import re
 import zipfile
+from collections import defaultdict
 from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
@@ -55,3 +58,28 @@ def workbook(rows: list[list], shared_strings: bool = True, from_1904: bool = Fa
         for name, text in parts.items():
             archive.writestr(zipfile.ZipInfo(name), text, zipfile.ZIP_DEFLATED)
     return content.getvalue()
+
+
+def scrape(content: bytes) -> dict[int, dict[str, str | float]]:
+    """A second reader for plainly written workbooks: each row's values by lower-cased header."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return {}
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    link = re.search(r'<sheet [^>]*r:id="(\w+)"', parts["xl/workbook.xml"])[1]
+    sheet = re.search(f'Id="{link}"[^>]*Target="([^"]+)"', parts["xl/_rels/workbook.xml.rels"])[1]
+
+    def text(markup: str) -> str:
+        return html.unescape(re.sub("<[^>]+>", "", markup))
+
+    shared = re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
+    cells = re.findall(r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{sheet}"], re.DOTALL)
+    headers, rows = {}, defaultdict(dict)
+    for column, number, attributes, markup in cells:
+        value = text(shared[int(text(markup))] if 't="s"' in attributes else markup)
+        if number == "1":
+            headers[column] = value.lower()
+        else:
+            typed = value if "t=" in attributes else float(value)
+            rows[int(number)].setdefault(headers[column], typed)
+    return rows if set(map(str.lower, HEADER)) <= set(headers.values()) else {}

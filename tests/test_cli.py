@@ -37,6 +37,14 @@ def test_a_named_query_is_shown(spark, small_tables, capsys):
     assert "stock_adjustments" in capsys.readouterr().out
 
 
+def test_a_named_query_takes_only_the_options_that_it_has_a_use_for(tmp_path, run):
+    tables = samples.write_tables(tmp_path, invoice_lines=[{}])
+    customers = run("run", "rfm_metrics", "--data", tables, "--as-of", "2011-01-10")
+    assert rows_of(customers, "recency_days") == [(7,)]
+    with pytest.raises(SystemExit, match="no use for home"):
+        run("run", "rfm_metrics", "--data", tables, "--home", "Peru")
+
+
 def test_an_operators_mistake_ends_in_a_message(spark, small_tables, tmp_path, target):
     with pytest.raises(SystemExit, match="tillstar sql: Nothing has been loaded"):
         main(["sql", "SELECT 1", "--warehouse", target])

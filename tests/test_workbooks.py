@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from tests import samples
 from tests.comparing import assert_same_rows, duck_rows, rows_of
-from tests.spreadsheets import HEADER, Markup, workbook
+from tests.spreadsheets import HEADER, Markup, scrape, workbook
 from tillstar.plans.full_load import load_workbooks, workbooks_to_warehouse
 from tillstar.sources import workbooks, xlsx
 from tillstar.storage.store import Store
@@ -41,6 +41,30 @@ def test_rows_survive_a_trip_through_workbooks(strained, small_tables, target):
     assert_same_rows(rows_of(rows, *COLUMNS), list(map(tuple, originals)))
 
 
+def test_the_uploads_decode_as_by_a_second_reader(spark, large_tables):
+    def typed(name, value):
+        if name in xlsx.TEXT_HEADERS:
+            return f"{value:.0f}" if isinstance(value, float) else value
+        if not isinstance(value, float):
+            return None
+        if name == "invoicedate":
+            return datetime(1899, 12, 30) + timedelta(seconds=round(value * 86400))
+        if name == "quantity":
+            return int(value) if value.is_integer() and -(2**31) <= value < 2**31 else None
+        return value
+
+    files = pq.read_table(f"{large_tables}/invoice_workbooks.parquet").sort_by("workbook_id")
+    first_ids = {file["file_bytes"]: file["workbook_id"] for file in reversed(files.to_pylist())}
+    expected = [
+        (workbook_id, number, *(typed(name, row.get(name)) for name in COLUMNS))
+        for content, workbook_id in first_ids.items()
+        for number, row in scrape(content).items()
+        if row.keys() & COLUMNS
+    ]
+    assert expected
+    assert_same_rows(rows_of(workbooks.ingest_workbooks(spark, large_tables)), expected)
+
+
 def test_cells_are_typed_by_their_column(spark, target):
     rich = Markup('t="inlineStr"><is><r><t>A_x000D_</t></r><r><t>B</t></r><rPh><t>b</t></rPh></is>')
     sheet = [

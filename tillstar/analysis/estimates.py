@@ -1,11 +1,13 @@
 """Estimates from mergeable sketches, for questions whose exact answer needs a large shuffle."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analysis import measures, rfm
+from tillstar.conventions import REPORT_DATE
 from tillstar.functions.money import from_cents, total_revenue
 from tillstar.operators.summaries import summary_rows
 from tillstar.registry import query
@@ -142,9 +144,11 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 @query
-def approx_rfm_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rfm_cutpoints(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Estimated RFM quintile boundaries, to score customers without ranking them all."""
-    return quintile_cutpoints(rfm.rfm_metrics(spark, data_dir))
+    return quintile_cutpoints(rfm.rfm_metrics(spark, data_dir, as_of))
 
 
 @query

@@ -139,15 +139,22 @@ def country_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_concentration(
+    spark: SparkSession, data_dir: str, home: str = conventions.HOME_COUNTRY
+) -> DataFrame:
     """The home market against all international ones, by share and revenue per customer."""
-    return home_and_abroad(shop_lines(spark, data_dir))
+    return home_and_abroad(shop_lines(spark, data_dir), home)
 
 
 @query
-def international_traction(spark: SparkSession, data_dir: str) -> DataFrame:
+def international_traction(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = conventions.REPORT_DATE,
+    home: str = conventions.HOME_COUNTRY,
+) -> DataFrame:
     """Growth and revenue per account of each foreign market, to choose where to expand."""
-    return foreign_traction(shop_lines(spark, data_dir), conventions.REPORT_DATE)
+    return foreign_traction(shop_lines(spark, data_dir), as_of, home)
 
 
 @query

@@ -170,6 +170,6 @@ def pareto_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def long_tail_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_tail_products(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The products outside the 80 percent core, as candidates for pruning the catalog."""
-    return long_tail(shop_lines(spark, data_dir), REPORT_DATE)
+    return long_tail(shop_lines(spark, data_dir), as_of)

@@ -204,16 +204,18 @@ def _segment() -> Column:
 
 
 @query
-def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_risk(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The 20 most valuable customers who have not ordered for 60 days or more."""
-    return most_at_risk(shop_lines(spark, data_dir), REPORT_DATE)
+    return most_at_risk(shop_lines(spark, data_dir), as_of)
 
 
 @query
-def winback_list(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def winback_list(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Write the full win-back list to a campaign folder, and return it."""
     store = Store(spark, target or new_folder(spark, "campaign"))
-    store.save_results(winback_list=winback_candidates(shop_lines(spark, data_dir), REPORT_DATE))
+    store.save_results(winback_list=winback_candidates(shop_lines(spark, data_dir), as_of))
     store.commit()
     return store.read_named("winback_list")
 

@@ -123,14 +123,14 @@ def _cells(scored: DataFrame, standard: bool) -> DataFrame:
     return cells.withColumn("customer_segment", segment_label(standard))
 
 
-def _shop_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scores(rfm_metrics(spark, data_dir).drop("segment"))
+def _shop_scores(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    return scores(rfm_metrics(spark, data_dir, as_of).drop("segment"))
 
 
 @query
-def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_metrics(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Recency, frequency and monetary value of every known customer."""
-    return metrics(shop_lines(spark, data_dir), REPORT_DATE)
+    return metrics(shop_lines(spark, data_dir), as_of)
 
 
 @query
@@ -140,9 +140,9 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def rfm_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_grid(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Mean recency, frequency and value for each combination of the three scores."""
-    return grid(_shop_scores(spark, data_dir))
+    return grid(_shop_scores(spark, data_dir, as_of))
 
 
 @query
@@ -152,6 +152,8 @@ def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segment_migration(
+    spark: SparkSession, data_dir: str, since: date = date(2011, 6, 9), as_of: date = REPORT_DATE
+) -> DataFrame:
     """How customers moved between RFM segments over the last half year."""
-    return migration(shop_lines(spark, data_dir), start=date(2011, 6, 9), end=REPORT_DATE)
+    return migration(shop_lines(spark, data_dir), start=since, end=as_of)

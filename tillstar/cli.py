@@ -32,6 +32,15 @@ STREAM_JOBS = {
     for job in (FACT_LOAD, COUNTRY_REVENUE, CUSTOMER_PROFILES, REVERSAL_ALERTS, MARKETPLACE_REVENUE)
 }
 
+# The optional arguments that some named queries take, with how to read them and what they mean.
+QUERY_OPTIONS = {
+    "target": (str, "where the query keeps what it stores"),
+    "as_of": (date.fromisoformat, "the day from which a report looks back"),
+    "since": (date.fromisoformat, "the day with which it compares"),
+    "cutoff": (date.fromisoformat, "the last day that a model may learn from"),
+    "home": (str, "the country in which the business is based"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or write its result."""
@@ -56,11 +65,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of input tables."""
     function = named_queries()[args.query]
-    if not args.target:
-        return function(spark, args.data)
-    if "target" not in inspect.signature(function).parameters:
-        raise JobError(f"{args.query} takes no --target")
-    return function(spark, args.data, target=args.target)
+    given = {name: getattr(args, name) for name in QUERY_OPTIONS if getattr(args, name)}
+    if unknown := given.keys() - inspect.signature(function).parameters.keys():
+        raise JobError(f"{args.query} has no use for {', '.join(sorted(unknown))}")
+    return function(spark, args.data, **given)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -178,7 +186,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add(_run, "--data")
     run.add_argument("query", choices=named_queries(), metavar="QUERY")
-    run.add_argument("--target", help="where the query keeps what it stores")
+    for name, (kind, meaning) in QUERY_OPTIONS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning)
 
     load = add(_load, "--warehouse")
     load.add_argument("kind", choices=["lines", "workbooks", "transactions", "marketplace"])

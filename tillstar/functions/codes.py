@@ -1,6 +1,5 @@
 """What invoice numbers, stock codes and account numbers mean."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,8 +19,11 @@ def is_internal_code(
     stock_code: Column, product_families: Sequence[str] = conventions.PRODUCT_CODE_FAMILIES
 ) -> Column:
     """Whether a code is a fee or adjustment: led by a non-digit, and not of a product family."""
-    exceptions = "".join(f"(?!{re.escape(family)})" for family in product_families)
-    return F.coalesce(stock_code.rlike(f"^{exceptions}[^0-9]"), F.lit(False))
+    # ':' follows '9'. Comparing bytes costs a fraction of a regular expression, on every line.
+    is_goods = (stock_code == "") | ((stock_code >= "0") & (stock_code < ":"))
+    for family in product_families:
+        is_goods |= stock_code.startswith(family)
+    return F.coalesce(~is_goods, F.lit(False))
 
 
 def customer_id_from_number(account: Column) -> Column:

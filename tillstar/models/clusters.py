@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analysis import rfm
+from tillstar.conventions import REPORT_DATE
 from tillstar.models.evaluation import publish_model
 from tillstar.registry import query
 from tillstar.storage.store import Store
@@ -68,9 +70,11 @@ def fit_clusters(customers: DataFrame, count: int = 6, seed: int = 42) -> Cluste
 
 
 @query
-def rfm_clusters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def rfm_clusters(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Six customer groups learned from recency, frequency and value."""
-    customers = materialize(rfm.rfm_metrics(spark, data_dir).drop("segment"))
+    customers = materialize(rfm.rfm_metrics(spark, data_dir, as_of).drop("segment"))
     model = fit_clusters(customers)
     assigned = model.assign(customers)
     scores = assigned.selectExpr("avg(distance * distance) AS mean_squared_distance").first()

@@ -116,10 +116,10 @@ def _save_order_findings(store: Store, star: Star, as_of: date) -> None:
 
 @query
 def business_findings_report(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Load the star, answer the six business questions from it, and return the headline figures."""
     target = target or new_folder(spark, "report")
     warehouse = f"{target}/warehouse"
     load_rows(Store(spark, warehouse), read_table(spark, data_dir, "invoice_lines"))
-    return write_findings(spark, warehouse, f"{target}/findings", REPORT_DATE)
+    return write_findings(spark, warehouse, f"{target}/findings", as_of)

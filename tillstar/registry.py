@@ -1,7 +1,8 @@
 """The named queries: entry points that run over a folder of input tables.
 
 A named query takes ``(spark, data_dir)`` and returns a DataFrame. Those that store something
-also take ``target``, which defaults to a new folder under ``spark.checkpoint.dir``.
+also take ``target``, which defaults to a new folder under ``spark.checkpoint.dir``, and
+those that depend on a day or on the home country take that too.
 """
 
 import importlib

@@ -2,5 +2,5 @@
 
 Rows may be months late and must still count, so no watermark could ever expire their state.
 Instead of growing a state store without bound, each job keeps what it must remember in Parquet
-tables partitioned by time, and commits them together with its result and the batch's id.
+tables, and commits them together with its result and the batch's id.
 """

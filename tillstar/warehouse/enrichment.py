@@ -126,8 +126,14 @@ def enrich_dim_geography(
 
 
 @query
-def enrich_dim_date(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def enrich_dim_date(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    home: str = conventions.HOME_COUNTRY,
+) -> DataFrame:
     """Mark the home country's public holidays in the stored calendar."""
-    enrich = partial(with_holidays, holidays=read_table(spark, data_dir, "holiday_calendar"))
+    holidays = read_table(spark, data_dir, "holiday_calendar")
+    enrich = partial(with_holidays, holidays=holidays, home=home)
     stored = _enriched(DIM_DATE, calendar(shop_lines(spark, data_dir)), target, enrich)
     return stored.select("date_key", "full_date", "is_holiday", *DIM_DATE.extras)
