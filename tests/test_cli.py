@@ -2,6 +2,7 @@
 
 import inspect
 import json
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +33,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         assert name in listing and inspect.getdoc(function).splitlines()[0] in listing
 
 
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_named_query_is_shown(spark, small_tables, capsys):
     main(["run", "cleaning_funnel", "--data", small_tables])
     assert "stock_adjustments" in capsys.readouterr().out

@@ -34,13 +34,14 @@ def split_products(catalog: DataFrame, seed: int = 42) -> DataFrame:
 def fit_classifier(examples: DataFrame) -> PipelineModel:
     """A model that adds ``predicted_category`` from the lower-cased words of ``description``.
 
-    It is complement naive Bayes, which needs one pass and does not favour the large categories.
+    It is naive Bayes, which learns in one pass. Smoothing is slight because most of the counters
+    are empty for a small catalog, and filling them would favour the large categories.
     """
     indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(examples)
     stages = [
         RegexTokenizer(inputCol="description", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
-        NaiveBayes(modelType="complement", smoothing=0.1),
+        NaiveBayes(smoothing=0.01),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
     ]
     return Pipeline(stages=stages).fit(indexer.transform(examples))
