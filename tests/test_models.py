@@ -1,7 +1,7 @@
 """The models' held-out accuracy, their blindness to the future, and what they store."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -91,6 +91,16 @@ def test_a_single_customer_still_gets_a_prediction(spark, predict, months):
     assert 0 <= prediction[1] < 100
 
 
+def test_one_flood_of_repeated_rows_does_not_set_the_forecast(spark):
+    weekly = [{"invoicedate": datetime(2011, 9, 9) - timedelta(weeks=n)} for n in range(40)]
+    steady, flooded = (
+        forecasts.product_demand(samples.lines_frame(spark, rows), date(2011, 9, 10))[0].first()
+        for rows in (weekly, weekly + [weekly[1]] * 500)
+    )
+    assert steady.forecast_units == pytest.approx(4, rel=0.1)
+    assert flooded.forecast_units < 1.5 * steady.forecast_units
+
+
 def test_customers_sit_at_their_nearest_stored_centre(spark, medium_tables, target):
     result = clusters.rfm_clusters(spark, medium_tables, target).toPandas()
     logged = np.log1p(result[list(METRICS)].astype(float).clip(lower=0).to_numpy())

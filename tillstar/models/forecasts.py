@@ -26,19 +26,22 @@ FEATURES = (
     # The silence so far, in units of the usual gap between sales.
     "log1p(recency * days / (tenure - recency + 60))",
     "1 / sqrt(days)",
-    "lines_short / greatest(lines_year, 1)",
+    "days_short / greatest(days_year, 1)",
 )
 
-# One mistyped quantity must not decide the forecast: line sizes count up to this many standard
-# deviations above the mean on a log scale, and outcomes up to this multiple of the run rate.
+# One mistyped quantity or one flood of repeated rows must not decide the forecast. So line sizes
+# count up to this many standard deviations above the mean on a log scale, a day with more than this
+# many usual days' lines counts as a usual one, and outcomes up to this multiple of the run rate.
 _MAX_SIZE_DEVIATIONS = 4
+_FLOOD_DAYS = 12
 _MAX_FACTOR = 50.0
 
 
 def forecast_amounts(snapshots: Snapshots) -> tuple[DataFrame, LinearModel]:
     """The current snapshot with a ``forecast`` of its ``amount_next``."""
     run_rate = _run_rate(snapshots)
-    factor = F.least(F.expr("greatest(amount_next, 0)") / run_rate, F.lit(_MAX_FACTOR))
+    outcome = f"greatest(amount_next, 0) * {_steady_lines('next')} / greatest(lines_next, 1)"
+    factor = F.least(F.expr(outcome) / run_rate, F.lit(_MAX_FACTOR))
     examples = snapshots.same_season().where(run_rate > 0)
     model = fit_linear_model(examples, "poisson", FEATURES, factor, weight=run_rate)
     expected = run_rate * F.least(model.prediction(), F.lit(_MAX_FACTOR))
@@ -82,13 +85,19 @@ def _run_rate(snapshots: Snapshots) -> Column:
     size_limit = snapshots.current().selectExpr(f"nvl(expm1({log_limit}), 0)").first()[0]
     # Newcomers are measured over their own tenure plus one horizon, so a first order is no trend.
     rates = [
-        f"lines_{name} / least({days}, tenure + {snapshots.horizon})"
+        f"{_steady_lines(name)} / least({days}, tenure + {snapshots.horizon})"
         for name, days in snapshots.windows.items()
     ]
     lines = F.expr(f"({' + '.join(rates)}) / {len(rates)} * {snapshots.horizon}")
     return lines * F.least(F.expr(line_size), F.lit(size_limit))
 
 
+def _steady_lines(period: str) -> str:
+    """A SQL expression for a period's lines, with its busiest day levelled if that was a flood."""
+    usual, peak = "nvl(try_divide(lines - peak, days - 1), peak)", f"peak_{period}"
+    return f"(lines_{period} - if({peak} > {_FLOOD_DAYS} * {usual}, {peak} - {usual}, 0))"
+
+
 @query
 def predict_customer_value(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = date(2011, 9, 10)

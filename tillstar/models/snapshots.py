@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import YEAR_OF_WEEKS
 from tillstar.storage.workspace import materialize
 
+# What a snapshot keeps of an entity's days within a period.
+_TOTALS = {"days": "count(*)", "lines": "sum(lines)", "peak": "max(lines)", "amount": "sum(amount)"}
+
 
 @dataclass(frozen=True)
 class Snapshots:
@@ -17,10 +20,10 @@ class Snapshots:
     ``rows`` has, per entity and ``lag`` (days before the cutoff):
 
     * ``recency`` and ``tenure``: days since the last and the first sale;
-    * ``days``, ``lines`` and ``amount``: the days with sales, sale lines and their sum, in all
-      and, with a suffix, within each of the :attr:`windows`;
-    * ``days_next`` and ``amount_next``: the same over the ``horizon`` that followed. These are
-      the only columns that look ahead, and for the earlier days they end by the cutoff.
+    * ``days``, ``lines``, ``peak`` and ``amount``: the days with sales, the sale lines, those of
+      the busiest day, and their sum; in all and, with a suffix, within each of the :attr:`windows`;
+    * the same with the suffix ``_next`` for the ``horizon`` that followed. These are the only
+      columns that look ahead, and for the earlier days they end by the cutoff.
     """
 
     rows: DataFrame
@@ -66,9 +69,9 @@ def take_snapshots(
         **{f"_{name}": f"age BETWEEN 0 AND {days - 1}" for name, days in _windows(horizon).items()},
     }
     totals = [
-        F.expr(f"sum(if({within}, {value}, 0)) AS {name}{suffix}")
+        F.expr(f"nvl({aggregate} FILTER (WHERE {within}), 0) AS {name}{suffix}")
         for suffix, within in periods.items()
-        for name, value in (("days", "1"), ("lines", "lines"), ("amount", "amount"))
+        for name, aggregate in _TOTALS.items()
     ]
     recency = F.expr("min(age) FILTER (WHERE age >= 0)")
     rows = (
