@@ -12,6 +12,7 @@ from tests.spreadsheets import HEADER, workbook
 from tillstar.cli import main
 from tillstar.registry import named_queries
 from tillstar.storage.jdbc import embedded_database
+from tillstar.storage.store import Store
 
 
 @pytest.fixture
@@ -103,3 +104,12 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path, run, capsys):
     assert rows_of(run("show", "country_days", "--target", target), "total_revenue") == [(4,)]
     main(["show", "--target", target])
     assert json.loads(capsys.readouterr().out)["country_revenue_batch_id"] == 0
+
+
+def test_a_refusal_inside_a_stream_ends_in_a_message(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), Store(spark, str(tmp_path / "live"))
+    samples.frame(spark, "oltp_transactions", [{}]).write.parquet(landing)
+    store.state["fact_load_batch_id"] = 5
+    store.commit()
+    with pytest.raises(SystemExit, match="^tillstar stream: The saved progress .* is older"):
+        main(["stream", "fact_load", "--landing", landing, "--target", store.root])

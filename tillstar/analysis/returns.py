@@ -99,11 +99,18 @@ def reversal_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
+def large_lines(lines: DataFrame, min_amount: int = LARGE_REVERSAL) -> DataFrame:
+    """The lines that matter to :func:`large_reversals`.
+
+    Lines that compete for a partner have the same absolute revenue, so smaller ones play no part.
+    """
+    return lines.where(F.abs("revenue_cents") >= min_amount * 100)
+
+
 def large_reversals(lines: DataFrame, min_amount: int = LARGE_REVERSAL) -> DataFrame:
     """The :func:`reversal_pairs` whose sale is worth at least ``min_amount``, materialized."""
-    # Lines that compete for a partner have the same absolute revenue, so small ones can go first.
-    large = lines.where(F.abs("revenue_cents") >= min_amount * 100)
-    return materialize(reversal_pairs(large).where(F.col("amount") >= min_amount))
+    pairs = reversal_pairs(large_lines(lines, min_amount))
+    return materialize(pairs.where(F.col("amount") >= min_amount))
 
 
 def paired_lines(lines: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -208,12 +215,13 @@ def revenue_without_reversals(
 ) -> DataFrame:
     """Product revenue and ranks without large cancelled orders, whose lines are stored to check."""
     lines = shop_lines(spark, data_dir)
-    pairs = large_reversals(lines)
+    large = materialize(large_lines(lines))
+    pairs = large_reversals(large)
     store = Store(spark, target or new_folder(spark, "reversals"))
     restated, _ = concurrently(
         spark,
         lambda: restated_revenue(lines, pairs),
-        lambda: store.save_results(excluded_lines=paired_lines(lines, pairs)),
+        lambda: store.save_results(excluded_lines=paired_lines(large, pairs)),
     )
     store.commit()
     return restated

@@ -5,10 +5,11 @@ import configparser
 import inspect
 import json
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import JobError
@@ -102,7 +103,14 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a landing folder with one of the streaming jobs."""
-    STREAM_JOBS[args.job].start(spark, args.landing, args.target, args.every).awaitTermination()
+    stream = STREAM_JOBS[args.job].start(spark, args.landing, args.target, args.every)
+    try:
+        stream.awaitTermination()
+    except StreamingQueryException as failure:
+        # What a batch raised comes back from Spark only as the text of its traceback.
+        if refusal := re.search(r"^tillstar\.errors\.\w+: (.*)", str(failure), re.MULTILINE):
+            raise JobError(refusal[1]) from failure
+        raise
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
