@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.dense_ids import id_bits
 from tillstar.operators.joins import lookup, lookup_all
 from tillstar.operators.ordering import number_rows
 from tillstar.session import concurrently
@@ -74,8 +75,7 @@ def frequent_itemsets(
         frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
         levels.append(_describe(frequent, slots, items, basket_count))
         if size < max_size:
-            extended = tails.select("basket", *slots[:-1], F.explode("tail").alias(slots[-1]))
-            narrow = lookup(extended, frequent, slots, ["basket"], "inner")
+            narrow = _occurrences(tails, frequent, slots)
             if wide is not None:
                 wide = lookup(wide, frequent, slots, ["basket"], "left_semi")
     return reduce(DataFrame.union, levels)
@@ -121,6 +121,22 @@ def _count_extensions(tails: DataFrame, slots: Sequence[str], at_least: Column)
     return parts.where("baskets >= needed").groupBy(*slots).agg(F.sum("baskets").alias("baskets"))
 
 
+def _occurrences(tails: DataFrame, frequent: DataFrame, slots: Sequence[str]) -> DataFrame:
+    """One row for each frequent set in each basket whose tails contain it.
+
+    A prefix's few frequent extensions are summarised in 64 bits. Testing those first drops most of
+    a tail where it is, so that only likely matches reach the exact join and its shuffle.
+    """
+    *prefix, extension = slots
+    masks = frequent.groupBy(*prefix).agg(id_bits(extension).alias("mask"))
+    likely = (
+        lookup(tails, masks, prefix, ["basket"], "inner")
+        .withColumn(extension, F.explode("tail"))
+        .where(f"getbit(mask, int({extension} & 63)) = 1")
+    )
+    return lookup(likely.select("basket", *slots), frequent, slots, ["basket"], "inner")
+
+
 def _count_with_wide(
     tails: DataFrame, wide: DataFrame, wide_items: DataFrame, slots: Sequence[str], min_baskets: int
 ) -> tuple[DataFrame, DataFrame]:
