@@ -11,12 +11,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import tillstar
-
 Query = Callable[..., DataFrame]
 
 _QUERIES: dict[str, Query] = {}
 
+_PACKAGES_WITH_QUERIES = "analysis models plans quality sources streaming warehouse".split()
+
 
 def query(function: Query) -> Query:
     """Offer a function on the command line under its own name."""
@@ -26,6 +26,8 @@ def query(function: Query) -> Query:
 
 def named_queries() -> dict[str, Query]:
     """Every named query of the library, sorted by name."""
-    for module in pkgutil.walk_packages(tillstar.__path__, "tillstar."):
-        importlib.import_module(module.name)
+    for name in _PACKAGES_WITH_QUERIES:
+        package = importlib.import_module(f"tillstar.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_QUERIES.items()))

@@ -11,6 +11,8 @@ from tillstar.errors import JobError
 
 _SETUP_LOCK = threading.Lock()
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the session's own JVM rather than on separate executors."""
@@ -41,6 +43,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them."""
+    """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them.
+
+    The shuffles that led to them are not needed again, so Spark is told to release them at once.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    settings = rows.sparkSession.conf
+    with _SETUP_LOCK:
+        # A DataFrame keeps the value that this setting had when it was made.
+        before = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, "true")
+        try:
+            releasing = rows.select("*")
+        finally:
+            settings.set(_RELEASE_SHUFFLES, before)
+    return releasing.checkpoint()
