@@ -13,7 +13,7 @@ from tests import samples
 from tests.comparing import assert_same_rows, duck_rows, rows_of
 from tillstar.analysis.rfm import METRICS
 from tillstar.models import categories, churn, clusters, forecasts, recommendations
-from tillstar.models.regression import LinearModel
+from tillstar.models.regression import LinearModel, fit_linear_model
 from tillstar.storage.store import Store
 from tillstar.warehouse.lines import shop_lines
 
@@ -91,14 +91,42 @@ def test_a_single_customer_still_gets_a_prediction(spark, predict, months):
     assert 0 <= prediction[1] < 100
 
 
-def test_one_flood_of_repeated_rows_does_not_set_the_forecast(spark):
-    weekly = [{"invoicedate": datetime(2011, 9, 9) - timedelta(weeks=n)} for n in range(40)]
-    steady, flooded = (
-        forecasts.product_demand(samples.lines_frame(spark, rows), date(2011, 9, 10))[0].first()
-        for rows in (weekly, weekly + [weekly[1]] * 500)
-    )
-    assert steady.forecast_units == pytest.approx(4, rel=0.1)
-    assert flooded.forecast_units < 1.5 * steady.forecast_units
+def fortnightly(weeks, **line):
+    """Equal sales every two weeks, from so many weeks before 10 September 2011 until December."""
+    last = datetime(2011, 12, 2)
+    return [{"invoicedate": last - timedelta(weeks=n), **line} for n in range(0, weeks + 12, 2)]
+
+
+def steady_trade():
+    accounts = ({"customerid": n, "stockcode": str(n), "quantity": 1 + n % 9} for n in range(1, 201))
+    return [line for account in accounts for line in fortnightly(42, **account)]
+
+
+def forecast_and_outcome(spark, predict, rows, entity=None):
+    result = predict(samples.lines_frame(spark, rows), date(2011, 9, 10))[0].collect()
+    chosen = [row for row in result if entity in (None, row[0])]
+    return sum(row[1] for row in chosen), float(sum(row[-1] for row in chosen))
+
+
+@pytest.mark.parametrize("predict", PREDICTORS[1:])
+def test_one_stray_old_sale_hardly_moves_the_total(spark, predict):
+    forecast, outcome = forecast_and_outcome(spark, predict, steady_trade())
+    stray = {"customerid": 1, "stockcode": "1", "invoicedate": datetime(2010, 3, 1)}
+    assert forecast == pytest.approx(outcome, rel=0.25)
+    with_stray, _ = forecast_and_outcome(spark, predict, [*steady_trade(), stray])
+    assert with_stray == pytest.approx(forecast, rel=0.05)
+
+
+@pytest.mark.parametrize("predict", PREDICTORS[1:])
+def test_a_steady_wholesaler_is_forecast_at_its_own_size(spark, predict):
+    rows = steady_trade() + fortnightly(104, customerid=999, stockcode="999", quantity=5000)
+    forecast, outcome = forecast_and_outcome(spark, predict, rows, "999")
+    assert outcome / 2 < forecast < 2 * outcome
+
+
+def test_a_fit_that_has_not_converged_says_so(spark, caplog):
+    fit_linear_model(spark.range(1, 50), "poisson", ["id"], F.expr("id * id % 17"), max_passes=1)
+    assert "has not converged" in caplog.text
 
 
 def test_customers_sit_at_their_nearest_stored_centre(spark, medium_tables, target):

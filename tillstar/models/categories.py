@@ -16,7 +16,7 @@ from tillstar.storage.store import Store
 from tillstar.storage.workspace import materialize, new_folder
 
 # Words are hashed into this many counters, which bounds the model however many words there are.
-_WORD_BUCKETS = 2**15
+WORD_BUCKETS = 2**15
 
 
 def split_products(catalog: DataFrame, seed: int = 42) -> DataFrame:
@@ -31,7 +31,7 @@ def split_products(catalog: DataFrame, seed: int = 42) -> DataFrame:
     )
 
 
-def fit_classifier(examples: DataFrame) -> PipelineModel:
+def fit_classifier(examples: DataFrame, word_buckets: int = WORD_BUCKETS) -> PipelineModel:
     """A model that adds ``predicted_category`` from the lower-cased words of ``description``.
 
     It is naive Bayes, which learns in one pass. Smoothing is slight because most of the counters
@@ -40,7 +40,7 @@ def fit_classifier(examples: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(examples)
     stages = [
         RegexTokenizer(inputCol="description", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=word_buckets, binary=True),
         NaiveBayes(smoothing=0.01),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
     ]

@@ -1,9 +1,10 @@
 """How much each customer will spend, and each product sell, in the weeks ahead.
 
-Both forecasts start from a run rate: recent sale lines per day times the usual size of a line.
-A Poisson regression learns by what factor the outcome differed from the run rate in the same
+A forecast is a number of lines times the expected size of a line. For the number, a Poisson
+regression learns by what factor outcomes differed from the run rate of lines, mostly in the same
 season a year earlier. The factor thus carries the seasonal peak, and shrinks for those who have
-gone quiet. Weighting by the run rate makes the forecasts add up to the right total.
+gone quiet. Sizes are averaged on a log scale, which makes one mistyped quantity count for little
+and a habit of large orders count in full. No line, label or prediction is cut off.
 """
 
 from dataclasses import asdict
@@ -12,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import YEAR_OF_WEEKS
 from tillstar.functions.money import from_cents
 from tillstar.models.evaluation import publish_model, rank_correlation
 from tillstar.models.regression import LinearModel, fit_linear_model
@@ -29,23 +31,31 @@ FEATURES = (
     "days_short / greatest(days_year, 1)",
 )
 
-# One mistyped quantity or one flood of repeated rows must not decide the forecast. So line sizes
-# count up to this many standard deviations above the mean on a log scale, a day with more than this
-# many usual days' lines counts as a usual one, and outcomes up to this multiple of the run rate.
-_MAX_SIZE_DEVIATIONS = 4
-_FLOOD_DAYS = 12
-_MAX_FACTOR = 50.0
+# An entity's usual line size is drawn towards everyone's as if by this many more lines.
+PRIOR_LINES = 1.0
 
+# What evidence from another season is worth, against the same amount from this season.
+OFF_SEASON_WEIGHT = 0.05
 
-def forecast_amounts(snapshots: Snapshots) -> tuple[DataFrame, LinearModel]:
+# Strong enough that a few unusual rows cannot give a feature a slope.
+_PENALTY = 0.02
+
+# The uplift of line sizes is the median of its estimates in this many groups of entities.
+_UPLIFT_GROUPS = 15
+
+
+def forecast_amounts(
+    snapshots: Snapshots,
+    prior_lines: float = PRIOR_LINES,
+    off_season_weight: float = OFF_SEASON_WEIGHT,
+) -> tuple[DataFrame, LinearModel]:
     """The current snapshot with a ``forecast`` of its ``amount_next``."""
-    run_rate = _run_rate(snapshots)
-    outcome = f"greatest(amount_next, 0) * {_steady_lines('next')} / greatest(lines_next, 1)"
-    factor = F.least(F.expr(outcome) / run_rate, F.lit(_MAX_FACTOR))
-    examples = snapshots.same_season().where(run_rate > 0)
-    model = fit_linear_model(examples, "poisson", FEATURES, factor, weight=run_rate)
-    expected = run_rate * F.least(model.prediction(), F.lit(_MAX_FACTOR))
-    return snapshots.current().withColumn("forecast", expected), model
+    run_rate, size = _run_rate(snapshots), _line_size(snapshots, prior_lines)
+    # Weighting by the expected amount makes the forecasts add up to the right total.
+    weight = run_rate * (1 + size) * _season_weight(snapshots, off_season_weight)
+    factor = F.col("lines_next") / run_rate
+    model = fit_linear_model(snapshots.past(), "poisson", FEATURES, factor, weight, _PENALTY)
+    return snapshots.current().withColumn("forecast", run_rate * model.prediction() * size), model
 
 
 def customer_value(
@@ -79,23 +89,42 @@ def product_demand(
 
 
 def _run_rate(snapshots: Snapshots) -> Column:
-    """The amount over one horizon if lines keep coming as they did in the trailing windows."""
-    line_size = "greatest(amount, 0) / lines"
-    log_limit = f"avg(log1p({line_size})) + {_MAX_SIZE_DEVIATIONS} * stddev_pop(log1p({line_size}))"
-    size_limit = snapshots.current().selectExpr(f"nvl(expm1({log_limit}), 0)").first()[0]
-    # Newcomers are measured over their own tenure plus one horizon, so a first order is no trend.
-    rates = [
-        f"{_steady_lines(name)} / least({days}, tenure + {snapshots.horizon})"
-        for name, days in snapshots.windows.items()
-    ]
-    lines = F.expr(f"({' + '.join(rates)}) / {len(rates)} * {snapshots.horizon}")
-    return lines * F.least(F.expr(line_size), F.lit(size_limit))
-
-
-def _steady_lines(period: str) -> str:
-    """A SQL expression for a period's lines, with its busiest day levelled if that was a flood."""
-    usual, peak = "nvl(try_divide(lines - peak, days - 1), peak)", f"peak_{period}"
-    return f"(lines_{period} - if({peak} > {_FLOOD_DAYS} * {usual}, {peak} - {usual}, 0))"
+    """The lines in one horizon if they keep coming as in the trailing windows and as ever."""
+    # Those with few orders are measured over more than their tenure, so a first order is no trend.
+    known_for = f"tenure + {snapshots.horizon} / days"
+    rates = [f"lines_{name} / least({days}, {known_for})" for name, days in snapshots.windows.items()]
+    rates.append(f"lines / ({known_for})")
+    return F.expr(f"({' + '.join(rates)}) / {len(rates)} * {snapshots.horizon}")
+
+
+def _line_size(snapshots: Snapshots, prior_lines: float) -> Column:
+    """An entity's geometric mean size, raised by as much as its sizes vary.
+
+    The uplift is fitted so that the sizes add up to what was sold. A median of means keeps one
+    absurd line from setting it.
+    """
+    scatter = "greatest(log_size_squared - log_size * log_size / lines, 0)"
+    usual_mean, usual_variance = (
+        snapshots.current()
+        .selectExpr("nvl(avg(log_size / lines), 0)", f"nvl(try_divide(sum({scatter}), sum(lines - 1)), 0)")
+        .first()
+    )
+    lines = F.col("lines")
+    typical = F.expm1((F.col("log_size") + prior_lines * usual_mean) / (lines + prior_lines))
+    variance = (F.expr(scatter) + usual_variance) / lines
+    swing = typical * F.coalesce(F.try_divide(variance, variance + usual_variance), F.lit(0))
+    shortfall = F.try_divide(F.sum(F.col("amount") - lines * typical), F.sum(lines * swing))
+    groups = snapshots.current().groupBy(F.pmod(F.xxhash64(snapshots.entity), F.lit(_UPLIFT_GROUPS)))
+    uplift = groups.agg(shortfall.alias("uplift")).agg(F.median("uplift")).first()[0]
+    return typical + max(uplift or 0, 0) * swing
+
+
+def _season_weight(snapshots: Snapshots, off_season_weight: float) -> Column:
+    """The share of a past row's snapshot in the evidence, measured in days with sales."""
+    relevance = F.when(F.col("lag") == YEAR_OF_WEEKS, 1.0).otherwise(off_season_weight)
+    support = dict(snapshots.past().groupBy("lag").agg(F.sum(relevance * F.col("days"))).collect())
+    in_season = support.get(YEAR_OF_WEEKS, 0) / (sum(support.values()) or 1)
+    return F.when(F.col("lag") == YEAR_OF_WEEKS, in_season).otherwise(1 - in_season)
 
 
 @query

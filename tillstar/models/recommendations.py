@@ -72,7 +72,9 @@ def best_offers(favourites: DataFrame, count: int) -> DataFrame:
     )
 
 
-def recommend(lines: DataFrame, cutoff: date, target: str, count: int = 10) -> DataFrame:
+def recommend(
+    lines: DataFrame, cutoff: date, target: str, count: int = 10, passes: int = PROPAGATION_PASSES
+) -> DataFrame:
     """Store and return recommendations learned up to ``cutoff``.
 
     They are scored by how many the customers bought later, beside plain best sellers' hits.
@@ -82,7 +84,7 @@ def recommend(lines: DataFrame, cutoff: date, target: str, count: int = 10) -> D
         sales.groupBy(_PAIR).agg((F.min("full_date") <= F.lit(cutoff)).alias("by_cutoff"))
     )
     purchases, later = pairs.where("by_cutoff").select(_PAIR), pairs.where("NOT by_cutoff")
-    tastes = taste_groups(purchases)
+    tastes = taste_groups(purchases, passes)
     favourites = unbought_favourites(purchases, tastes, count)
 
     store = Store(lines.sparkSession, target)
@@ -91,7 +93,7 @@ def recommend(lines: DataFrame, cutoff: date, target: str, count: int = 10) -> D
     best_sellers = best_offers(favourites.where(F.col("shelf") == GENERAL_SHELF), count)
     count_hits = (rows.join(later, _PAIR, "left_semi").count for rows in (offers, best_sellers))
     hits, best_seller_hits = concurrently(store.spark, *count_hits)
-    model = {"passes": PROPAGATION_PASSES, "volume_prior": VOLUME_PRIOR}
+    model = {"passes": passes, "volume_prior": VOLUME_PRIOR}
     publish_model(store, model, {"hits": hits, "best_seller_hits": best_seller_hits})
     return offers
 

@@ -1,5 +1,6 @@
 """Generalised linear models that are fitted by MLlib and scored as plain column expressions."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillstar.storage.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 Family = Literal["binomial", "poisson"]
 
 
@@ -39,10 +42,13 @@ def fit_linear_model(
     features: Sequence[str],
     label: Column,
     weight: Column | None = None,
+    penalty: float = 1e-3,
+    max_passes: int = 25,
 ) -> LinearModel:
     """Fit by reweighted least squares, which takes only a handful of passes over the rows.
 
-    Without any rows the model is neutral: a probability of one half, or a rate of 1.
+    Without any rows the model is neutral: a probability of one half, or a rate of 1. A fit that
+    has not converged after ``max_passes`` is returned with a warning.
     """
     examples = materialize(
         rows.select(
@@ -54,7 +60,9 @@ def fit_linear_model(
     if examples.isEmpty():
         return LinearModel(family, 0.0, dict.fromkeys(features, 0.0))
     fitted = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=1e-3, maxIter=12, tol=1e-4
+        family=family, weightCol="weight", regParam=penalty, maxIter=max_passes, tol=1e-4
     ).fit(examples)
+    if fitted.summary.numIterations >= max_passes:
+        logger.warning("The %s regression has not converged in %d passes", family, max_passes)
     weights = dict(zip(features, map(float, fitted.coefficients.toArray())))
     return LinearModel(family, fitted.intercept, weights)

@@ -10,7 +10,7 @@ from tillstar.functions.dates import YEAR_OF_WEEKS
 from tillstar.storage.workspace import materialize
 
 # What a snapshot keeps of an entity's days within a period.
-_TOTALS = {"days": "count(*)", "lines": "sum(lines)", "peak": "max(lines)", "amount": "sum(amount)"}
+_TOTALS = {"days": "count(*)", "lines": "sum(lines)", "amount": "sum(amount)"}
 
 
 @dataclass(frozen=True)
@@ -20,13 +20,15 @@ class Snapshots:
     ``rows`` has, per entity and ``lag`` (days before the cutoff):
 
     * ``recency`` and ``tenure``: days since the last and the first sale;
-    * ``days``, ``lines``, ``peak`` and ``amount``: the days with sales, the sale lines, those of
-      the busiest day, and their sum; in all and, with a suffix, within each of the :attr:`windows`;
+    * ``log_size`` and ``log_size_squared``: sums over its lines of the logarithm of their amounts;
+    * ``days``, ``lines`` and ``amount``: the days with sales, the sale lines and their sum; in all
+      and, with a suffix, within each of the :attr:`windows`;
     * the same with the suffix ``_next`` for the ``horizon`` that followed. These are the only
       columns that look ahead, and for the earlier days they end by the cutoff.
     """
 
     rows: DataFrame
+    entity: str
     horizon: int
 
     @property
@@ -42,13 +44,6 @@ class Snapshots:
         """Both snapshots whose outcome was known by the cutoff."""
         return self.rows.where("lag > 0")
 
-    def same_season(self) -> DataFrame:
-        """The snapshot a year ago or, if trade had barely begun by then, the more recent one."""
-        year_ago = self.rows.where(F.col("lag") == YEAR_OF_WEEKS)
-        if year_ago.where(F.col("tenure") >= self.horizon).isEmpty():
-            return self.rows.where(F.col("lag") == self.horizon)
-        return year_ago
-
 
 def take_snapshots(
     sales: DataFrame, entity: str, amount: str, cutoff: date, horizon: int
@@ -56,11 +51,17 @@ def take_snapshots(
     """Summarise sale lines per ``entity`` in a single scan. ``amount`` is the column to add up."""
     if not 0 < horizon <= YEAR_OF_WEEKS:
         raise ValueError(f"horizon must be from 1 to {YEAR_OF_WEEKS} days")
+    log_size = F.log1p(F.greatest(amount, F.lit(0)))
     daily = (
         sales.withColumn("before_cutoff", F.datediff(F.lit(cutoff), "full_date"))
         .where(F.col("before_cutoff") >= -horizon)
         .groupBy(entity, "before_cutoff")
-        .agg(F.count("*").alias("lines"), F.sum(amount).alias("amount"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(amount).alias("amount"),
+            F.sum(log_size).alias("log_size"),
+            F.sum(log_size * log_size).alias("log_size_squared"),
+        )
     )
     lagged = daily.withColumn("lag", F.explode(F.lit(sorted({0, horizon, YEAR_OF_WEEKS}))))
     periods = {
@@ -73,13 +74,17 @@ def take_snapshots(
         for suffix, within in periods.items()
         for name, aggregate in _TOTALS.items()
     ]
+    totals += [
+        F.expr(f"sum({name}) FILTER (WHERE age >= 0) AS {name}")
+        for name in ("log_size", "log_size_squared")
+    ]
     recency = F.expr("min(age) FILTER (WHERE age >= 0)")
     rows = (
         lagged.withColumn("age", F.expr("before_cutoff - lag"))
         .groupBy(entity, "lag")
         .agg(recency.alias("recency"), F.max("age").alias("tenure"), *totals)
     )
-    return Snapshots(materialize(rows.where("days > 0")), horizon)
+    return Snapshots(materialize(rows.where("days > 0")), entity, horizon)
 
 
 def _windows(horizon: int) -> dict[str, int]:
