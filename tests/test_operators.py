@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from math import prod
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -163,3 +165,16 @@ def test_itemsets_equal_brute_force(spark, limits):
     contents = spark.createDataFrame(rows + rows[:20], "basket int, item int")
     found = frequent_itemsets(contents, "basket", "item", min_baskets=5, max_size=4, **limits)
     assert_same_rows(rows_of(found), expected)
+
+
+def test_many_wide_baskets_and_a_giant_one_are_counted_exactly(spark):
+    held = np.random.default_rng(1).random((26, 4000)).argsort(axis=1) < 2000
+    held[0] = True
+    baskets, items = np.nonzero(held)
+    # No item outside these is in enough baskets to be part of a frequent set.
+    common = np.flatnonzero(held.sum(axis=0) >= 15)
+    together = np.triu(held[:, common].T.astype(int) @ held[:, common], k=1)
+    expected = [([common[a], common[b]], together[a, b]) for a, b in np.argwhere(together >= 15)]
+    contents = spark.createDataFrame(pa.table({"basket": baskets, "item": items}))
+    found = frequent_itemsets(contents, "basket", "item", min_baskets=15, max_size=2)
+    assert expected and rows_of(found, "items", "baskets") == expected

@@ -7,8 +7,9 @@ later items, so the best sellers, which are in the most baskets, have the least
 
 Ordinary baskets are held as arrays, whose length :data:`WIDE_BASKET` bounds. Wider baskets stay
 one row per item and are probed for the sets that the others propose. A set that no ordinary
-basket proposes can only be frequent if its prefix is frequent among the wide baskets alone, and
-only such prefixes are extended from the wide baskets' own items. The result is exact.
+basket proposes can only be frequent if both sets that it is joined from are frequent among the
+wide baskets alone. Only those are combined within a wide basket, block by block over many tasks.
+The result is exact.
 """
 
 from collections.abc import Sequence
@@ -61,7 +62,8 @@ def frequent_itemsets(
     if not wide_ids.isEmpty():
         narrow = lookup(singles, wide_ids, ["basket"], ["item_1"], "left_anti")
         wide = lookup(singles, wide_ids, ["basket"], ["item_1"], "left_semi")
-        wide = wide_items = materialize(wide.select("basket", "item_1"))
+        wide = materialize(wide)
+        wide_items = wide.select("basket", "item_1")
 
     basket_count = sizes.count()
     levels = []
@@ -71,13 +73,19 @@ def frequent_itemsets(
         if wide is None:
             counts = _count_extensions(tails, slots, at_least=F.lit(min_baskets))
         else:
-            counts, wide = _count_with_wide(tails, wide, wide_items, slots, min_baskets)
+            holders = materialize(wide.groupBy(*slots[:-1]).agg(F.count("*").alias("holders")))
+            common_wide = holders.where(F.col("holders") >= min_baskets)
+            wide_tails = _wide_tails(wide, common_wide, slots[:-1], wide_basket, baskets_per_task)
+            counts, probed = _count_with_wide(
+                tails.unionByName(wide_tails), wide, holders, wide_items, slots, min_baskets
+            )
         frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
         levels.append(_describe(frequent, slots, items, basket_count))
         if size < max_size:
             narrow = _occurrences(tails, frequent, slots)
             if wide is not None:
-                wide = lookup(wide, frequent, slots, ["basket"], "left_semi")
+                probed = lookup(probed, frequent, slots, ["basket"], "inner")
+                wide = materialize(_occurrences(wide_tails, frequent, slots).unionByName(probed))
     return reduce(DataFrame.union, levels)
 
 
@@ -137,31 +145,68 @@ def _occurrences(tails: DataFrame, frequent: DataFrame, slots: Sequence[str]) ->
     return lookup(likely.select("basket", *slots), frequent, slots, ["basket"], "inner")
 
 
+def _wide_tails(
+    wide: DataFrame, common: DataFrame, prefix: Sequence[str], block_size: int, baskets_per_task: int
+) -> DataFrame:
+    """:func:`_tails` of the ``common`` sets in wide baskets, each cut into several bounded rows.
+
+    A basket's siblings are dealt into blocks of about ``block_size``, and every two blocks meet in
+    a task of their own.
+    """
+    *parent, last = prefix
+    family = ["basket", *parent]
+    found = materialize(lookup(wide, common.select(*prefix), prefix, ["basket"], "left_semi"))
+    block_count = F.ceil(F.count("*") / max(block_size, 1))
+    sizes = materialize(found.groupBy(family).agg(block_count.alias("blocks")))
+    pieces = F.ceil(F.col("baskets") / baskets_per_task).alias("pieces")
+    blocks = materialize(
+        lookup(found, sizes, family, [last], "inner")
+        .groupBy(*family, "blocks", F.pmod(F.xxhash64(last), F.col("blocks")).alias("block"))
+        .agg(F.collect_list(F.struct(last, pieces)).alias("heads"))
+    )
+    offers = blocks.selectExpr(
+        *family, "block AS other", f"heads.{last} AS ids", "explode(sequence(0, blocks - 1)) AS block"
+    )
+    tasks = int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meetings = blocks.join(offers, [*family, "block"]).repartition(tasks, *family, "block", "other")
+    return (
+        meetings.selectExpr(*family, "ids", "inline(heads)")
+        .selectExpr(*family, last, "pieces", f"filter(ids, id -> id > {last}) AS tail")
+        .where("size(tail) > 0")
+    )
+
+
 def _count_with_wide(
-    tails: DataFrame, wide: DataFrame, wide_items: DataFrame, slots: Sequence[str], min_baskets: int
+    tails: DataFrame,
+    wide: DataFrame,
+    holders: DataFrame,
+    wide_items: DataFrame,
+    slots: Sequence[str],
+    min_baskets: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """Counts over both kinds of basket, and the wide baskets' rows for the counted sets."""
+    """Counts over both kinds of basket, and the wide baskets' rows that no tail accounts for.
+
+    A set is joined from its prefix and from the sibling that ends in its extension. If few wide
+    baskets hold either, the set is in no wide tail, and those few are probed for the other item.
+    """
     *prefix, extension = slots
-    contents = wide_items.toDF("basket", extension)
-    holders = materialize(wide.groupBy(*prefix).agg(F.count("*").alias("holders")))
+    *parent, last = prefix
     backed = lookup(tails, holders, prefix, ["basket"])
     shortfall = F.expr(f"{min_baskets} - nvl(holders, 0)")
-    proposed = materialize(_count_extensions(backed, slots, at_least=shortfall))
-
-    few = holders.where(F.col("holders") < min_baskets)
-    hopeful = lookup(proposed, few, prefix, [extension], "inner").where(
-        F.col("baskets") + F.col("holders") >= min_baskets
-    )
-    probes = lookup(hopeful.select(*slots), wide, prefix, [extension], "inner")
-    confirmed = lookup(probes, contents, contents.columns, prefix, "left_semi")
-
-    self_supporting = lookup(wide, few, prefix, ["basket"], "left_anti").repartition(*prefix)
-    grown = lookup(self_supporting, contents, ["basket"], prefix, "inner").where(
-        F.col(extension) > F.col(prefix[-1])
+    counted = _count_extensions(backed, slots, at_least=shortfall)
+    siblings = holders.toDF(*parent, extension, "sibling_holders")
+    proposed = lookup_all(
+        materialize(counted), [(holders, prefix), (siblings, [*parent, extension])], spread=slots
     )
-
-    found = confirmed.unionByName(grown)
-    both = proposed.unionByName(found.select(*slots, F.lit(1).alias("baskets")))
+    fewest = F.expr("least(nvl(holders, 0), nvl(sibling_holders, 0))")
+    hopeful = proposed.where((fewest < min_baskets) & (F.col("baskets") + fewest >= min_baskets))
+    ends = f"if(holders <= sibling_holders, array({last}, {extension}), array({extension}, {last}))"
+    asked = materialize(hopeful.selectExpr(*slots, f"{ends}[0] AS held", f"{ends}[1] AS sought"))
+    holdings = wide.selectExpr("basket", *parent, f"{last} AS held")
+    probes = materialize(lookup(asked, holdings, [*parent, "held"], ["sought"], "inner"))
+    contents = wide_items.toDF("basket", "sought")
+    found = lookup(probes, contents, contents.columns, slots, "left_semi").select("basket", *slots)
+    both = proposed.select(*slots, "baskets").union(found.select(*slots, F.lit(1)))
     return both.groupBy(*slots).agg(F.sum("baskets").alias("baskets")), found
 
 
