@@ -9,6 +9,15 @@ from tillstar import conventions
 
 _BIGINT_BOUND = 2.0**63
 
+# Styles of letter within which a collation tells only case and accents apart, each by one of its
+# letters. Ligatures, superscripts, letter-like symbols and small or half-width kana are in none.
+_LETTER_STYLES = {
+    "a": r"[\p{Lu}\p{Ll}&&[^µſĲĳǄ-ǌǱ-ǳ\u2100-\u214F\uFB00-\uFFEF\x{1D400}-\x{1D7FF}]]",
+    "ａ": "[Ａ-Ｚａ-ｚ]",
+    "あ": "[あ-ゔ&&[^ぃぅぇぉっゃゅょゎ]]",
+    "ア": "[ア-ヺ&&[^ィゥェォッャュョヮヵヶ]]",
+}
+
 
 def is_cancellation(invoice_no: Column, prefix: str = conventions.RETURN_PREFIX) -> Column:
     """Whether an invoice is a return. Case matters, and a missing number is not one."""
@@ -62,7 +71,9 @@ def filled_description(description: Column) -> Column:
 def loose_spelling(text: Column) -> Column:
     """A key under which texts are equal if they differ only in case, accents or end spaces."""
     trimmed = F.rtrim(text)
-    # The collation alone would also equate '2' with '²' and overlook invisible characters, so
-    # everything that is not a letter or an accent must match exactly.
-    non_letters = F.regexp_replace(F.regexp_replace(trimmed, r"\p{M}", ""), r"\p{L}", "a")
-    return F.struct(F.collate(trimmed, "UNICODE_CI_AI"), non_letters)
+    # The collation alone would also equate '2' with '²', 'A' with 'Ａ' and 'か' with 'カ', and
+    # overlook invisible characters. So letters must agree in style, and all else exactly.
+    styles = F.regexp_replace(trimmed, r"\p{M}", "")
+    for example, letters in _LETTER_STYLES.items():
+        styles = F.regexp_replace(styles, letters, example)
+    return F.struct(F.collate(trimmed, "UNICODE_CI_AI"), styles)
