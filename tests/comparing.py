@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from tillstar.crosscheck import expected_sql, statements
 from tillstar.sources.tables import LAYOUTS
 
-# Columns that hold the time of the run.
-_VOLATILE = {"loaded_at"}
+# Columns that differ from run to run.
+_VOLATILE = {"loaded_at", "files_before", "files_after"}
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -46,6 +46,7 @@ _DEFAULTS = {
     "ingested_at": _MONDAY,
     "received_at": _MONDAY,
     "valid_from": datetime(2009, 1, 1),
+    "published_at": _MONDAY,
     "file_name": "upload.xlsx",
 }
 
@@ -154,8 +155,9 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
             "category": rng.choice(_CATEGORIES),
             "list_price": rng.choice([None, Decimal("2.00"), Decimal("2.01"), Decimal("12.50")]),
             "valid_from": datetime(2011, rng.randint(1, 12), 1),
+            "published_at": datetime(2010 + number % 3, 1, 1),
         }
-        for _ in range(150)
+        for number in range(150)
     ]
     countries = [
         {"country": name, "iso_code": rng.choice([None, "XA"]), "sales_region": f"Region {n}"}

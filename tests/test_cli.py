@@ -72,13 +72,16 @@ def test_workbook_files_are_loaded_queried_and_exported(spark, tmp_path, run):
     statement = "SELECT total_revenue FROM vw_revenue_by_country WHERE country = :name"
     answer = run("sql", statement, "--param", "name=Spain", "--warehouse", warehouse)
     assert rows_of(answer) == [(5,)]
-    main(["compact", "--target", str(warehouse), "--max-folders", "0"])
+    assert set(rows_of(run("compact", "--warehouse", warehouse), "row_count")) == {(1,), (2,)}
+    trend = run("analyse", "kpi_monthly_trend", "--warehouse", warehouse)
+    assert rows_of(trend) == [(2011, 1, "January", 10, 4)]
     countries = run("show", "dim_geography", "--target", warehouse)
     assert rows_of(countries, "geography_key", "country") == [(1, "France"), (2, "Spain")]
 
     with embedded_database(spark) as database:
         (tmp_path / "db.ini").write_text(f"[jdbc]\nurl = {database.url}\nconnections = 2\n")
         exported = run("export", "--warehouse", warehouse, "--connection", tmp_path / "db.ini")
+        assert run("deploy", "--connection", tmp_path / "db.ini").count() == 9
     assert ("fact_sales", 2, 10) in rows_of(exported.drop("seconds"))
 
 
@@ -97,6 +100,32 @@ def test_operational_rows_are_extracted_loaded_and_published(spark, tmp_path, ru
     assert ("vw_monthly_trend", 1, 4) in rows_of(views)
 
 
+def test_a_history_is_shown_without_its_superseded_rows(spark, tmp_path, run, target, capsys):
+    for number, name in enumerate(["MUG", "CUP"]):
+        entries = samples.frame(spark, "product_catalog", [{"entry_id": number, "description": name}])
+        entries.write.parquet(str(tmp_path / name))
+        main(["history", str(tmp_path / name), "--target", target])
+    assert rows_of(run("show", "product_history", "--target", target), "description") == [("CUP",)]
+    main(["expired", "--target", target, "--days", "0"])
+    assert capsys.readouterr().out == ""
+
+
+def test_a_giant_cancelled_order_leaves_the_ranking_only_on_request(tmp_path, run, target):
+    giant = {"stockcode": "200", "quantity": 80_000}
+    lines = [{}, giant, giant | {"invoiceno": "C1", "quantity": -80_000}]
+    raw = f"{samples.write_tables(tmp_path / 'tables', invoice_lines=lines)}/invoice_lines.parquet"
+    ranking = ("analyse", "pareto_top_products", "--warehouse", target)
+    run("load", "lines", raw, "--warehouse", target)
+    with pytest.raises(SystemExit, match="not been flagged"):
+        run(*ranking, "--without-reversals")
+    main(["flag", raw, "--warehouse", target])
+    assert rows_of(run(*ranking), "stock_code", "revenue") == [("100", 2), ("200", 160_000)]
+    assert rows_of(run(*ranking, "--without-reversals"), "stock_code", "revenue") == [("100", 2)]
+    views = run("publish", "--warehouse", target, "--database", "giant", "--adjusted")
+    assert ("vw_monthly_trend", 1, 160_002) in rows_of(views)
+    assert rows_of(views.sparkSession.table("giant.adjusted_vw_monthly_trend"), "total_revenue") == [(2,)]
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path, run, capsys):
     landing, target = str(tmp_path / "landing"), str(tmp_path / "live")
     samples.frame(spark, "oltp_transactions", [{}, {}]).write.parquet(landing)

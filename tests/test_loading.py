@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparing import rows_of
+from tests.spreadsheets import HEADER, workbook
 from tillstar.errors import IntegrityError, LayoutError, WarehouseNotReady
 from tillstar.plans import daily_revenue, full_load, incremental_load
 from tillstar.sources import marketplace, operational
-from tillstar.storage.store import Store
+from tillstar.storage.store import STAGING, Store
 from tillstar.warehouse import enrichment, loader
 from tillstar.warehouse.schema import (
     DIM_CUSTOMER,
@@ -87,6 +89,22 @@ def test_a_load_that_fails_validation_publishes_nothing(spark, week, target, mon
         loader.load_rows(Store(spark, target), week)
     with pytest.raises(WarehouseNotReady):
         read_star(spark, target)
+    upload = {"file_bytes": workbook([HEADER, [1, 100, "MUG", 2, 40546, 2.5, 7, "Peru"]])}
+    with pytest.raises(IntegrityError):
+        full_load.load_workbooks(samples.frame(spark, "invoice_workbooks", [upload]), target)
+    assert [path.name for path in Path(target).iterdir()] == [STAGING]
+
+
+def test_chunks_share_the_rows_evenly_whatever_their_ids(spark, target):
+    raw = samples.raw_frame(spark, [*[{}] * 9, {"row_id": 10**15}])
+    store = Store(spark, target)
+    assert not loader.load_in_chunks(store, raw, chunks=2, stop_after=1)
+    assert store.read(FACT_SALES).count() == 5
+
+
+def test_a_price_that_is_rounded_down_to_fit_is_reported(spark, target, caplog):
+    loader.load_rows(Store(spark, target), samples.raw_frame(spark, [{"unitprice": 99999999.996}]))
+    assert "fact_sales.unit_price: 1 values are held at the type's limit" in caplog.text
 
 
 def test_a_load_gives_the_same_star_when_its_tasks_are_retried(strained, loaded, target):

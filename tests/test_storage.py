@@ -56,6 +56,26 @@ def test_compaction_merges_crowded_periods_and_keeps_the_rows(spark, target):
     assert rows_of(store.read(STOCK)) == before
 
 
+def test_an_upserted_table_shows_the_newest_rows_before_and_after_merging(spark, target):
+    table = Table("levels", STOCK.columns, ("item",), upserted=True, present_if="month > 0")
+    for rows in [[(1, 1), (2, 1), (3, 1)], [(1, 2)], [(2, 0)]]:
+        store = Store(spark, target)
+        store.append(table, stock(spark, *rows))
+        store.commit()
+    for merged in ([], store.folders(table)[1:]):
+        store.merge(table, merged)
+        assert rows_of(store.read(table)) == [(1, 2), (3, 1)]
+        assert rows_of(store.read_matching(table, spark.sql("VALUES 1, 2 t(item)"))) == [(1, 2)]
+
+
+def test_a_lookup_opens_only_the_periods_of_its_keys(spark, target):
+    store = Store(spark, target)
+    store.append(STOCK, stock(spark, (1, 201101), (2, 201102), (3, 201103)))
+    found = store.read_matching(STOCK, spark.sql("VALUES 201101, 201103 t(month)"))
+    assert rows_of(found, "item") == [(1,), (3,)]
+    assert not any("201102" in path for path in found.inputFiles())
+
+
 def test_a_second_writer_is_refused(spark, target):
     first, second = Store(spark, target), Store(spark, target)
     first.state["writer"], second.state["writer"] = 1, 2

@@ -27,7 +27,7 @@ TOP_COUNT = 50
 def product_revenue(totals: DataFrame) -> DataFrame:
     """The sold goods among ``measures.product_totals``, stored for the functions below."""
     sold = totals.where(is_product() & (F.col("sales_count") > 0))
-    wanted = ("stock_code", "description", "revenue_cents")
+    wanted = ("stock_code", "source", "description", "revenue_cents")
     return materialize(sold.select(*(name for name in wanted if name in totals.columns)))
 
 
@@ -39,13 +39,14 @@ def top_products(products: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     steps = products.groupBy("revenue_cents").agg(F.sum("revenue_cents").alias("step"))
     top_steps = steps.orderBy(best_first).limit(count)
     running = top_steps.withColumn("cumulative", F.sum("step").over(Window.orderBy(best_first)))
-    top = products.orderBy(best_first, "stock_code").limit(count)
+    top = products.orderBy(best_first, "stock_code", "source").limit(count)
     total = grand_total(products, "revenue_cents")
     return (
         top.join(F.broadcast(running), "revenue_cents")
-        .orderBy(best_first, "stock_code")
+        .orderBy(best_first, "stock_code", "source")
         .select(
             "stock_code",
+            "source",
             "description",
             from_cents(F.col("revenue_cents")).alias("revenue"),
             from_cents(total).alias("total_revenue"),
@@ -62,11 +63,12 @@ def curve(products: DataFrame) -> DataFrame:
         with_standing(products, "revenue_cents", spread=["stock_code"])
         .select(
             "stock_code",
+            "source",
             "description",
             from_cents(F.col("revenue_cents")).alias("revenue"),
             percent(F.col("cumulative"), total).alias("cumulative_pct"),
         )
-        .orderBy(F.desc("revenue"), "stock_code")
+        .orderBy(F.desc("revenue"), "stock_code", "source")
     )
 
 
@@ -147,13 +149,15 @@ def long_tail(lines: DataFrame, as_of: date, core_percent: int = CORE_PERCENT) -
 @query
 def pareto_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 products with the most revenue, with their share and running share."""
-    return top_products(product_revenue(measures.product_totals(shop_lines(spark, data_dir))))
+    totals = measures.product_totals(shop_lines(spark, data_dir))
+    return top_products(product_revenue(totals)).drop("source")
 
 
 @query
 def pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running share of revenue over the whole product range."""
-    return curve(product_revenue(measures.product_totals(shop_lines(spark, data_dir))))
+    totals = measures.product_totals(shop_lines(spark, data_dir))
+    return curve(product_revenue(totals)).drop("source")
 
 
 @query

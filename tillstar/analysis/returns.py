@@ -35,6 +35,7 @@ def most_returned(totals: DataFrame, min_units: int = MIN_UNITS_SOLD, count: int
         totals.where(is_product() & (F.col("units_sold") >= min_units))
         .select(
             "stock_code",
+            "source",
             "description",
             "units_sold",
             "units_returned",
@@ -42,7 +43,7 @@ def most_returned(totals: DataFrame, min_units: int = MIN_UNITS_SOLD, count: int
             from_cents(F.col("revenue_cents")).alias("gross_revenue"),
         )
         .where("return_rate_pct > 0")
-        .orderBy(F.desc("return_rate_pct"), "stock_code")
+        .orderBy(F.desc("return_rate_pct"), "stock_code", "source")
         .limit(count)
     )
 
@@ -194,7 +195,7 @@ def _pair_members(pairs: DataFrame) -> DataFrame:
 @query
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 products with the highest share of units returned, as candidates for inspection."""
-    return most_returned(product_totals(shop_lines(spark, data_dir)))
+    return most_returned(product_totals(shop_lines(spark, data_dir))).drop("source")
 
 
 @query

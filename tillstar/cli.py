@@ -7,24 +7,36 @@ import json
 import logging
 import re
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import JobError
-from tillstar.plans import findings, full_load, incremental_load, serving
+from tillstar.plans import (
+    adjusted_kpis,
+    consolidation,
+    daily_revenue,
+    findings,
+    full_load,
+    incremental_load,
+    maintenance,
+    serving,
+    stored_analyses,
+)
 from tillstar.registry import named_queries
 from tillstar.session import build_session
 from tillstar.sources import operational, workbooks
 from tillstar.storage.jdbc import Database
+from tillstar.storage.retention import expired_folders
 from tillstar.storage.store import Store
 from tillstar.streaming.country_revenue import COUNTRY_REVENUE
 from tillstar.streaming.customer_profiles import CUSTOMER_PROFILES
 from tillstar.streaming.fact_load import FACT_LOAD
 from tillstar.streaming.marketplace_revenue import MARKETPLACE_REVENUE
 from tillstar.streaming.reversal_alerts import REVERSAL_ALERTS
-from tillstar.warehouse import catalog
+from tillstar.warehouse import catalog, product_history
+from tillstar.warehouse.lines import to_lines
 from tillstar.warehouse.loader import load_in_chunks
 from tillstar.warehouse.star import open_warehouse, read_star
 
@@ -33,9 +45,22 @@ STREAM_JOBS = {
     for job in (FACT_LOAD, COUNTRY_REVENUE, CUSTOMER_PROFILES, REVERSAL_ALERTS, MARKETPLACE_REVENUE)
 }
 
+# The tables that cannot be read from their files alone, which also hold superseded rows.
+UPSERTED_TABLES = {
+    table.name: table
+    for table in (
+        *(table for job in STREAM_JOBS.values() for table in job.tables),
+        daily_revenue.DAILY_REVENUE,
+        product_history.PRODUCT_HISTORY,
+        product_history.WINNING_ENTRIES,
+    )
+    if table.upserted
+}
+
 # The optional arguments that some named queries take, with how to read them and what they mean.
 QUERY_OPTIONS = {
     "target": (str, "where the query keeps what it stores"),
+    "warehouse": (str, "a stored star to use instead of loading one"),
     "as_of": (date.fromisoformat, "the day from which a report looks back"),
     "since": (date.fromisoformat, "the day with which it compares"),
     "cutoff": (date.fromisoformat, "the last day that a model may learn from"),
@@ -90,6 +115,17 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return full_load.row_account(open_warehouse(spark, args.warehouse))
 
 
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build a warehouse anew from spreadsheet lines and the operational rows that overlap them."""
+    inputs = map(spark.read.parquet, (args.lines, args.transactions))
+    return full_load.row_account(consolidation.consolidate(*inputs, args.warehouse))
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Revise the stored history of products by a batch of catalog entries."""
+    product_history.apply_entries(spark.read.parquet(args.input), args.target)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Restate a warehouse's customer segments and first orders after further loads."""
     return incremental_load.refresh_customers(spark, args.warehouse)
@@ -118,6 +154,19 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return findings.write_findings(spark, args.warehouse, args.target, args.as_of)
 
 
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one analysis on a warehouse."""
+    return stored_analyses.run_analysis(
+        spark, args.warehouse, args.name, args.as_of, args.without_reversals
+    )
+
+
+def _flag(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Flag the large cancelled orders among the raw lines that a warehouse was loaded from."""
+    lines = to_lines(spark.read.parquet(args.input))
+    adjusted_kpis.flag_reversals(open_warehouse(spark, args.warehouse), lines)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a SQL statement over a warehouse's tables and KPI views."""
     parameters = dict(parameter.split("=", 1) for parameter in args.param)
@@ -126,7 +175,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Register a warehouse's tables and KPI views in the session's catalog."""
-    catalog.publish(open_warehouse(spark, args.warehouse), args.database)
+    publish = adjusted_kpis.publish_adjusted if args.adjusted else catalog.publish
+    publish(open_warehouse(spark, args.warehouse), args.database)
     return serving.view_totals(spark, args.database)
 
 
@@ -136,18 +186,28 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return serving.export_with_report(read_star(spark, args.warehouse), database, args.only_new)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files that many batches have left in a warehouse or a stream's target."""
+def _deploy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give an exported warehouse its foreign keys and KPI views."""
+    return serving.deploy_with_report(_database(spark, args.connection))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files that many batches have left in a warehouse."""
+    return maintenance.compact_star(spark, args.warehouse)
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of any target that have long been out of use and may be removed."""
     store = _existing_store(spark, args.target)
-    for job in STREAM_JOBS.values():
-        for table in job.tables:
-            store.compact(table, args.max_folders)
-    store.commit()
+    for folder in expired_folders(store, timedelta(days=args.days)):
+        print(f"{store.root}/{folder}")
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Read a table from any target folder, or list its tables, progress, model and scores."""
     store = _existing_store(spark, args.target)
+    if args.table in UPSERTED_TABLES and args.table in store.table_names():
+        return store.read(UPSERTED_TABLES[args.table])
     if args.table:
         return store.read_named(args.table)
     if args.output:
@@ -204,6 +264,8 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--chunks", type=int, help="commit in this many steps; rerun to resume")
     mode.add_argument("--replace", action="store_true", help="replace the warehouse's content")
 
+    add(_consolidate, "--lines", "--transactions", "--warehouse")
+    add(_history, "--target", has_result=False).add_argument("input")
     add(_refresh, "--warehouse")
 
     extract = add(_extract, "--connection", "--target", has_result=False)
@@ -215,15 +277,26 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_report, "--warehouse", "--target").add_argument("--as-of", type=date.fromisoformat)
 
+    analyse = add(_analyse, "--warehouse")
+    analyse.add_argument("name", choices=stored_analyses.ANALYSES)
+    analyse.add_argument("--as-of", type=date.fromisoformat)
+    analyse.add_argument("--without-reversals", action="store_true", help="see the flag command")
+
+    add(_flag, "--warehouse", has_result=False).add_argument("input")
+
     sql = add(_sql, "--warehouse")
     sql.add_argument("statement")
     sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
 
-    add(_publish, "--warehouse", "--database")
+    publish = add(_publish, "--warehouse", "--database")
+    publish.add_argument("--adjusted", action="store_true", help="also without flagged orders")
 
     export = add(_export, "--warehouse", "--connection")
     export.add_argument("--only-new", action="store_true", help="skip the keys already exported")
 
-    add(_compact, "--target", has_result=False).add_argument("--max-folders", type=int, default=8)
+    add(_deploy, "--connection")
+    add(_compact, "--warehouse")
+    expired = add(_expired, "--target", has_result=False)
+    expired.add_argument("--days", type=float, default=maintenance.DEFAULT_RETENTION.days)
     add(_show, "--target").add_argument("table", nargs="?")
     return parser

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 PRICE_LIMIT = 1e8
 REVENUE_LIMIT = 1e10
 
+HIGHEST_STORED_PRICE = "99999999.99"
+
 
 def ten_thousandths(price: Column) -> Column:
     """A floating-point price, rounded half-up to four decimals, in ten-thousandths.
@@ -45,7 +47,8 @@ def is_storable(quantity: Column, price: Column) -> Column:
 def stored_price(price: Column) -> Column:
     """The four-decimal price, half-up to cents, as the warehouse's decimal(10,2).
 
-    A price within half a cent of the limit is rounded down, so that it still fits.
+    A price within half a cent of the limit is rounded down, so that it still fits. Loads warn of
+    the lines that are stored at that price.
     """
     cents = F.floor((ten_thousandths(F.abs(price)) + 50) / 100)
     fitted = F.least(cents, F.lit(int(PRICE_LIMIT * 100) - 1))

@@ -4,8 +4,6 @@ Ids are folded into blocks of 64 neighbours, each with one bit per id that is pr
 are mostly consecutive thus shrink 64-fold before any shuffle, and no block can ever be hot.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +18,24 @@ def block_of(id_column: str) -> Column:
     return F.shiftright(id_column, 6)
 
 
+def id_bit(id_column: str) -> Column:
+    """The bit that stands for an id within its block."""
+    return F.expr(f"shiftleft(1L, int({id_column} & 63))")
+
+
 def id_bits(id_column: str) -> Column:
     """Aggregate: one bit for each distinct id in a block."""
-    return F.expr(f"bit_or(shiftleft(1L, int({id_column} & 63)))")
+    return F.bit_or(id_bit(id_column))
 
 
 def rank_index(rows: DataFrame, id_column: str) -> DataFrame:
     """Per block, which ids are present and how many there are up to its end."""
-    blocks = _blocks(rows, id_column).drop("id_rows")
+    blocks = rows.groupBy(block_of(id_column).alias(BLOCK))
+    return index_blocks(blocks.agg(id_bits(id_column).alias("id_bits")))
+
+
+def index_blocks(blocks: DataFrame) -> DataFrame:
+    """The :func:`rank_index` of ids that are already folded into blocks and their ``id_bits``."""
     ids_so_far = running_sum(F.bit_count("id_bits"))
     return materialize(with_running(blocks, [], [BLOCK], ids_through_block=ids_so_far))
 
@@ -36,14 +44,3 @@ def id_rank(id_column: str) -> Column:
     """The position of a row's id among all ids, from 1, once its :func:`rank_index` is joined."""
     from_here_on = f"shiftrightunsigned(id_bits, int({id_column} & 63))"
     return F.expr(f"ids_through_block - bit_count({from_here_on}) + 1")
-
-
-def repeated_ids(rows: DataFrame, id_column: str, within: Sequence[str] = ()) -> DataFrame:
-    """Per block and value of ``within``, the number of ``repeats``: rows beyond one per id."""
-    return _blocks(rows, id_column, within).selectExpr("id_rows - bit_count(id_bits) AS repeats")
-
-
-def _blocks(rows: DataFrame, id_column: str, within: Sequence[str] = ()) -> DataFrame:
-    return rows.groupBy(*within, block_of(id_column).alias(BLOCK)).agg(
-        id_bits(id_column).alias("id_bits"), F.count(id_column).alias("id_rows")
-    )

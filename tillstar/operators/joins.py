@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,18 @@ from tillstar.session import concurrently
 _SALT = "_salt"
 
 
+class Lookup(NamedTuple):
+    """A table to look rows up in, ``on`` some key columns.
+
+    ``usage``, if known, has those keys with a ``line_count`` of rows that carry them. It spares
+    reading the rows to find their hot keys.
+    """
+
+    table: DataFrame
+    on: Sequence[str]
+    usage: DataFrame | None = None
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: str = "true"
 ) -> DataFrame:
@@ -57,23 +70,20 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         where: A further SQL condition that a row and a table row must meet to match.
     """
-    return _choose_join(rows, table, on, spread)(rows, how=how, where=where)
+    return _choose_join(rows, Lookup(table, on), spread)(rows, how=how, where=where)
 
 
-def lookup_all(
-    rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], spread: Sequence[str]
-) -> DataFrame:
-    """A left :func:`lookup` of each ``(table, on)``, all measured before any join is added."""
-    choices = (partial(_choose_join, rows, table, on, spread) for table, on in tables)
+def lookup_all(rows: DataFrame, tables: Sequence[tuple], spread: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` for each :class:`Lookup`, all measured before any join is added."""
+    choices = (partial(_choose_join, rows, Lookup(*entry), spread) for entry in tables)
     for join in concurrently(rows.sparkSession, *choices):
         rows = join(rows, how="left")
     return rows
 
 
-def _choose_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Sequence[str]
-) -> Callable[..., DataFrame]:
+def _choose_join(rows: DataFrame, target: Lookup, spread: Sequence[str]) -> Callable[..., DataFrame]:
     """Measure both sides, and return :func:`null_safe_join` with the right side filled in."""
+    table, on, usage = target
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in on):
         # Equal values of different types hash differently, and would be salted differently.
@@ -82,7 +92,7 @@ def _choose_join(
         return partial(null_safe_join, right=F.broadcast(table), on=on)
     # The hint stops Spark from broadcasting on an estimate what was just measured to be too large.
     table = table.hint("merge")
-    hot = find_hot_keys(rows, on)
+    hot = find_hot_keys(rows, on) if usage is None else find_hot_keys(usage, on, "line_count")
     if not hot:
         return partial(null_safe_join, right=table, on=on)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))

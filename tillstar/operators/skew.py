@@ -45,16 +45,19 @@ class HotKeys:
         return F.pmod(F.xxhash64(*spread), self.pieces()).cast("int")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1L") -> HotKeys:
     """Count rows per hash cell in one pass over the key columns.
 
     The number of cells depends on the shuffle partitions alone, never on the data.
+
+    Args:
+        weight: A SQL expression for the number of rows that each given row stands for.
     """
     settings = rows.sparkSession.conf
     pieces = int(settings.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK
     cell = F.pmod(F.xxhash64(*keys), F.lit(pieces * _CELLS_PER_PIECE))
     floor = int(settings.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
-    sizes = rows.groupBy(cell.alias("cell")).count()
+    sizes = rows.groupBy(cell.alias("cell")).agg(F.expr(f"sum({weight}) AS count"))
     summary = sizes.selectExpr(
         f"greatest({floor}, sum(count) div {pieces}) AS piece",
         f"collect_list(struct(cell, count)) FILTER (WHERE count > {floor}) AS cells",

@@ -25,6 +25,7 @@ DAILY_REVENUE = Table(
     },
     key=("full_date",),
     period=month_of("full_date"),
+    upserted=True,
 )
 
 COUNTED_ORDERS = Table(
@@ -57,6 +58,8 @@ def apply_batch(lines: DataFrame, target: str, batch: int) -> None:
         count_new_keys(store, COUNTED_ORDERS, amounts, "total_orders"),
         merge={"first_batch": F.min("first_batch"), "last_batch": F.max("last_batch")},
     )
+    for table in (DAILY_REVENUE, COUNTED_ORDERS):
+        store.compact(table)
     applied.append(batch)
     store.commit()
 

@@ -4,20 +4,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.analysis import markets, measures, pareto, retention, returns, rfm, seasonality
 from tillstar.conventions import REPORT_DATE
+from tillstar.plans.stored_analyses import ANALYSES, StarTotals
 from tillstar.registry import query
 from tillstar.session import concurrently
 from tillstar.sources.tables import read_table
 from tillstar.storage.store import Store
-from tillstar.storage.workspace import materialize, new_folder
+from tillstar.storage.workspace import new_folder
 from tillstar.warehouse.loader import load_rows
-from tillstar.warehouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT
-from tillstar.warehouse.star import Star, folded_lines, read_star
+from tillstar.warehouse.star import read_star
 
-# The saved results, each laid out like the named query that it is called after.
+# The analyses that the report saves.
 RESULTS = (
     "pareto_top_products",
     "pareto_curve",
@@ -59,16 +57,14 @@ def write_findings(
     Args:
         as_of: The day from which recency is counted; by default the calendar's last.
     """
-    star = read_star(spark, warehouse)
-    as_of = as_of or star[DIM_DATE].agg(F.max("full_date")).first()[0] or date.today()
+    totals = StarTotals(read_star(spark, warehouse), as_of).prepared()
     store = Store(spark, target)
-    concurrently(
-        spark,
-        lambda: _save_product_findings(store, star),
-        lambda: _save_order_findings(store, star, as_of),
-    )
-    readers = (partial(store.read_named, name) for name in RESULTS)
-    saved = dict(zip(RESULTS, concurrently(spark, *readers)))
+
+    def save(name: str) -> DataFrame:
+        store.save_results(**{name: ANALYSES[name](totals)})
+        return store.read_named(name)
+
+    saved = dict(zip(RESULTS, concurrently(spark, *(partial(save, name) for name in RESULTS))))
 
     def headline(result: str, aggregate: str) -> Column:
         return saved[result].selectExpr(aggregate).scalar()
@@ -79,41 +75,6 @@ def write_findings(
     return store.read_named("executive_summary")
 
 
-def _save_product_findings(store: Store, star: Star) -> None:
-    """The results that follow from one pass that totals the fact by product."""
-    totals = measures.product_totals(folded_lines(star, DIM_PRODUCT))
-    products = pareto.product_revenue(totals)
-    concurrently(
-        store.spark,
-        lambda: store.save_results(pareto_curve=pareto.curve(products)),
-        lambda: store.save_results(pareto_summary=pareto.summary(products)),
-        lambda: store.save_results(
-            pareto_top_products=pareto.top_products(products),
-            product_return_rates=returns.most_returned(totals),
-        ),
-    )
-
-
-def _save_order_findings(store: Store, star: Star, as_of: date) -> None:
-    """The results that follow from one pass that totals the fact by invoice."""
-    invoices = folded_lines(star, DIM_DATE, DIM_CUSTOMER, DIM_GEOGRAPHY, per_invoice=True)
-
-    def save_rfm() -> None:
-        scored = materialize(rfm.scores(rfm.metrics(invoices, as_of).drop("segment")))
-        store.save_results(rfm_grid=rfm.grid(scored), rfm_summary=rfm.summary(scored))
-
-    concurrently(
-        store.spark,
-        save_rfm,
-        lambda: store.save_results(country_revenue_share=markets.country_ranking(invoices)),
-        lambda: store.save_results(churn_risk=retention.most_at_risk(invoices, as_of)),
-        lambda: store.save_results(
-            monthly_seasonality=seasonality.by_month(invoices),
-            weekday_seasonality=seasonality.by_weekday(invoices),
-        ),
-    )
-
-
 @query
 def business_findings_report(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORT_DATE

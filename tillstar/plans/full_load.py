@@ -3,6 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.quality import audits, raw_issues
 from tillstar.registry import query
@@ -11,9 +12,9 @@ from tillstar.sources import workbooks
 from tillstar.sources.tables import read_table
 from tillstar.storage.store import Store
 from tillstar.storage.workspace import new_folder
-from tillstar.warehouse.cleaning import normalize_columns
-from tillstar.warehouse.lines import QUARANTINE, REMOVED, to_lines
-from tillstar.warehouse.loader import load_rows
+from tillstar.warehouse.cleaning import normalize_columns, revenue_cents
+from tillstar.warehouse.lines import QUARANTINE, REMOVED, is_loadable, to_lines
+from tillstar.warehouse.loader import load_rows, take_census
 from tillstar.warehouse.schema import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -36,15 +37,19 @@ def audited_load(raw: DataFrame, target: str, replace: bool = False) -> Store:
     store = Store(raw.sparkSession, target)
     if replace:
         store.start_over()
-    load_rows(store, raw)
+    cents = F.when(is_loadable(), revenue_cents())
+    census = take_census(
+        raw, F.max(cents).alias("most"), F.min(cents).alias("least"), *raw_issues.funnel_counts()
+    )
+    load_rows(store, raw, census=census)
     extremes, internal_codes = concurrently(
         store.spark,
-        lambda: audits.extreme_lines(to_lines(raw)),
+        census.agg(F.max("most"), F.min("least")).first,
         lambda: audits.internal_codes(store.read(DIM_PRODUCT)),
     )
     store.save_results(
-        audit_cleaning_funnel=raw_issues.funnel(raw),
-        audit_revenue_extremes=extremes,
+        audit_cleaning_funnel=raw_issues.funnel_from_counts(census),
+        audit_revenue_extremes=audits.lines_reaching(to_lines(raw), *extremes),
         audit_segments=audits.segment_sizes(store.read(DIM_CUSTOMER)),
         audit_internal_codes=internal_codes,
     )
@@ -55,6 +60,7 @@ def audited_load(raw: DataFrame, target: str, replace: bool = False) -> Store:
 def load_workbooks(uploads: DataFrame, target: str) -> Store:
     """Decode the workbooks that are new to a warehouse and load their rows, all in one commit."""
     store = Store(uploads.sparkSession, target)
+    store.hold_back()
     load_rows(store, workbooks.stage_uploads(store, uploads))
     return store
 

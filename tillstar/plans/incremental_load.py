@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstar import conventions
 from tillstar.registry import query
-from tillstar.sources.batches import OPERATIONAL_CUTS, split_by_arrival
-from tillstar.sources.marketplace import messages_to_raw, stage_messages
+from tillstar.sources.batches import MARKETPLACE_CUTS, OPERATIONAL_CUTS, split_by_arrival
+from tillstar.sources.marketplace import CURRENT_LINES, messages_to_raw, stage_messages
 from tillstar.sources.operational import transactions_to_raw
 from tillstar.sources.tables import read_table
 from tillstar.storage.store import Store, Table
@@ -23,8 +23,9 @@ from tillstar.warehouse.schema import (
     DIM_PRODUCT,
     FACT_SALES,
     PRIMARY_KEY,
+    REJECTED_ROWS,
 )
-from tillstar.warehouse.star import Star, folded_lines, open_warehouse, read_star
+from tillstar.warehouse.star import Star, folded_lines, open_warehouse, read_star, star_lines
 
 
 def append_transactions(transactions: DataFrame, target: str, batch: int | None = None) -> None:
@@ -38,15 +39,59 @@ def load_marketplace(feed: DataFrame, target: str) -> None:
 
     The feed's products and shipping regions become members of their own; customers are shared
     with the shop. The warehouse remembers each line's current message, so messages may come in
-    any batches and order: a correction replaces its line's fact row, and an old one does nothing.
+    any batches and order: a correction replaces its line's fact row or rejected row, and an old
+    message does nothing.
     """
     store = Store(feed.sparkSession, target)
+    store.hold_back()
     accepted, replaced = stage_messages(store, feed)
     superseded = replaced.select(F.lit(conventions.MARKETPLACE), "event_id").toDF(*FACT_SALES.key)
-    store.delete(FACT_SALES, superseded)
+    if not superseded.isEmpty():
+        store.delete(FACT_SALES, superseded)
+        store.delete(REJECTED_ROWS, superseded)
     load_rows(store, messages_to_raw(accepted), conventions.MARKETPLACE)
 
 
+def load_transaction_history(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Load the operational table in the three batches in which it arrived, the second twice."""
+    transactions = read_table(spark, data_dir, "oltp_transactions")
+    batches = split_by_arrival(transactions, "ingested_at", OPERATIONAL_CUTS)
+    for number in (1, 2, 3, 2):
+        append_transactions(batches[number - 1], target, batch=number)
+
+
+def load_both_channels(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Store the shop's star, and merge the marketplace into it."""
+    load_rows(Store(spark, target), read_table(spark, data_dir, "invoice_lines"))
+    load_marketplace(read_table(spark, data_dir, "marketplace_lines"), target)
+
+
+def marketplace_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every stored marketplace row with its message and ``status``; fact rows with their values."""
+    store, star = open_warehouse(spark, warehouse), read_star(spark, warehouse)
+    of_marketplace = F.col("source") == conventions.MARKETPLACE
+    loaded = star_lines({**star, FACT_SALES: star[FACT_SALES].where(of_marketplace)}).selectExpr(
+        "row_id AS event_id",
+        "'fact' AS status",
+        "full_date",
+        "stock_code",
+        "customer_id",
+        "country",
+        "ship_region AS region",
+        "quantity",
+        "unit_price",
+        "total_revenue",
+        "is_return",
+    )
+    rejected = store.read(REJECTED_ROWS).where(of_marketplace)
+    stored = loaded.unionByName(
+        rejected.selectExpr("row_id AS event_id", "disposition AS status"), allowMissingColumns=True
+    )
+    identity = [*CURRENT_LINES.key, "revision"]
+    messages = store.read(CURRENT_LINES).select(*identity, "event_id")
+    return stored.join(messages, "event_id", "left").select(*identity, *stored.columns)
+
+
 def refresh_customers(spark: SparkSession, target: str) -> DataFrame:
     """Restate every customer's segment, country and first order date from the whole fact.
 
@@ -115,10 +160,7 @@ def append_warehouse_batches(
 ) -> DataFrame:
     """Load the operational table in three batches, the second twice, and list the members' keys."""
     target = target or new_folder(spark, "warehouse")
-    transactions = read_table(spark, data_dir, "oltp_transactions")
-    batches = split_by_arrival(transactions, "ingested_at", OPERATIONAL_CUTS)
-    for number in (1, 2, 3, 2):
-        append_transactions(batches[number - 1], target, batch=number)
+    load_transaction_history(spark, data_dir, target)
     return member_usage(read_star(spark, target))
 
 
@@ -140,6 +182,18 @@ def load_marketplace_source(
 ) -> DataFrame:
     """Store the shop's star, merge the marketplace into it, and sum up both by destination."""
     target = target or new_folder(spark, "warehouse")
-    load_rows(Store(spark, target), read_table(spark, data_dir, "invoice_lines"))
-    load_marketplace(read_table(spark, data_dir, "marketplace_lines"), target)
+    load_both_channels(spark, data_dir, target)
     return destinations_by_source(read_star(spark, target))
+
+
+@query
+def correct_marketplace_facts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Load the marketplace in batches, so that corrections replace or withdraw stored lines."""
+    target = target or new_folder(spark, "warehouse")
+    feed = read_table(spark, data_dir, "marketplace_lines")
+    batches = split_by_arrival(feed, "received_at", MARKETPLACE_CUTS)
+    for batch in [*batches, batches[1]]:
+        load_marketplace(batch, target)
+    return marketplace_ledger(spark, target)

@@ -21,7 +21,11 @@ from tillstar.warehouse.lines import is_sale, shop_lines
 
 def extreme_lines(lines: DataFrame) -> DataFrame:
     """All lines with the highest revenue and all with the lowest."""
-    highest, lowest = lines.selectExpr("max(revenue_cents)", "min(revenue_cents)").first()
+    return lines_reaching(lines, *lines.agg(F.max("revenue_cents"), F.min("revenue_cents")).first())
+
+
+def lines_reaching(lines: DataFrame, highest: int | None, lowest: int | None) -> DataFrame:
+    """:func:`extreme_lines` for a caller that knows the two amounts, in cents."""
     cents = F.col("revenue_cents")
     reached = F.array(F.when(cents == highest, "max"), F.when(cents == lowest, "min"))
     return lines.where(cents.isin(highest, lowest)).select(

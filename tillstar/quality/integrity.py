@@ -16,16 +16,16 @@ from tillstar.storage.store import Store
 from tillstar.storage.workspace import materialize, new_folder
 from tillstar.warehouse import cleaning
 from tillstar.warehouse.dimensions import date_spine
-from tillstar.warehouse.lines import REQUIRED_COLUMNS, is_loadable, shop_lines
+from tillstar.warehouse.lines import REQUIRED_COLUMNS, is_loadable
+from tillstar.warehouse.loader import shop_star
 from tillstar.warehouse.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_GEOGRAPHY,
     DIM_PRODUCT,
-    FACT_SALES,
     TEXT_LIMITS,
 )
-from tillstar.warehouse.star import Star, build_star
+from tillstar.warehouse.star import Star
 from tillstar.warehouse.validation import validate
 
 logger = logging.getLogger(__name__)
@@ -194,10 +194,14 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_keys(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Fail on exactly repeated keys in the star, and list members that differ only in spelling."""
-    star = build_star(shop_lines(spark, data_dir))
-    validate({**star, FACT_SALES: materialize(star[FACT_SALES])})
+    star = shop_star(spark, data_dir, warehouse)
+    # A load validates what it writes, so only a star from earlier loads needs checking whole.
+    if warehouse:
+        validate(star)
     collisions = materialize(spelling_collisions(star))
     if count := collisions.count():
         logger.warning("%d dimension members differ only in case, accents or end spaces", count)

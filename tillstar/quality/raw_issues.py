@@ -3,7 +3,7 @@
 These reports use the cleaning rules' own conditions, so they cannot drift apart from the load.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.ratios import percent
@@ -83,40 +83,47 @@ def invoice_prefixes(raw: DataFrame) -> DataFrame:
 
 def funnel(raw: DataFrame) -> DataFrame:
     """The rows that each cleaning rule removes, and the sales and returns left after it."""
-    steps = {
+    return funnel_from_counts(raw.agg(*funnel_counts()))
+
+
+def funnel_counts() -> list[Column]:
+    """The aggregates over raw rows that the funnel is made of. They may be taken in any groups."""
+    counts, left = [], F.lit(True)
+    for name, removes in _cleaning_steps().items():
+        left &= ~removes
+        counts.append(F.count_if(left).alias(f"rows_after_{name}"))
+        counts.append(F.count_if(left & cleaning.is_return()).alias(f"returns_after_{name}"))
+    return counts
+
+
+def funnel_from_counts(counts: DataFrame) -> DataFrame:
+    """The :func:`funnel` from rows of :func:`funnel_counts`."""
+
+    def total(column: str) -> Column:
+        return F.expr(f"nvl(sum({column}), 0)")
+
+    names = list(_cleaning_steps())
+    report = (
+        {
+            "step_no": number,
+            "step_name": name,
+            "removed_rows": total(f"rows_after_{before}") - total(f"rows_after_{name}"),
+            "remaining_rows": total(f"rows_after_{name}"),
+            "sale_rows": total(f"rows_after_{name}") - total(f"returns_after_{name}"),
+            "return_rows": total(f"returns_after_{name}"),
+        }
+        for number, (before, name) in enumerate(zip([names[0], *names], names), start=1)
+    )
+    return summary_rows(counts, report)
+
+
+def _cleaning_steps() -> dict[str, Column]:
+    """Each step of the funnel with the condition on which it removes a row."""
+    return {
         "raw": F.lit(False),
         "stock_adjustments": cleaning.is_stock_adjustment(),
         "invalid_prices": cleaning.has_invalid_price(),
     }
-    is_return = cleaning.is_return()
-    report, left = [], F.lit(True)
-    for number, (name, removes) in enumerate(steps.items(), start=1):
-        removed, left = left & removes, left & ~removes
-        report.append(
-            {
-                "step_no": number,
-                "step_name": name,
-                "removed_rows": F.count_if(removed),
-                "remaining_rows": F.count_if(left),
-                "sale_rows": F.count_if(left & ~is_return),
-                "return_rows": F.count_if(left & is_return),
-            }
-        )
-    return summary_rows(raw, report)
-
-
-def assess(raw: DataFrame, target: str) -> DataFrame:
-    """Store the issue report with the evidence behind it, and return the report."""
-    raw = cleaning.normalize_columns(raw)
-    store = Store(raw.sparkSession, target)
-    store.save_results(
-        columns=null_profile(raw),
-        nonpositive_prices=nonpositive_prices(raw),
-        unexplained_negatives=negatives_without_return(raw),
-        issues=issue_report(raw),
-    )
-    store.commit()
-    return store.read_named("issues")
 
 
 @query

@@ -11,6 +11,7 @@ from tillstar.functions.dates import wall_clock
 # The days on which a new batch of each feed begins.
 OPERATIONAL_CUTS = (date(2011, 10, 1), date(2011, 11, 1))
 MARKETPLACE_CUTS = (date(2011, 1, 1), date(2011, 11, 1))
+CATALOG_CUTS = (date(2010, 7, 1), date(2011, 7, 1))
 
 
 def split_by_arrival(rows: DataFrame, arrival: str, cuts: Sequence[date]) -> list[DataFrame]:

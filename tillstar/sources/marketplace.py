@@ -11,14 +11,15 @@ from tillstar.operators.latest import keep_last
 from tillstar.registry import query
 from tillstar.sources.batches import MARKETPLACE_CUTS, split_by_arrival
 from tillstar.sources.tables import LAYOUTS, check_layout, read_table
-from tillstar.storage.store import Store, Table, month_of
+from tillstar.storage.store import Store, Table
 from tillstar.storage.workspace import materialize, new_folder
 
 CURRENT_LINES = Table(
     "marketplace_current",
     {name: kind for name, kind in LAYOUTS["marketplace_lines"].items() if name != "received_at"},
     key=("invoice_no", "line_no"),
-    period=month_of("invoice_date"),
+    clustered=True,
+    upserted=True,
 )
 
 
@@ -50,24 +51,20 @@ def messages_to_raw(messages: DataFrame) -> DataFrame:
 def stage_messages(store: Store, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of messages into the stored current lines, uncommitted.
 
-    Only the folders that hold one of the batch's lines are rewritten. Returns the messages that
-    became current and those that they replaced; a replayed batch has neither.
+    Only the changed lines are written. Returns the messages that became current and those that
+    they replaced; a replayed batch has neither.
     """
     key = list(CURRENT_LINES.key)
     incoming = materialize(current_messages(feed))
-    holding = store.folders_holding(CURRENT_LINES, incoming)
-    stored = store.read(CURRENT_LINES, folders=holding).select(*key, F.struct("*").alias("old"))
-    changes = incoming.join(stored, key, "left").where(
+    stored = store.read_matching(CURRENT_LINES, incoming.select(key))
+    changes = incoming.join(stored.select(*key, F.struct("*").alias("old")), key, "left").where(
         "old IS NULL OR (revision, event_id) > (old.revision, old.event_id)"
     )
-    changes = materialize(changes) if holding else changes
+    changes = materialize(changes) if store.folders(CURRENT_LINES) else changes
     accepted, replaced = changes.drop("old"), changes.where("old IS NOT NULL").select("old.*")
     if not changes.isEmpty():
-        store.rewrite(
-            CURRENT_LINES,
-            holding,
-            lambda rows: rows.join(replaced, key, "left_anti").unionByName(accepted),
-        )
+        store.append(CURRENT_LINES, accepted)
+        store.compact(CURRENT_LINES)
     return accepted, replaced
 
 

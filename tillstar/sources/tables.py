@@ -62,6 +62,7 @@ LAYOUTS = {
         "category": "string",
         "list_price": "decimal(10,2)",
         "valid_from": "timestamp_ntz",
+        "published_at": "timestamp_ntz",
     },
     "country_lookup": {
         "lookup_id": "bigint",

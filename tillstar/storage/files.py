@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder addressed through Hadoop's file system API: local, HDFS or an object store."""
 
+    # Drawn anew by each process. A name that holds it can only have been made by this run.
+    RUN = uuid.uuid4().hex[:20]
+
     def __init__(self, spark: SparkSession, path: str):
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,6 +23,41 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
 
+    def data_file_sizes(self, subfolder: str) -> list[int]:
+        """The size in bytes of each Parquet file at any depth below a subfolder."""
+        if not self._fs.exists(self._child(subfolder)):
+            return []
+        sizes = []
+        for status in self._fs.listStatus(self._child(subfolder)):
+            name = status.getPath().getName()
+            if status.isDirectory():
+                sizes += self.data_file_sizes(f"{subfolder}/{name}")
+            elif name.endswith(".parquet"):
+                sizes.append(status.getLen())
+        return sizes
+
+    def modified_at(self, subfolder: str) -> float:
+        """When an entry of a subfolder was last written, in seconds since the epoch."""
+        entries = self._fs.listStatus(self._child(subfolder))
+        return max((status.getModificationTime() for status in entries), default=0) / 1000
+
+    def is_own(self, name: str) -> bool:
+        """Whether this run made an entry."""
+        return self.RUN in name
+
+    def delete_own(self, name: str) -> None:
+        """Delete an entry that this run made. Any other is refused."""
+        if not self.is_own(name):
+            raise PermissionError(f"{self.path}/{name} was not made by this run")
+        self._fs.delete(self._child(name), True)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which must be free."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise OSError(f"Cannot move {name} to {new_name} in {self.path}")
+
     def read_text(self, name: str) -> str:
         """The content of a text file."""
         stream = self._fs.open(self._child(name))

@@ -7,19 +7,20 @@ goes to a new folder, and a small commit file then lists the folders that make u
     <root>/dim_product/write_id=w5e0c.../part-*.parquet
     <root>/fact_sales/write_id=w91b7.../period=2010/part-*.parquet
 
-A job that stops half way leaves only folders that no commit mentions. Nothing is overwritten or
-deleted, so readers of an earlier commit are never disturbed. A store has one writer at a time.
+A job that stops half way leaves only folders that no commit mentions. Nothing is overwritten, so
+readers of an earlier commit are not disturbed; ``storage.retention`` deals with what goes out of
+use. A store has one writer at a time.
 """
 
 import json
 import logging
+import re
 import time
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import partial
-from itertools import chain
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import JobError
 from tillstar.operators.joins import fits_broadcast
+from tillstar.operators.latest import keep_last
 from tillstar.session import concurrently
 from tillstar.storage.files import Folder
 
@@ -34,6 +36,11 @@ logger = logging.getLogger(__name__)
 
 Revision = Callable[[DataFrame], DataFrame]
 
+COMMITS = "_commits"
+STAGING = "_staging"
+
+_UPSERT_NO = "upsert_no"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -47,6 +54,10 @@ class Table:
             Rows are shuffled by it, so that each period gets few, well-filled files.
         sorted_by: For a table too large to shuffle for that: the column by which each task sorts
             the rows that it has, so that readers can skip most of each file.
+        clustered: Whether files hold ranges of the key, so that lookups can skip most of them.
+        upserted: Whether an appended row replaces the earlier ones with its key. A change then
+            costs only its own rows; readers and compaction pick the newest.
+        present_if: For such a table, a SQL condition without which a row counts as deleted.
     """
 
     name: str
@@ -55,12 +66,25 @@ class Table:
     extras: Mapping[str, str] = field(default_factory=dict)
     period: str | None = None
     sorted_by: str | None = None
+    clustered: bool = False
+    upserted: bool = False
+    present_if: str = "true"
+
+    @property
+    def file_columns(self) -> dict[str, str]:
+        """The columns inside the files."""
+        return {**self.columns, **self.extras, **({_UPSERT_NO: "bigint"} if self.upserted else {})}
 
     @property
     def partition_columns(self) -> dict[str, str]:
         """The columns that are spelled in folder names."""
         return {"write_id": "string", **({"period": "int"} if self.period else {})}
 
+    def period_follows_from(self, columns: Sequence[str]) -> bool:
+        """Whether the table has periods, and these columns are enough to tell a row's."""
+        needed = self.columns.keys() & re.findall(r"\w+", self.period or "")
+        return bool(needed) and needed <= set(columns)
+
 
 @dataclass(frozen=True)
 class TableWrite:
@@ -98,14 +122,16 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._folder = Folder(spark, root)
-        self.root = self._folder.path
-        commits = [name for name in self._folder.names("_commits") if name.endswith(".json")]
-        latest = json.loads(self._folder.read_text(f"_commits/{commits[-1]}")) if commits else {}
+        self.files = Folder(spark, root)
+        self.root = self.files.path
+        commits = [name for name in self.files.names(COMMITS) if name.endswith(".json")]
+        latest = json.loads(self.files.read_text(f"{COMMITS}/{commits[-1]}")) if commits else {}
         self.version: int = latest.get("version", 0)
         self.state: dict[str, Any] = latest.get("state", {})
         self.writes: list[TableWrite] = []
         self._folders: dict[str, list[str]] = latest.get("folders", {})
+        self._upserts: int = latest.get("upserts", 0)
+        self._held_back: list[str] | None = None
         self._committed = self._content()
 
     def table_names(self) -> list[str]:
@@ -116,66 +142,95 @@ class Store:
         """The folders that hold the table's rows, relative to the table's own folder."""
         return self._folders.get(table.name, [])
 
-    def folders_holding(self, table: Table, rows: DataFrame) -> list[str]:
-        """The folders that hold the key of any of these stored rows. Only key columns are read."""
-        if not self.folders(table):
-            return []
-        keys = rows.select(*table.key)
-        holders = self._scan_near(table, keys).join(keys, keys.columns, "left_semi")
-        levels = (F.concat(F.lit(f"{name}="), name) for name in table.partition_columns)
-        return [row[0] for row in holders.select(F.concat_ws("/", *levels)).distinct().collect()]
-
-    def read(
-        self, table: Table, extras: bool = False, folders: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The rows of a table, or of some of its folders; none if it has never been written."""
-        stored = self._scan(table, self.folders(table) if folders is None else folders)
-        return stored.select(*table.columns, *(table.extras if extras else ()))
+    def read(self, table: Table, extras: bool = False) -> DataFrame:
+        """The rows of a table; none if it has never been written."""
+        return self._current(table, self._scan(table, self.folders(table)), extras)
 
-    def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows that match a row of ``keys`` in its columns, and perhaps some others.
+    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows that equal a row of ``keys`` in its columns, which may not be null.
 
-        Files outside the keys' range are skipped, and keys that are measured to be few filter the
-        scan. So joining a batch to the result does not shuffle the table's whole history.
+        Periods without such a key and files outside the keys' range are skipped, and keys that are
+        measured to be few filter the scan. So a small batch does not shuffle a table's history.
         """
-        return self._scan_near(table, keys).select(*table.columns, *table.extras)
+        folders = self.folders(table)
+        if not folders:
+            return self.read(table, extras=True)
+        by_period = table.period_follows_from(keys.columns)
+        # The bounds travel as text, because Python cannot hold every date that Spark can.
+        extremes = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
+        summary = keys.agg(F.collect_set(F.expr(table.period if by_period else "0")), *extremes)
+        (periods, *bounds), are_few = concurrently(
+            self.spark, summary.first, partial(fits_broadcast, keys)
+        )
+        if by_period:
+            folders = [name for name in folders if int(name.rpartition("=")[2]) in periods]
+        stored = self._scan(table, folders)
+        for (name, kind), pair in zip(keys.dtypes, bounds):
+            stored = stored.where(F.col(name).between(*(F.lit(end).cast(kind) for end in pair)))
+        wanted = F.broadcast(keys) if are_few else keys.distinct().hint("merge")
+        return self._current(table, stored.join(wanted, keys.columns, "left_semi"), extras=True)
 
     def read_named(self, name: str) -> DataFrame:
-        """A saved result, or any other table, in the layout that its files have."""
+        """A saved result, or any other table that is not upserted, in the layout of its files."""
         if not self._folders.get(name):
             raise JobError(f"{self.root} has no table {name}, only {self.table_names()}")
         return self.spark.read.parquet(*(f"{self.root}/{name}/{f}" for f in self._folders[name]))
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows to a table, and return them as written so that they can be audited."""
+        if table.upserted:
+            self._upserts += 1
+            rows = rows.withColumn(_UPSERT_NO, F.lit(self._upserts))
         folders, count = self._write(table, rows)
         if count:
             self._folders[table.name] = [*self.folders(table), *folders]
-        return Written(self.read(table, folders=folders), count)
+        return Written(self._scan(table, folders).select(*table.columns), count)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
         self._folders[table.name], _ = self._write(table, rows)
 
-    def rewrite(self, table: Table, folders: Sequence[str], change: Revision) -> None:
-        """Replace some folders by what ``change`` makes of their rows. The others stay."""
-        self.append(table, change(self.read(table, extras=True, folders=folders)))
-        if outdated := set(folders):
-            self._folders[table.name] = [f for f in self.folders(table) if f not in outdated]
-
     def delete(self, table: Table, keys: DataFrame) -> None:
-        """Take the rows with these keys out of a table."""
-        if holding := self.folders_holding(table, keys):
-            self.rewrite(table, holding, lambda rows: rows.join(keys, [*table.key], "left_anti"))
+        """Take the rows with these keys out of a table, rewriting only the folders that hold any."""
+        levels = (F.concat(F.lit(f"{name}="), name) for name in table.partition_columns)
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")
+        holders = self._scan(table, self.folders(table)).join(keys, [*table.key], "left_semi")
+        found = holders.select(F.concat_ws("/", *levels)).distinct().collect()
+        self._rewrite(
+            table, [row[0] for row in found], lambda rows: rows.join(keys, [*table.key], "left_anti")
+        )
 
     def compact(self, table: Table, max_folders: int = 8) -> None:
-        """Merge the files of each period that many small writes have spread over more folders."""
-        by_period = defaultdict(list)
-        for folder in self.folders(table):
-            by_period[folder.partition("/")[2]].append(folder)
-        crowded = (folders for folders in by_period.values() if len(folders) > max_folders)
-        if scattered := list(chain.from_iterable(crowded)):
-            self.rewrite(table, scattered, lambda rows: rows.hint("rebalance"))
+        """Wherever a period has more folders that were merged equally often, merge those.
+
+        Small folders are thus never merged with large ones. Called after every batch, this keeps
+        both the number of folders and the times that a row is rewritten logarithmic.
+        """
+        merges = 0
+        while any(_merges(folder) >= merges for folder in self.folders(table)):
+            peers = defaultdict(list)
+            for folder in self.folders(table):
+                if _merges(folder) == merges:
+                    peers[folder.partition("/")[2]].append(folder)
+            crowded = (folders for folders in peers.values() if len(folders) > max(max_folders, 1))
+            self.merge(table, [folder for folders in crowded for folder in folders])
+            merges += 1
+
+    def merge(self, table: Table, folders: Sequence[str]) -> None:
+        """Rewrite some folders as few, well-filled files, without superseded rows."""
+
+        def packed(rows: DataFrame) -> DataFrame:
+            newest = keep_last(rows, table.key, [_UPSERT_NO]) if table.upserted else rows
+            return newest.hint("rebalance", *(["period"] if table.period else []))
+
+        self._rewrite(table, folders, packed, more_merges=1)
+
+    def hold_back(self) -> None:
+        """Keep all writes outside the tables' folders until the next commit moves them in.
+
+        What has been read of them before that commit must be read again after it.
+        """
+        self._held_back = self._held_back or []
 
     def start_over(self) -> None:
         """Forget all tables and state, so that the next commit replaces the store's content."""
@@ -191,54 +246,71 @@ class Store:
 
     def commit(self) -> None:
         """Publish all changes to tables and state at once. Without changes, do nothing."""
+        held_back, self._held_back = self._held_back or [], None
+        for path in held_back:
+            self.files.move(f"{STAGING}/{path}", path)
         content = self._content()
         if content == self._committed:
             return
         version = self.version + 1
         record = {
             "version": version,
+            "time": time.time(),
             "state": self.state,
+            "upserts": self._upserts,
             "writes": [asdict(write) for write in self.writes],
             "folders": self._folders,
         }
-        self._folder.create_text(f"_commits/{version:08d}.json", json.dumps(record, indent=1))
+        self.files.create_text(f"{COMMITS}/{version:08d}.json", json.dumps(record, indent=1))
         self.version, self._committed = version, content
 
     def _content(self) -> str:
         return json.dumps([self._folders, self.state], sort_keys=True)
 
+    def _current(self, table: Table, stored: DataFrame, extras: bool) -> DataFrame:
+        if table.upserted:
+            stored = keep_last(stored, table.key, [_UPSERT_NO]).where(table.present_if)
+        return stored.select(*table.columns, *(table.extras if extras else ()))
+
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        columns = {**table.columns, **table.extras, **table.partition_columns}
+        columns = {**table.file_columns, **table.partition_columns}
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        base = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
-
-    def _scan_near(self, table: Table, keys: DataFrame) -> DataFrame:
-        stored = self._scan(table, self.folders(table))
-        if not self.folders(table):
-            return stored
-        # The bounds travel as text, because Python cannot hold every date that Spark can.
-        extremes = (F.array(F.min(name), F.max(name)) for name in keys.columns)
-        ranges = keys.agg(*(pair.cast("array<string>") for pair in extremes))
-        bounds, are_few = concurrently(self.spark, ranges.first, partial(fits_broadcast, keys))
-        for (name, kind), pair in zip(keys.dtypes, bounds):
-            stored = stored.where(F.col(name).between(*(F.lit(end).cast(kind) for end in pair)))
-        return stored.join(F.broadcast(keys), keys.columns, "left_semi") if are_few else stored
+        paths = defaultdict(list)
+        for folder in folders:
+            is_held = f"{table.name}/{folder.partition('/')[0]}" in (self._held_back or ())
+            base = f"{self.root}/{STAGING}/{table.name}" if is_held else f"{self.root}/{table.name}"
+            paths[base].append(f"{base}/{folder}")
+        scans = (
+            self.spark.read.schema(ddl(columns)).option("basePath", base).parquet(*below)
+            for base, below in paths.items()
+        )
+        return reduce(DataFrame.union, scans)
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
+    def _rewrite(
+        self, table: Table, folders: Sequence[str], change: Revision, more_merges: int = 0
+    ) -> None:
+        if outdated := set(folders):
+            merges = max(map(_merges, folders)) + more_merges
+            new, count = self._write(table, change(self._scan(table, folders)), merges)
+            kept = [folder for folder in self.folders(table) if folder not in outdated]
+            self._folders[table.name] = kept + new if count else kept
+
+    def _write(self, table: Table, rows: DataFrame, merges: int = 0) -> tuple[list[str], int]:
         started = time.monotonic()
-        absent = set(table.extras) - set(rows.columns)
+        absent = table.file_columns.keys() - table.columns.keys() - set(rows.columns)
         rows = rows.selectExpr(
             *(
                 f"CAST({'NULL' if name in absent else f'`{name}`'} AS {kind}) AS `{name}`"
-                for name, kind in {**table.columns, **table.extras}.items()
+                for name, kind in table.file_columns.items()
             )
         )
-        folder = f"write_id=w{uuid.uuid4().hex}"
+        folder = f"write_id=w{self.files.RUN}{uuid.uuid4().hex[:16]}-{merges}"
         path = f"{table.name}/{folder}"
+        if self._held_back is not None:
+            self._held_back.append(path)
+            path = f"{STAGING}/{path}"
         if table.period:
             rows = rows.withColumn("period", F.expr(table.period))
             if table.sorted_by:
@@ -246,13 +318,18 @@ class Store:
             else:
                 rows = rows.hint("rebalance", "period")
             rows.write.partitionBy("period").parquet(f"{self.root}/{path}")
-            names = self._folder.names(path)
+            names = self.files.names(path)
             folders = [f"{folder}/{name}" for name in names if name.startswith("period=")]
         else:
-            rows.write.parquet(f"{self.root}/{path}")
+            (rows.orderBy(*table.key) if table.clustered else rows).write.parquet(f"{self.root}/{path}")
             folders = [folder]
         count = self._scan(table, folders).count()
         write = TableWrite(table.name, count, round(time.monotonic() - started, 3))
         logger.info("%s: %d rows in %.2f s", write.table, write.rows, write.seconds)
         self.writes.append(write)
         return folders, count
+
+
+def _merges(folder: str) -> int:
+    """How many merges a folder's rows have been through, which its name ends with."""
+    return int(folder.partition("/")[0].partition("-")[2] or 0)

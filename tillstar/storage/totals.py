@@ -19,7 +19,7 @@ def count_new_keys(
     """
     rows = materialize(rows)
     keys = rows.where(where).select(*seen.key)
-    new_keys = keys.distinct().join(store.read_near(seen, keys), keys.columns, "left_anti")
+    new_keys = keys.distinct().join(store.read_matching(seen, keys), keys.columns, "left_anti")
     counted = store.append(seen, new_keys).rows.withColumn(name, F.lit(1))
     return rows.unionByName(counted, allowMissingColumns=True)
 
@@ -31,20 +31,16 @@ def add_to_totals(
     merge: Mapping[str, Column] | None = None,
     finish: Revision = lambda totals: totals,
 ) -> None:
-    """Upsert the totals of the keys in ``changes``. Folders without such a key are not rewritten.
+    """Append to an upserted table the new totals of the keys in ``changes``, and nothing else.
 
     Args:
         changes: Stored rows, any number per key. Their columns that the table has are added up.
         merge: Other aggregates for some columns. Each must give the same when applied in parts.
-        finish: Derives further columns from the new totals, or drops some of them.
+        finish: Derives further columns from the new totals.
     """
     measures = [name for name in changes.columns if name in table.columns and name not in table.key]
     sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in measures}
     aggregates = [value.alias(name) for name, value in {**sums, **(merge or {})}.items()]
-
-    def absorb(stored: DataFrame) -> DataFrame:
-        both = stored.unionByName(changes, allowMissingColumns=True)
-        return finish(both.groupBy(*table.key).agg(*aggregates))
-
-    touched = store.folders_holding(table, changes.select(*table.key).distinct())
-    store.rewrite(table, touched, absorb)
+    stored = store.read_matching(table, changes.select(*table.key).distinct())
+    both = stored.unionByName(changes, allowMissingColumns=True)
+    store.append(table, finish(both.groupBy(*table.key).agg(*aggregates)))

@@ -22,6 +22,7 @@ COUNTRY_DAYS = Table(
     },
     key=("full_date", "country"),
     period=month_of("full_date"),
+    upserted=True,
 )
 
 COUNTED_ORDERS = Table(

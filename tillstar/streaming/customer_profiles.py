@@ -7,7 +7,7 @@ from tillstar.functions.codes import customer_segment
 from tillstar.functions.money import total_revenue
 from tillstar.registry import query
 from tillstar.sources.operational import transactions_to_raw
-from tillstar.storage.store import Store, Table, month_of
+from tillstar.storage.store import Store, Table
 from tillstar.storage.totals import add_to_totals, count_new_keys
 from tillstar.streaming.runner import StreamJob
 from tillstar.warehouse.lines import is_known_customer, is_sale, sale_lines, to_lines, units_sold
@@ -15,7 +15,6 @@ from tillstar.warehouse.lines import is_known_customer, is_sale, sale_lines, to_
 # What a profile must remember so that its country and segment can be revised by any later row.
 _MEMORY = {"first_row_id": "bigint", "units": "bigint", "sales": "bigint"}
 
-# Partitioned by the last order, so that the months of long-silent customers are rarely rewritten.
 PROFILES = Table(
     "customer_profiles",
     {
@@ -29,13 +28,16 @@ PROFILES = Table(
         **_MEMORY,
     },
     key=("customer_id",),
-    period=month_of("last_order_date"),
+    clustered=True,
+    upserted=True,
 )
 
+# Invoice numbers rise with time, so leading with them lets a batch skip the files of old orders.
 COUNTED_ORDERS = Table(
     "customer_orders",
     {"customer_id": "string", "invoice_no": "string"},
-    key=("customer_id", "invoice_no"),
+    key=("invoice_no", "customer_id"),
+    clustered=True,
 )
 
 

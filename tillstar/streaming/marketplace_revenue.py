@@ -23,6 +23,8 @@ CATEGORY_DAYS = Table(
         "total_revenue": "decimal(22,2)",
     },
     key=("full_date", "category"),
+    upserted=True,
+    present_if="sale_count > 0",
 )
 
 
@@ -40,7 +42,7 @@ def _contributions(messages: DataFrame, sign: int) -> DataFrame:
 def _stage(store: Store, feed: DataFrame) -> None:
     accepted, replaced = stage_messages(store, feed)
     changes = materialize(_contributions(accepted, 1).union(_contributions(replaced, -1)))
-    add_to_totals(store, CATEGORY_DAYS, changes, finish=lambda days: days.where("sale_count > 0"))
+    add_to_totals(store, CATEGORY_DAYS, changes)
 
 
 MARKETPLACE_REVENUE = StreamJob(

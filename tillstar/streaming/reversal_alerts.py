@@ -84,7 +84,7 @@ def _stage(store: Store, transactions: DataFrame) -> None:
     large = lines.where(sale_cents >= LARGE_REVERSAL * 100)
     arrived = materialize(large.select(*LARGE_LINES.columns))
     days = arrived.selectExpr("explode(sequence(full_date - 1, full_date + 1)) AS full_date")
-    earlier = store.read_near(LARGE_LINES, days)
+    earlier = store.read_matching(LARGE_LINES, days)
     of_new_sales = quick_reversals(
         arrived.where(is_sale()), arrived.union(earlier).where(~is_sale())
     )

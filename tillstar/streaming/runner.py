@@ -25,7 +25,7 @@ class StreamJob:
     Attributes:
         feed: The input table whose layout the arriving files have.
         stage: Applies a micro-batch to a store, which is then committed.
-        tables: The tables that it writes, which need compacting now and then.
+        tables: The tables that it writes, which are compacted as they go.
     """
 
     name: str
@@ -68,6 +68,9 @@ class StreamJob:
             raise JobError(f"The saved progress of {self.name} is older than {target}")
         if batch_id > last_id:
             store.state[marker] = batch_id
+            # Before the batch, since a load commits by itself.
+            for table in self.tables:
+                store.compact(table)
             self.stage(store, rows)
             store.commit()
 

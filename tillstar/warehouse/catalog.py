@@ -1,10 +1,11 @@
 """SQL access to the star: its five tables and five KPI views by name."""
 
+import hashlib
 from collections.abc import Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import fits_broadcast
@@ -84,8 +85,13 @@ def run_sql(star: Star, statement: str, parameters: Mapping[str, Any] | None = N
     return star[FACT_SALES].sparkSession.sql(statement, args=dict(parameters or {}))
 
 
-def publish(store: Store, database: str) -> None:
-    """Register a stored star and its KPI views in the catalog, creating whatever is absent.
+def default_database(store: Store) -> str:
+    """A name for a catalog database that belongs to one store alone."""
+    return f"retail_{hashlib.sha256(store.root.encode()).hexdigest()[:12]}"
+
+
+def publish(store: Store, database: str, *others: Table) -> None:
+    """Register a stored star, its KPI views and any ``others`` in the catalog, where absent.
 
     The tables are external and list exactly the committed folders as their partitions. Publish
     again after a load to show its rows.
@@ -95,12 +101,17 @@ def publish(store: Store, database: str) -> None:
         f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}"
         f" LOCATION {_literal(f'{store.root}/_database')}"
     )
-    names = {table.name: qualified(database, table.name) for table in STAR_TABLES}
-    for table in STAR_TABLES:
-        _register_table(store, table, names[table.name])
+    for table in (*STAR_TABLES, *others):
+        _register_table(store, table, qualified(database, table.name))
+    create_kpi_views(spark, database)
+
+
+def create_kpi_views(spark: SparkSession, database: str, prefix: str = "", **sources: str) -> None:
+    """Create or replace the KPI views over a database's tables, or subqueries in their place."""
+    names = {table.name: qualified(database, table.name) for table in STAR_TABLES} | sources
     for view, statement in KPI_VIEWS.items():
         definition = statement.format(**names)
-        spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, view)} AS {definition}")
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, prefix + view)} AS {definition}")
 
 
 def qualified(database: str, name: str) -> str:

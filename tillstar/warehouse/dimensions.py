@@ -6,13 +6,14 @@ hash aggregate: picking text needs a sort-based one, which then sees only the fe
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar import conventions
 from tillstar.functions import codes, dates, money
-from tillstar.operators.joins import null_safe_join
+from tillstar.operators.joins import fits_broadcast, null_safe_join
 from tillstar.operators.ordering import number_rows
 from tillstar.registry import query
 from tillstar.session import concurrently
@@ -28,6 +29,21 @@ from tillstar.warehouse.schema import (
 )
 
 
+@dataclass(frozen=True)
+class Members:
+    """What some lines need of one dimension.
+
+    Attributes:
+        needed: The members that they refer to, stored or new; for the calendar, all of it.
+        new: Those that are not stored yet.
+        usage: Natural keys, perhaps repeated, each with a ``line_count``.
+    """
+
+    needed: DataFrame
+    new: DataFrame
+    usage: DataFrame
+
+
 def date_spine(days: DataFrame) -> DataFrame:
     """Every ``full_date`` from the earliest to the latest given, with or without trade."""
     span = days.agg(F.sequence(F.min("full_date"), F.max("full_date")).alias("days"))
@@ -98,50 +114,69 @@ def customer_members(
     return _customers_of(_destinations(lines), wholesale_quantity)
 
 
-def keyed_dimension(table: Table, members: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The ``members`` that are not yet ``stored``, as rows of the dimension.
+def keyed_dimension(table: Table, members: DataFrame, after: int = 0) -> DataFrame:
+    """``members`` as rows of the dimension, numbered densely from ``after + 1``.
 
-    New members are numbered densely after the highest stored key: products from the highest price
-    down, the others by first appearance. The calendar grows to cover both spans without a gap.
-    The result is materialized, so its keys are the same however often it is read.
+    Products are numbered from the highest price down, the others by first appearance. The result
+    is materialized, so its keys are the same however often it is read.
     """
-    key = PRIMARY_KEY[table]
-    if stored is not None:
-        if table is DIM_DATE:
-            members = calendar(members.select("full_date").union(stored.select("full_date")))
-        members = null_safe_join(members, stored, table.key, "left_anti")
     if table is DIM_DATE:
         return materialize(members)
-
-    last_key = 0 if stored is None else stored.agg(F.max(key)).first()[0] or 0
+    key = PRIMARY_KEY[table]
     order = [F.desc("price"), "first_row_id"] if table is DIM_PRODUCT else ["first_row_id"]
-    numbered = number_rows(members, order, key, after=last_key)
+    numbered = number_rows(members, order, key, after)
     columns = dict.fromkeys([*table.columns, *table.key])
     return numbered.withColumn(key, F.col(key).cast(table.columns[key])).select(*columns)
 
 
 def build_dimensions(
     lines: DataFrame, stored: Mapping[Table, DataFrame] | None = None
-) -> dict[Table, DataFrame]:
-    """The :func:`keyed_dimension` of all four dimensions, from two scans of the lines."""
+) -> dict[Table, Members]:
+    """The members of all four dimensions, from two scans of the lines.
 
-    def keyed(table: Table, members: DataFrame) -> tuple[Table, DataFrame]:
-        return table, keyed_dimension(table, members, (stored or {}).get(table))
+    ``stored`` members keep their keys, and new ones are numbered after them. The calendar grows
+    to cover both spans without a gap.
+    """
+
+    def keyed(table: Table, members: DataFrame, usage: DataFrame) -> tuple[Table, Members]:
+        if table in (stored or {}):
+            return table, _extend(table, stored[table], members, usage)
+        new = keyed_dimension(table, members)
+        return table, Members(new, new, usage)
 
-    def all_but_products() -> list[tuple[Table, DataFrame]]:
+    def products() -> tuple[Table, Members]:
+        members = materialize(product_members(lines, line_count=F.col("line_count")))
+        return keyed(DIM_PRODUCT, members, members)
+
+    def all_but_products() -> list[tuple[Table, Members]]:
         destinations = materialize(_destinations(lines))
         days = destinations.selectExpr("explode(array(first_day, last_day)) AS full_date")
         return concurrently(
             lines.sparkSession,
-            lambda: keyed(DIM_DATE, calendar(days)),
-            lambda: keyed(DIM_GEOGRAPHY, geography_members(destinations)),
-            lambda: keyed(DIM_CUSTOMER, _customers_of(destinations)),
+            lambda: keyed(DIM_DATE, calendar(days), destinations),
+            lambda: keyed(DIM_GEOGRAPHY, geography_members(destinations), destinations),
+            lambda: keyed(DIM_CUSTOMER, _customers_of(destinations), destinations),
         )
 
-    products, others = concurrently(
-        lines.sparkSession, lambda: keyed(DIM_PRODUCT, product_members(lines)), all_but_products
-    )
-    return dict([products, *others])
+    product_entry, others = concurrently(lines.sparkSession, products, all_but_products)
+    return dict([product_entry, *others])
+
+
+def _extend(table: Table, stored: DataFrame, members: DataFrame, usage: DataFrame) -> Members:
+    """Look a batch's members up in a stored dimension, which a small batch does not shuffle."""
+    if table is DIM_DATE:
+        known, last_key = stored, 0
+        members = calendar(members.select("full_date").union(stored.select("full_date")))
+    else:
+        keys = usage.select(*table.key).distinct()
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")
+        known, last_key = concurrently(
+            stored.sparkSession,
+            lambda: materialize(null_safe_join(stored, keys, table.key, "left_semi")),
+            lambda: stored.agg(F.max(PRIMARY_KEY[table])).first()[0] or 0,
+        )
+    new = keyed_dimension(table, null_safe_join(members, known, table.key, "left_anti"), last_key)
+    return Members(known.select(*new.columns).union(new), new, usage)
 
 
 def _destinations(lines: DataFrame) -> DataFrame:
@@ -152,6 +187,7 @@ def _destinations(lines: DataFrame) -> DataFrame:
         F.max("full_date").alias("last_day"),
         units_sold().alias("units"),
         sale_lines().alias("sales"),
+        F.sum("line_count").alias("line_count"),
     )
 
 

@@ -14,6 +14,7 @@
 ``is_return``      1 for a return and 0 for a sale
 ``line_count``     1, unless several lines were folded into the row
 ``digest``         tells the same raw row from another one under its id
+``origin``         with ``origin_id``: null, unless the source was consolidated
 =================  ================================================================
 
 Every raw row is either a line or, with a reason, a rejected row.
@@ -26,6 +27,7 @@ from tillstar import conventions
 from tillstar.functions import codes, money
 from tillstar.sources.tables import RAW_COLUMNS, read_table
 from tillstar.warehouse import cleaning
+from tillstar.warehouse.schema import ORIGIN_COLUMNS
 
 REQUIRED_COLUMNS = ("invoiceno", "stockcode", "quantity", "invoicedate", "unitprice", "country")
 
@@ -46,19 +48,15 @@ def row_digest() -> Column:
 
 
 def to_lines(raw: DataFrame, source: str = conventions.SHOP) -> DataFrame:
-    """The lines among raw rows. ``category`` and ``ship_region`` are taken along if present."""
+    """The lines among raw rows. Category, shipping region and origin come along if present."""
     raw = cleaning.normalize_columns(raw)
-
-    def optional(name: str) -> Column:
-        return F.col(name) if name in raw.columns else F.expr(f"CAST(NULL AS string) AS {name}")
-
     return raw.where(is_loadable()).select(
         F.lit(source).alias("source"),
         "row_id",
         F.expr("invoiceno AS invoice_no"),
         F.expr("stockcode AS stock_code"),
         "description",
-        optional("category"),
+        _optional(raw, "category"),
         "quantity",
         F.expr("invoicedate AS invoice_date"),
         F.expr("CAST(invoicedate AS date) AS full_date"),
@@ -66,16 +64,26 @@ def to_lines(raw: DataFrame, source: str = conventions.SHOP) -> DataFrame:
         cleaning.revenue_cents().alias("revenue_cents"),
         cleaning.customer_id(raw).alias("customer_id"),
         "country",
-        optional("ship_region"),
+        _optional(raw, "ship_region"),
         cleaning.is_return().cast("int").alias("is_return"),
         F.expr("1 AS line_count"),
         row_digest(),
+        *_origin(raw),
     )
 
 
+def _optional(raw: DataFrame, name: str, kind: str = "string") -> Column:
+    return F.col(name) if name in raw.columns else F.expr(f"CAST(NULL AS {kind}) AS {name}")
+
+
+def _origin(raw: DataFrame) -> list[Column]:
+    return [_optional(raw, name, kind) for name, kind in ORIGIN_COLUMNS.items()]
+
+
 def rejected_rows(raw: DataFrame, source: str = conventions.SHOP) -> DataFrame:
     """The raw rows that are not lines, each with its ``disposition`` and first ``reason``."""
-    raw = cleaning.nan_to_null(cleaning.normalize_columns(raw).select(*RAW_COLUMNS, row_digest()))
+    raw = cleaning.normalize_columns(raw)
+    raw = cleaning.nan_to_null(raw.select(*RAW_COLUMNS, row_digest(), *_origin(raw)))
     reason = F.coalesce(
         F.when(cleaning.is_stock_adjustment(), "stock_adjustment"),
         F.when(cleaning.has_invalid_price(), "invalid_price"),
@@ -89,6 +97,7 @@ def rejected_rows(raw: DataFrame, source: str = conventions.SHOP) -> DataFrame:
         F.when(cleaning.has_invalid_price(), REMOVED).otherwise(QUARANTINE).alias("disposition"),
         reason.alias("reason"),
         "digest",
+        *ORIGIN_COLUMNS,
     )
 
 

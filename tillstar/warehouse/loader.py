@@ -5,54 +5,77 @@ already stored are skipped, stored members keep their keys and attributes, and n
 numbered after them. Loading the same rows again therefore changes nothing.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar import conventions
 from tillstar.errors import IntegrityError, WarehouseNotReady
-from tillstar.operators.dense_ids import rank_index
+from tillstar.operators import dense_ids
 from tillstar.operators.joins import lookup
 from tillstar.session import concurrently
-from tillstar.storage.store import Store
-from tillstar.storage.workspace import materialize
+from tillstar.sources.tables import read_table
+from tillstar.storage.store import Store, Table
+from tillstar.storage.workspace import materialize, new_folder
 from tillstar.warehouse.cleaning import normalize_columns
-from tillstar.warehouse.dimensions import build_dimensions
+from tillstar.warehouse.dimensions import Members, build_dimensions
 from tillstar.warehouse.lines import is_loadable, rejected_rows, row_digest, to_lines
 from tillstar.warehouse.schema import DIMENSIONS, FACT_SALES, REJECTED_ROWS
-from tillstar.warehouse.star import LAST_SALE_ID, UNFINISHED_LOAD, Star, fact_rows
+from tillstar.warehouse.star import LAST_SALE_ID, UNFINISHED_LOAD, Star, fact_rows, read_star
 from tillstar.warehouse.validation import validate
 
 
+def take_census(raw: DataFrame, *measures: Column) -> DataFrame:
+    """One scan that folds raw rows into stored blocks of neighbouring ids.
+
+    A block has its ``first_id`` and ``last_id``, the ``id_bits`` of its lines, and any further
+    aggregates that the caller wants from the same scan.
+    """
+    line_bit = F.when(is_loadable(), dense_ids.id_bit("row_id"))
+    blocks = raw.groupBy(dense_ids.block_of("row_id").alias(dense_ids.BLOCK)).agg(
+        F.min("row_id").alias("first_id"),
+        F.max("row_id").alias("last_id"),
+        F.bit_or(line_bit).alias("id_bits"),
+        *measures,
+    )
+    return materialize(blocks)
+
+
 def load_rows(
-    store: Store, raw: DataFrame, source: str = conventions.SHOP, batch: int | None = None
+    store: Store,
+    raw: DataFrame,
+    source: str = conventions.SHOP,
+    batch: int | None = None,
+    census: DataFrame | None = None,
 ) -> None:
     """Clean raw rows and add them to the star in one commit, or change nothing.
 
-    The dimensions and the rejected rows are written first, then the fact. The written files are
-    validated before the commit lets any reader see them. ``row_id`` must identify a row within
-    its ``source`` across all batches; another row under a stored id is refused.
+    New members, rejected rows and fact rows are staged outside the tables' folders and validated
+    there. Only then do the dimensions move in, and the fact after them. ``row_id`` must identify
+    a row within its ``source`` across all batches; another row under a stored id is refused.
 
     Args:
         batch: The caller's number for these rows, kept as ``first_batch`` on new members.
+        census: The rows' :func:`take_census`, if the caller has it already.
     """
     if UNFINISHED_LOAD in store.state:
         raise WarehouseNotReady(f"Finish the interrupted load into {store.root} first")
     store.state.setdefault(LAST_SALE_ID, 0)
-    unseen = _unseen_rows(store, raw, source)
-    if unseen is not None:
-        lines = to_lines(unseen, source)
-        id_index, dimensions, _ = concurrently(
-            store.spark,
-            partial(rank_index, lines, "row_id"),
-            partial(_stage_dimensions, store, lines, batch),
-            lambda: store.append(REJECTED_ROWS, rejected_rows(unseen, source)),
-        )
-        validate({**dimensions, FACT_SALES: _stage_fact(store, lines, dimensions, id_index)})
+    if staged := _stage_rows(store, normalize_columns(raw), source, batch, census):
+        validate(staged)
     store.commit()
 
 
+def shop_star(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> Star:
+    """The star stored under ``warehouse``. Without one, the shop's lines are loaded into a new one."""
+    if warehouse is None:
+        warehouse = new_folder(spark, "warehouse")
+        load_rows(Store(spark, warehouse), read_table(spark, data_dir, "invoice_lines"))
+    return read_star(spark, warehouse)
+
+
 def load_in_chunks(
     store: Store,
     raw: DataFrame,
@@ -64,7 +87,8 @@ def load_in_chunks(
 
     A load that runs for hours then loses at most one chunk to a failure. Call this again with the
     same input to go on where it stopped; until it is through, the warehouse is marked unfinished.
-    Chunks are ranges of ``row_id``, so keys come out as in an uninterrupted load.
+    Chunks are ranges of ``row_id`` with about equally many lines, so keys come out as in an
+    uninterrupted load.
 
     Args:
         stop_after: Write at most this many chunks now, for example to fit a maintenance window.
@@ -81,53 +105,74 @@ def load_in_chunks(
         unseen = _without_stored_rows(store, raw, source)
         if unseen is None:
             return True
-        _stage_dimensions(store, to_lines(unseen, source))
+        store.hold_back()
+        members = _stage_dimensions(store, to_lines(unseen, source))
+        validate({**_needed(members), FACT_SALES: store.read(FACT_SALES).limit(0)})
         store.state[UNFINISHED_LOAD] = {
             "input": fingerprint,
             "after_sale_id": store.state.setdefault(LAST_SALE_ID, 0),
-            "chunks_left": _id_ranges(fingerprint["first_line"], fingerprint["last_line"], chunks),
+            "chunks_left": _id_ranges(unseen.where(is_loadable()), chunks),
         }
         store.commit()
     progress = store.state[UNFINISHED_LOAD]
     if progress["input"] != fingerprint:
         raise WarehouseNotReady(f"The interrupted load had other input: {progress['input']}")
 
-    dimensions = _stored_dimensions(store)
     for first_id, last_id in progress["chunks_left"][:stop_after]:
-        unchecked_after = store.state[LAST_SALE_ID]
-        chunk = _unseen_rows(store, raw.where(F.col("row_id").between(first_id, last_id)), source)
-        if chunk is not None:
-            _stage_chunk(store, chunk, source, dimensions)
+        staged = _stage_rows(store, raw.where(F.col("row_id").between(first_id, last_id)), source)
         del progress["chunks_left"][0]
         if not progress["chunks_left"]:
             # The last commit vouches for the whole load, not only for its own chunk.
-            unchecked_after = store.state.pop(UNFINISHED_LOAD)["after_sale_id"]
-        fact = store.read(FACT_SALES).where(F.col("sale_id") > unchecked_after)
-        validate({**dimensions, FACT_SALES: fact})
+            first_sale_id = store.state.pop(UNFINISHED_LOAD)["after_sale_id"] + 1
+            staged = {table: store.read(table, extras=True) for table in DIMENSIONS}
+            staged[FACT_SALES] = store.read(FACT_SALES).where(F.col("sale_id") >= first_sale_id)
+        if staged:
+            validate(staged)
         store.commit()
     return UNFINISHED_LOAD not in store.state
 
 
-def _unseen_rows(store: Store, raw: DataFrame, source: str) -> DataFrame | None:
-    """The raw rows that are neither loaded nor rejected yet, or None if there are none.
+def _stage_rows(
+    store: Store,
+    raw: DataFrame,
+    source: str,
+    batch: int | None = None,
+    census: DataFrame | None = None,
+) -> Star | None:
+    """Stage the rows that are neither loaded nor rejected yet; return their star, if there are any.
 
     The usual batch lies wholly above the highest id seen so far, and needs no look at the past.
     """
-    raw = normalize_columns(raw)
-    first_id, last_id = raw.agg(F.min("row_id"), F.max("row_id")).first()
+    census = take_census(raw) if census is None else census
+    first_id, last_id = census.agg(F.min("first_id"), F.max("last_id")).first()
     if first_id is None:
         return None
     highest_ids = store.state.setdefault("highest_row_ids", {})
     seen_through = highest_ids.get(source, first_id - 1)
     highest_ids[source] = max(seen_through, last_id)
-    return raw if first_id > seen_through else _without_stored_rows(store, raw, source)
+    unseen = raw if first_id > seen_through else _without_stored_rows(store, raw, source)
+    if unseen is None:
+        return None
+    blocks = (census if unseen is raw else take_census(unseen)).where("id_bits IS NOT NULL")
+
+    store.hold_back()
+    lines = to_lines(unseen, source)
+    id_index, members, _ = concurrently(
+        store.spark,
+        partial(dense_ids.index_blocks, blocks.select(dense_ids.BLOCK, "id_bits")),
+        partial(_stage_dimensions, store, lines, batch),
+        lambda: store.append(REJECTED_ROWS, rejected_rows(unseen, source)),
+    )
+    written = store.append(FACT_SALES, fact_rows(lines, members, id_index, store.state[LAST_SALE_ID]))
+    store.state[LAST_SALE_ID] += written.row_count
+    return {**_needed(members), FACT_SALES: written.rows}
 
 
 def _without_stored_rows(store: Store, raw: DataFrame, source: str) -> DataFrame | None:
     """Drop the rows that are stored under their id, having made sure that they are the same."""
     keys = raw.select(F.lit(source).alias("source"), "row_id")
     loaded, rejected = concurrently(
-        store.spark, *(partial(store.read_near, t, keys) for t in (FACT_SALES, REJECTED_ROWS))
+        store.spark, *(partial(store.read_matching, t, keys) for t in (FACT_SALES, REJECTED_ROWS))
     )
     stored = loaded.select("row_id", "digest").union(rejected.select("row_id", "digest"))
     if stored.isEmpty():
@@ -145,52 +190,33 @@ def _without_stored_rows(store: Store, raw: DataFrame, source: str) -> DataFrame
     return materialize(lookup(raw, differing.select("row_id"), ["row_id"], ["row_id"], "left_semi"))
 
 
-def _stage_dimensions(store: Store, lines: DataFrame, batch: int | None = None) -> Star:
-    """Add the members that ``lines`` need, and return the four dimensions with them."""
+def _stage_dimensions(
+    store: Store, lines: DataFrame, batch: int | None = None
+) -> dict[Table, Members]:
+    """Add the members that ``lines`` need and the dimensions lack."""
     stored = {table: store.read(table, extras=True) for table in DIMENSIONS if store.folders(table)}
-    appends = (
-        partial(store.append, table, members.withColumn("first_batch", F.lit(batch)))
-        for table, members in build_dimensions(lines, stored).items()
-    )
-    concurrently(store.spark, *appends)
-    return _stored_dimensions(store)
+    members = build_dimensions(lines, stored)
 
+    def add(table: Table) -> None:
+        if table not in stored or not members[table].new.isEmpty():
+            store.append(table, members[table].new.withColumn("first_batch", F.lit(batch)))
 
-def _stage_chunk(store: Store, raw: DataFrame, source: str, dimensions: Star) -> None:
-    lines = to_lines(raw, source)
-    concurrently(
-        store.spark,
-        lambda: _stage_fact(store, lines, dimensions, rank_index(lines, "row_id")),
-        lambda: store.append(REJECTED_ROWS, rejected_rows(raw, source)),
-    )
-
-
-def _stage_fact(store: Store, lines: DataFrame, dimensions: Star, id_index: DataFrame) -> DataFrame:
-    fact = fact_rows(lines, dimensions, id_index, store.state[LAST_SALE_ID])
-    written = store.append(FACT_SALES, fact)
-    store.state[LAST_SALE_ID] += written.row_count
-    return written.rows
+    concurrently(store.spark, *(partial(add, table) for table in DIMENSIONS))
+    return members
 
 
-def _stored_dimensions(store: Store) -> Star:
-    return {table: store.read(table, extras=True) for table in DIMENSIONS}
+def _needed(members: Mapping[Table, Members]) -> Star:
+    return {table: members[table].needed for table in DIMENSIONS}
 
 
 def _fingerprint(raw: DataFrame) -> dict[str, int | None]:
-    summary = raw.withColumn("line_id", F.when(is_loadable(), F.col("row_id"))).selectExpr(
-        "count(*) AS row_count",
-        "bit_xor(xxhash64(*)) AS checksum",
-        "min(line_id) AS first_line",
-        "max(line_id) AS last_line",
-    )
+    summary = raw.selectExpr("count(*) AS row_count", "bit_xor(xxhash64(*)) AS checksum")
     return summary.first().asDict()
 
 
-def _id_ranges(first_line: int | None, last_line: int | None, count: int) -> list[list[int]]:
-    """Up to ``count`` inclusive ranges that cover every id and share the lines' span evenly."""
-    cuts = set()
-    if first_line is not None:
-        span = last_line - first_line + 1
-        cuts = {first_line + span * number // count for number in range(count)} - {first_line}
-    starts = [-(2**63), *sorted(cuts), 2**63]
+def _id_ranges(lines: DataFrame, count: int) -> list[list[int]]:
+    """Up to ``count`` inclusive ranges that cover every id and share the lines about evenly."""
+    shares = [number / count for number in range(1, count + 1)]
+    *tops, last_id = lines.agg(F.percentile_approx("row_id", shares)).first()[0] or [None]
+    starts = [-(2**63), *sorted({top + 1 for top in tops if top != last_id}), 2**63]
     return [[start, following - 1] for start, following in zip(starts, starts[1:])]

@@ -60,6 +60,9 @@ DIM_CUSTOMER = Table(
     extras={"first_batch": "int"},
 )
 
+# Where a row came from, in a source that is consolidated from several tables; otherwise null.
+ORIGIN_COLUMNS = {"origin": "string", "origin_id": "bigint"}
+
 FACT_SALES = Table(
     "fact_sales",
     {
@@ -78,7 +81,7 @@ FACT_SALES = Table(
         "loaded_at": "timestamp",
     },
     key=("source", "row_id"),
-    extras={"digest": "int"},
+    extras={"digest": "int", **ORIGIN_COLUMNS},
     period="int(date_key div 10000)",
     sorted_by="date_key",
 )
@@ -87,7 +90,24 @@ REJECTED_ROWS = Table(
     "rejected_rows",
     {"source": "string", **TEXT_RAW_COLUMNS, "disposition": "string", "reason": "string"},
     key=("source", "row_id"),
-    extras={"digest": "int"},
+    extras={"digest": "int", **ORIGIN_COLUMNS},
+)
+
+# Fact rows that adjusted figures leave out. Both lines of a reversal share a `sale_row_id`.
+EXCLUDED_LINES = Table(
+    "excluded_lines",
+    {
+        "source": "string",
+        "row_id": "bigint",
+        "sale_row_id": "bigint",
+        "invoice_no": "string",
+        "invoice_date": "timestamp_ntz",
+        "customer_id": "string",
+        "stock_code": "string",
+        "quantity": "int",
+        "total_revenue": "decimal(12,2)",
+    },
+    key=("source", "row_id"),
 )
 
 DIMENSIONS = (DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, DIM_CUSTOMER)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tillstar.errors import WarehouseNotReady
 from tillstar.functions import dates, money
 from tillstar.operators import dense_ids
-from tillstar.operators.joins import lookup_all
+from tillstar.operators.joins import Lookup, lookup, lookup_all
 from tillstar.registry import query
 from tillstar.session import concurrently
 from tillstar.storage.store import Store, Table
 from tillstar.storage.workspace import materialize
-from tillstar.warehouse.dimensions import build_dimensions
+from tillstar.warehouse.dimensions import Members, build_dimensions
 from tillstar.warehouse.lines import shop_lines
 from tillstar.warehouse.schema import (
     DIM_CUSTOMER,
@@ -23,6 +23,7 @@ from tillstar.warehouse.schema import (
     DIM_GEOGRAPHY,
     DIM_PRODUCT,
     DIMENSIONS,
+    EXCLUDED_LINES,
     FACT_SALES,
     PRIMARY_KEY,
     STAR_TABLES,
@@ -45,7 +46,7 @@ _LINE_COLUMNS = {
 
 
 def fact_rows(
-    lines: DataFrame, dimensions: Star, id_index: DataFrame, last_sale_id: int = 0
+    lines: DataFrame, members: Mapping[Table, Members], id_index: DataFrame, last_sale_id: int = 0
 ) -> DataFrame:
     """One fact row per line, with ``sale_id`` following ``last_sale_id`` in ``row_id`` order.
 
@@ -54,22 +55,19 @@ def fact_rows(
         id_index: Their ``dense_ids.rank_index``, which numbers them without sorting them.
     """
     keys = [
-        (dimensions[table].select(*table.key, PRIMARY_KEY[table]), table.key)
-        for table in (DIM_GEOGRAPHY, DIM_PRODUCT, DIM_CUSTOMER)
+        Lookup(members[t].needed.select(*t.key, PRIMARY_KEY[t]), t.key, members[t].usage)
+        for t in (DIM_GEOGRAPHY, DIM_PRODUCT, DIM_CUSTOMER)
     ]
-    # What differs from load to load rides on the index, so that every batch of a stream can reuse
-    # the compiled code of the large stage.
-    stamps = id_index.withColumns(
-        {"last_sale_id": F.lit(last_sale_id), "loaded_at": F.lit(datetime.now(timezone.utc))}
-    )
+    block_sizes = id_index.withColumn("line_count", F.bit_count("id_bits"))
     keyed = lookup_all(
         lines.withColumn(dense_ids.BLOCK, dense_ids.block_of("row_id")),
-        [*keys, (stamps, [dense_ids.BLOCK])],
+        [*keys, Lookup(id_index, [dense_ids.BLOCK], block_sizes)],
         spread=["row_id"],
     )
     return keyed.withColumns(
         {
-            "sale_id": dense_ids.id_rank("row_id") + F.col("last_sale_id"),
+            "sale_id": dense_ids.id_rank("row_id") + last_sale_id,
+            "loaded_at": F.lit(datetime.now(timezone.utc)),
             "date_key": dates.date_key(F.col("full_date")),
             "unit_price": money.stored_price(F.col("price")),
             "total_revenue": money.from_cents(F.col("revenue_cents"), precision=12),
@@ -79,12 +77,13 @@ def fact_rows(
 
 def build_star(lines: DataFrame) -> Star:
     """The star of one source's lines, without storing it. The fact stays a lazy plan."""
-    dimensions, id_index = concurrently(
+    members, id_index = concurrently(
         lines.sparkSession,
         partial(build_dimensions, lines),
         partial(dense_ids.rank_index, lines, "row_id"),
     )
-    return {**dimensions, FACT_SALES: fact_rows(lines, dimensions, id_index)}
+    dimensions = {table: members[table].needed for table in DIMENSIONS}
+    return {**dimensions, FACT_SALES: fact_rows(lines, members, id_index)}
 
 
 def open_warehouse(spark: SparkSession, path: str) -> Store:
@@ -97,10 +96,20 @@ def open_warehouse(spark: SparkSession, path: str) -> Store:
     return store
 
 
-def read_star(spark: SparkSession, path: str) -> Star:
-    """The stored star, with all five tables as of one finished load."""
+def read_star(spark: SparkSession, path: str, without_reversals: bool = False) -> Star:
+    """The stored star, with all five tables as of one finished load.
+
+    Args:
+        without_reversals: Leave the warehouse's ``excluded_lines`` out of the fact.
+    """
     store = open_warehouse(spark, path)
-    return {table: store.read(table, extras=True) for table in STAR_TABLES}
+    star = {table: store.read(table, extras=True) for table in STAR_TABLES}
+    if without_reversals:
+        if not store.folders(EXCLUDED_LINES):
+            raise WarehouseNotReady(f"The reversals in {path} have not been flagged")
+        excluded = store.read(EXCLUDED_LINES).select(*FACT_SALES.key)
+        star[FACT_SALES] = lookup(star[FACT_SALES], excluded, FACT_SALES.key, ["row_id"], "left_anti")
+    return star
 
 
 def star_lines(star: Star, *through: Table) -> DataFrame:

@@ -1,13 +1,14 @@
 """The constraints that a relational database would enforce on the star, as a Spark job."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.errors import IntegrityError
-from tillstar.operators.dense_ids import repeated_ids
+from tillstar.functions.money import HIGHEST_STORED_PRICE
+from tillstar.operators.dense_ids import block_of, id_bit
 from tillstar.operators.summaries import summary_rows
 from tillstar.session import concurrently
 from tillstar.storage.store import Table
@@ -15,7 +16,6 @@ from tillstar.warehouse.schema import (
     DIMENSIONS,
     FACT_SALES,
     PRIMARY_KEY,
-    STAR_TABLES,
     TEXT_LIMITS,
     required_columns,
 )
@@ -23,30 +23,39 @@ from tillstar.warehouse.star import Star
 
 logger = logging.getLogger(__name__)
 
-# Over-long text does no harm in Parquet, so it is the one rule that only warns.
+# The two rules that only warn. Over-long text does no harm in Parquet, and a price at the limit
+# may have been rounded down by less than a cent to fit.
 TOO_LONG = "too_long"
+AT_LIMIT = "at_limit"
+
+# The columns of a fact row that must be unique, each ending in an integer id.
+_FACT_KEYS = ((PRIMARY_KEY[FACT_SALES],), FACT_SALES.key)
 
 
 def find_violations(star: Star) -> dict[tuple[str, str, str], int]:
     """The number of offending rows by table, rule and column, for the rules that are broken.
 
-    The rules are ``required``, ``too_long``, ``repeated`` and ``orphan``.
+    The rules are ``required``, ``too_long``, ``at_limit``, ``repeated`` and ``orphan``. The fact
+    is read once.
     """
-    checks = (_column_rules, _surrogate_keys, _natural_keys, _fact_keys)
-    results = concurrently(
-        star[FACT_SALES].sparkSession,
-        *(lambda check=check: check(star).collect() for check in checks),
-    )
+
+    def run(check) -> list:
+        return check(star).collect()
+
+    checks = (partial(run, check) for check in (_dimension_columns, _natural_keys, _keys_and_fact))
+    results = concurrently(star[FACT_SALES].sparkSession, *checks)
     return {(row[0], row[1], row[2]): row[3] for rows in results for row in rows if row[3]}
 
 
 def validate(star: Star) -> None:
-    """Raise ``IntegrityError`` on any broken rule, except that over-long text only warns."""
+    """Raise ``IntegrityError`` on any broken rule, except for the two that only warn."""
     errors = []
     for (table, rule, column), count in sorted(find_violations(star).items()):
         if rule == TOO_LONG:
             limit = TEXT_LIMITS[column]
             logger.warning("%s.%s: %d values exceed %d characters", table, column, count, limit)
+        elif rule == AT_LIMIT:
+            logger.warning("%s.%s: %d values are held at the type's limit", table, column, count)
         else:
             errors.append(f"{table}.{column} breaks '{rule}' in {count} rows")
     if errors:
@@ -57,45 +66,75 @@ def _finding(table: Table, rule: str, column: str, count: Column) -> dict:
     return {"table": table.name, "rule": rule, "column": column, "rows": count}
 
 
-def _column_rules(star: Star) -> DataFrame:
+def _column_rules(table: Table) -> list[tuple[str, str, str]]:
+    """Each rule with its column and the SQL condition that breaks it."""
+    rules = [("required", name, f"{name} IS NULL") for name in required_columns(table)]
+    rules += [
+        (TOO_LONG, name, f"length({name}) > {limit}")
+        for name, limit in TEXT_LIMITS.items()
+        if name in table.columns
+    ]
+    if table is FACT_SALES:
+        rules.append((AT_LIMIT, "unit_price", f"abs(unit_price) = {HIGHEST_STORED_PRICE}"))
+    return rules
+
+
+def _dimension_columns(star: Star) -> DataFrame:
     def check(table: Table) -> DataFrame:
-        rules = [("required", name, f"{name} IS NULL") for name in required_columns(table)]
-        rules += [
-            (TOO_LONG, name, f"length({name}) > {limit}")
-            for name, limit in TEXT_LIMITS.items()
-            if name in table.columns
-        ]
         findings = ", ".join(
             f"struct('{table.name}', '{rule}', '{name}', count_if({broken}))"
-            for rule, name, broken in rules
+            for rule, name, broken in _column_rules(table)
         )
         return star[table].selectExpr(f"inline(array({findings}))")
 
-    return reduce(DataFrame.union, map(check, STAR_TABLES))
+    return reduce(DataFrame.union, map(check, DIMENSIONS))
 
 
-def _surrogate_keys(star: Star) -> DataFrame:
-    """Count each key's members and uses in one aggregate, which a hot key cannot skew."""
-    foreign_keys = ", ".join(PRIMARY_KEY[table] for table in DIMENSIONS)
-    uses = star[FACT_SALES].selectExpr(
-        f"posexplode(array({foreign_keys})) AS (dimension, key)", "false AS is_member"
+def _keys_and_fact(star: Star) -> DataFrame:
+    """Check all surrogate keys and the fact's columns in one aggregate, which nothing can skew.
+
+    A fact row makes one entry per ``topic``: for each foreign key, for the block and bit of each
+    of its own ids, and for the set of column rules that it breaks.
+    """
+    rules = _column_rules(FACT_SALES)
+    broken = " + ".join(f"if({rule[2]}, {1 << bit}L, 0L)" for bit, rule in enumerate(rules))
+    no_scope, no_bit = F.lit(""), F.expr("0L")
+    entries = [(no_scope, F.col(PRIMARY_KEY[table]).cast("long"), no_bit) for table in DIMENSIONS]
+    entries += [(F.concat(no_scope, *key[:-1]), block_of(key[-1]), id_bit(key[-1])) for key in _FACT_KEYS]
+    entries.append((no_scope, F.expr(f"nullif({broken}, 0L)"), no_bit))
+    cells = (cell for topic, entry in enumerate(entries) for cell in (F.lit(topic), *entry))
+    uses = star[FACT_SALES].select(
+        F.stack(F.lit(len(entries)), *cells).alias("topic", "scope", "key", "bit"),
+        F.lit(False).alias("is_member"),
     )
     members = (
-        star[table].selectExpr(str(number), PRIMARY_KEY[table], "true")
-        for number, table in enumerate(DIMENSIONS)
+        star[table].selectExpr(str(topic), "''", PRIMARY_KEY[table], "0L", "true")
+        for topic, table in enumerate(DIMENSIONS)
     )
     keys = (
         reduce(DataFrame.union, members, uses)
         .where("key IS NOT NULL")
-        .groupBy("dimension", "key")
-        .agg(F.expr("count_if(is_member) AS members"), F.expr("count_if(NOT is_member) AS uses"))
+        .groupBy("topic", "scope", "key")
+        .agg(
+            F.expr("count_if(is_member) AS members"),
+            F.expr("count_if(NOT is_member) AS uses"),
+            F.expr("bit_count(bit_or(bit)) AS ids"),
+        )
     )
+
+    def total(amount: str, topic: int, where: str = "true") -> Column:
+        return F.expr(f"sum({amount}) FILTER (WHERE topic = {topic} AND {where})")
+
     report = []
-    for number, table in enumerate(DIMENSIONS):
-        repeats = F.expr(f"sum(members - 1) FILTER (WHERE dimension = {number} AND members > 1)")
-        orphans = F.expr(f"sum(uses) FILTER (WHERE dimension = {number} AND members = 0)")
-        report.append(_finding(table, "repeated", PRIMARY_KEY[table], repeats))
-        report.append(_finding(FACT_SALES, "orphan", PRIMARY_KEY[table], orphans))
+    for topic, table in enumerate(DIMENSIONS):
+        key = PRIMARY_KEY[table]
+        report.append(_finding(table, "repeated", key, total("members - 1", topic, "members > 1")))
+        report.append(_finding(FACT_SALES, "orphan", key, total("uses", topic, "members = 0")))
+    for topic, key in enumerate(_FACT_KEYS, start=len(DIMENSIONS)):
+        report.append(_finding(FACT_SALES, "repeated", "+".join(key), total("uses - ids", topic)))
+    for bit, (rule, column, _) in enumerate(rules):
+        count = total("uses", len(entries) - 1, f"getbit(key, {bit}) = 1")
+        report.append(_finding(FACT_SALES, rule, column, count))
     return summary_rows(keys, report)
 
 
