@@ -5,11 +5,10 @@ import random
 import re
 
 import duckdb
-from pyspark.sql import functions as F
 
-from tests.llm.texts import documents, given_rows, has_clashing_columns, with_clashing_columns
+from tests.llm.texts import documents, given_rows, has_clashing_columns, table, with_clashing_columns
 from tillstar.llm import secrets
-from tillstar.llm.randomness import ENCODINGS, discovery_cutoff
+from tillstar.llm.randomness import ENCODINGS, discovery_cutoffs
 
 ORDINARY_TOKENS = """
     AbstractSingletonProxyFactoryBean getElementsByTagNameAndNamespace internationalization
@@ -78,9 +77,18 @@ def test_the_battery_finds_keys_of_every_encoding_and_leaves_ordinary_tokens(spa
 
 
 def test_the_cutoff_tightens_with_the_number_of_tokens_tried(spark):
-    families = [[0.009], [0.009, 0.5], [0.009, 0.004], [0.001, 0.9, 0.0049, 0.7]]
-    cutoffs = spark.range(1).select(*(discovery_cutoff(F.lit(p), 0.01) for p in families))
-    assert tuple(cutoffs.first()) == (0.009, None, 0.009, 0.0049)
+    families = [[0.009], [0.009, 0.5], [0.009, 0.004], [0.0, 0.9, 0.0045, 0.7]]
+    rows = [(number, p) for number, family in enumerate(families) for p in family]
+    cutoffs = discovery_cutoffs(table(spark, rows, family="int32", p_value="float64"), 0.01)
+    accepted = {n: [p for p in families[n] if p <= cutoff] for n, cutoff in cutoffs.collect()}
+    assert accepted == {0: [0.009], 2: [0.009, 0.004], 3: [0.0, 0.0045]}
+
+
+def test_many_short_identifiers_raise_the_bar_for_short_tokens_only(spark):
+    keys = ["q7Zr2LmX9vKd4TpW8nHc", "Jx3mQ8vL1zRt6KpB9wYd4NcF7hGs2VeU5aXo0MiT"]
+    identifiers = " ".join(f"customerAccount{number:05d}" for number in range(3000))
+    assert list(map(len, scan(spark, keys))) == [1, 1]
+    assert list(map(len, scan(spark, [*keys, identifiers]))) == [0, 1, 0]
 
 
 def test_an_empty_table_gives_an_empty_result(spark):

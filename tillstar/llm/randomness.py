@@ -11,7 +11,7 @@ import re
 from functools import reduce
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import let
@@ -36,6 +36,10 @@ _POOLS = ("[^A-Za-z]", "[AEIOU]", "[B-DF-HJ-NP-TV-Z]", "[aeiou]", "[b-df-hj-np-t
 # A run is a longest stretch of one of these classes.
 _RUN_CLASSES = ("[^A-Za-z]", "[A-Z]", "[a-z]")
 
+# P-values are counted in bins: this many per halving, down to 2 ** -100.
+_BINS_PER_HALVING = 8
+_LEAST_P_VALUE = 2.0**-100
+
 # Polynomial for the tail of the normal distribution (Abramowitz and Stegun, 26.2.17).
 _TAIL_SCALE = 0.2316419
 _TAIL_TERMS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
@@ -54,15 +58,12 @@ def assess(token: Column, structure: float) -> Column:
     """
 
     def in_encoding(encoding: Column) -> Column:
-        statistic = (
-            _pool_uniformity(token, encoding)
-            + F.pow(F.greatest(_symbol_uniformity(token, encoding), F.lit(0.0)), 2)
-            + F.pow(_runs(token, encoding), 2)
-            + F.pow(_serial_correlation(token, encoding), 2)
-        )
-        pools = F.size(F.array_remove(encoding["pool_shares"], 0.0))
-        # The one-sided test of single symbols counts as half a degree of freedom.
-        freedom = (pools - 1) + 0.5 + 1 + 1
+        # Only departures towards ordinary text count, so a key that a person has made up by
+        # avoiding all repeats passes too. Such a one-sided test is half a degree of freedom.
+        scores = [test(token, encoding) for test in (_symbol_uniformity, _runs, _serial_correlation)]
+        excesses = (F.pow(F.greatest(score, F.lit(0.0)), 2) for score in scores)
+        statistic = sum(excesses, _pool_uniformity(token, encoding))
+        freedom = F.size(F.array_remove(encoding["pool_shares"], 0.0)) - 1 + len(scores) / 2
         shift = structure * F.length(token)
         return let(
             statistic,
@@ -76,13 +77,24 @@ def assess(token: Column, structure: float) -> Column:
     return let(_infer_encoding(token), in_encoding)
 
 
-def discovery_cutoff(p_values: Column, rate: float) -> Column:
-    """The largest p-value that Benjamini and Hochberg's rule accepts; null if it accepts none."""
-
-    def largest_accepted(ranked: Column) -> Column:
-        return F.array_max(F.filter(ranked, lambda p, i: p * F.size(ranked) <= rate * (i + 1)))
+def discovery_cutoffs(tests: DataFrame, rate: float) -> DataFrame:
+    """Per ``family``, the ``cutoff`` for its ``p_value`` by Benjamini and Hochberg's rule.
 
-    return let(F.sort_array(p_values), largest_accepted)
+    The values are rounded up to fine bins, so that a bounded histogram stands in for sorting them
+    all. That errs on the side of fewer discoveries. A family without any has no row.
+    """
+    halvings = F.log2(F.greatest("p_value", F.lit(_LEAST_P_VALUE)))
+    rounded = F.pow(2, F.ceil(halvings * _BINS_PER_HALVING) / _BINS_PER_HALVING)
+    family = Window.partitionBy("family")
+    share = F.sum("count").over(family.orderBy("cutoff")) / F.sum("count").over(family)
+    return (
+        tests.groupBy("family", rounded.alias("cutoff"))
+        .count()
+        .withColumn("allowed", rate * share)
+        .where("cutoff <= allowed")
+        .groupBy("family")
+        .agg(F.max("cutoff").alias("cutoff"))
+    )
 
 
 def _infer_encoding(token: Column) -> Column:
@@ -128,10 +140,10 @@ def _symbol_uniformity(token: Column, encoding: Column) -> Column:
 
 
 def _runs(token: Column, encoding: Column) -> Column:
-    """The number of changes between character classes, as a normal score."""
+    """How far the changes between character classes fall short, as a normal score."""
     changes = F.regexp_count(token, F.lit("|".join(f"{run}+" for run in _RUN_CLASSES))) - 1
     steps = F.length(token) - 1
-    return (changes - steps * encoding["change_rate"]) / F.sqrt(steps * encoding["change_variance"])
+    return (steps * encoding["change_rate"] - changes) / F.sqrt(steps * encoding["change_variance"])
 
 
 def _serial_correlation(token: Column, encoding: Column) -> Column:
