@@ -37,6 +37,7 @@ def test_the_scan_finds_the_best_of_all_runs():
         f'<div class="cookie-notice">{NOISE}</div>{BODY}<div id=comments><p>{NOISE}</div>',
         f'<article><p>{FIRST}<div class="ad"><b>{NOISE}</b></div><p>{SECOND}</article>',
         f'<div class="page has-sidebar">{BODY}<form><label>{NOISE}</label><input></form></div>',
+        f'<div class="content-sidebar-wrap"><div class="post category-social">{BODY}</div></div>',
         f"<form><nav>{LINKS}<article>{BODY}</article>{NOISE}</form>",
         f"<title>{NOISE}</title><SCRIPT>a='</p>{NOISE}'</script ><!-- <p>{NOISE} -->{BODY}<style>x",
         f'</div></p>{BODY}<p hidden>{NOISE}</p><p style="display: none">{NOISE}</p><a href="',

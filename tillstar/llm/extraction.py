@@ -40,7 +40,7 @@ PRIOR_WEIGHTS: Weights = {
 }
 
 # The prior weighs as much as this many labelled tokens of a kind.
-_PRIOR_TOKENS = 50
+_PRIOR_TOKENS = 10
 _LEAST_WEIGHT = 0.05
 
 

@@ -40,6 +40,11 @@ _FURNITURE_NAMES = _SIDE_NAMES | frozenset(
     "notice pagination popup promo share sidebar social sponsor sponsored subscribe toolbar".split()
 )
 
+# Labels that say what an element holds or how it is laid out, not what it is.
+_DESCRIPTIVE_LABEL = re.compile(
+    "^(has|no|with|tag|category|layout)[-_]|[-_](enabled|open|closed)$|(content|main).*sidebar"
+)
+
 # Every alternative also ends at the end of the page, so nothing is ever scanned twice.
 _MARKUP = re.compile(
     rf"""<(?:
@@ -144,8 +149,7 @@ def _describe(attributes: str) -> tuple[frozenset[str], bool]:
     """The words of an element's class, id and role, and whether it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    # A label such as "has-sidebar" says what the element holds, not what it is.
-    own = (label for label in labels if not label.startswith(("has-", "no-", "with-", "tag-")))
+    own = (label for label in labels if not _DESCRIPTIVE_LABEL.search(label))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return frozenset(re.findall("[a-z]+", " ".join(own))), hidden
 
