@@ -32,7 +32,7 @@ def test_changes_show_together_and_only_once_committed(spark, target):
     assert late.state == {"batch": 1}
 
 
-def test_a_delete_rewrites_only_the_folders_with_its_keys(spark, target):
+def test_a_delete_rewrites_nothing_and_a_purge_only_the_folders_with_its_keys(spark, target):
     store = Store(spark, target)
     store.append(STOCK, stock(spark, (1, 201101), (2, 201102), (3, 201102)))
     store.commit()
@@ -40,12 +40,25 @@ def test_a_delete_rewrites_only_the_folders_with_its_keys(spark, target):
     earlier_reader = store.read(STOCK)
 
     store.delete(STOCK, spark.sql("SELECT 2 AS item"))
+    assert store.folders(STOCK) == [january, february]
+    assert rows_of(store.read(STOCK), "item") == [(1,), (3,)]
+    store.purge(STOCK)
     store.commit()
     assert january in store.folders(STOCK) and february not in store.folders(STOCK)
     assert rows_of(store.read(STOCK), "item") == [(1,), (3,)]
     assert earlier_reader.count() == 3
 
 
+def test_a_deleted_key_can_be_added_again(either, target):
+    store = Store(either, target)
+    store.append(STOCK, stock(either, (1, 201101), (2, 201101)))
+    store.delete(STOCK, either.sql("SELECT 1 AS item"))
+    store.append(STOCK, stock(either, (1, 201102)))
+    assert rows_of(store.read(STOCK)) == [(1, 201102), (2, 201101)]
+    store.merge(STOCK, store.folders(STOCK))
+    assert rows_of(store.read(STOCK)) == [(1, 201102), (2, 201101)]
+
+
 def test_compaction_merges_crowded_periods_and_keeps_the_rows(spark, target):
     store = Store(spark, target)
     for row in [(1, 201101), (2, 201102), (3, 201102), (4, 201102)]:

@@ -45,8 +45,8 @@ STREAM_JOBS = {
     for job in (FACT_LOAD, COUNTRY_REVENUE, CUSTOMER_PROFILES, REVERSAL_ALERTS, MARKETPLACE_REVENUE)
 }
 
-# The tables that cannot be read from their files alone, which also hold superseded rows.
-UPSERTED_TABLES = {
+# The tables that cannot be read from their files alone, which may hold superseded rows.
+REVISED_TABLES = {
     table.name: table
     for table in (
         *(table for job in STREAM_JOBS.values() for table in job.tables),
@@ -54,7 +54,6 @@ UPSERTED_TABLES = {
         product_history.PRODUCT_HISTORY,
         product_history.WINNING_ENTRIES,
     )
-    if table.upserted
 }
 
 # The optional arguments that some named queries take, with how to read them and what they mean.
@@ -206,8 +205,8 @@ def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Read a table from any target folder, or list its tables, progress, model and scores."""
     store = _existing_store(spark, args.target)
-    if args.table in UPSERTED_TABLES and args.table in store.table_names():
-        return store.read(UPSERTED_TABLES[args.table])
+    if args.table in REVISED_TABLES and args.table in store.table_names():
+        return store.read(REVISED_TABLES[args.table], extras=True)
     if args.table:
         return store.read_named(args.table)
     if args.output:

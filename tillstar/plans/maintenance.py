@@ -51,9 +51,10 @@ def _merge_small_files(store: Store, table: Table) -> None:
         return len(sizes) > math.ceil(sum(sizes) / _FULL_FILE_BYTES)
 
     scattered = [folder for group in filter(are_scattered, by_period.values()) for folder in group]
-    if scattered:
+    if scattered or store.folders(table.deletions):
         before = _control_totals(store, table)
         store.merge(table, scattered)
+        store.purge(table)
         if (after := _control_totals(store, table)) != before:
             raise IntegrityError(f"Merging would change {table.name} from {before} to {after}")
 

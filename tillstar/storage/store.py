@@ -80,6 +80,12 @@ class Table:
         """The columns that are spelled in folder names."""
         return {"write_id": "string", **({"period": "int"} if self.period else {})}
 
+    @property
+    def deletions(self) -> "Table":
+        """The table that lists which rows of which writes have been deleted from this one."""
+        key = {name: self.file_columns[name] for name in self.key}
+        return Table(f"{self.name}_deletions", {"deleted_from": "string", **key})
+
     def period_follows_from(self, columns: Sequence[str]) -> bool:
         """Whether the table has periods, and these columns are enough to tell a row's."""
         needed = self.columns.keys() & re.findall(r"\w+", self.period or "")
@@ -152,26 +158,10 @@ class Store:
         Periods without such a key and files outside the keys' range are skipped, and keys that are
         measured to be few filter the scan. So a small batch does not shuffle a table's history.
         """
-        folders = self.folders(table)
-        if not folders:
-            return self.read(table, extras=True)
-        by_period = table.period_follows_from(keys.columns)
-        # The bounds travel as text, because Python cannot hold every date that Spark can.
-        extremes = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
-        summary = keys.agg(F.collect_set(F.expr(table.period if by_period else "0")), *extremes)
-        (periods, *bounds), are_few = concurrently(
-            self.spark, summary.first, partial(fits_broadcast, keys)
-        )
-        if by_period:
-            folders = [name for name in folders if int(name.rpartition("=")[2]) in periods]
-        stored = self._scan(table, folders)
-        for (name, kind), pair in zip(keys.dtypes, bounds):
-            stored = stored.where(F.col(name).between(*(F.lit(end).cast(kind) for end in pair)))
-        wanted = F.broadcast(keys) if are_few else keys.distinct().hint("merge")
-        return self._current(table, stored.join(wanted, keys.columns, "left_semi"), extras=True)
+        return self._current(table, self._scan_matching(table, keys), extras=True)
 
     def read_named(self, name: str) -> DataFrame:
-        """A saved result, or any other table that is not upserted, in the layout of its files."""
+        """A saved result, or another table that only grows, in the layout that its files have."""
         if not self._folders.get(name):
             raise JobError(f"{self.root} has no table {name}, only {self.table_names()}")
         return self.spark.read.parquet(*(f"{self.root}/{name}/{f}" for f in self._folders[name]))
@@ -184,21 +174,32 @@ class Store:
         folders, count = self._write(table, rows)
         if count:
             self._folders[table.name] = [*self.folders(table), *folders]
-        return Written(self._scan(table, folders).select(*table.columns), count)
+        return Written(self._scan_files(table, folders).select(*table.columns), count)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
         self._folders[table.name], _ = self._write(table, rows)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
-        """Take the rows with these keys out of a table, rewriting only the folders that hold any."""
-        levels = (F.concat(F.lit(f"{name}="), name) for name in table.partition_columns)
-        keys = F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")
-        holders = self._scan(table, self.folders(table)).join(keys, [*table.key], "left_semi")
-        found = holders.select(F.concat_ws("/", *levels)).distinct().collect()
-        self._rewrite(
-            table, [row[0] for row in found], lambda rows: rows.join(keys, [*table.key], "left_anti")
-        )
+        """Take the rows with these keys out of a table.
+
+        They are only noted, and skipped by readers, until they are too many to broadcast.
+        """
+        doomed = self._scan_matching(table, keys).withColumnRenamed("write_id", "deleted_from")
+        self.append(table.deletions, doomed)
+        self.compact(table.deletions)
+        if not fits_broadcast(self.read(table.deletions)):
+            self.purge(table)
+
+    def purge(self, table: Table) -> None:
+        """Rewrite the folders that hold deleted rows, so that their files can be read as they are."""
+        if self.folders(table.deletions):
+            stored = self._scan_files(table, self.folders(table))
+            levels = (F.concat(F.lit(f"{name}="), name) for name in table.partition_columns)
+            holders = self._join_deletions(table, stored, "left_semi")
+            found = holders.select(F.concat_ws("/", *levels)).distinct().collect()
+            self._rewrite(table, [row[0] for row in found], lambda rows: rows)
+            self._folders[table.deletions.name] = []
 
     def compact(self, table: Table, max_folders: int = 8) -> None:
         """Wherever a period has more folders that were merged equally often, merge those.
@@ -272,7 +273,36 @@ class Store:
             stored = keep_last(stored, table.key, [_UPSERT_NO]).where(table.present_if)
         return stored.select(*table.columns, *(table.extras if extras else ()))
 
+    def _scan_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        folders = self.folders(table)
+        if not folders:
+            return self._scan(table, folders)
+        by_period = table.period_follows_from(keys.columns)
+        # The bounds travel as text, because Python cannot hold every date that Spark can.
+        ranges = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
+        summary = keys.agg(F.collect_set(F.expr(table.period if by_period else "0")), *ranges)
+        (periods, *bounds), are_few = concurrently(
+            self.spark, summary.first, partial(fits_broadcast, keys)
+        )
+        if by_period:
+            folders = [name for name in folders if int(name.rpartition("=")[2]) in periods]
+        stored = self._scan(table, folders)
+        for (name, kind), pair in zip(keys.dtypes, bounds):
+            stored = stored.where(F.col(name).between(*(F.lit(end).cast(kind) for end in pair)))
+        wanted = F.broadcast(keys) if are_few else keys.distinct().hint("merge")
+        return stored.join(wanted, keys.columns, "left_semi")
+
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        stored = self._scan_files(table, folders)
+        has_deletions = self.folders(table.deletions)
+        return self._join_deletions(table, stored, "left_anti") if has_deletions else stored
+
+    def _join_deletions(self, table: Table, stored: DataFrame, how: str) -> DataFrame:
+        # `delete` has measured them.
+        deleted = self.read(table.deletions).withColumnRenamed("deleted_from", "write_id")
+        return stored.join(F.broadcast(deleted), deleted.columns, how)
+
+    def _scan_files(self, table: Table, folders: Sequence[str]) -> DataFrame:
         columns = {**table.file_columns, **table.partition_columns}
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
@@ -323,7 +353,7 @@ class Store:
         else:
             (rows.orderBy(*table.key) if table.clustered else rows).write.parquet(f"{self.root}/{path}")
             folders = [folder]
-        count = self._scan(table, folders).count()
+        count = self._scan_files(table, folders).count()
         write = TableWrite(table.name, count, round(time.monotonic() - started, 3))
         logger.info("%s: %d rows in %.2f s", write.table, write.rows, write.seconds)
         self.writes.append(write)

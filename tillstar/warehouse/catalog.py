@@ -93,10 +93,12 @@ def default_database(store: Store) -> str:
 def publish(store: Store, database: str, *others: Table) -> None:
     """Register a stored star, its KPI views and any ``others`` in the catalog, where absent.
 
-    The tables are external and list exactly the committed folders as their partitions. Publish
-    again after a load to show its rows.
+    The tables are external and list exactly the committed folders as their partitions, so
+    withdrawn fact rows are purged first. Publish again after a load to show its rows.
     """
     spark = store.spark
+    store.purge(FACT_SALES)
+    store.commit()
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}"
         f" LOCATION {_literal(f'{store.root}/_database')}"
