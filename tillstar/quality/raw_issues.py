@@ -126,6 +126,20 @@ def _cleaning_steps() -> dict[str, Column]:
     }
 
 
+def assess(raw: DataFrame, target: str) -> DataFrame:
+    """Store the issue report with the evidence behind it, and return the report."""
+    raw = cleaning.normalize_columns(raw)
+    store = Store(raw.sparkSession, target)
+    store.save_results(
+        columns=null_profile(raw),
+        nonpositive_prices=nonpositive_prices(raw),
+        unexplained_negatives=negatives_without_return(raw),
+        issues=issue_report(raw),
+    )
+    store.commit()
+    return store.read_named("issues")
+
+
 @query
 def assess_raw_quality(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Profile the raw rows and publish each quality issue with its count, share and treatment."""
