@@ -18,7 +18,7 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines within one edit of an earlier line, documents left without any, and repeated rows."""
+    """Drop lines within one edit of an earlier one, documents left empty, and repeated rows."""
     return line_dedup.without_repeated_lines(docs)
 
 
@@ -33,7 +33,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and the ``decoded_sha256`` that shows the ids lose nothing."""
+    """Add ``token_ids``, ``n_tokens`` and the ``decoded_sha256`` of what the ids decode to."""
     return bpe.with_round_trip(docs, bpe.load_vocabulary())
 
 
