@@ -102,7 +102,9 @@ def test_operational_rows_are_extracted_loaded_and_published(spark, tmp_path, ru
 
 def test_a_history_is_shown_without_its_superseded_rows(spark, tmp_path, run, target, capsys):
     for number, name in enumerate(["MUG", "CUP"]):
-        entries = samples.frame(spark, "product_catalog", [{"entry_id": number, "description": name}])
+        entries = samples.frame(
+            spark, "product_catalog", [{"entry_id": number, "description": name}]
+        )
         entries.write.parquet(str(tmp_path / name))
         main(["history", str(tmp_path / name), "--target", target])
     assert rows_of(run("show", "product_history", "--target", target), "description") == [("CUP",)]
@@ -123,7 +125,9 @@ def test_a_giant_cancelled_order_leaves_the_ranking_only_on_request(tmp_path, ru
     assert rows_of(run(*ranking, "--without-reversals"), "stock_code", "revenue") == [("100", 2)]
     views = run("publish", "--warehouse", target, "--database", "giant", "--adjusted")
     assert ("vw_monthly_trend", 1, 160_002) in rows_of(views)
-    assert rows_of(views.sparkSession.table("giant.adjusted_vw_monthly_trend"), "total_revenue") == [(2,)]
+    assert rows_of(
+        views.sparkSession.table("giant.adjusted_vw_monthly_trend"), "total_revenue"
+    ) == [(2,)]
 
 
 def test_a_stream_catches_up_and_stops(spark, tmp_path, run, capsys):

@@ -66,7 +66,9 @@ def unbroadcast(spark):
     return session
 
 
-def test_a_load_reads_little_and_serving_it_reads_no_raw_rows(unbroadcast, small_tables, target, scans):
+def test_a_load_reads_little_and_serving_it_reads_no_raw_rows(
+    unbroadcast, small_tables, target, scans
+):
     with scans() as loading:
         full_load.load_star_warehouse(unbroadcast, small_tables, target).collect()
     assert 0 < loading["invoice_lines"] <= 6 and 0 < loading["fact_sales"] <= 3
@@ -83,7 +85,9 @@ def test_a_load_reads_little_and_serving_it_reads_no_raw_rows(unbroadcast, small
 
 
 @pytest.mark.parametrize("job", [CUSTOMER_PROFILES, MARKETPLACE_REVENUE], ids=lambda job: job.name)
-def test_a_small_batch_writes_only_its_own_rows_after_a_long_history(spark, medium_tables, target, job):
+def test_a_small_batch_writes_only_its_own_rows_after_a_long_history(
+    spark, medium_tables, target, job
+):
     history = read_table(spark, medium_tables, job.feed)
     first = samples.frame(spark, job.feed, [{"id": -1, "event_id": -1}])
     job.apply(history.union(first), 0, target)
@@ -98,7 +102,9 @@ def test_a_small_batch_validates_only_the_members_that_it_uses(
     FACT_LOAD.apply(read_table(spark, small_tables, FACT_LOAD.feed), 0, target)
     checked = []
     monkeypatch.setattr(
-        loader, "validate", lambda star: checked.extend(star[t].count() for t in (DIM_CUSTOMER, DIM_PRODUCT))
+        loader,
+        "validate",
+        lambda star: checked.extend(star[t].count() for t in (DIM_CUSTOMER, DIM_PRODUCT)),
     )
     FACT_LOAD.apply(samples.frame(spark, FACT_LOAD.feed, [{"id": 10**12}]), 1, target)
     assert checked == [1, 1]
@@ -107,7 +113,9 @@ def test_a_small_batch_validates_only_the_members_that_it_uses(
 def test_a_long_stream_keeps_its_own_folders_few(spark, target):
     most = 0
     for batch_id in range(30):
-        rows = [{"id": batch_id, "invoice_no": str(batch_id // 2), "customer_id": str(7 + batch_id % 2)}]
+        rows = [
+            {"id": batch_id, "invoice_no": str(batch_id // 2), "customer_id": str(7 + batch_id % 2)}
+        ]
         CUSTOMER_PROFILES.apply(samples.frame(spark, "oltp_transactions", rows), batch_id, target)
         store = Store(spark, target)
         most = max(most, *(len(store.folders(table)) for table in CUSTOMER_PROFILES.tables))

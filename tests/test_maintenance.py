@@ -40,7 +40,9 @@ def test_compaction_keeps_every_value_and_survives_a_bad_merge(spark, target, mo
     assert content() == before
 
     report = {row.table_name: row for row in maintenance.compact_star(spark, target, NOW).collect()}
-    assert all(row.rows_on_disk == row.row_count and row.files_after == 1 for row in report.values())
+    assert all(
+        row.rows_on_disk == row.row_count and row.files_after == 1 for row in report.values()
+    )
     assert report["fact_sales"].files_before > 1
     incremental_load.append_transactions(batches[0], target)
     assert content() == before
@@ -64,7 +66,9 @@ def test_only_expired_folders_of_this_run_are_deleted(spark, target):
         store.files.delete_own("notes")
 
 
-@pytest.mark.parametrize("batches", [[[0, 1, 2, 3, 4]], [[0, 1, 2], [3, 4]], [[3, 4], [0, 1, 2]]], ids=str)
+@pytest.mark.parametrize(
+    "batches", [[[0, 1, 2, 3, 4]], [[0, 1, 2], [3, 4]], [[3, 4], [0, 1, 2]]], ids=str
+)
 def test_corrections_give_the_same_ledger_however_they_are_batched(spark, target, batches):
     messages = [
         {"line_no": 1, "country": None},

@@ -98,7 +98,9 @@ def fortnightly(weeks, **line):
 
 
 def steady_trade():
-    accounts = ({"customerid": n, "stockcode": str(n), "quantity": 1 + n % 9} for n in range(1, 201))
+    accounts = (
+        {"customerid": n, "stockcode": str(n), "quantity": 1 + n % 9} for n in range(1, 201)
+    )
     return [line for account in accounts for line in fortnightly(42, **account)]
 
 

@@ -32,7 +32,9 @@ def test_the_long_tail_starts_after_exactly_80_percent(run):
         sale(6, "2011-12-07", stockcode="3", customerid=2),
         sale(500, stockcode="POST"),
     ]
-    assert run("long_tail_products", invoice_lines=lines) == [("2", 10, 2, 0, 0), ("3", 10, 2, 2, 2)]
+    assert run(
+        "long_tail_products", invoice_lines=lines
+    ) == [("2", 10, 2, 0, 0), ("3", 10, 2, 2, 2)]
 
 
 def test_traction_compares_two_spans_of_52_weeks(run):
@@ -54,7 +56,9 @@ def test_traction_compares_two_spans_of_52_weeks(run):
 
 
 def test_members_collide_by_case_accents_and_end_spaces_only(run):
-    codes = ["10A", "10a ", " 10A", "10Ａ", "20か", "20カ", "30a", "30ª", "40ﬁ", "40fi", "5²", "52", None]
+    codes = [
+        "10A", "10a ", " 10A", "10Ａ", "20か", "20カ", "30a", "30ª", "40ﬁ", "40fi", "5²", "52", None
+    ]
     lines = [{"stockcode": code} for code in [*codes, "6Ｂ", "6ｂ"]]
     lines += [{"stockcode": "7", "country": name} for name in ("Côte", "Co\u0302te", "COTE")]
     assert run("check_unique_keys", invoice_lines=lines) == [
@@ -118,14 +122,16 @@ def test_growth_crosses_the_year_but_no_gap_and_no_zero(run):
 def test_reconciliation_names_each_kind_of_difference(run):
     def both(*rows):
         return [
-            {"invoiceno": n, "invoice_no": n, "quantity": units, "invoicedate": at, "invoice_date": at}
-            for n, units, at in rows
+            {"invoiceno": n, "invoice_no": n, "quantity": q, "invoicedate": at, "invoice_date": at}
+            for n, q, at in rows
         ]
 
     first, eve = datetime(2011, 8, 1), datetime(2011, 7, 31, 23, 59)
     sheet = both(("1", 2, first), ("2", 2, first), ("3", None, first), ("4", 1, first))
     sheet += both(("5", 1, eve), (None, 1, first))
-    table = both(("1", 2, first), ("2", 1, first), ("2", 1, first), ("3", 4, first), ("5", 1, first))
+    table = both(
+        ("1", 2, first), ("2", 1, first), ("2", 1, first), ("3", 4, first), ("5", 1, first)
+    )
     assert run("reconcile_invoices", invoice_lines=sheet, oltp_transactions=table) == [
         ("2", "100", 1, 2, 2, 2, "rows_differ"),
         ("3", "100", 1, 1, 0, 4, "units_differ"),
@@ -158,7 +164,9 @@ def test_a_products_category_comes_from_the_catalog_before_the_marketplace(run):
 
 
 def test_holidays_count_within_the_trading_span(run):
-    listed = [(2, "Aldermark", "Eve"), (3, "Aldermark", "Z"), (3, "Aldermark", "B"), (3, "Peru", "A")]
+    listed = [
+        (2, "Aldermark", "Eve"), (3, "Aldermark", "Z"), (3, "Aldermark", "B"), (3, "Peru", "A")
+    ]
     listed += [(3, "Aldermark", None), (4, "Peru", "P"), (4, "Peru", "P"), (5, "Aldermark", None)]
     holidays = [
         {"holiday_date": date(2011, 1, day), "country": country, "holiday_name": name}
@@ -188,7 +196,9 @@ def test_category_shares_are_of_each_sources_month(run):
 
 
 def test_an_invoice_with_any_operational_line_is_taken_from_there(spark, tmp_path, target):
-    sheet = [{"invoiceno": "1"}, {"invoiceno": "2", "quantity": 300}, {"invoiceno": "1", "unitprice": 0}]
+    sheet = [
+        {"invoiceno": "1"}, {"invoiceno": "2", "quantity": 300}, {"invoiceno": "1", "unitprice": 0}
+    ]
     table = [{"invoice_no": "1", "quantity": 5}, {"invoice_no": "2", "country": None}]
     tables = samples.write_tables(tmp_path, invoice_lines=sheet, oltp_transactions=table)
     for _ in range(2):

@@ -92,7 +92,9 @@ def _run_rate(snapshots: Snapshots) -> Column:
     """The lines in one horizon if they keep coming as in the trailing windows and as ever."""
     # Those with few orders are measured over more than their tenure, so a first order is no trend.
     known_for = f"tenure + {snapshots.horizon} / days"
-    rates = [f"lines_{name} / least({days}, {known_for})" for name, days in snapshots.windows.items()]
+    rates = [
+        f"lines_{name} / least({days}, {known_for})" for name, days in snapshots.windows.items()
+    ]
     rates.append(f"lines / ({known_for})")
     return F.expr(f"({' + '.join(rates)}) / {len(rates)} * {snapshots.horizon}")
 
@@ -106,7 +108,9 @@ def _line_size(snapshots: Snapshots, prior_lines: float) -> Column:
     scatter = "greatest(log_size_squared - log_size * log_size / lines, 0)"
     usual_mean, usual_variance = (
         snapshots.current()
-        .selectExpr("nvl(avg(log_size / lines), 0)", f"nvl(try_divide(sum({scatter}), sum(lines - 1)), 0)")
+        .selectExpr(
+            "nvl(avg(log_size / lines), 0)", f"nvl(try_divide(sum({scatter}), sum(lines - 1)), 0)"
+        )
         .first()
     )
     lines = F.col("lines")
@@ -114,7 +118,9 @@ def _line_size(snapshots: Snapshots, prior_lines: float) -> Column:
     variance = (F.expr(scatter) + usual_variance) / lines
     swing = typical * F.coalesce(F.try_divide(variance, variance + usual_variance), F.lit(0))
     shortfall = F.try_divide(F.sum(F.col("amount") - lines * typical), F.sum(lines * swing))
-    groups = snapshots.current().groupBy(F.pmod(F.xxhash64(snapshots.entity), F.lit(_UPLIFT_GROUPS)))
+    groups = snapshots.current().groupBy(
+        F.pmod(F.xxhash64(snapshots.entity), F.lit(_UPLIFT_GROUPS))
+    )
     uplift = groups.agg(shortfall.alias("uplift")).agg(F.median("uplift")).first()[0]
     return typical + max(uplift or 0, 0) * swing
 

@@ -146,7 +146,11 @@ def _occurrences(tails: DataFrame, frequent: DataFrame, slots: Sequence[str]) ->
 
 
 def _wide_tails(
-    wide: DataFrame, common: DataFrame, prefix: Sequence[str], block_size: int, baskets_per_task: int
+    wide: DataFrame,
+    common: DataFrame,
+    prefix: Sequence[str],
+    block_size: int,
+    baskets_per_task: int,
 ) -> DataFrame:
     """:func:`_tails` of the ``common`` sets in wide baskets, each cut into several bounded rows.
 
@@ -165,7 +169,10 @@ def _wide_tails(
         .agg(F.collect_list(F.struct(last, pieces)).alias("heads"))
     )
     offers = blocks.selectExpr(
-        *family, "block AS other", f"heads.{last} AS ids", "explode(sequence(0, blocks - 1)) AS block"
+        *family,
+        "block AS other",
+        f"heads.{last} AS ids",
+        "explode(sequence(0, blocks - 1)) AS block",
     )
     tasks = int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     meetings = blocks.join(offers, [*family, "block"]).repartition(tasks, *family, "block", "other")

@@ -81,7 +81,9 @@ def lookup_all(rows: DataFrame, tables: Sequence[tuple], spread: Sequence[str])
     return rows
 
 
-def _choose_join(rows: DataFrame, target: Lookup, spread: Sequence[str]) -> Callable[..., DataFrame]:
+def _choose_join(
+    rows: DataFrame, target: Lookup, spread: Sequence[str]
+) -> Callable[..., DataFrame]:
     """Measure both sides, and return :func:`null_safe_join` with the right side filled in."""
     table, on, usage = target
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)

@@ -55,7 +55,9 @@ _FIGURES = {
 }
 
 
-def flag_reversals(store: Store, lines: DataFrame, min_amount: int = returns.LARGE_REVERSAL) -> None:
+def flag_reversals(
+    store: Store, lines: DataFrame, min_amount: int = returns.LARGE_REVERSAL
+) -> None:
     """Make both lines of each large reversal among ``lines`` the warehouse's excluded lines.
 
     Pairing takes times and unrounded prices, which the star does not keep.
@@ -85,10 +87,7 @@ def adjusted_figures(spark: SparkSession, database: str) -> DataFrame:
     def rows(name: str) -> DataFrame:
         result = spark.table(catalog.qualified(database, PREFIX + name))
         period, member = _ROW_LABELS[name]
-        figures = (
-            f"CAST({next((n for n in names if n in result.columns), 'NULL')} AS {kind}) AS {names[0]}"
-            for names, kind in _FIGURES.items()
-        )
+        figures = (_figure(result, names, kind) for names, kind in _FIGURES.items())
         return result.selectExpr(
             f"'{name}' AS view_name", f"{period} AS period", f"{member} AS member", *figures
         )
@@ -96,6 +95,11 @@ def adjusted_figures(spark: SparkSession, database: str) -> DataFrame:
     return reduce(DataFrame.union, map(rows, _ROW_LABELS))
 
 
+def _figure(result: DataFrame, names: tuple[str, ...], kind: str) -> str:
+    value = next((name for name in names if name in result.columns), "NULL")
+    return f"CAST({value} AS {kind}) AS {names[0]}"
+
+
 @query
 def publish_adjusted_kpis(
     spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None

@@ -20,7 +20,9 @@ def expired_folders(store: Store, retention: timedelta) -> list[str]:
     protected = set()
     for name in reversed([name for name in store.files.names(COMMITS) if name.endswith(".json")]):
         commit = json.loads(store.files.read_text(f"{COMMITS}/{name}"))
-        protected |= {f"{table}/{f}" for table, folders in commit["folders"].items() for f in folders}
+        protected |= {
+            f"{table}/{f}" for table, folders in commit["folders"].items() for f in folders
+        }
         # This commit was the latest at the horizon, so earlier ones were out of use by then.
         if commit.get("time", 0) <= horizon:
             break
@@ -44,7 +46,9 @@ def reclaim_space(store: Store, retention: timedelta) -> list[str]:
         else:
             others.append(f"{store.root}/{folder}")
     if others:
-        logger.warning("%d folders from earlier runs are out of use under %s", len(others), store.root)
+        logger.warning(
+            "%d folders from earlier runs are out of use under %s", len(others), store.root
+        )
     return others
 
 

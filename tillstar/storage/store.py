@@ -192,7 +192,7 @@ class Store:
             self.purge(table)
 
     def purge(self, table: Table) -> None:
-        """Rewrite the folders that hold deleted rows, so that their files can be read as they are."""
+        """Rewrite the folders that hold deleted rows, so that their files can be read as such."""
         if self.folders(table.deletions):
             stored = self._scan_files(table, self.folders(table))
             levels = (F.concat(F.lit(f"{name}="), name) for name in table.partition_columns)
@@ -351,7 +351,9 @@ class Store:
             names = self.files.names(path)
             folders = [f"{folder}/{name}" for name in names if name.startswith("period=")]
         else:
-            (rows.orderBy(*table.key) if table.clustered else rows).write.parquet(f"{self.root}/{path}")
+            (
+                rows.orderBy(*table.key) if table.clustered else rows
+            ).write.parquet(f"{self.root}/{path}")
             folders = [folder]
         count = self._scan_files(table, folders).count()
         write = TableWrite(table.name, count, round(time.monotonic() - started, 3))

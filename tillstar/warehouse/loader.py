@@ -69,7 +69,7 @@ def load_rows(
 
 
 def shop_star(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> Star:
-    """The star stored under ``warehouse``. Without one, the shop's lines are loaded into a new one."""
+    """The star stored under ``warehouse``, or else a new one loaded from the shop's lines."""
     if warehouse is None:
         warehouse = new_folder(spark, "warehouse")
         load_rows(Store(spark, warehouse), read_table(spark, data_dir, "invoice_lines"))
@@ -163,7 +163,9 @@ def _stage_rows(
         partial(_stage_dimensions, store, lines, batch),
         lambda: store.append(REJECTED_ROWS, rejected_rows(unseen, source)),
     )
-    written = store.append(FACT_SALES, fact_rows(lines, members, id_index, store.state[LAST_SALE_ID]))
+    written = store.append(
+        FACT_SALES, fact_rows(lines, members, id_index, store.state[LAST_SALE_ID])
+    )
     store.state[LAST_SALE_ID] += written.row_count
     return {**_needed(members), FACT_SALES: written.rows}
 

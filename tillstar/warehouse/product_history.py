@@ -49,7 +49,10 @@ def versions(winners: DataFrame) -> DataFrame:
     starts = _with_neighbour(winners, details, step=-1).where(f"NOT neighbour <=> {details}")
     ended = _with_neighbour(materialize(starts.select(*winners.columns)), "valid_from", step=1)
     return ended.selectExpr(
-        "*", "int(position) AS version_no", "neighbour AS valid_to", "neighbour IS NULL AS is_latest"
+        "*",
+        "int(position) AS version_no",
+        "neighbour AS valid_to",
+        "neighbour IS NULL AS is_latest",
     ).select(*PRODUCT_HISTORY.columns)
 
 
@@ -92,7 +95,9 @@ def _with_neighbour(entries: DataFrame, value: str, step: int) -> DataFrame:
     numbered = materialize(
         with_running(entries, ["stock_code"], ["valid_from"], position=running_sum(F.lit(1)))
     )
-    beside = numbered.selectExpr("stock_code", f"position - {step} AS position", f"{value} AS neighbour")
+    beside = numbered.selectExpr(
+        "stock_code", f"position - {step} AS position", f"{value} AS neighbour"
+    )
     return numbered.join(beside, ["stock_code", "position"], "left")
 
 

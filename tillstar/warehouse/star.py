@@ -108,7 +108,9 @@ def read_star(spark: SparkSession, path: str, without_reversals: bool = False) -
         if not store.folders(EXCLUDED_LINES):
             raise WarehouseNotReady(f"The reversals in {path} have not been flagged")
         excluded = store.read(EXCLUDED_LINES).select(*FACT_SALES.key)
-        star[FACT_SALES] = lookup(star[FACT_SALES], excluded, FACT_SALES.key, ["row_id"], "left_anti")
+        star[FACT_SALES] = lookup(
+            star[FACT_SALES], excluded, FACT_SALES.key, ["row_id"], "left_anti"
+        )
     return star
 
 

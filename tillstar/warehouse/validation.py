@@ -100,7 +100,9 @@ def _keys_and_fact(star: Star) -> DataFrame:
     broken = " + ".join(f"if({rule[2]}, {1 << bit}L, 0L)" for bit, rule in enumerate(rules))
     no_scope, no_bit = F.lit(""), F.expr("0L")
     entries = [(no_scope, F.col(PRIMARY_KEY[table]).cast("long"), no_bit) for table in DIMENSIONS]
-    entries += [(F.concat(no_scope, *key[:-1]), block_of(key[-1]), id_bit(key[-1])) for key in _FACT_KEYS]
+    entries += [
+        (F.concat(no_scope, *key[:-1]), block_of(key[-1]), id_bit(key[-1])) for key in _FACT_KEYS
+    ]
     entries.append((no_scope, F.expr(f"nullif({broken}, 0L)"), no_bit))
     cells = (cell for topic, entry in enumerate(entries) for cell in (F.lit(topic), *entry))
     uses = star[FACT_SALES].select(
