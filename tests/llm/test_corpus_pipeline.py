@@ -5,7 +5,15 @@ import hashlib
 import pytest
 
 import corpus_pipeline
-from tests.llm.texts import documents, has_clashing_columns, prose, sentence, table, with_clashing_columns, words
+from tests.llm.texts import (
+    documents,
+    has_clashing_columns,
+    prose,
+    sentence,
+    table,
+    with_clashing_columns,
+    words,
+)
 
 ITEM = sentence(77, 30)
 
@@ -43,7 +51,9 @@ def test_each_stage_takes_effect(spark, tables, target):
     expected = {n: prose(n) for n in [*range(1, 40, 2), 101, 107]} | {None: prose(106)}
     assert len(result) == len(expected)
     assert {row.doc_id: row.text for row in result} == expected
-    assert all(row.decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest() for row in result)
+    assert all(
+        row.decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest() for row in result
+    )
     assert all(map(has_clashing_columns, result))
 
     given = spark.read.parquet(f"{tables}/documents.parquet")

@@ -75,9 +75,13 @@ def test_exact_and_edited_copies_are_found_and_clean_documents_are_not(spark):
     }
     clean = [None, "", "the of", inside_prose(ITEM[:7]), inside_prose(ITEM[::-1]), prose(4, 300)]
     rows = [(n, text) for n, (_, text) in copies.items()] + list(enumerate(clean, start=100))
-    found = decontamination.find_benchmark_copies(documents(spark, rows), benchmark(spark)).collect()
+    found = decontamination.find_benchmark_copies(
+        documents(spark, rows), benchmark(spark)
+    ).collect()
     assert len(found) == len(copies)
-    assert {row.document.doc_id: row.item_id for row in found} == {n: c[0] for n, c in copies.items()}
+    assert {
+        row.document.doc_id: row.item_id for row in found
+    } == {n: c[0] for n, c in copies.items()}
     assert [row[2:] for row in found if row.document.doc_id == 0] == [(1.0, 100, 130)]
 
 
@@ -91,7 +95,9 @@ def test_an_item_that_floods_the_corpus_is_still_found(strained):
 
 
 def test_an_empty_benchmark_flags_nothing(spark):
-    flags = decontamination.flag_contaminated(documents(spark, [(1, prose(1))]), benchmark(spark).limit(0))
+    flags = decontamination.flag_contaminated(
+        documents(spark, [(1, prose(1))]), benchmark(spark).limit(0)
+    )
     assert flags.collect() == [(1, False, 0, None, 0.0)]
 
 

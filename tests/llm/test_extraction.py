@@ -48,7 +48,7 @@ def test_only_the_article_is_kept_in_any_layout(page):
 
 
 def test_references_and_white_space():
-    page = "<h1> A  title </h1><p><a href=x>Fish</a> &amp;\n ch<b>ip</b>s &lt;b&gt; &#233; 1 < 2</p>"
+    page = "<h1> A  title </h1><p><a>Fish</a> &amp;\n ch<b>ip</b>s &lt;b&gt; &#233; 1 < 2</p>"
     assert extract(page) == "A title\nFish & chips <b> é 1 < 2"
 
 

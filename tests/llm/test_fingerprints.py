@@ -32,7 +32,9 @@ def test_versions_are_compared_whole(spark):
     long = "é" * 600_000
     pairs = [(None, ""), ("same", "same"), ("same", "same"), ("abc", None), ("aaa", "aaaa"),
              ("a red car", "a blue car"), (long + "x" + long, long + "y" + long)]
-    given = table(spark, [(n, *pair) for n, pair in enumerate(pairs)], n="int64", text="string", new="string")
+    given = table(
+        spark, [(n, *pair) for n, pair in enumerate(pairs)], n="int64", text="string", new="string"
+    )
     rows = sorted(fingerprint_texts(with_clashing_columns(given), ["new"]).collect())
     assert [row.versus_new[1:] for row in rows] == [
         (0, 0, 1.0),
@@ -43,13 +45,17 @@ def test_versions_are_compared_whole(spark):
         (2, 4, 0.6),
         (600_000, 600_000, 1_200_000 / 1_200_001),
     ]
-    assert [row.fingerprint == row.versus_new.fingerprint for row in rows] == [True] * 3 + [False] * 4
+    assert [
+        row.fingerprint == row.versus_new.fingerprint for row in rows
+    ] == [True] * 3 + [False] * 4
     assert all(map(has_clashing_columns, rows))
     assert fingerprint_texts(given.limit(0)).collect() == []
 
 
 def test_extensions_from_any_places(spark):
     rows = table(spark, [("the cat sat", "a cat sang"), (None, "a")], one="string", other="string")
-    places = F.expr("array(array(4, 2), array(0, 0), array(-1, 0), array(99, 0), array(NULL, 1), NULL)")
+    places = F.expr(
+        "array(array(4, 2), array(0, 0), array(-1, 0), array(99, 0), array(NULL, 1), NULL)"
+    )
     found = rows.select(common_extensions("one", "other", places)).collect()
     assert [row[0] for row in found] == [[6, 0, 0, 0, 0, 0], [0] * 6]

@@ -18,7 +18,9 @@ from tillstar.llm import line_dedup
 def within(one: str, other: str, edits: int) -> bool:
     if one == other or not edits or abs(len(one) - len(other)) > edits:
         return one == other
-    same = next((n for n, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+    same = next(
+        (n for n, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other))
+    )
     skips = ((1, 1), (1, 0), (0, 1))
     return any(within(one[same + a :], other[same + b :], edits - 1) for a, b in skips)
 
@@ -98,4 +100,6 @@ def test_odd_and_hot_rows(strained):
 
 def test_the_query_agrees_with_comparing_all_lines(spark, small_tables):
     rows = [(row["doc_id"], row["text"]) for row in given_rows(small_tables, "documents")]
-    assert sorted(line_dedup.dedup_document_lines(spark, small_tables).collect()) == plain_dedup(rows)
+    assert sorted(
+        line_dedup.dedup_document_lines(spark, small_tables).collect()
+    ) == plain_dedup(rows)

@@ -94,4 +94,6 @@ def test_held_out_accuracy(spark, medium_tables):
     tested = [(labels[r.doc_id], r.predicted) for r in scored if r.held_out and r.doc_id in labels]
     assert len(scored) == len(given_rows(medium_tables, "documents"))
     for label in (0, 1):
-        assert np.mean([predicted == label for truth, predicted in tested if truth == label]) >= 0.95
+        assert np.mean(
+            [predicted == label for truth, predicted in tested if truth == label]
+        ) >= 0.95

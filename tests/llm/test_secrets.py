@@ -6,7 +6,13 @@ import re
 
 import duckdb
 
-from tests.llm.texts import documents, given_rows, has_clashing_columns, table, with_clashing_columns
+from tests.llm.texts import (
+    documents,
+    given_rows,
+    has_clashing_columns,
+    table,
+    with_clashing_columns,
+)
 from tillstar.llm import secrets
 from tillstar.llm.randomness import ENCODINGS, discovery_cutoffs
 

@@ -55,7 +55,9 @@ def test_useless_weights_are_refused(spark, weights):
 
 def test_the_query_measures_and_places_every_document(spark, medium_tables):
     result = sorted(shard_documents(spark, medium_tables).collect())
-    texts = [(row["doc_id"], row["text"].encode()) for row in given_rows(medium_tables, "documents")]
+    texts = [
+        (row["doc_id"], row["text"].encode()) for row in given_rows(medium_tables, "documents")
+    ]
     assert [row[:4] for row in result] == [(n, len(t) + 1, zlib.crc32(t), "key") for n, t in texts]
     assert {row.shard for row in result} == set(range(8))
     assert {row.grown_shard for row in result if row.grown_shard != row.shard} == {8}

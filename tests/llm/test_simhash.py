@@ -95,11 +95,15 @@ def test_one_row_of_each_group_stays(strained):
 
 
 def test_the_query_agrees_with_comparing_all_pairs(spark, medium_tables):
-    prints = {r["doc_id"]: plain_fingerprint(r["text"]) for r in given_rows(medium_tables, "documents")}
+    prints = {
+        r["doc_id"]: plain_fingerprint(r["text"]) for r in given_rows(medium_tables, "documents")
+    }
     groups = {doc_id: {doc_id} for doc_id in prints}
     for one, other in combinations(prints, 2):
         if (prints[one] ^ prints[other]).bit_count() <= 2:
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     expected = [(doc_id, f"{value:016x}", min(groups[doc_id])) for doc_id, value in prints.items()]
-    assert sorted(simhash.group_near_duplicate_documents(spark, medium_tables).collect()) == expected
+    assert sorted(
+        simhash.group_near_duplicate_documents(spark, medium_tables).collect()
+    ) == expected

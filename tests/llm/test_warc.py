@@ -17,9 +17,11 @@ from tillstar.llm import warc
 from tillstar.llm.warc_format import CHUNK_SCHEMA, read_chunks, write_record
 
 FOREIGN = (
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID: <urn:a>\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID: <urn:a>\r\n"
+    b"Content-Length: 0\r\n\r\n\r\n\r\n"
     b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:b>\r\n"
-    b"WARC-Target-URI: http://example.org/\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
+    b"WARC-Target-URI: http://example.org/\r\n"
+    b"Content-Type: application/http;\r\n msgtype=response\r\n"
     b"WARC-Payload-Digest: sha1:VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N\r\nContent-Length: 24\r\n\r\n"
     b"HTTP/1.1 200 OK\r\n\r\nhello\r\n\r\n"
 )

@@ -79,7 +79,11 @@ def find_benchmark_copies(
         .groupBy("document", "item_id")
         .agg(best.alias("best"))
         .selectExpr(
-            "document", "item_id", "best.similarity", "-best.earliness AS first_word", "best.end_word"
+            "document",
+            "item_id",
+            "best.similarity",
+            "-best.earliness AS first_word",
+            "best.end_word",
         )
     )
 
@@ -187,7 +191,9 @@ def _passages(texts: DataFrame, seed_filter: Broadcast, criteria: Criteria) -> D
                         }
                     )
 
-    layout = texts.selectExpr("document", "0L AS offset", "array(0L) AS words", "array(0L) AS seeds")
+    layout = texts.selectExpr(
+        "document", "0L AS offset", "array(0L) AS words", "array(0L) AS seeds"
+    )
     passages = texts.mapInArrow(cut_in_task, layout.schema.toNullable())
     return passages.withColumn("passage", F.monotonically_increasing_id())
 
@@ -207,7 +213,9 @@ def _around_seeds(
     rows = np.searchsorted(words.bounds, positions, side="right") - 1
     offsets = positions - words.bounds[rows]
     groups: dict[tuple[int, int, int], list[int]] = {}
-    for hit, group in enumerate(zip(rows.tolist(), reaches.tolist(), (offsets // reaches).tolist())):
+    for hit, group in enumerate(
+        zip(rows.tolist(), reaches.tolist(), (offsets // reaches).tolist())
+    ):
         groups.setdefault(group, []).append(hit)
     for (row, reach, _), hits in groups.items():
         text = words.hashes[words.bounds[row] : words.bounds[row + 1]]

@@ -148,12 +148,8 @@ def common_extensions(text: str, other: str, places: Column) -> Column:
         powers, answers = Powers(), []
         for one, another, pairs in zip(texts, others, asked.to_pylist()):
             left, right = _hashes(one, powers), _hashes(another, powers)
-            answers.append(
-                [
-                    left.common_extension(pair[0], right, pair[1]) if pair and None not in pair else 0
-                    for pair in pairs or ()
-                ]
-            )
+            starts = (pair if pair and None not in pair else (-1, -1) for pair in pairs or ())
+            answers.append([left.common_extension(at, right, to) for at, to in starts])
         return pa.array(answers, pa.list_(pa.int64()))
 
     return extensions(utf8(text), utf8(other), places)

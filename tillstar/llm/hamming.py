@@ -94,7 +94,9 @@ def hamming_links(fingerprints: DataFrame, distance: int, probe_cost: float = 10
     count, together = _bit_counts(values)
     masks = group_bits(_correlations(count, together), _partitions(count, distance, probe_cost))
     keys = F.array(*(F.col("fingerprint").bitwiseAND(_signed(mask)) for mask in masks))
-    index = values.select(F.col("fingerprint").alias("high"), F.posexplode(keys).alias("part", "key"))
+    index = values.select(
+        F.col("fingerprint").alias("high"), F.posexplode(keys).alias("part", "key")
+    )
     planner = ProbePlanner(
         distance,
         masks,

@@ -54,12 +54,12 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_edited_chars: int = 10)
         raise ValueError("max_edits must not be negative")
     texts = docs.select("doc_id", "text")
     firsts = materialize(_first_occurrences(texts, min_edited_chars))
-    verdicts = firsts.select("place", F.lit(False).alias("near"))
+    decisions = firsts.select("place", F.lit(False).alias("near"))
     if max_edits:
         find_gaps = _contested_blocks if max_edits == 1 else _whole_lines
         near = _near_repeats(find_gaps(texts, firsts.where("halves IS NOT NULL")), max_edits)
-        verdicts = verdicts.union(materialize(near).select("place", F.lit(True)))
-    return _rewrite(docs, verdicts)
+        decisions = decisions.union(materialize(near).select("place", F.lit(True)))
+    return _rewrite(docs, decisions)
 
 
 def _first_occurrences(texts: DataFrame, min_edited_chars: int) -> DataFrame:
@@ -182,9 +182,9 @@ def _with_line(texts: DataFrame, requests: DataFrame) -> DataFrame:
     return asked_for.select(F.inline(let(_lines("row.text"), answered)))
 
 
-def _rewrite(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _rewrite(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Cut each document down to its blank lines and the first occurrences that are not near."""
-    by_document = verdicts.groupBy(F.col("place.document").alias("document")).agg(
+    by_document = decisions.groupBy(F.col("place.document").alias("document")).agg(
         F.expr("collect_list(place.line_no) FILTER (WHERE NOT near) AS firsts"),
         F.expr("collect_list(place.line_no) FILTER (WHERE near) AS near"),
     )
@@ -206,8 +206,8 @@ def _rewrite(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         numbers = F.transform(lines, lambda line, number: F.when(~_has_content(line), number))
         return let(F.array_compact(numbers), lambda blanks: rewritten(lines, blanks))
 
-    judged = distinct_documents(docs).join(by_document, "document", "left")
-    return judged.select(F.inline(F.array(let(_lines("row.text"), of_lines))))
+    decided = distinct_documents(docs).join(by_document, "document", "left")
+    return decided.select(F.inline(F.array(let(_lines("row.text"), of_lines))))
 
 
 def _lines(name: str) -> Column:

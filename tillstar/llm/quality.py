@@ -38,7 +38,7 @@ _SHAPE_SIZE = 14
 # A longer document is trained on as several chains, so that a sample's size is bounded.
 _CHAIN_LINES = 100
 
-_VERDICT = "score double, good_share double, line_quality array<float>"
+_ASSESSMENT = "score double, good_share double, line_quality array<float>"
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class QualityModel:
     lines: ChainModel
     calibration: ChainModel
 
-    def judge(self, texts: Sequence[bytes]) -> pa.StructArray:
+    def assess(self, texts: Sequence[bytes]) -> pa.StructArray:
         """The score, good share and line marginals of each text."""
         lines = _Lines.of([_line_shapes(text) for text in texts])
         good = self.lines.marginals(lines.with_neighbours(), lines.starts())
@@ -64,14 +64,14 @@ class QualityModel:
             ["score", "good_share", "line_quality"],
         )
 
-    def verdict(self, text: Column) -> Column:
-        """:meth:`judge` as a column over non-null UTF-8 bytes."""
+    def assessment(self, text: Column) -> Column:
+        """:meth:`assess` as a column over non-null UTF-8 bytes."""
 
-        @F.arrow_udf(_VERDICT)
-        def judge_texts(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self.judge(block) for _, block in blocks(texts)])
+        @F.arrow_udf(_ASSESSMENT)
+        def assess_texts(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self.assess(block) for _, block in blocks(texts)])
 
-        return judge_texts(text)
+        return assess_texts(text)
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 4000) -> QualityModel:
@@ -135,14 +135,16 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     empty or blank text scores 0. Each row is scored on its own and from its whole text alone.
     """
     limit_arrow_batches(docs.sparkSession)
-    verdict = model.verdict(utf8())
-    return docs.withColumns({name: verdict[name] for name in ("score", "good_share", "line_quality")})
+    assessment = model.assessment(utf8())
+    return docs.withColumns(
+        {name: assessment[name] for name in ("score", "good_share", "line_quality")}
+    )
 
 
 def without_junk(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """The rows that score at least ``min_score``, unchanged."""
     limit_arrow_batches(docs.sparkSession)
-    return docs.where(model.verdict(utf8())["score"] >= min_score)
+    return docs.where(model.assessment(utf8())["score"] >= min_score)
 
 
 @dataclass(frozen=True)

@@ -60,7 +60,9 @@ def assess(token: Column, structure: float) -> Column:
     def in_encoding(encoding: Column) -> Column:
         # Only departures towards ordinary text count, so a key that a person has made up by
         # avoiding all repeats passes too. Such a one-sided test is half a degree of freedom.
-        scores = [test(token, encoding) for test in (_symbol_uniformity, _runs, _serial_correlation)]
+        scores = [
+            test(token, encoding) for test in (_symbol_uniformity, _runs, _serial_correlation)
+        ]
         excesses = (F.pow(F.greatest(score, F.lit(0.0)), 2) for score in scores)
         statistic = sum(excesses, _pool_uniformity(token, encoding))
         freedom = F.size(F.array_remove(encoding["pool_shares"], 0.0)) - 1 + len(scores) / 2

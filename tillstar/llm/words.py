@@ -17,7 +17,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """The words of several texts, end to end. Text ``i`` has ``hashes[bounds[i]:bounds[i + 1]]``."""
+    """The words of several texts in a row. Text ``i`` has ``hashes[bounds[i]:bounds[i + 1]]``."""
 
     hashes: np.ndarray
     bounds: np.ndarray
