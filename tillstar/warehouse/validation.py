@@ -160,12 +160,3 @@ def _natural_keys(star: Star) -> DataFrame:
             for table in DIMENSIONS
         ),
     )
-
-
-def _fact_keys(star: Star) -> DataFrame:
-    def check(*key: str) -> DataFrame:
-        blocks = repeated_ids(star[FACT_SALES], key[-1], within=key[:-1])
-        finding = _finding(FACT_SALES, "repeated", "+".join(key), F.sum("repeats"))
-        return summary_rows(blocks, [finding])
-
-    return check(PRIMARY_KEY[FACT_SALES]).union(check(*FACT_SALES.key))
