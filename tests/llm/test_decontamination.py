@@ -69,7 +69,7 @@ def test_exact_and_edited_copies_are_found_and_clean_documents_are_not(spark):
         3: (0, inside_prose([*ITEM[:7], "so", "to", "speak", *ITEM[7:15], *ITEM[17:24]])),
         4: (0, inside_prose([*ITEM[15:], *ITEM[:15]])),
         5: (1, inside_prose(LONG_ITEM[200:220])),
-        6: (1, prose(3, lines=3000) + " " + " ".join(LONG_ITEM)),
+        6: (1, prose(3, lines=3000) * 6 + " " + " ".join(LONG_ITEM)),
         7: (2, f"你好{HANZI[:9]}，{HANZI[9:]}再见"),
         None: (0, " ".join(ITEM)),
     }

@@ -22,6 +22,12 @@ def test_spans_and_extensions_agree_with_the_texts():
         assert left.common_extension(at, right, to, backwards=True) == backwards
 
 
+def test_a_long_passage_is_matched_at_any_offset():
+    passage = "".join(random.Random(2).choices("abc", k=30_000))
+    left, right = PrefixHashes(f"{'x' * 9000}{passage}!"), PrefixHashes(f"y{passage}?")
+    assert left.common_extension(9000, right, 1) == len(passage)
+
+
 def test_texts_that_defeat_simpler_polynomial_hashes_differ():
     thue_morse = "".join("ab"[number.bit_count() % 2] for number in range(4096))
     texts = ["", "\x00", "\x00\x00", "ab", "ba", thue_morse, thue_morse.translate({97: 98, 98: 97})]

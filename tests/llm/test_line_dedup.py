@@ -68,7 +68,7 @@ def test_it_agrees_with_comparing_all_lines(spark, max_edits, min_chars, lengths
 
 
 def test_odd_and_hot_rows(strained):
-    long, line = sentence(1, 20_000), sentence(2)
+    long, line = sentence(1, 300_000), sentence(2)
     rows = [
         (1, None),
         (2, " \n"),

@@ -41,7 +41,9 @@ def clustered_values(seed: int) -> list[int]:
 
 
 def test_fingerprints_of_odd_texts(spark):
-    texts = [None, "", " \t\n", "One", "one TWO", "É é\xa0x\x1cy z", "a b a b a b", "w " * 70_000]
+    texts = [
+        None, "", " \t\n", "One", "one TWO", "É é\xa0x\x1cy z", "a b a b a b", "wx yz " * 200_000
+    ]
     found = documents(spark, enumerate(texts)).select("doc_id", simhash.simhash(utf8())).collect()
     assert [value % 2**64 for _, value in sorted(found)] == list(map(plain_fingerprint, texts))
 

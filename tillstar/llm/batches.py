@@ -1,5 +1,6 @@
 """Keeping the memory of Python tasks in proportion to a few megabytes of text."""
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_WHITE_SPACE = re.compile(rb"\s|\Z")
+
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Send Python 4 MB of rows at a time, unless the session has chosen a size itself."""
@@ -26,3 +29,12 @@ def blocks(texts: pa.Array, block_bytes: int = 1 << 20) -> Iterator[tuple[int, l
     starts = np.flatnonzero(np.diff(block_of, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield start, texts[start:end].to_pylist()
+
+
+def pieces(text: bytes, piece_bytes: int = 1 << 20) -> Iterator[bytes]:
+    """A text in pieces of about ``piece_bytes``, cut only at white space."""
+    start = 0
+    while start < len(text):
+        end = _WHITE_SPACE.search(text, start + piece_bytes).end()
+        yield text[start:end]
+        start = end

@@ -5,7 +5,7 @@ which two documents agree from given places is found by binary search. The last
 the whole text. The hashes are not meant to withstand an adversary.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,9 @@ from tillstar.llm.corpus import utf8
 _PRIMES = (2_147_483_647, 2_147_483_629, 2_147_483_587)
 _BASES = (1_103_515_249, 1_664_525_017, 742_938_289)
 
+# Texts are hashed in stretches of this length, so that one small table of powers serves all.
+_STRETCH = 1 << 13
+
 _COMPARISON = pa.struct(
     {
         "fingerprint": pa.string(),
@@ -28,39 +31,30 @@ _COMPARISON = pa.struct(
     }
 )
 
-
-class Powers:
-    """The powers of each base, extended as longer texts come along."""
-
-    def __init__(self):
-        self._table = np.ones((len(_PRIMES), 1), np.uint64)
-
-    def first(self, count: int) -> np.ndarray:
-        """One row of ``count`` powers per base."""
-        while (known := self._table.shape[1]) < count:
-            rows = zip(self._table, _BASES, _PRIMES)
-            more = [row * pow(base, known, prime) % prime for row, base, prime in rows]
-            self._table = np.hstack([self._table, more])
-        return self._table[:, :count]
+_POWERS = np.array(
+    [[pow(base, n, prime) for n in range(_STRETCH)] for base, prime in zip(_BASES, _PRIMES)],
+    np.uint64,
+)
 
 
 class PrefixHashes:
     """For each ``i``, the sum of ``(code point j + 1) * base ** j`` over ``j < i``, per prime."""
 
-    def __init__(self, text: str, powers: Powers | None = None):
-        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + 1
-        self.length = len(codes)
-        self._powers = (powers or Powers()).first(self.length + 1)
-        self._sums = np.zeros(self._powers.shape, np.uint64)
-        for sums, row, prime in zip(self._sums, self._powers, _PRIMES):
-            terms = codes * row[:-1]
-            # Terms below 2**31 cannot overflow in a sum, which is reduced when it is read.
-            np.cumsum(terms - terms // prime * prime, out=sums[1:])
+    def __init__(self, text: str):
+        self.length = len(text)
+        self._sums = np.zeros((len(_PRIMES), self.length + 1), np.uint32)
+        for start in range(0, self.length, _STRETCH):
+            stretch = text[start : start + _STRETCH].encode("utf-32-le")
+            codes = np.frombuffer(stretch, np.uint32).astype(np.uint64) + 1
+            for row, (sums, prime) in enumerate(zip(self._sums, _PRIMES)):
+                own = _modulo(_modulo(codes * _POWERS[row, : len(codes)], prime).cumsum(), prime)
+                if start:
+                    own = _modulo(own * _power(row, start) + sums.item(start), prime)
+                sums[start + 1 : start + 1 + len(codes)] = own
 
     def digest(self) -> str:
         """The length and the hashes of the whole text, as 32 hex digits."""
-        hashes = (total % prime for total, prime in zip(self._sums[:, -1].tolist(), _PRIMES))
-        return "".join(f"{number:08x}" for number in (self.length, *hashes))
+        return "".join(f"{number:08x}" for number in (self.length, *self._sums[:, -1].tolist()))
 
     def span_equals(self, start: int, other: "PrefixHashes", other_start: int, length: int) -> bool:
         """Whether two spans of code points are equal. One that leaves its text equals nothing."""
@@ -70,8 +64,8 @@ class PrefixHashes:
             and 0 <= length <= room
             and all(
                 (
-                    self._span(row, start, length) * other._powers.item(row, other_start)
-                    - other._span(row, other_start, length) * self._powers.item(row, start)
+                    self._span(row, start, length) * _power(row, other_start)
+                    - other._span(row, other_start, length) * _power(row, start)
                 )
                 % prime
                 == 0
@@ -119,16 +113,8 @@ def fingerprint_texts(docs: DataFrame, versions: Sequence[str] = ()) -> DataFram
     @F.arrow_udf(
         "array<struct<fingerprint string, common_prefix long, common_suffix long, likeness double>>"
     )
-    def compare_with_first(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        powers = Powers()
-
-        def comparisons(texts: pa.ListScalar) -> list[tuple]:
-            first, *others = (_hashes(text, powers) for text in texts.values)
-            own = (first.digest(), first.length, 0, 1.0)
-            return [own, *((other.digest(), *first.compare(other)) for other in others)]
-
-        for rows in batches:
-            yield pa.array(map(comparisons, rows), pa.list_(_COMPARISON))
+    def compare_with_first(rows: pa.Array) -> pa.Array:
+        return pa.array(map(_comparisons, rows), pa.list_(_COMPARISON))
 
     found = compare_with_first(F.array(*map(utf8, ["text", *versions])))
     versus = {f"versus_{name}": found[number] for number, name in enumerate(versions, start=1)}
@@ -145,9 +131,9 @@ def common_extensions(text: str, other: str, places: Column) -> Column:
 
     @F.arrow_udf("array<long>")
     def extensions(texts: pa.Array, others: pa.Array, asked: pa.Array) -> pa.Array:
-        powers, answers = Powers(), []
+        answers = []
         for one, another, pairs in zip(texts, others, asked.to_pylist()):
-            left, right = _hashes(one, powers), _hashes(another, powers)
+            left, right = _hashes(one), _hashes(another)
             starts = (pair if pair and None not in pair else (-1, -1) for pair in pairs or ())
             answers.append([left.common_extension(at, right, to) for at, to in starts])
         return pa.array(answers, pa.list_(pa.int64()))
@@ -155,5 +141,23 @@ def common_extensions(text: str, other: str, places: Column) -> Column:
     return extensions(utf8(text), utf8(other), places)
 
 
-def _hashes(text: pa.BinaryScalar, powers: Powers) -> PrefixHashes:
-    return PrefixHashes(text.as_py().decode(errors="replace"), powers)
+def _comparisons(texts: pa.ListScalar) -> list[tuple]:
+    hashed = map(_hashes, texts.values)
+    first = next(hashed)
+    own = (first.digest(), first.length, 0, 1.0)
+    return [own, *((other.digest(), *first.compare(other)) for other in hashed)]
+
+
+def _hashes(text: pa.BinaryScalar) -> PrefixHashes:
+    return PrefixHashes(text.as_py().decode(errors="replace"))
+
+
+def _power(row: int, exponent: int) -> int:
+    if exponent < _STRETCH:
+        return _POWERS.item(row, exponent)
+    return pow(_BASES[row], exponent, _PRIMES[row])
+
+
+def _modulo(numbers: np.ndarray, prime: int) -> np.ndarray:
+    # NumPy divides by a constant several times faster than it takes a remainder.
+    return numbers - numbers // prime * prime

@@ -32,6 +32,9 @@ from tillstar.storage.workspace import materialize
 # lengths differ by one can be cut alike.
 _LENGTH_STEP = 6
 
+# Each block costs a pass over the stretch that it is cut from, so a huge one is cut in stages.
+_MAX_BLOCKS = 256
+
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1, min_edited_chars: int = 10) -> DataFrame:
     """Remove from ``text`` each line that is within ``max_edits`` of an earlier line.
@@ -90,21 +93,27 @@ def _contested_blocks(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     halves = _sharing_context(firsts.select("place", F.explode("halves").alias("context")))
     wanted = _with_line(texts, halves.withColumnRenamed("context", "wanted"))
     gaps = wanted.select("place", "wanted", F.inline(_halves(F.col("line"))))
-    blocks = _stretches(F.col("context"), F.col("gap"), lambda length: F.ceil(F.sqrt(length + 1)))
-    return _sharing_context(
-        materialize(gaps.where("context = wanted").select("place", F.inline(blocks)))
+    gaps = gaps.where("context = wanted")
+    blocks = _stretches(
+        F.col("context"),
+        F.col("gap"),
+        lambda length: F.least(F.ceil(F.sqrt(length + 1)), F.lit(_MAX_BLOCKS)),
     )
+    while True:
+        gaps = materialize(_sharing_context(materialize(gaps.select("place", F.inline(blocks)))))
+        if gaps.where(F.length("gap") > _MAX_BLOCKS).isEmpty():
+            return gaps
 
 
 def _whole_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """Every distinct line as one ``gap`` with nothing around it."""
     lines = _with_line(texts, firsts.select("place"))
-    return lines.selectExpr("place", "0L AS context", "line AS gap")
+    return materialize(lines.selectExpr("place", "0L AS context", "line AS gap"))
 
 
 def _near_repeats(gaps: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each line that shares a variant with an earlier line and is close to it."""
-    variants = materialize(gaps).selectExpr("*", "0L AS variant", "gap AS rest")
+    variants = gaps.selectExpr("*", "0L AS variant", "gap AS rest")
     for _ in range(max_edits):
         # Choice 2n cuts after n characters, and choice 2n + 1 also deletes the next one.
         choices = variants.selectExpr("*", "explode(sequence(0, 2 * length(rest))) AS choice")

@@ -1,6 +1,6 @@
 """Grouping near-duplicate documents by their SimHash fingerprints (Charikar, 2002)."""
 
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillstar.llm.batches import limit_arrow_batches
+from tillstar.llm.batches import limit_arrow_batches, pieces
 from tillstar.llm.corpus import distinct_documents, document_key, read_corpus_table, utf8
 from tillstar.llm.hamming import BITS, hamming_links
 from tillstar.operators.components import connected_components
@@ -38,8 +38,10 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    runs = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))))
+    words = chain.from_iterable(piece.lower().split() for piece in pieces(text))
+    first = list(islice(words, shingle_words))
+    copies = tee(chain(first, words), len(first))
+    runs = zip(*(islice(copy, start, None) for start, copy in enumerate(copies)))
     hashes = map(xxh64_intdigest, map(b" ".join, runs), repeat(_SEED))
     votes, shingles = np.zeros(BITS, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), ">u8")):

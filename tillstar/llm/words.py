@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tillstar.llm.batches import pieces
+
 # Chinese and Japanese are written without spaces, so each of their characters is a word.
 _UNSPACED = (0x2E80, 0xA000)
 
@@ -46,7 +48,18 @@ def folding_table() -> np.ndarray:
 
 
 def hash_words(texts: Sequence[bytes], folding: np.ndarray) -> Words:
-    """Hash the runs of letters and digits in UTF-8 texts, using the :func:`folding_table`."""
+    """Hash the runs of letters and digits in UTF-8 texts, using the :func:`folding_table`.
+
+    The last text, which alone can be very long in one of ``batches.blocks``, is hashed in pieces.
+    """
+    rest = pieces(texts[-1])
+    words = _hash_together([*texts[:-1], next(rest, b"")], folding)
+    more = (_hash_together([piece], folding).hashes for piece in rest)
+    hashes = np.concatenate([words.hashes, *more])
+    return Words(hashes, np.append(words.bounds[:-1], len(hashes)))
+
+
+def _hash_together(texts: Sequence[bytes], folding: np.ndarray) -> Words:
     decoded = [text.decode(errors="replace") for text in texts]
     codes = np.frombuffer(" ".join(["", *decoded]).encode("utf-32-le"), np.int32)
     codes = codes + folding.take(codes, mode="clip")
