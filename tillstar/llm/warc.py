@@ -22,7 +22,7 @@ from tillstar.llm.batches import limit_arrow_batches
 from tillstar.llm.corpus import read_corpus_table, utf8
 from tillstar.llm.warc_format import CHUNK_SCHEMA, read_chunks, write_record
 from tillstar.operators.joins import lookup
-from tillstar.operators.ordering import running_sum, with_running
+from tillstar.operators.ordering import number_rows, running_sum, with_running
 from tillstar.storage.files import Folder
 from tillstar.storage.workspace import materialize, new_folder
 
@@ -89,7 +89,8 @@ def page_records(
 def chunk_records(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Cut each record's ``payload`` into rows, which stay together and in order."""
     last = f"greatest(length(payload) - 1, 0) div {chunk_bytes}"
-    pieces = f"transform(sequence(0, last), n -> substr(payload, n * {chunk_bytes} + 1, {chunk_bytes}))"
+    piece = f"substr(payload, n * {chunk_bytes} + 1, {chunk_bytes})"
+    pieces = f"transform(sequence(0, last), n -> {piece})"
     fields = records.drop("payload").columns
     return (
         records.selectExpr("*", "bigint(length(payload)) AS payload_bytes", f"int({last}) AS last")
@@ -106,11 +107,12 @@ def write_archives(
     archive_bytes: int = 1 << 30,
     level: int = 1,
 ) -> DataFrame:
-    """Write a chunk table as ``.warc.gz`` files, and return their ``path``, ``records`` and ``bytes``.
+    """Write a chunk table as ``.warc.gz`` files; return their ``path``, ``records`` and ``bytes``.
 
-    A file gets its name only once it is complete, and a task that is run again writes the same
-    names, so a lost executor leaves no partial or doubled archive. Names are new for each call,
-    and files that were in the folder stay. An empty table writes nothing.
+    Every attempt of a task writes hidden drafts of its own. Only once Spark has settled which
+    attempts count do those drafts get their names, so a lost executor or a speculative task leaves
+    no partial or doubled archive. Names are new for each call, and files that were in the folder
+    stay. An empty table writes nothing.
 
     Args:
         folder: A place that all executors reach and that pyarrow can open.
@@ -120,7 +122,7 @@ def write_archives(
         level: How hard to compress, from 1 to 9.
     """
     limit_arrow_batches(chunks.sparkSession)
-    stem = f"{Folder(chunks.sparkSession, folder).path}/{uuid.uuid4().hex}"
+    folder, call = Folder(chunks.sparkSession, folder).path, uuid.uuid4().hex
     if not in_order:
         chunks = chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
 
@@ -129,23 +131,34 @@ def write_archives(
         rows = (row for batch in batches for row in batch.to_pylist())
         # The inner loops draw from `rows` too, so this one sees the first row of each archive.
         for number, first in enumerate(rows):
-            path = f"{stem}-{task.partitionId():05d}-{number:03d}.warc.gz"
-            files, name = _locate(path)
-            parent, _, leaf = name.rpartition("/")
-            draft, records = f"{parent}/.{leaf}.{task.taskAttemptId()}.open", 0
-            files.create_dir(parent)
-            with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as sink:
+            name = f"{call}-{task.partitionId():05d}-{number:03d}.warc.gz"
+            draft, records = f"{folder}/.{name}.{task.taskAttemptId()}.open", 0
+            files, path = _locate(draft)
+            files.create_dir(path.rpartition("/")[0])
+            with files.open_output_stream(path, compression=None, buffer_size=1 << 20) as sink:
                 while first:
                     write_record(sink, first, rows, level)
                     records, size = records + 1, sink.tell()
                     first = next(rows, None) if size < archive_bytes else None
-            files.move(draft, name)
-            yield pa.record_batch({"path": [path], "records": [records], "bytes": [size]})
+            archive = {
+                "path": f"{folder}/{name}", "records": records, "bytes": size, "draft": draft
+            }
+            yield pa.RecordBatch.from_pylist([archive])
 
-    stored = [name for name in CHUNK_SCHEMA.names if name != "running_digest"]
-    return materialize(
-        chunks.select(*stored).mapInArrow(write_in_task, "path string, records long, bytes long")
-    )
+    layout = "path string, records long, bytes long"
+    stored = chunks.select(*(name for name in CHUNK_SCHEMA.names if name != "running_digest"))
+    drafts = materialize(stored.mapInArrow(write_in_task, f"{layout}, draft string"))
+    return materialize(drafts.mapInArrow(_name_drafts, layout))
+
+
+def _name_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for archive in batch.to_pylist():
+            files, path = _locate(archive["path"])
+            # An earlier attempt of this task may have got this far.
+            if not files.get_file_info(path).is_file:
+                files.move(_locate(archive["draft"])[1], path)
+        yield batch.drop_columns("draft")
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,8 +191,8 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
                 raise ValueError(f"Cannot read {path}: {problem}") from problem
             yield pa.RecordBatch.from_pylist(rows, CHUNK_SCHEMA)
 
-    paths = archives.select("path")
-    spread = paths.repartition(max(paths.count(), 1))
+    paths = number_rows(archives.select("path"), ["path"], "task", after=-1)
+    spread = paths.repartitionById(max(paths.count(), 1), F.col("task").cast("int"))
     return spread.mapInArrow(read_in_task, from_arrow_schema(CHUNK_SCHEMA))
 
 
@@ -191,7 +204,13 @@ def describe_captures(chunks: DataFrame) -> DataFrame:
     """
     records = materialize(
         chunks.where("is_last AND record_type IN ('response', 'revisit')").select(
-            "record_id", "record_type", "page_id", "url", "refers_to", "payload_bytes", "running_digest"
+            "record_id",
+            "record_type",
+            "page_id",
+            "url",
+            "refers_to",
+            "payload_bytes",
+            "running_digest",
         )
     )
     responses = records.where("record_type = 'response'")
