@@ -4,12 +4,20 @@ import hashlib
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tests.llm.texts import documents, given_rows, has_clashing_columns, prose, with_clashing_columns
+from tests.llm.texts import (
+    documents,
+    given_rows,
+    has_clashing_columns,
+    prose,
+    with_clashing_columns,
+)
 from tillstar.llm import bpe
+from tillstar.llm.merge_replay import MergeTable, replay_merges
 
 
 def encoding_of(vocabulary: bpe.Vocabulary) -> tiktoken.Encoding:
@@ -33,13 +41,12 @@ def test_replay_is_right_even_if_a_merge_makes_a_pair_of_lower_rank(seed):
     longer = [bytes(letters) for size in (2, 3, 4) for letters in product(b"abc", repeat=size)]
     tokens = [bytes([byte]) for byte in range(256)] + draw.sample(longer, 50)
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    words = ["".join(draw.choices("abc", k=draw.randint(1, 14))) for _ in range(300)]
+    words = ["".join(draw.choices("abc", k=draw.randint(1, 40))) for _ in range(300)]
     expected = encoding_of(bpe.Vocabulary(ranks)).encode_ordinary_batch(words, num_threads=1)
-    assert list(bpe.replay_merges([word.encode() for word in words], ranks)) == expected
+    assert replay_merges(pa.array(words, pa.binary()), MergeTable.of(ranks)).to_pylist() == expected
 
 
-def test_odd_texts_are_encoded_alike_and_decode_to_themselves(spark, vocabulary, monkeypatch):
-    monkeypatch.setattr(bpe, "_KNOWN_WORDS_BYTES", 1000)
+def test_odd_texts_are_encoded_alike_and_decode_to_themselves(spark, vocabulary):
     draw = random.Random(1)
     characters = "ab 's\n\t\r\x00\x0b\x1c\x1f\x85\xa0 ​　﻿é́ß漢字😀٣½Ⅳ1.-"
     texts = [None, "", " ", "<|endoftext|>", "a" * 20_001, prose(1, 400) * 20, "twice", "twice"]
@@ -51,6 +58,7 @@ def test_odd_texts_are_encoded_alike_and_decode_to_themselves(spark, vocabulary,
     assert [row.decoded_sha256 for row in rows] == [sha256(text or "") for text in texts]
     assert all(map(has_clashing_columns, rows))
     assert bpe.with_round_trip(docs.limit(0), vocabulary).collect() == []
+    assert bpe.with_round_trip(docs.where("text IS NULL"), vocabulary).first().token_ids == []
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
@@ -72,5 +80,7 @@ def test_the_query_digests_the_right_ids(spark, medium_tables, vocabulary):
     expected, encoding = [], encoding_of(vocabulary)
     for row in given_rows(medium_tables, "documents"):
         ids = encoding.encode_ordinary(row["text"])
-        expected.append((row["doc_id"], len(ids), sha256(",".join(map(str, ids))), sha256(row["text"])))
+        expected.append(
+            (row["doc_id"], len(ids), sha256(",".join(map(str, ids))), sha256(row["text"]))
+        )
     assert sorted(bpe.tokenize_documents(spark, medium_tables).collect()) == expected

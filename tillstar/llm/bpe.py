@@ -1,20 +1,16 @@
 """Byte-level BPE by replaying a vocabulary's merges over many words at once.
 
-Texts are split into words, and only distinct words are encoded. Their bytes lie end to end, with
-an inverted index from each mergeable pair of tokens to the positions where it occurs. Merges are
-applied in rank order, and each updates the index for its two neighbours only.
-
-Every task replays the merges over the words of its own part of the corpus. That repeats some work
-on common words, but spares a shuffle of every word's every occurrence.
+Texts are split into words, and the merges are replayed over the distinct ones (see
+``merge_replay``). Every task does so for its own part of the corpus, a block at a time. That
+repeats some work on common words, but spares a shuffle of every word's every occurrence.
 """
 
 import base64
 import os
-from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from heapq import heappop, heappush
-from itertools import accumulate, chain, pairwise
+from functools import cached_property
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -27,17 +23,15 @@ from pyspark.sql import functions as F
 from tillstar.errors import JobError
 from tillstar.llm.batches import blocks, limit_arrow_batches
 from tillstar.llm.corpus import read_corpus_table, utf8
+from tillstar.llm.merge_replay import MergeTable, replay_merges
 
 DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # How the public byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task forgets the words that it has encoded when they take about this much memory.
-_KNOWN_WORDS_BYTES = 48 << 20
-_BYTES_PER_KNOWN_WORD = 150
-
-_NO_MERGE = -1
+_BLOCK_BYTES = 6 << 20
+_WORDS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -51,6 +45,11 @@ class Vocabulary:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
 
+    @cached_property
+    def table(self) -> MergeTable:
+        """The form in which tasks get the vocabulary."""
+        return MergeTable.of(self.ranks)
+
 
 def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
     """Read a local file of ``base64-token rank`` lines, by default from ``$TOKENIZER_DIR``."""
@@ -62,84 +61,23 @@ def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vo
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
 
-def replay_merges(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> Iterator[list[int]]:
-    """The token ids of each word. A word that is itself a token needs no merging."""
-    composite = [word for word in words if word not in ranks]
-    data = b"".join(composite)
-    bounds = list(accumulate(map(len, composite), initial=0))
-    starts_word = bytearray(len(data) + 1)
-    for bound in bounds:
-        starts_word[bound] = True
-    # Tokens form a linked list, in which each is known by the position of its first byte.
-    after, before = array("i", range(1, len(data) + 2)), array("i", range(-1, len(data)))
-    merge_at = array("i", [_NO_MERGE]) * len(data)
-    # A pair is known by the rank of the token that it merges into.
-    positions_of: dict[int, list[int]] = {}
-    pending: list[int] = []
-
-    def index_pair(left: int) -> None:
-        right = after[left]
-        rank = _NO_MERGE if starts_word[right] else ranks.get(data[left : after[right]], _NO_MERGE)
-        merge_at[left] = rank
-        if rank in positions_of:
-            heappush(positions_of[rank], left)
-        elif rank != _NO_MERGE:
-            positions_of[rank] = [left]
-            heappush(pending, rank)
-
-    for position in range(len(data)):
-        index_pair(position)
-    while pending:
-        # A merge can create a pair of lower rank, so the lowest is looked up anew each time.
-        rank = pending[0]
-        left = heappop(positions_of[rank])
-        if not positions_of[rank]:
-            del positions_of[heappop(pending)]
-        if merge_at[left] == rank:
-            right = after[left]
-            merge_at[right] = _NO_MERGE
-            after[left] = after[right]
-            before[after[left]] = left
-            index_pair(left)
-            if not starts_word[left]:
-                index_pair(before[left])
-
-    spans = pairwise(bounds)
-    for word in words:
-        if word in ranks:
-            yield [ranks[word]]
-            continue
-        (position, end), ids = next(spans), []
-        while position < end:
-            ids.append(ranks[data[position : after[position]]])
-            position = after[position]
-        yield ids
-
-
-class _Encoder:
-    """Encodes block after block of texts, replaying merges only over words that are new to it."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._ranks = vocabulary.ranks
-        self._split = regex.compile(vocabulary.pattern).findall
-        self._packed_ids: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
-        documents = [self._split(text.decode(errors="replace")) for text in texts]
-        self._learn(set(chain.from_iterable(documents)))
-        packed = [b"".join(map(self._packed_ids.__getitem__, words)) for words in documents]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-
-    def _learn(self, words: set[str]) -> None:
-        if self._known_bytes > _KNOWN_WORDS_BYTES:
-            self._packed_ids, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._packed_ids]
-        for word, ids in zip(new, replay_merges([word.encode() for word in new], self._ranks)):
-            self._packed_ids[word] = packed = array("i", ids).tobytes()
-            self._known_bytes += _BYTES_PER_KNOWN_WORD + len(word) + len(packed)
+def _encode_block(texts: Sequence[bytes], pattern: str, table: MergeTable) -> pa.ListArray:
+    documents = [_words(text.decode(errors="replace"), pattern) for text in texts]
+    words = pa.concat_arrays(documents).dictionary_encode()
+    encoded = replay_merges(words.dictionary, table).take(words.indices)
+    offsets = encoded.offsets.take(np.cumsum([0, *map(len, documents)]))
+    return pa.ListArray.from_arrays(offsets, encoded.values)
+
+
+def _words(text: str, pattern: str) -> pa.BinaryArray:
+    splitter = regex.compile(pattern)
+    if len(text) <= _WORDS_AT_ONCE:
+        return pa.array(splitter.findall(text, concurrent=False), pa.binary())
+    # As Python objects, the words of a long text would take many times its size.
+    words, parts = (match[0] for match in splitter.finditer(text)), [pa.array([], pa.binary())]
+    while some := list(islice(words, _WORDS_AT_ONCE)):
+        parts.append(pa.array(some, pa.binary()))
+    return pa.concat_arrays(parts)
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -149,22 +87,20 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Of equal merges in a word the leftmost comes first. No rows are shuffled, dropped or merged.
     """
     limit_arrow_batches(docs.sparkSession)
+    pattern, table = vocabulary.pattern, vocabulary.table
 
     @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(vocabulary)
-        for texts in batches:
-            yield pa.concat_arrays([encoder.encode(block) for _, block in blocks(texts)])
+    def encode(texts: pa.Array) -> pa.Array:
+        parts = blocks(texts, _BLOCK_BYTES)
+        return pa.concat_arrays([_encode_block(block, pattern, table) for _, block in parts])
 
-    return docs.withColumn("token_ids", encode(utf8()))
+    # Unless it is marked so, Spark encodes a second time for a Python function that reads the ids.
+    return docs.withColumn("token_ids", encode.asNondeterministic()(utf8()))
 
 
 def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that ids stand for. They are null if the list or one of its ids is null or unknown."""
-    spellings: list[bytes | None] = [None] * (max(vocabulary.ranks.values()) + 1)
-    for token, rank in vocabulary.ranks.items():
-        spellings[rank] = token
-    table = pa.array(spellings, pa.binary())
+    """The bytes that ids stand for; null if the list or one of its ids is null or unknown."""
+    table = vocabulary.table.tokens
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
