@@ -4,6 +4,9 @@ import json
 import re
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -111,13 +114,13 @@ def test_a_small_batch_validates_only_the_members_that_it_uses(
 
 
 def test_a_long_stream_keeps_its_own_folders_few(spark, target):
-    most = 0
+    job, most = replace(CUSTOMER_PROFILES, retention=timedelta(0)), 0
     for batch_id in range(30):
         rows = [
             {"id": batch_id, "invoice_no": str(batch_id // 2), "customer_id": str(7 + batch_id % 2)}
         ]
-        CUSTOMER_PROFILES.apply(samples.frame(spark, "oltp_transactions", rows), batch_id, target)
+        job.apply(samples.frame(spark, "oltp_transactions", rows), batch_id, target)
         store = Store(spark, target)
-        most = max(most, *(len(store.folders(table)) for table in CUSTOMER_PROFILES.tables))
-    assert most <= 12
+        most = max(most, *(len(store.folders(table)) for table in job.tables))
+    assert most <= 12 and len(list(Path(target, PROFILES.name).iterdir())) < 20
     assert rows_of(store.read(PROFILES), "customer_id", "frequency") == [("7", 15), ("8", 15)]

@@ -89,6 +89,14 @@ def test_a_lookup_opens_only_the_periods_of_its_keys(spark, target):
     assert not any("201102" in path for path in found.inputFiles())
 
 
+def test_the_latest_commit_is_found_after_any_number_of_them(spark, target):
+    for number in range(10):
+        store = Store(spark, target)
+        assert store.version == store.state.get("commits", 0) == number
+        store.state["commits"] = number + 1
+        store.commit()
+
+
 def test_a_second_writer_is_refused(spark, target):
     first, second = Store(spark, target), Store(spark, target)
     first.state["writer"], second.state["writer"] = 1, 2

@@ -28,7 +28,7 @@ from tillstar.registry import named_queries
 from tillstar.session import build_session
 from tillstar.sources import operational, workbooks
 from tillstar.storage.jdbc import Database
-from tillstar.storage.retention import expired_folders
+from tillstar.storage.retention import DEFAULT_RETENTION, expired_folders
 from tillstar.storage.store import Store
 from tillstar.streaming.country_revenue import COUNTRY_REVENUE
 from tillstar.streaming.customer_profiles import CUSTOMER_PROFILES
@@ -296,6 +296,6 @@ def _parser() -> argparse.ArgumentParser:
     add(_deploy, "--connection")
     add(_compact, "--warehouse")
     expired = add(_expired, "--target", has_result=False)
-    expired.add_argument("--days", type=float, default=maintenance.DEFAULT_RETENTION.days)
+    expired.add_argument("--days", type=float, default=DEFAULT_RETENTION.days)
     add(_show, "--target").add_argument("table", nargs="?")
     return parser

@@ -11,14 +11,12 @@ from tillstar.errors import IntegrityError
 from tillstar.plans.incremental_load import load_transaction_history
 from tillstar.registry import query
 from tillstar.session import concurrently
-from tillstar.storage.retention import reclaim_space
+from tillstar.storage.retention import DEFAULT_RETENTION, reclaim_space
 from tillstar.storage.store import Store, Table, ddl
 from tillstar.storage.workspace import new_folder
 from tillstar.warehouse.schema import FACT_SALES, REJECTED_ROWS, STAR_TABLES
 from tillstar.warehouse.star import open_warehouse
 
-DEFAULT_RETENTION = timedelta(days=7)
-
 # Files that are this large on average are not worth merging.
 _FULL_FILE_BYTES = 32 << 20
 

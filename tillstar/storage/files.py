@@ -16,6 +16,10 @@ class Folder:
         self._fs = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(self._to_path(path)).toString()
 
+    def exists(self, name: str) -> bool:
+        """Whether there is such an entry."""
+        return self._fs.exists(self._child(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names of the entries in a subfolder; none if it does not exist."""
         path = self._child(subfolder)
@@ -25,7 +29,7 @@ class Folder:
 
     def data_file_sizes(self, subfolder: str) -> list[int]:
         """The size in bytes of each Parquet file at any depth below a subfolder."""
-        if not self._fs.exists(self._child(subfolder)):
+        if not self.exists(subfolder):
             return []
         sizes = []
         for status in self._fs.listStatus(self._child(subfolder)):

@@ -1,25 +1,28 @@
 """Finding the folders of a store that have gone out of use, and reclaiming their space."""
 
-import json
 import logging
 import time
 from datetime import timedelta
 
-from tillstar.storage.store import COMMITS, STAGING, Store
+from tillstar.storage.store import STAGING, Store
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_RETENTION = timedelta(days=7)
+
 
 def expired_folders(store: Store, retention: timedelta) -> list[str]:
     """The data folders that no commit has listed, and nothing has written to, for ``retention``.
 
-    The period must outlast the longest reader and the longest uncommitted write. Paths are
-    relative to the store's root.
+    The period must outlast the longest reader and the longest uncommitted write, and a catalog
+    that lists the folders must be published again within it. Paths are relative to the store.
     """
+    # The handle may be older than the latest commit, whose folders must be protected above all.
+    store = Store(store.spark, store.root)
     horizon = time.time() - retention.total_seconds()
     protected = set()
-    for name in reversed([name for name in store.files.names(COMMITS) if name.endswith(".json")]):
-        commit = json.loads(store.files.read_text(f"{COMMITS}/{name}"))
+    for version in range(store.version, 0, -1):
+        commit = store.commit_record(version)
         protected |= {
             f"{table}/{f}" for table, folders in commit["folders"].items() for f in folders
         }

@@ -17,6 +17,7 @@ import logging
 import re
 import time
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -36,9 +37,9 @@ logger = logging.getLogger(__name__)
 
 Revision = Callable[[DataFrame], DataFrame]
 
-COMMITS = "_commits"
 STAGING = "_staging"
 
+_COMMIT_FILE = "_commits/{:08d}.json"
 _UPSERT_NO = "upsert_no"
 
 
@@ -130,9 +131,8 @@ class Store:
         self.spark = spark
         self.files = Folder(spark, root)
         self.root = self.files.path
-        commits = [name for name in self.files.names(COMMITS) if name.endswith(".json")]
-        latest = json.loads(self.files.read_text(f"{COMMITS}/{commits[-1]}")) if commits else {}
-        self.version: int = latest.get("version", 0)
+        self.version = self._latest_version()
+        latest = self.commit_record(self.version) if self.version else {}
         self.state: dict[str, Any] = latest.get("state", {})
         self.writes: list[TableWrite] = []
         self._folders: dict[str, list[str]] = latest.get("folders", {})
@@ -262,9 +262,24 @@ class Store:
             "writes": [asdict(write) for write in self.writes],
             "folders": self._folders,
         }
-        self.files.create_text(f"{COMMITS}/{version:08d}.json", json.dumps(record, indent=1))
+        self.files.create_text(_COMMIT_FILE.format(version), json.dumps(record, indent=1))
         self.version, self._committed = version, content
 
+    def commit_record(self, version: int) -> dict[str, Any]:
+        """What one commit wrote down."""
+        return json.loads(self.files.read_text(_COMMIT_FILE.format(version)))
+
+    def _latest_version(self) -> int:
+        """Found by bisection, since a stream leaves too many commits to list for every batch."""
+
+        def is_free(version: int) -> bool:
+            return not self.files.exists(_COMMIT_FILE.format(version))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_free)
+
     def _content(self) -> str:
         return json.dumps([self._folders, self.state], sort_keys=True)
 
@@ -298,9 +313,9 @@ class Store:
         return self._join_deletions(table, stored, "left_anti") if has_deletions else stored
 
     def _join_deletions(self, table: Table, stored: DataFrame, how: str) -> DataFrame:
-        # `delete` has measured them.
         deleted = self.read(table.deletions).withColumnRenamed("deleted_from", "write_id")
-        return stored.join(F.broadcast(deleted), deleted.columns, how)
+        hinted = F.broadcast(deleted) if fits_broadcast(deleted) else deleted.hint("merge")
+        return stored.join(hinted, deleted.columns, how)
 
     def _scan_files(self, table: Table, folders: Sequence[str]) -> DataFrame:
         columns = {**table.file_columns, **table.partition_columns}

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.errors import JobError
 from tillstar.sources.batches import split_evenly
 from tillstar.sources.tables import LAYOUTS, read_table
+from tillstar.storage.retention import DEFAULT_RETENTION, reclaim_space
 from tillstar.storage.store import Store, Table, ddl
 from tillstar.storage.workspace import new_folder
 
@@ -16,6 +18,7 @@ from tillstar.storage.workspace import new_folder
 _ARRIVAL = {"oltp_transactions": "ingested_at", "marketplace_lines": "received_at"}
 
 _REPLAY_DELIVERIES = 3
+_BATCHES_PER_CLEANUP = 25
 
 
 @dataclass(frozen=True)
@@ -26,12 +29,14 @@ class StreamJob:
         feed: The input table whose layout the arriving files have.
         stage: Applies a micro-batch to a store, which is then committed.
         tables: The tables that it writes, which are compacted as they go.
+        retention: How long a running stream keeps the folders that it has merged away.
     """
 
     name: str
     feed: str
     stage: Callable[[Store, DataFrame], None]
     tables: Sequence[Table]
+    retention: timedelta = DEFAULT_RETENTION
 
     def start(
         self,
@@ -73,6 +78,8 @@ class StreamJob:
                 store.compact(table)
             self.stage(store, rows)
             store.commit()
+            if (batch_id + 1) % _BATCHES_PER_CLEANUP == 0:
+                reclaim_space(store, self.retention)
 
     def replay(self, spark: SparkSession, data_dir: str) -> Store:
         """Play the feed's table through the job into a new store, as a scheduled job would see it.
