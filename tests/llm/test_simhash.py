@@ -66,6 +66,25 @@ def test_fingerprints_with_only_crowded_buckets_look_up_their_neighbours_directl
     assert links.count() == 63 * 62
 
 
+def test_a_crowded_bucket_stays_out_of_the_join_and_loses_no_link(spark, monkeypatch):
+    draw = random.Random(4)
+    # Like pages of one template, these agree in half their bits. Some have a neighbour outside.
+    crowd = [draw.getrandbits(31) << 32 for _ in range(1500)]
+    values = {*crowd, *(value ^ 1 << draw.randrange(63) for value in crowd[:300])}
+    indexes, prune = [], hamming._without_cells
+
+    def recording(*arguments):
+        indexes.append(prune(*arguments))
+        return indexes[-1]
+
+    monkeypatch.setattr(hamming, "group_bits", lambda *_: [2**32 - 1, 2**64 - 2**32])
+    monkeypatch.setattr(hamming, "_without_cells", recording)
+    links = hamming.hamming_links(table(spark, zip(values), fingerprint="int64"), 1)
+    flipped = ((low, low ^ 1 << bit) for low in values for bit in range(63))
+    assert sorted(links.collect()) == sorted((a, b) for a, b in flipped if a < b and b in values)
+    assert indexes[0].groupBy("part", "key").count().where("count > 100").isEmpty()
+
+
 def test_thresholds_are_the_cheapest_that_the_pigeonhole_principle_allows():
     costs = np.random.default_rng(3).exponential(size=(3, 3, 1 << 16)).cumsum(axis=1)
     planner = hamming.ProbePlanner(2, [0xF, 0xF0, 0xF00], costs, np.inf)

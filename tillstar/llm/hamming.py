@@ -97,13 +97,17 @@ def hamming_links(fingerprints: DataFrame, distance: int, probe_cost: float = 10
     index = values.select(
         F.col("fingerprint").alias("high"), F.posexplode(keys).alias("part", "key")
     )
+    sizes = _largest_buckets(index, len(masks))
     planner = ProbePlanner(
         distance,
         masks,
-        _probe_costs(_largest_buckets(index, len(masks)), masks, distance, probe_cost),
+        _probe_costs(sizes, masks, distance, probe_cost),
         (probe_cost + 1) * _ball_size(BITS, distance),
     )
     probes = values.mapInArrow(planner.probes, "low long, part int, key long")
+    # A bucket that alone costs more than the whole neighbourhood is never probed. Leaving it out
+    # loses no pair, and bounds the rows that any key of the join can have.
+    index = _without_cells(index, np.argwhere(sizes > planner.whole_cost))
     index = index.union(values.select("fingerprint", F.lit(_WHOLE), "fingerprint"))
     return (
         probes.join(index, ["part", "key"])
@@ -181,6 +185,15 @@ def _largest_buckets(index: DataFrame, partitions: int) -> np.ndarray:
     return sizes
 
 
+def _without_cells(index: DataFrame, cells: np.ndarray) -> DataFrame:
+    """The index without the buckets in some ``(part, cell)``, of which there is a fixed number."""
+    if not len(cells):
+        return index
+    listed = index.sparkSession.createDataFrame(pa.table([*cells.T], ["part", "cell"]))
+    in_cells = index.withColumn("cell", F.expr(_CELL_SQL))
+    return in_cells.join(F.broadcast(listed), ["part", "cell"], "anti").select(*index.columns)
+
+
 def _probe_costs(
     sizes: np.ndarray, masks: list[int], distance: int, probe_cost: float
 ) -> np.ndarray:
