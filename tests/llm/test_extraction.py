@@ -3,10 +3,18 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 
-from tests.llm.texts import given_rows, has_clashing_columns, pages, sentence, with_clashing_columns
+from tests.llm.texts import (
+    given_rows,
+    has_clashing_columns,
+    pages,
+    sentence,
+    table,
+    with_clashing_columns,
+)
 from tillstar.llm import extraction
 from tillstar.llm.markup import LINK_WORDS, WORDS, tokenize
 
@@ -47,6 +55,21 @@ def test_only_the_article_is_kept_in_any_layout(page):
     assert extract(page) == f"{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "listing",
+    [
+        "<table>" + "<tr><td>Tea</td><td>12</td></tr>" * 20 + "</table>",
+        "<ol>" + "<li>Tea<li>12" * 20 + "</ol>",
+        "<dl>" + "<dt>Tea</dt><dd>12</dd>" * 20 + "</dl>",
+    ],
+    ids=["table", "list", "definitions"],
+)
+def test_short_items_do_not_cut_an_article_but_menus_do(listing):
+    archive = "<ul>" + "<li><a href='/may'>May</a> (12)</li>" * 20 + "</ul>"
+    page = f"{archive}<p>{FIRST}</p>{listing}<p>{SECOND}</p>{LINKS}<p>All rights reserved</p>"
+    assert extract(page).split("\n") == [FIRST, *["Tea", "12"] * 20, SECOND]
+
+
 def test_references_and_white_space():
     page = "<h1> A  title </h1><p><a>Fish</a> &amp;\n ch<b>ip</b>s &lt;b&gt; &#233; 1 < 2</p>"
     assert extract(page) == "A title\nFish & chips <b> é 1 < 2"
@@ -67,6 +90,25 @@ def test_learned_weights_keep_their_signs_and_follow_the_labels(spark):
     assert extraction.main_text(unlabelled, extraction.PRIOR_WEIGHTS) == f"Menu\n{FIRST}\n{SECOND}"
 
 
+def test_known_texts_label_pages_that_mark_nothing(spark):
+    page = f"<h2>Menu</h2>{BODY}<ul><li>One<li>Two</ul>"
+    article = f"{FIRST}\n{SECOND}\nOne\nTwo"
+    rows = [*[(page, article)] * 500, (page, None), (page, "Not on the page"), (None, article)]
+    labelled = table(spark, rows, html="string", truth="string")
+    weights = extraction.fit_token_weights(labelled, known_text="truth")
+    assert extract(page) != article
+    assert extraction.main_text(tokenize(page), weights) == article
+
+
+def test_weights_settle_as_the_corpus_grows():
+    per_page = {(WORDS, True): 400, (LINK_WORDS, True): 9, (LINK_WORDS, False): 3, ("div", False): 6}
+    small, large = (
+        extraction._weights(Counter({kind: count * size for kind, count in per_page.items()}))
+        for size in (10**4, 10**10)
+    )
+    assert small == pytest.approx(large, abs=0.01)
+
+
 def test_odd_rows_and_empty_tables(spark):
     htmls = [None, "", f"<nav>{NOISE}</nav>", "plain", "plain", BODY * 5000]
     given = with_clashing_columns(pages(spark, [(n, None, page) for n, page in enumerate(htmls)]))

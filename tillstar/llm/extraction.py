@@ -1,8 +1,8 @@
 """Finding a page's article as its maximum-scoring run of tokens (Pasternack and Roth, 2009).
 
-Words score positive and tags negative. The weights are learned from labelled pages, which cost
-nothing: a page that wraps its article in ``article`` or ``main`` has labelled itself. They then
-apply to every page, with such markup or without.
+Words score positive and tags negative. The weights are learned from labelled pages: those whose
+main text is known, or else those that label themselves by wrapping it in ``article`` or ``main``.
+They then apply to every page, with such markup or without.
 """
 
 import math
@@ -20,7 +20,9 @@ from tillstar.llm.markup import (
     BLOCK_TAGS,
     FURNITURE,
     INLINE_TAGS,
+    ITEM_TAGS,
     LINK_WORDS,
+    MENU_ITEM,
     OTHER_TAG,
     WORDS,
     Token,
@@ -32,8 +34,10 @@ Weights = Mapping[str, float]
 # What each kind of token is worth, in words, until labelled pages say otherwise.
 PRIOR_WEIGHTS: Weights = {
     **dict.fromkeys(BLOCK_TAGS, -2.0),
-    **dict.fromkeys([*INLINE_TAGS, "p", "br", "h1", "h2", "h3", "h4", "pre", "blockquote"], -0.2),
+    **dict.fromkeys(INLINE_TAGS | ITEM_TAGS, -0.2),
+    **dict.fromkeys("blockquote br h1 h2 h3 h4 h5 h6 p pre".split(), -0.2),
     OTHER_TAG: -1.0,
+    MENU_ITEM: -2.0,
     FURNITURE: -2.0,
     WORDS: 1.0,
     LINK_WORDS: 0.1,
@@ -43,19 +47,30 @@ PRIOR_WEIGHTS: Weights = {
 _PRIOR_TOKENS = 10
 _LEAST_WEIGHT = 0.05
 
+# The share of labels that is taken to be wrong. Without it, a tag that is never seen inside an
+# article would cost more and more as the corpus grows.
+_LABEL_NOISE = 0.01
 
-def fit_token_weights(pages: DataFrame) -> Weights:
-    """Weights from all pages that mark their article, by each kind's odds of being inside it.
 
-    Tasks send one count per kind of token, of which there is a fixed number.
+def fit_token_weights(pages: DataFrame, known_text: str | None = None) -> Weights:
+    """Weights from all labelled pages, by each kind of token's odds of being in the article.
+
+    Tasks send one count per kind of token, of which there is a fixed number. Without any labelled
+    page the result is :data:`PRIOR_WEIGHTS`.
+
+    Args:
+        known_text: A column with the true main text, one block per line. Pages where it is null
+            or not to be found are unlabelled. By default the pages' own markup labels them.
     """
     limit_arrow_batches(pages.sparkSession)
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for page in batch[0]:
+            for page, *article in zip(*batch.columns):
                 tokens = _tokens(page)
+                if article:
+                    tokens = _marked_by(_decoded(*article), tokens)
                 if any(token.marked for token in tokens):
                     for token in tokens:
                         counts[token.kind, token.marked] += token.count
@@ -63,15 +78,27 @@ def fit_token_weights(pages: DataFrame) -> Weights:
             kinds, marks = zip(*counts)
             yield pa.record_batch({"kind": kinds, "marked": marks, "count": [*counts.values()]})
 
-    partial = (
-        pages.where(F.col("html").rlike("(?i)<(article|main)"))
-        .select(utf8("html"))
-        .mapInArrow(count_in_task, "kind string, marked boolean, count long")
-    )
+    if known_text is None:
+        labelled = pages.where(F.col("html").rlike("(?i)<(article|main)")).select(utf8("html"))
+    else:
+        labelled = pages.where(F.isnotnull(known_text)).select(utf8("html"), utf8(known_text))
+    partial = labelled.mapInArrow(count_in_task, "kind string, marked boolean, count long")
     totals = partial.groupBy("kind", "marked").sum("count").collect()
     return _weights(Counter({(kind, marked): count for kind, marked, count in totals}))
 
 
+def _marked_by(article: str, tokens: list[Token]) -> list[Token]:
+    """The tokens, marked over the run of blocks that agrees best with an article's lines."""
+    lines = {" ".join(line.split()) for line in article.split("\n")}
+    agreement = [
+        len(token.text.split()) * (1 if line in lines else -1)
+        for line, block in _blocks(tokens)
+        for token in block
+    ]
+    start, end = best_run(agreement)
+    return [token._replace(marked=start <= at < end) for at, token in enumerate(tokens)]
+
+
 def _weights(counts: Counter) -> Weights:
     """Log odds of being inside an article relative to those of plain words, which weigh 1.
 
@@ -79,7 +106,9 @@ def _weights(counts: Counter) -> Weights:
     """
 
     def log_odds(kind: str) -> float:
-        return math.log((counts[kind, True] + 1) / (counts[kind, False] + 1))
+        inside, outside = counts[kind, True], counts[kind, False]
+        doubt = 1 + _LABEL_NOISE * (inside + outside)
+        return math.log((inside + doubt) / (outside + doubt))
 
     weights = {}
     for kind, prior in PRIOR_WEIGHTS.items():
@@ -111,9 +140,14 @@ def main_text(tokens: Sequence[Token], weights: Weights) -> str:
         start -= 1
     while end < len(tokens) and not tokens[end].ends_block:
         end += 1
-    runs = groupby(tokens[start:end], key=lambda token: token.ends_block)
-    lines = (" ".join("".join(token.text for token in run).split()) for _, run in runs)
-    return "\n".join(filter(None, lines))
+    return "\n".join(line for line, _ in _blocks(tokens[start:end]) if line)
+
+
+def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[str, list[Token]]]:
+    """The text and tokens of each block, and of each run of tags between blocks."""
+    for _, run in groupby(tokens, key=lambda token: token.ends_block):
+        block = list(run)
+        yield " ".join("".join(token.text for token in block).split()), block
 
 
 def extract_main_text(pages: DataFrame, weights: Weights = PRIOR_WEIGHTS) -> DataFrame:
@@ -132,7 +166,11 @@ def extract_main_text(pages: DataFrame, weights: Weights = PRIOR_WEIGHTS) -> Dat
 
 
 def _tokens(page: pa.BinaryScalar) -> list[Token]:
-    return tokenize(page.as_py().decode("utf-8-sig", errors="replace"))
+    return tokenize(_decoded(page))
+
+
+def _decoded(text: pa.BinaryScalar) -> str:
+    return text.as_py().decode("utf-8-sig", errors="replace")
 
 
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 WORDS = "#words"
 LINK_WORDS = "#link"
 FURNITURE = "#furniture"
+MENU_ITEM = "#menu-item"
 OTHER_TAG = "#tag"
 
 # HTML's elements, by how they affect the text.
@@ -21,6 +22,7 @@ INLINE_TAGS = frozenset(
     "a abbr b bdi big cite code del dfn em font i img ins kbd mark q s samp small span strong sub "
     "sup time tt u var wbr".split()
 )
+ITEM_TAGS = frozenset("caption dd dt figcaption li tbody td tfoot th thead tr".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
 _FURNITURE_TAGS = frozenset(
@@ -128,9 +130,25 @@ def tokenize(page: str) -> list[Token]:
             scopes.append(scope)
             open_tags[tag] += 1
     add_words(page[position:])
+    _mark_menu_items(tokens)
     return tokens
 
 
+def _mark_menu_items(tokens: list[Token]) -> None:
+    """Tell the tags of items and cells that are mostly links from those of lists and tables."""
+    start, plain, linked = 0, 0, 0
+    for end, token in enumerate(tokens):
+        if token.kind == WORDS:
+            plain += token.count
+        elif token.kind == LINK_WORDS:
+            linked += token.count
+        elif token.ends_block:
+            for edge in (start, end) if linked >= max(plain, 1) else ():
+                if tokens[edge].kind in ITEM_TAGS:
+                    tokens[edge] = tokens[edge]._replace(kind=MENU_ITEM)
+            start, plain, linked = end, 0, 0
+
+
 def _enter(outer: _Scope, tag: str, attributes: str) -> _Scope:
     names, hidden = _describe(attributes) if attributes and tag != "body" else (frozenset(), False)
     linked = outer.linked or tag == "a"
