@@ -94,6 +94,35 @@ def test_an_item_that_floods_the_corpus_is_still_found(strained):
     assert all(map(has_clashing_columns, rows))
 
 
+def test_edited_and_partial_copies_are_found_however_often_they_repeat(spark):
+    edited = ["other" if at % 4 == 3 else word for at, word in enumerate(ITEM)]
+    copies = [" ".join(edited), " ".join(LONG_ITEM[200:220])]
+    rows = [(n, f"{prose(10 + n, 1)} {copies[n % 2]} {prose(500 + n, 1)}") for n in range(200)]
+    flags = decontamination.flag_contaminated(documents(spark, rows), benchmark(spark))
+    assert sorted(flags.select("doc_id", "item_id").collect()) == [(n, n % 2) for n in range(200)]
+
+
+def test_a_stock_opening_does_not_pair_all_passages_with_all_items(spark, monkeypatch):
+    rows = [(n, f"Which of the following is {' '.join(words(n, 30))}") for n in range(60)]
+    pair_counts, aligned = [], decontamination._aligned
+
+    def counting(pairs, criteria):
+        pair_counts.append(pairs.count())
+        return aligned(pairs, criteria)
+
+    monkeypatch.setattr(decontamination, "_aligned", counting)
+    found = decontamination.find_benchmark_copies(
+        documents(spark, rows),
+        table(spark, rows, item_id="int64", text="string"),
+        # As in a very large corpus, sixty occurrences are too few to make a seed common.
+        decontamination.Criteria(common_rate=0.05),
+    )
+    assert sorted(found.select("document.doc_id", "item_id").collect()) == [
+        (n, n) for n in range(60)
+    ]
+    assert pair_counts[0] < 3 * len(rows)
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flags = decontamination.flag_contaminated(
         documents(spark, [(1, prose(1))]), benchmark(spark).limit(0)

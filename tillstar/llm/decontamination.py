@@ -27,6 +27,9 @@ _MAX_CELL_BITS = 25
 _PROBES = 3
 _SHEET_BITS = 12
 
+# So few occurrences, or different contexts, make a seed rare in a corpus of any size.
+_FEW = 10
+
 
 @dataclass(frozen=True)
 class Criteria:
@@ -43,7 +46,10 @@ class Criteria:
         sure_words: An alignment worth so many words is a copy however long the item is.
         common_rate: A seed is common if it makes up more than this share of the corpus's runs
             of words, and also is far more frequent than its item's median seed. So an item that
-            is itself copied very often keeps its seeds.
+            is itself copied very often keeps its seeds. Items that have a seed in common divide
+            the share between them, or a question's stock opening would pair every passage that
+            holds it with every item that does. A seed of an item's own that is only ever found
+            between the same few words is never common: it is one passage, copied many times.
     """
 
     seed_words: int = 3
@@ -148,30 +154,50 @@ def _rare_seeds(seeds: DataFrame, texts: DataFrame, criteria: Criteria) -> DataF
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, block in blocks(batch["text"]):
-                _, grams = hash_words(block, folding).ngrams(criteria.seed_words)
-                found = grams[_item_lengths(seed_filter.value, grams)[0]]
-                found, counts = np.unique(found, return_counts=True)
-                # The null seed counts all runs of words.
-                yield pa.record_batch(
-                    {
-                        "seed": pa.array([*found.tolist(), None], pa.int64()),
-                        "count": np.append(counts, len(grams)),
-                    }
-                )
-
-    partial = texts.select("text").mapInArrow(count_in_task, "seed long, count long")
-    counts = materialize(partial.groupBy("seed").agg(F.sum("count").alias("count")))
+                words = hash_words(block, folding)
+                yield _count_seeds(words, seed_filter.value, criteria.seed_words)
+
+    partial = texts.select("text").mapInArrow(count_in_task, "seed long, count long, contexts long")
+    counts = materialize(
+        partial.groupBy("seed").agg(
+            F.sum("count").alias("count"), F.bit_count(F.bit_or("contexts")).alias("contexts")
+        )
+    )
     total = counts.where("seed IS NULL").agg(F.sum("count")).first()[0] or 0
-    median = F.median("count").over(Window.partitionBy("item"))
+    holders = seeds.groupBy("seed").agg(F.count("*").alias("holders"))
+    usage = materialize(holders.join(counts, "seed", "left").fillna(0, ["count", "contexts"]))
+    in_item = Window.partitionBy("item")
+    allowance = criteria.common_rate * total / F.col("holders")
+    infrequent = F.col("count") <= F.greatest(4 * F.median("count").over(in_item) + _FEW, allowance)
+    own = F.col("holders") <= F.median("holders").over(in_item)
     return (
-        seeds.join(counts, "seed", "left")
-        .fillna(0, "count")
-        .withColumn("limit", F.greatest(4 * median + 10, F.lit(criteria.common_rate * total)))
-        .where("count <= limit")
+        lookup(seeds, usage, ["seed"], spread=["item"])
+        .withColumn("rare", infrequent | own & (F.col("contexts") <= _FEW))
+        .where("rare")
         .select(*seeds.columns)
     )
 
 
+def _count_seeds(words: Words, seed_filter: np.ndarray, seed_words: int) -> pa.RecordBatch:
+    """Each seed's ``count``, and its ``contexts`` as a set of 64 bits, one drawn for each.
+
+    The null seed counts all runs of words.
+    """
+    positions, grams = words.ngrams(seed_words)
+    hits, _ = _item_lengths(seed_filter, grams)
+    found, numbers, counts = np.unique(grams[hits], return_inverse=True, return_counts=True)
+    drawn = words.contexts(positions[hits], seed_words) >> np.uint64(58)
+    contexts = np.zeros(len(found) + 1, np.uint64)
+    np.bitwise_or.at(contexts, numbers, np.uint64(1) << drawn)
+    return pa.record_batch(
+        {
+            "seed": pa.array([*found.tolist(), None], pa.int64()),
+            "count": np.append(counts, len(grams)),
+            "contexts": contexts.view(np.int64),
+        }
+    )
+
+
 def _passages(texts: DataFrame, seed_filter: Broadcast, criteria: Criteria) -> DataFrame:
     """Numbered stretches of documents that reach far enough around seeds to hold their items."""
     folding = folding_table()

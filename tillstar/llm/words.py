@@ -34,6 +34,14 @@ class Words(NamedTuple):
         positions = np.flatnonzero(np.arange(count) + size <= text_ends)
         return positions, grams[positions].view(np.int64)
 
+    def contexts(self, positions: np.ndarray, size: int) -> np.ndarray:
+        """For each of the runs at ``positions``, a hash of the words on either side in its text."""
+        texts = np.searchsorted(self.bounds, positions, side="right") - 1
+        hashes, ends = self.hashes.view(np.uint64), positions + size
+        before = hashes[positions - 1] * (positions > self.bounds[texts])
+        after = hashes.take(ends, mode="clip") * (ends < self.bounds[texts + 1])
+        return scramble(scramble(before) + after)
+
 
 @cache
 def folding_table() -> np.ndarray:
