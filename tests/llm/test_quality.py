@@ -97,3 +97,17 @@ def test_held_out_accuracy(spark, medium_tables):
         assert np.mean(
             [predicted == label for truth, predicted in tested if truth == label]
         ) >= 0.95
+
+
+def test_scores_do_not_depend_on_how_many_lines_are_held_at_once(monkeypatch):
+    draw = np.random.default_rng(5)
+    model = quality.QualityModel(
+        ChainModel(draw.normal(size=41), draw.normal(size=(2, 2))),
+        ChainModel(np.ones(2), np.zeros((2, 2))),
+    )
+    texts = [prose(seed, lines).encode() for seed, lines in enumerate([1, 6, 0, 40, 2, 7])]
+    at_once = model.assess(texts).field("line_quality").values.to_numpy()
+    monkeypatch.setattr(quality, "_LINES_AT_ONCE", 7)
+    monkeypatch.setattr("tillstar.llm.crf._POSITIONS_AT_ONCE", 7)
+    in_stretches = model.assess(texts).field("line_quality").values.to_numpy()
+    assert np.allclose(in_stretches, at_once, rtol=1e-6, atol=0)

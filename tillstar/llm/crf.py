@@ -12,6 +12,8 @@ import numpy as np
 # Evidence beyond these log odds changes no marginal visibly, and would underflow.
 _MAX_LOG_ODDS = 30.0
 
+_POSITIONS_AT_ONCE = 1 << 13
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -22,19 +24,20 @@ class ChainModel:
 
     def marginals(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The probability of label 1 at each position, given its whole chain."""
-        return self.forward_backward(features, starts)[0][:, 1]
+        return self.marginals_from_odds(features @ self.weights, starts)
+
+    def marginals_from_odds(self, log_odds: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """:meth:`marginals`, given ``features @ weights``."""
+        evidence, steps = _evidence(log_odds), np.exp(self.transitions)
+        _, expected, backward = _messages(evidence, steps, starts)
+        return _normalised(expected * backward)[:, 1]
 
     def forward_backward(
         self, features: np.ndarray, starts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, float]:
         """Marginals, the expected count of each transition, and the log partition function."""
-        odds = np.exp(np.clip(features @ self.weights, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
-        evidence = np.column_stack([np.ones_like(odds), odds])
-        steps = np.exp(self.transitions)
-        forward = _filter(evidence, steps, starts)
-        backward = _filter(evidence[::-1], steps.T, np.roll(starts, -1)[::-1])[::-1]
-        before = np.roll(forward, 1, axis=0)
-        expected = np.where(starts[:, None], 1.0, before @ steps)
+        evidence, steps = _evidence(features @ self.weights), np.exp(self.transitions)
+        before, expected, backward = _messages(evidence, steps, starts)
         pairs = (before[:, :, None] * steps * backward[:, None, :])[~starts]
         return (
             _normalised(expected * backward),
@@ -66,20 +69,47 @@ def fit_chain_model(
     return model(_minimise(loss, np.zeros(features.shape[1] + 4)))
 
 
+def _evidence(log_odds: np.ndarray) -> np.ndarray:
+    odds = np.exp(np.clip(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
+    return np.column_stack([np.ones_like(odds), odds])
+
+
+def _messages(
+    evidence: np.ndarray, steps: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The label before each position and its own, given the past; and its own given the rest."""
+    before = np.roll(_filter(evidence, steps, starts), 1, axis=0)
+    backward = _filter(evidence[::-1], steps.T, np.roll(starts, -1)[::-1])[::-1]
+    return before, np.where(starts[:, None], 1.0, before @ steps), backward
+
+
 def _filter(evidence: np.ndarray, steps: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The distribution of each position's label, given its chain up to and including it.
 
-    The recursion is a running product of 2 by 2 matrices. It is computed by doubling, so a chain
-    of any length takes a logarithmic number of array operations.
+    The recursion is a running product of 2 by 2 matrices. It is computed a stretch at a time, and
+    a chain that goes on into the next stretch takes its last distribution along.
     """
-    products = _normalised(np.where(starts[:, None, None], 1.0, steps) * evidence[:, None, :])
+    filtered = np.empty(evidence.shape)
+    for first in range(0, len(starts), _POSITIONS_AT_ONCE):
+        stretch = slice(first, first + _POSITIONS_AT_ONCE)
+        entering = np.where(starts[stretch, None, None], 1.0, steps)
+        if first and not starts[first]:
+            entering[0] = filtered[first - 1] @ steps
+        factors = entering * evidence[stretch, None, :]
+        filtered[stretch] = _running_products(factors, starts[stretch]).sum(axis=1)
+    return filtered
+
+
+def _running_products(factors: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Normalised products from each chain's start, by doubling the span that they cover."""
+    products = _normalised(factors)
     positions = np.arange(len(starts))
     depth = positions - np.maximum.accumulate(np.where(starts, positions, 0))
     span = 1
     while len(unfinished := np.flatnonzero(depth >= span)):
         products[unfinished] = _normalised(products[unfinished - span] @ products[unfinished])
         span *= 2
-    return products.sum(axis=1)
+    return products
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:

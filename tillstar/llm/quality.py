@@ -7,6 +7,7 @@ and its score is that share calibrated against the documents' labels.
 
 import math
 import operator
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -38,6 +39,8 @@ _SHAPE_SIZE = 14
 # A longer document is trained on as several chains, so that a sample's size is bounded.
 _CHAIN_LINES = 100
 
+_LINES_AT_ONCE = 1 << 13
+
 _ASSESSMENT = "score double, good_share double, line_quality array<float>"
 
 
@@ -51,7 +54,7 @@ class QualityModel:
     def assess(self, texts: Sequence[bytes]) -> pa.StructArray:
         """The score, good share and line marginals of each text."""
         lines = _Lines.of([_line_shapes(text) for text in texts])
-        good = self.lines.marginals(lines.with_neighbours(), lines.starts())
+        good = self.lines.marginals_from_odds(lines.log_odds(self.lines.weights), lines.starts())
         shares = lines.weighted_mean(good)
         scores = self.calibration.marginals(*_as_single_steps(shares))
         offsets = np.concatenate([[0], lines.counts.cumsum()]).astype(np.int32)
@@ -120,9 +123,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 400
 
 def _fit(lines: "_Lines", good_chains: np.ndarray) -> QualityModel:
     inherited = good_chains.repeat(lines.counts)
-    alone = np.ones(len(inherited), bool)
-    looks_good = fit_chain_model(lines.own(), alone, inherited).marginals(lines.own(), alone) > 0.5
-    features, starts = lines.with_neighbours(), lines.starts()
+    own, alone = _own_features(lines.shapes), np.ones(len(inherited), bool)
+    looks_good = fit_chain_model(own, alone, inherited).marginals(own, alone) > 0.5
+    starts = lines.starts()
+    features = _with_neighbours(lines.shapes, starts)
     field = fit_chain_model(features, starts, inherited | looks_good)
     shares = lines.weighted_mean(field.marginals(features, starts))
     return QualityModel(field, fit_chain_model(*_as_single_steps(shares), good_chains, 0.01))
@@ -156,7 +160,7 @@ class _Lines:
 
     @classmethod
     def of(cls, documents: Sequence[np.ndarray]) -> "_Lines":
-        flat = np.concatenate([np.empty(0), *(shapes.ravel() for shapes in documents)])
+        flat = np.concatenate([np.empty(0, np.float32), *(shapes.ravel() for shapes in documents)])
         counts = np.array([shapes.size // _SHAPE_SIZE for shapes in documents], int)
         return cls(flat.reshape(-1, _SHAPE_SIZE), counts)
 
@@ -166,15 +170,16 @@ class _Lines:
     def starts(self) -> np.ndarray:
         return np.diff(self.owners(), prepend=-1) != 0
 
-    def own(self) -> np.ndarray:
-        return np.column_stack([np.ones(len(self.shapes)), self.shapes[:, 1:]])
-
-    def with_neighbours(self) -> np.ndarray:
-        """Each line's features, and how those of the lines before and after it differ."""
-        own, starts = self.own(), self.starts()
-        before = (np.roll(own, 1, axis=0) - own) * ~starts[:, None]
-        after = (np.roll(own, -1, axis=0) - own) * ~np.roll(starts, -1)[:, None]
-        return np.column_stack([own, before[:, 1:], after[:, 1:], starts])
+    def log_odds(self, weights: np.ndarray) -> np.ndarray:
+        """``_with_neighbours`` times ``weights``, without holding the features of all lines."""
+        starts = self.starts()
+        odds = np.empty(len(starts))
+        for first in range(0, len(starts), _LINES_AT_ONCE):
+            margin = min(first, 1)
+            around = slice(first - margin, first + _LINES_AT_ONCE + 1)
+            scored = _with_neighbours(self.shapes[around], starts[around]) @ weights
+            odds[first : first + _LINES_AT_ONCE] = scored[margin : margin + _LINES_AT_ONCE]
+        return odds
 
     def weighted_mean(self, values: np.ndarray) -> np.ndarray:
         lengths, owners, size = self.shapes[:, 0], self.owners(), len(self.counts)
@@ -182,12 +187,24 @@ class _Lines:
         return np.minimum(np.bincount(owners, lengths * values, size) / total, 1.0)
 
 
+def _own_features(shapes: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(shapes)), shapes[:, 1:]])
+
+
+def _with_neighbours(shapes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each line's features, and how those of the lines before and after it differ."""
+    own = _own_features(shapes)
+    before = (np.roll(own, 1, axis=0) - own) * ~starts[:, None]
+    after = (np.roll(own, -1, axis=0) - own) * ~np.append(starts[1:], True)[:, None]
+    return np.column_stack([own, before[:, 1:], after[:, 1:], starts])
+
+
 def _line_shapes(text: bytes) -> np.ndarray:
     """For each line that is not blank: its length in bytes, then features of about unit size."""
-    shapes, seen = [], set()
+    shapes, seen = array("f"), set()
     for line in filter(None, map(bytes.strip, text.split(b"\n"))):
         size, classes, words = len(line), line.translate(_CLASS_OF), line.split()
-        shapes += (
+        shape = (
             size,
             math.log(size) / 5,
             *(math.sqrt(classes.count(name) / size) for name in (b"u", b"d", b".", b" ", _SYMBOL)),
@@ -199,8 +216,9 @@ def _line_shapes(text: bytes) -> np.ndarray:
             classes.endswith(b"."),
             line in seen,
         )
+        shapes.extend(shape)
         seen.add(line)
-    return np.array(shapes, np.float32).reshape(-1, _SHAPE_SIZE)
+    return np.frombuffer(shapes, np.float32).reshape(-1, _SHAPE_SIZE)
 
 
 def _as_single_steps(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
