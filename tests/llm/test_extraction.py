@@ -101,9 +101,9 @@ def test_known_texts_label_pages_that_mark_nothing(spark):
 
 
 def test_weights_settle_as_the_corpus_grows():
-    per_page = {(WORDS, True): 400, (LINK_WORDS, True): 9, (LINK_WORDS, False): 3, ("div", False): 6}
+    counts = {(WORDS, True): 400, (LINK_WORDS, True): 9, (LINK_WORDS, False): 3, ("div", False): 6}
     small, large = (
-        extraction._weights(Counter({kind: count * size for kind, count in per_page.items()}))
+        extraction._weights(Counter({kind: count * size for kind, count in counts.items()}))
         for size in (10**4, 10**10)
     )
     assert small == pytest.approx(large, abs=0.01)
