@@ -105,16 +105,23 @@ def test_correlated_bits_share_a_partition():
     assert sorted(masks) == [0x5555555555555555, 0xAAAAAAAAAAAAAAAA]
 
 
-def test_one_row_of_each_group_stays(strained):
+def test_one_row_of_each_group_stays(either):
     long = prose(1, lines=200)
     rows = [(5, long), (3, long + " more"), (None, long), (7, None), (8, " "), (None, prose(3))]
-    docs = documents(strained, [*rows, *[(9, prose(2))] * 30, (9, prose(4))])
+    docs = documents(either, [*rows, *[(9, prose(2))] * 30, (9, prose(4))])
     kept = simhash.without_near_duplicates(with_clashing_columns(docs)).collect()
     expected = [rows[1], rows[3], rows[5], (9, prose(2)), (9, prose(4))]
     assert sorted((row[:2] for row in kept), key=str) == sorted(expected, key=str)
     assert all(map(has_clashing_columns, kept))
 
 
+def test_dropping_a_few_copies_neither_sorts_nor_shuffles_the_texts(spark):
+    kept = simhash.without_near_duplicates(documents(spark, ((n, prose(n % 8)) for n in range(10))))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(8))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "hashpartitioning" not in plan
+
+
 def test_the_query_agrees_with_comparing_all_pairs(spark, medium_tables):
     prints = {
         r["doc_id"]: plain_fingerprint(r["text"]) for r in given_rows(medium_tables, "documents")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillstar.llm.batches import limit_arrow_batches, pieces
-from tillstar.llm.corpus import distinct_documents, document_key, read_corpus_table, utf8
+from tillstar.llm.corpus import distinct_documents, document_key, keyed, read_corpus_table, utf8
 from tillstar.llm.hamming import BITS, hamming_links
 from tillstar.operators.components import connected_components
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import fits_broadcast, lookup
 from tillstar.storage.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -86,9 +86,26 @@ def without_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`, with all the input's columns.
 
     It is the row with the smallest ``doc_id``; a null id stays only if the group has no other.
+
+    Only the documents that have a row to lose are listed. If that list is measured to fit a
+    broadcast, all other texts stream through unsorted. Otherwise each text is shuffled once.
     """
-    keepers = near_duplicate_groups(docs, **options).where("document = first").select("document")
-    return distinct_documents(docs).join(keepers.distinct(), "document", "semi").select("row.*")
+    surplus = materialize(
+        near_duplicate_groups(docs, **options)
+        .groupBy("document", F.expr("document = first AS stays"))
+        .count()
+        .where("count > 1 OR NOT stays")
+        .drop("count")
+    )
+    dropped, repeated = surplus.where("NOT stays"), surplus.where("stays")
+    if not fits_broadcast(surplus):
+        kept = distinct_documents(docs).join(dropped.hint("merge"), "document", "anti")
+        return kept.select("row.*")
+    kept = keyed(docs).join(F.broadcast(surplus), "document", "anti")
+    if not repeated.isEmpty():
+        copies = keyed(docs).join(F.broadcast(repeated), "document", "semi")
+        kept = kept.union(distinct_documents(copies.select("row.*")))
+    return kept.select("row.*")
 
 
 def group_near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
