@@ -84,3 +84,11 @@ def test_the_query_digests_the_right_ids(spark, medium_tables, vocabulary):
             (row["doc_id"], len(ids), sha256(",".join(map(str, ids))), sha256(row["text"]))
         )
     assert sorted(bpe.tokenize_documents(spark, medium_tables).collect()) == expected
+
+
+def test_a_round_trip_takes_one_python_step_and_encodes_once(spark):
+    single_bytes = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)})
+    result = bpe.with_round_trip(documents(spark, [(1, "ab")]), single_bytes)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("EvalPython") == plan.count("round_trip(") == 1
+    assert result.first().token_ids == [97, 98]

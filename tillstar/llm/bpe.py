@@ -6,6 +6,7 @@ repeats some work on common words, but spares a shuffle of every word's every oc
 """
 
 import base64
+import hashlib
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -61,6 +62,18 @@ def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vo
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
 
+def _encode(texts: pa.Array, pattern: str, table: MergeTable) -> pa.ListArray:
+    parts = blocks(texts, _BLOCK_BYTES)
+    return pa.concat_arrays([_encode_block(block, pattern, table) for _, block in parts])
+
+
+def _decode(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    ids = lists.values
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+    joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.take(known)), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
+
+
 def _encode_block(texts: Sequence[bytes], pattern: str, table: MergeTable) -> pa.ListArray:
     documents = [_words(text.decode(errors="replace"), pattern) for text in texts]
     words = pa.concat_arrays(documents).dictionary_encode()
@@ -91,8 +104,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = blocks(texts, _BLOCK_BYTES)
-        return pa.concat_arrays([_encode_block(block, pattern, table) for _, block in parts])
+        return _encode(texts, pattern, table)
 
     # Unless it is marked so, Spark encodes a second time for a Python function that reads the ids.
     return docs.withColumn("token_ids", encode.asNondeterministic()(utf8()))
@@ -100,25 +112,35 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that ids stand for; null if the list or one of its ids is null or unknown."""
-    table = vocabulary.table.tokens
+    tokens = vocabulary.table.tokens
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        ids = lists.values
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table))), ids, None)
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, table.take(known)), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+        return _decode(lists, tokens)
 
     return decode(token_ids)
 
 
 def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """:func:`encode_texts`, plus ``n_tokens`` and the ``decoded_sha256`` of the decoded ids."""
-    ids = F.col("token_ids")
-    return encode_texts(docs, vocabulary).withColumns(
+    """:func:`encode_texts`, plus ``n_tokens`` and the ``decoded_sha256`` of the decoded ids.
+
+    One function does both, since two in a row would keep two Python workers busy for each task.
+    """
+    limit_arrow_batches(docs.sparkSession)
+    pattern, table = vocabulary.pattern, vocabulary.table
+
+    @F.arrow_udf("ids array<int>, digest string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, pattern, table)
+        digests = [hashlib.sha256(text.as_py()).hexdigest() for text in _decode(ids, table.tokens)]
+        return pa.StructArray.from_arrays([ids, pa.array(digests, pa.string())], ["ids", "digest"])
+
+    result = round_trip(utf8())
+    return docs.withColumns(
         {
-            "n_tokens": F.size(ids).cast("long"),
-            "decoded_sha256": F.sha2(decoded(ids, vocabulary), 256),
+            "token_ids": result["ids"],
+            "n_tokens": F.size(result["ids"]).cast("long"),
+            "decoded_sha256": result["digest"],
         }
     )
 
