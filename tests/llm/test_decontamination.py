@@ -102,6 +102,43 @@ def test_edited_and_partial_copies_are_found_however_often_they_repeat(spark):
     assert sorted(flags.select("doc_id", "item_id").collect()) == [(n, n % 2) for n in range(200)]
 
 
+def test_hundreds_of_copies_are_found_when_each_has_its_own_edits(either):
+    def copy(n: int) -> list[str]:
+        source = LONG_ITEM[200:230] if n % 2 else ITEM
+        return [f"edit{n}x{at}" if at % 4 == 3 else word for at, word in enumerate(source)]
+
+    rows = [(n, f"{prose(10 + n, 1)} {' '.join(copy(n))} {prose(500 + n, 1)}") for n in range(400)]
+    flags = decontamination.flag_contaminated(documents(either, rows), benchmark(either))
+    found = flags.where("contaminated").select("doc_id", "item_id").collect()
+    assert len(found) == len(rows)
+    assert sorted(found) == [(n, n % 2) for n in range(400)]
+
+
+def test_copies_that_keep_only_a_common_seed_agree_with_aligning_all_pairs(spark):
+    draw, opening = random.Random(3), ["which", "of", "these"]
+    items = [opening + words(700 + size, size) for size in (0, 1, 5, 12, 17, 24, 40, 45)]
+
+    def copy(item: list[str]) -> list[str]:
+        edited = list(opening)
+        for at in range(3, draw.randint(len(item) // 2, len(item)), 2):
+            edited += [f"edit{draw.getrandbits(30)}", *item[at + (draw.random() < 0.4) : at + 2]]
+        return edited
+
+    texts = [[f"post{n}", *copy(items[n % 8]), f"end{n}"] for n in range(400)] + items
+    expected = [
+        (n, number, score / (MATCH * len(item)))
+        for n, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (score := plain_score(item, text))
+        >= MATCH * max(min(len(item) / 2, 13), min(len(item), 8))
+    ]
+    found = decontamination.find_benchmark_copies(
+        documents(spark, enumerate(map(" ".join, texts))),
+        table(spark, enumerate(map(" ".join, items)), item_id="int64", text="string"),
+    ).select("document.doc_id", "item_id", "similarity")
+    assert sorted(found.collect()) == expected
+
+
 def test_a_stock_opening_does_not_pair_all_passages_with_all_items(spark, monkeypatch):
     rows = [(n, f"Which of the following is {' '.join(words(n, 30))}") for n in range(60)]
     pair_counts, aligned = [], decontamination._aligned

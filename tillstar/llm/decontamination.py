@@ -1,8 +1,13 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
 Every short run of words in an item is a seed. The corpus is scanned once to count the seeds, and
-once more to cut out the passages around the rare ones. Passages are joined to items on those
-seeds, and each pair is scored by local alignment. Only such passages are ever shuffled.
+once more to cut out the passages around them. Passages are joined to items, and each pair is
+scored by local alignment. Only such passages are ever shuffled.
+
+A rare seed is a join key by itself. A common one is a key together with each link of its item,
+which is two words with at most one between them. A matching word raises an alignment's score only
+if it is linked to the match before it, in the item and in the passage alike. So a copy worth n
+words shares n - 1 links with its item, and passing over what shares fewer loses no copy.
 """
 
 from collections.abc import Iterator
@@ -11,13 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.alignment import MATCH, align
 from tillstar.llm.batches import blocks, limit_arrow_batches
 from tillstar.llm.corpus import document_key, keyed, read_corpus_table, utf8
-from tillstar.llm.words import Words, folding_table, hash_words, scramble
+from tillstar.llm.words import Words, folding_table, hash_links, hash_words, scramble
 from tillstar.operators.joins import lookup
 from tillstar.storage.workspace import materialize
 
@@ -30,6 +35,9 @@ _SHEET_BITS = 12
 # So few occurrences, or different contexts, make a seed rare in a corpus of any size.
 _FEW = 10
 
+# The links that a copy needs weigh at least this much together. It must fit a filter's cell.
+_FULL_WEIGHT = 120
+
 
 @dataclass(frozen=True)
 class Criteria:
@@ -39,7 +47,7 @@ class Criteria:
     missing word takes away a half.
 
     Attributes:
-        seed_words: The length of a seed. A copy must keep one rare seed intact, and an item with
+        seed_words: The length of a seed. A copy must keep one seed intact, and an item with
             fewer words is too short to be evidence.
         min_share: An alignment worth this share of the item's words is a copy,
         min_words: provided that it is worth so many words, or all those of a shorter item.
@@ -50,6 +58,7 @@ class Criteria:
             the share between them, or a question's stock opening would pair every passage that
             holds it with every item that does. A seed of an item's own that is only ever found
             between the same few words is never common: it is one passage, copied many times.
+            This decides how a seed is looked up, not whether its copies are found.
     """
 
     seed_words: int = 3
@@ -71,13 +80,17 @@ def find_benchmark_copies(
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("document"), utf8().alias("text"))
     items = materialize(_hashed_items(benchmark, criteria))
-    seeds = items.select("item", F.size("item_words").alias("length"), F.explode("seeds"))
-    rare = materialize(_rare_seeds(seeds.toDF("item", "length", "seed"), texts, criteria))
-    passages = materialize(_passages(texts, _build_filter(rare), criteria))
+    seeds = materialize(_judged_seeds(items, texts, criteria))
+    rare, common = seeds.where("rare"), seeds.where("NOT rare")
+    linked = materialize(_linked_seeds(common, items))
+    passages = materialize(_passages(texts, rare, common, linked, criteria))
 
+    alone = rare.selectExpr("seed", "item", "seed AS anchor", "1 AS needed", "1L AS places")
+    keys = materialize(alone.unionByName(_telling_links(linked)))
     hits = passages.select("passage", F.explode("seeds").alias("seed"))
-    seeded = lookup(hits, rare.select("seed", "item"), ["seed"], spread=["passage"], how="inner")
-    pairs = materialize(seeded.select("passage", "item").distinct())
+    seeded = lookup(hits, keys, ["seed"], spread=["passage"], how="inner")
+    shared = seeded.groupBy("passage", "item", "anchor", "needed").agg(F.sum("places").alias("met"))
+    pairs = materialize(shared.where("met >= needed").select("passage", "item").distinct())
     with_items = lookup(pairs, items.drop("seeds"), ["item"], spread=["passage"], how="inner")
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"), "end_word"))
     return (
@@ -147,8 +160,14 @@ def _hashed_items(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
     )
 
 
-def _rare_seeds(seeds: DataFrame, texts: DataFrame, criteria: Criteria) -> DataFrame:
-    """The rows of ``seeds`` that are not common in the corpus; see :class:`Criteria`."""
+def _judged_seeds(items: DataFrame, texts: DataFrame, criteria: Criteria) -> DataFrame:
+    """Each ``seed`` of each ``item``, and whether it is ``rare``; see :class:`Criteria`."""
+    seeds = items.select(
+        "item",
+        F.ceil(F.log2(F.size("item_words") + 1)).alias("size"),
+        (F.ceil(_words_needed(criteria)) - 1).alias("links_needed"),
+        F.explode("seeds").alias("seed"),
+    )
     seed_filter, folding = _build_filter(seeds), folding_table()
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,11 +189,46 @@ def _rare_seeds(seeds: DataFrame, texts: DataFrame, criteria: Criteria) -> DataF
     allowance = criteria.common_rate * total / F.col("holders")
     infrequent = F.col("count") <= F.greatest(4 * F.median("count").over(in_item) + _FEW, allowance)
     own = F.col("holders") <= F.median("holders").over(in_item)
+    is_a_copy = F.col("links_needed") < criteria.seed_words
     return (
         lookup(seeds, usage, ["seed"], spread=["item"])
-        .withColumn("rare", infrequent | own & (F.col("contexts") <= _FEW))
-        .where("rare")
-        .select(*seeds.columns)
+        .withColumn("rare", is_a_copy | infrequent | own & (F.col("contexts") <= _FEW))
+        .select(*seeds.columns, "rare")
+    )
+
+
+def _linked_seeds(common: DataFrame, items: DataFrame) -> DataFrame:
+    """A ``seed`` for each common ``anchor`` with each link of its item, ending at ``place``."""
+
+    @F.arrow_udf("array<long>")
+    def links_of(item_words: pa.Array) -> pa.Array:
+        return _lists([hash_links(words.values.to_numpy()).ravel() for words in item_words])
+
+    links = items.select("item", F.posexplode(links_of("item_words")).alias("number", "link"))
+    return lookup(materialize(links), common, ["item"], spread=["number"], how="inner").selectExpr(
+        "item", "links_needed", "seed AS anchor", "number >> 1 AS place", "seed ^ link AS seed"
+    )
+
+
+def _telling_links(linked: DataFrame) -> DataFrame:
+    """Linked seeds with their number of ``places`` in an item; a copy has ``needed`` of those.
+
+    Places that many items share are taken as met without being looked up, up to one fewer than a
+    copy needs. So a stock opening does not pair a passage with all the items that have it.
+    """
+    holders = materialize(linked.groupBy("seed").agg(F.count("*").alias("holders")))
+    of_seed = Window.partitionBy("item", "anchor")
+    sharing = F.max("holders").over(of_seed.orderBy("place").rangeBetween(0, 0))
+    granted = (F.col("sharing") > _FEW) & (F.col("rank") < F.col("links_needed"))
+    n_granted = F.max(F.when(granted, F.col("rank")).otherwise(0)).over(of_seed)
+    return (
+        lookup(linked, holders, ["seed"], spread=["item"])
+        .withColumn("sharing", sharing)
+        .withColumn("rank", F.dense_rank().over(of_seed.orderBy(F.desc("sharing"), "place")))
+        .withColumn("needed", F.col("links_needed") - n_granted)
+        .where(~granted)
+        .groupBy("seed", "item", "anchor", "needed")
+        .agg(F.count_distinct("place").alias("places"))
     )
 
 
@@ -184,7 +238,7 @@ def _count_seeds(words: Words, seed_filter: np.ndarray, seed_words: int) -> pa.R
     The null seed counts all runs of words.
     """
     positions, grams = words.ngrams(seed_words)
-    hits, _ = _item_lengths(seed_filter, grams)
+    hits, _ = _probe(seed_filter, grams)
     found, numbers, counts = np.unique(grams[hits], return_inverse=True, return_counts=True)
     drawn = words.contexts(positions[hits], seed_words) >> np.uint64(58)
     contexts = np.zeros(len(found) + 1, np.uint64)
@@ -198,15 +252,20 @@ def _count_seeds(words: Words, seed_filter: np.ndarray, seed_words: int) -> pa.R
     )
 
 
-def _passages(texts: DataFrame, seed_filter: Broadcast, criteria: Criteria) -> DataFrame:
+def _passages(
+    texts: DataFrame, rare: DataFrame, common: DataFrame, linked: DataFrame, criteria: Criteria
+) -> DataFrame:
     """Numbered stretches of documents that reach far enough around seeds to hold their items."""
     folding = folding_table()
+    weighted = linked.withColumn("size", F.ceil(_FULL_WEIGHT / F.col("links_needed")))
+    filters = [_build_filter(seeds) for seeds in (rare, common, weighted)]
 
     def cut_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [seed_filter.value for seed_filter in filters]
         for batch in batches:
             for first_row, block in blocks(batch["text"]):
                 words = hash_words(block, folding)
-                if found := list(_around_seeds(words, seed_filter.value, criteria.seed_words)):
+                if found := list(_around_seeds(words, *tables, criteria.seed_words)):
                     rows, offsets, stretches, seeds = zip(*found)
                     yield pa.record_batch(
                         {
@@ -225,17 +284,23 @@ def _passages(texts: DataFrame, seed_filter: Broadcast, criteria: Criteria) -> D
 
 
 def _around_seeds(
-    words: Words, seed_filter: np.ndarray, seed_words: int
+    words: Words,
+    rare_filter: np.ndarray,
+    common_filter: np.ndarray,
+    link_filter: np.ndarray,
+    seed_words: int,
 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """The text, offset, words and seeds of each passage.
+    """The text, offset, words and seeds, rare or linked, of each passage that has any.
 
     A seed's window reaches twice its item's length to either side. Seeds with the same reach
     that lie in one stretch of that length share a passage, so passages stay short even in a
     document that lists a whole benchmark.
     """
     positions, grams = words.ngrams(seed_words)
-    found, lengths = _item_lengths(seed_filter, grams)
-    positions, grams, reaches = positions[found], grams[found], 2 * lengths
+    rare, rare_sizes = _probe(rare_filter, grams)
+    common, common_sizes = _probe(common_filter, grams)
+    found, reaches = np.append(rare, common), 2 << np.append(rare_sizes, common_sizes)
+    positions, grams = positions[found], grams[found].tolist()
     rows = np.searchsorted(words.bounds, positions, side="right") - 1
     offsets = positions - words.bounds[rows]
     groups: dict[tuple[int, int, int], list[int]] = {}
@@ -245,8 +310,33 @@ def _around_seeds(
         groups.setdefault(group, []).append(hit)
     for (row, reach, _), hits in groups.items():
         text = words.hashes[words.bounds[row] : words.bounds[row + 1]]
-        start = max(offsets[hits[0]] - reach, 0)
-        yield row, start, text[start : offsets[hits[-1]] + reach], np.unique(grams[hits])
+        places = offsets[hits].tolist()
+        start = max(min(places) - reach, 0)
+        passage = text[start : max(places) + reach]
+        seeds = {grams[hit] for hit in hits if hit < len(rare)}
+        if common_seeds := {grams[hit] for hit in hits if hit >= len(rare)}:
+            seeds.update(_linked_in(passage, common_seeds, link_filter))
+        if seeds:
+            yield row, start, passage, np.array(sorted(seeds))
+
+
+def _linked_in(passage: np.ndarray, seeds: set[int], link_filter: np.ndarray) -> Iterator[int]:
+    """The passage's linked seeds, for each common seed that has enough of them for a copy."""
+    links = hash_links(passage).ravel()
+    for seed in seeds:
+        linked = links ^ seed
+        found, weights = _probe(link_filter, linked)
+        if weights.sum() >= _FULL_WEIGHT:
+            yield from linked[found].tolist()
+
+
+def _words_needed(criteria: Criteria) -> Column:
+    """What an alignment with ``item_words`` must be worth to be a copy."""
+    length = F.size("item_words")
+    return F.greatest(
+        F.least(criteria.min_share * length, F.lit(criteria.sure_words)),
+        F.least(length, F.lit(criteria.min_words)),
+    )
 
 
 def _aligned(pairs: DataFrame, criteria: Criteria) -> DataFrame:
@@ -260,11 +350,7 @@ def _aligned(pairs: DataFrame, criteria: Criteria) -> DataFrame:
         )
         return pa.array(found, pa.list_(pa.int64()))
 
-    length = F.size("item_words")
-    words_needed = F.greatest(
-        F.least(criteria.min_share * length, F.lit(criteria.sure_words)),
-        F.least(length, F.lit(criteria.min_words)),
-    )
+    length, words_needed = F.size("item_words"), _words_needed(criteria)
     # Marked as it is, the function is not run a second time for the filter.
     alignment = alignments.asNondeterministic()("item_words", "words", F.ceil(MATCH * words_needed))
     score, start, end = (F.col("alignment")[field] for field in range(3))
@@ -282,9 +368,10 @@ def _aligned(pairs: DataFrame, criteria: Criteria) -> DataFrame:
 
 
 def _build_filter(seeds: DataFrame) -> Broadcast:
-    """A Bloom filter of bounded size whose cells hold the log of their longest item's length.
+    """A Bloom filter of bounded size whose cells hold the largest ``size`` among their seeds.
 
-    It never misses a seed or understates a length. Its false hits are lost in the join.
+    That is the log of an item's length, or a link's weight. The filter never misses a seed or
+    understates a size. Its false hits are lost in the join.
     """
     bits = min(max((seeds.count() * _CELLS_PER_SEED).bit_length(), _SHEET_BITS), _MAX_CELL_BITS)
 
@@ -302,7 +389,7 @@ def _build_filter(seeds: DataFrame) -> Broadcast:
         return pa.table({"sheet": cells[:1] >> _SHEET_BITS, "sizes": [sheet.tobytes()]})
 
     sheets = (
-        seeds.select("seed", F.ceil(F.log2(F.col("length") + 1)).cast("byte").alias("size"))
+        seeds.select("seed", F.col("size").cast("byte"))
         .mapInArrow(mark_in_task, "cell int, size byte")
         .groupBy("cell")
         .agg(F.max("size").alias("size"))
@@ -315,17 +402,17 @@ def _build_filter(seeds: DataFrame) -> Broadcast:
     return seeds.sparkSession.sparkContext.broadcast(table.ravel())
 
 
-def _item_lengths(seed_filter: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``grams`` may be seeds, and for those a bound on the length of their items."""
+def _probe(seed_filter: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``grams`` may be seeds, and for those a bound on their sizes."""
     shift = np.uint64(65 - len(seed_filter).bit_length())
     found, hashes = np.arange(len(grams)), grams.view(np.uint64)
-    sizes = np.full(len(grams), 62, np.int8)
+    sizes = np.full(len(grams), 127, np.int8)
     for _ in range(_PROBES):
         hashes = scramble(hashes)
         sizes = np.minimum(sizes, seed_filter[hashes >> shift])
         left = np.flatnonzero(sizes)
         found, hashes, sizes = found[left], hashes[left], sizes[left]
-    return found, 1 << sizes.astype(np.int64)
+    return found, sizes.astype(np.int64)
 
 
 def _lists(arrays) -> pa.ListArray:

@@ -84,6 +84,17 @@ def _hash_together(texts: Sequence[bytes], folding: np.ndarray) -> Words:
     return Words(np.add.reduceat(terms, starts).view(np.int64), bounds)
 
 
+def hash_links(hashes: np.ndarray) -> np.ndarray:
+    """For each word but the first, its hash with each of the two words before it.
+
+    How far apart the words are makes no difference. The second word has its one link twice.
+    """
+    words = hashes.view(np.uint64)
+    before = scramble(words[:-1])
+    earlier = np.column_stack([before, np.concatenate([before[:1], before[:-1]])])
+    return scramble(earlier ^ words[1:, None]).view(np.int64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values."""
     mixed = values * _MULTIPLIER
