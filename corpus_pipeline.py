@@ -18,8 +18,8 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines within one edit of an earlier one, documents left empty, and repeated rows."""
-    return line_dedup.without_repeated_lines(docs)
+    """Drop lines within a character or word of earlier ones, emptied texts, and repeated rows."""
+    return line_dedup.without_repeated_lines(docs, min_edited_words=line_dedup.MIN_EDITED_WORDS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

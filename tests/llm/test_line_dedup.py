@@ -1,5 +1,6 @@
 """Line dedup, against comparing each line with every earlier one."""
 
+import math
 import random
 
 import pytest
@@ -25,7 +26,7 @@ def within(one: str, other: str, edits: int) -> bool:
     return any(within(one[same + a :], other[same + b :], edits - 1) for a, b in skips)
 
 
-def plain_dedup(rows, max_edits: int = 1, min_chars: int = 10) -> list[tuple]:
+def plain_dedup(rows, max_edits: int = 1, min_chars: int = 10, min_words=math.inf) -> list[tuple]:
     seen, result = {}, []
     for doc_id, text in sorted(rows):
         kept, counts = [], [0, 0, 0]
@@ -34,8 +35,12 @@ def plain_dedup(rows, max_edits: int = 1, min_chars: int = 10) -> list[tuple]:
             near = not exact and len(line) >= min_chars and any(
                 len(earlier) >= min_chars and within(line, earlier, max_edits) for earlier in seen
             )
+            split = line.split(" ")
+            near |= not exact and len(split) >= min_words and any(
+                len(earlier) >= min_words and within(split, earlier, 1) for earlier in seen.values()
+            )
             if line.strip():
-                seen[line] = None
+                seen[line] = split
                 counts = [counts[0] + 1, counts[1] + exact, counts[2] + near]
             if not line.strip() or not (exact or near):
                 kept.append(line)
@@ -67,6 +72,21 @@ def test_it_agrees_with_comparing_all_lines(spark, max_edits, min_chars, lengths
     assert sorted(found.collect()) == plain_dedup(rows, max_edits, min_chars)
 
 
+@pytest.mark.parametrize(("max_edits", "min_words"), [(1, 10), (0, 1)])
+def test_lines_that_differ_in_one_word_agree_with_comparing_all_lines(spark, max_edits, min_words):
+    # The reworded lines are made up for the test: each character of a typo becomes a word.
+    spelled = dict(zip("ab é😀", ["the", "barito", "of", "kalémo", "hijuzove"]))
+    lengths = [*range(40), 143, 144, 145, 900]
+    rows = [
+        (n, "\n".join(" ".join(map(spelled.get, line)) for line in text.split("\n")))
+        for n, text in mutated_corpus(lengths)
+    ]
+    one, other = sentence(1, 6), sentence(2, 6)
+    rows.append((99, f"{one} {other}\n{other} {one}"))
+    found = line_dedup.dedup_lines(documents(spark, rows), max_edits, min_edited_words=min_words)
+    assert sorted(found.collect()) == plain_dedup(rows, max_edits, min_words=min_words)
+
+
 def test_odd_and_hot_rows(strained):
     long, line = sentence(1, 300_000), sentence(2)
     rows = [
@@ -102,4 +122,4 @@ def test_the_query_agrees_with_comparing_all_lines(spark, small_tables):
     rows = [(row["doc_id"], row["text"]) for row in given_rows(small_tables, "documents")]
     assert sorted(
         line_dedup.dedup_document_lines(spark, small_tables).collect()
-    ) == plain_dedup(rows)
+    ) == plain_dedup(rows, min_words=10)

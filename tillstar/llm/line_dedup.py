@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line, exactly or with a few characters edited.
+"""Removing lines that repeat an earlier line, exactly or with a few characters or a word edited.
 
 Near repeats are found by a deletion-neighbourhood join (FastSS; Bocek, Hunt and Stiller, 2007).
 A variant of a line is the line cut in ``max_edits`` places, with at most one character deleted
@@ -9,10 +9,13 @@ one another. So each is compared with the earliest of them alone, never with all
 A long line has many variants, and nearly all of them match nothing. With a bound of one edit,
 whole stretches are therefore deleted first: each half of the line, then each short block of such
 a half. Single characters need deleting only in a block without which the line equals another.
-This loses no match.
+This loses no match. Lines that differ in one word are found in the same way, with words in place
+of characters.
 """
 
 from collections.abc import Callable
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +38,44 @@ _LENGTH_STEP = 6
 # Each block costs a pass over the stretch that it is cut from, so a huge one is cut in stages.
 _MAX_BLOCKS = 256
 
+# In a line of so many words, one word is at most a tenth of them.
+MIN_EDITED_WORDS = 10
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_edited_chars: int = 10) -> DataFrame:
+
+class _Unit(NamedTuple):
+    """What one edit changes: how to count these in a line's ``text``, and take some off an end."""
+
+    name: str
+    text: Callable[[Column], Column]
+    length: Callable[[Column], Column]
+    first: Callable[[Column, Column], Column]
+    last: Callable[[Column, Column], Column]
+
+
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), words)
+
+
+_CHARACTERS = _Unit("characters", lambda line: line, F.length, F.left, F.right)
+
+# Each word keeps the space before it. Cutting such a text is far cheaper than splitting it.
+_WORDS = _Unit(
+    "words",
+    _spaced,
+    lambda text: F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))),
+    lambda text, n: F.call_function("substring_index", text, F.lit(" "), n + 1),
+    lambda text, n: F.when(n == 0, "").otherwise(
+        _spaced(F.call_function("substring_index", text, F.lit(" "), -n))
+    ),
+)
+
+
+def dedup_lines(
+    docs: DataFrame,
+    max_edits: int = 1,
+    min_edited_chars: int = 10,
+    min_edited_words: int | None = None,
+) -> DataFrame:
     """Remove from ``text`` each line that is within ``max_edits`` of an earlier line.
 
     Lines end at ``\\n``. They are ordered by ``doc_id``, nulls last, and then by their place in
@@ -52,20 +91,31 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_edited_chars: int = 10)
         max_edits: The Levenshtein bound, in characters. Lines of any length are cheap for 0 and
             1. Above that, a line has about ``(2 * length) ** max_edits`` variants.
         min_edited_chars: Shorter lines only match exactly, as one edit changes their meaning.
+        min_edited_words: If given, two lines of at least so many words also match if one word is
+            changed, added or missing. A word is whatever stands between spaces, however long.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     texts = docs.select("doc_id", "text")
-    firsts = materialize(_first_occurrences(texts, min_edited_chars))
+    min_lengths = {_CHARACTERS: min_edited_chars} if max_edits == 1 else {}
+    if min_edited_words is not None:
+        min_lengths[_WORDS] = min_edited_words
+    firsts = materialize(_first_occurrences(texts, min_lengths))
     decisions = firsts.select("place", F.lit(False).alias("near"))
-    if max_edits:
-        find_gaps = _contested_blocks if max_edits == 1 else _whole_lines
-        near = _near_repeats(find_gaps(texts, firsts.where("halves IS NOT NULL")), max_edits)
-        decisions = decisions.union(materialize(near).select("place", F.lit(True)))
+    found = []
+    if min_lengths:
+        lines = materialize(_contested_lines(texts, firsts))
+        found += [_near_repeats(_contested_blocks(lines, unit), 1, unit) for unit in min_lengths]
+    if max_edits > 1:
+        gaps = _whole_lines(texts, firsts).where(F.length("gap") >= min_edited_chars)
+        found.append(_near_repeats(gaps, max_edits, _CHARACTERS))
+    if found:
+        near = materialize(reduce(DataFrame.union, found).distinct())
+        decisions = decisions.union(near.select("place", F.lit(True)))
     return _rewrite(docs, decisions)
 
 
-def _first_occurrences(texts: DataFrame, min_edited_chars: int) -> DataFrame:
+def _first_occurrences(texts: DataFrame, min_lengths: dict[_Unit, int]) -> DataFrame:
     """Per distinct line: its first ``place`` and, if it may be edited, its ``halves``' contexts.
 
     Only hashes are shuffled, and each task sends a line once however often it has seen it.
@@ -74,12 +124,17 @@ def _first_occurrences(texts: DataFrame, min_edited_chars: int) -> DataFrame:
     lines = texts.select(document_key().alias("document"), _lines("text").alias("lines")).select(
         "document", F.posexplode("lines").alias("line_no", "line")
     )
-    contexts = F.transform(_halves(line), lambda half: half["context"])
+
+    def contexts(unit: _Unit, text: Column) -> Column:
+        found = _halves(text, unit, with_gaps=False)
+        return F.when(unit.length(text) >= min_lengths[unit], found).otherwise(F.array())
+
+    halves = (let(unit.text(line), partial(contexts, unit)) for unit in min_lengths)
     occurrences = lines.where(_has_content(line)).select(
         F.xxhash64(line).alias("hash"),
         F.xxhash64(F.lit(1), line).alias("second_hash"),
         F.struct("document", "line_no").alias("place"),
-        F.when(F.length(line) >= min_edited_chars, contexts).alias("halves"),
+        F.concat(F.array().cast("array<long>"), *halves).alias("halves"),
     )
     return (
         occurrences.groupBy("hash", "second_hash")
@@ -88,20 +143,25 @@ def _first_occurrences(texts: DataFrame, min_edited_chars: int) -> DataFrame:
     )
 
 
-def _contested_blocks(texts: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``place``, ``context`` and ``gap`` for each short block without which two lines are equal."""
+def _contested_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``place``, ``line`` and the ``wanted`` context of each half without which two are equal."""
     halves = _sharing_context(firsts.select("place", F.explode("halves").alias("context")))
-    wanted = _with_line(texts, halves.withColumnRenamed("context", "wanted"))
-    gaps = wanted.select("place", "wanted", F.inline(_halves(F.col("line"))))
-    gaps = gaps.where("context = wanted")
+    return _with_line(texts, halves.withColumnRenamed("context", "wanted"))
+
+
+def _contested_blocks(lines: DataFrame, unit: _Unit) -> DataFrame:
+    """``place``, ``context`` and ``gap`` for each short block without which two lines are equal."""
+    halves = let(unit.text(F.col("line")), lambda text: _halves(text, unit))
+    gaps = lines.select("place", "wanted", F.inline(halves)).where("context = wanted")
     blocks = _stretches(
         F.col("context"),
         F.col("gap"),
         lambda length: F.least(F.ceil(F.sqrt(length + 1)), F.lit(_MAX_BLOCKS)),
+        unit,
     )
     while True:
         gaps = materialize(_sharing_context(materialize(gaps.select("place", F.inline(blocks)))))
-        if gaps.where(F.length("gap") > _MAX_BLOCKS).isEmpty():
+        if gaps.where(unit.length(F.col("gap")) > _MAX_BLOCKS).isEmpty():
             return gaps
 
 
@@ -111,16 +171,17 @@ def _whole_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     return materialize(lines.selectExpr("place", "0L AS context", "line AS gap"))
 
 
-def _near_repeats(gaps: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(gaps: DataFrame, max_edits: int, unit: _Unit) -> DataFrame:
     """The ``place`` of each line that shares a variant with an earlier line and is close to it."""
     variants = gaps.selectExpr("*", "0L AS variant", "gap AS rest")
+    rest = F.col("rest")
     for _ in range(max_edits):
-        # Choice 2n cuts after n characters, and choice 2n + 1 also deletes the next one.
-        choices = variants.selectExpr("*", "explode(sequence(0, 2 * length(rest))) AS choice")
-        variants = choices.selectExpr(
+        # Choice 2n cuts after n units, and choice 2n + 1 also deletes the next one.
+        choices = F.explode(F.sequence(F.lit(0), 2 * unit.length(rest)))
+        variants = variants.withColumn("choice", choices).select(
             *gaps.columns,
-            "xxhash64(variant, left(rest, choice >> 1)) AS variant",
-            "substr(rest, (choice + 3) >> 1) AS rest",
+            F.xxhash64("variant", unit.first(rest, F.expr("choice >> 1"))).alias("variant"),
+            unit.last(rest, unit.length(rest) - F.expr("(choice + 1) >> 1")).alias("rest"),
         )
     variants = variants.selectExpr(*gaps.columns, "xxhash64(variant, rest) AS variant")
     shared = (
@@ -128,24 +189,29 @@ def _near_repeats(gaps: DataFrame, max_edits: int) -> DataFrame:
         .agg(F.min(F.struct("place", "gap")).alias("earliest"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    return (
-        variants.join(shared, ["variant", "context"])
-        .where(f"earliest.place < place AND levenshtein(gap, earliest.gap, {max_edits}) >= 0")
-        .select("place")
-        .distinct()
-    )
+    later = variants.join(shared, ["variant", "context"]).where("earliest.place < place")
+    if unit is _CHARACTERS:
+        later = later.where(f"levenshtein(gap, earliest.gap, {max_edits}) >= 0")
+    return later.select("place")
 
 
-def _halves(line: Column) -> Column:
-    return _stretches(F.lit(0), line, lambda length: F.lit(2))
+def _halves(text: Column, unit: _Unit, with_gaps: bool = True) -> Column:
+    return _stretches(F.lit(unit.name), text, lambda length: F.lit(2), unit, with_gaps)
 
 
-def _stretches(context: Column, text: Column, count: Callable[[Column], Column]) -> Column:
+def _stretches(
+    context: Column,
+    text: Column,
+    count: Callable[[Column], Column],
+    unit: _Unit,
+    with_gaps: bool = True,
+) -> Column:
     """``(context, gap)`` for each of ``count(length)`` stretches that together cover a text.
 
     ``gap`` is the stretch, and ``context`` hashes all that is left without it. What precedes a
     stretch is measured from the start and what follows it from the end, so two texts that differ
-    by one edit agree in the context of the stretch that holds the edit.
+    by one edit agree in the context of the stretch that holds the edit. Unless ``with_gaps``, the
+    result is the contexts alone.
     """
 
     def laid_out(length: Column, rounded: Column) -> Column:
@@ -154,11 +220,9 @@ def _stretches(context: Column, text: Column, count: Callable[[Column], Column])
         def stretch(number: Column) -> Column:
             before = F.floor(number * rounded / pieces).cast("int")
             after = (rounded - F.floor((number + 1) * rounded / pieces)).cast("int")
-            head, tail = F.left(text, before), F.substr(text, length - after + 1)
-            return F.struct(
-                F.xxhash64(context, rounded, head, tail).alias("context"),
-                F.substr(text, before + 1, length - before - after).alias("gap"),
-            )
+            around = F.xxhash64(context, rounded, unit.first(text, before), unit.last(text, after))
+            gap = unit.last(unit.first(text, length - after), length - before - after)
+            return F.struct(around.alias("context"), gap.alias("gap")) if with_gaps else around
 
         return F.transform(F.sequence(F.lit(0), pieces - 1), stretch)
 
@@ -167,7 +231,7 @@ def _stretches(context: Column, text: Column, count: Callable[[Column], Column])
         layouts = F.sequence(shorter, own, F.lit(_LENGTH_STEP))
         return F.flatten(F.transform(layouts, lambda rounded: laid_out(length, rounded)))
 
-    return let(F.length(text), of_length)
+    return let(unit.length(text), of_length)
 
 
 def _sharing_context(gaps: DataFrame) -> DataFrame:
@@ -242,5 +306,6 @@ def without_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
 
 
 def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within one edit of an earlier line."""
-    return dedup_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Every document without the lines that are within one character or word of an earlier one."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return dedup_lines(docs, min_edited_words=MIN_EDITED_WORDS)
