@@ -88,6 +88,21 @@ def test_without_labels_nothing_is_rejected(spark):
     assert quality.score_quality(docs.limit(0), neutral).collect() == []
 
 
+@pytest.mark.parametrize("sample_size", [20, 4000])
+def test_junk_late_in_long_documents_is_learned_from(spark, sample_size):
+    def text(n: int) -> str:
+        ending = prose(100 + n, 60) if n % 2 else "\n".join(junk(99 * n + 3 * k) for k in range(20))
+        return f"{prose(n, 100)}\n{ending}"
+
+    fitted = quality.fit_quality_model(
+        documents(spark, [(n, text(n)) for n in range(20)]),
+        table(spark, [(n, n % 2) for n in range(20)], doc_id="int64", quality="int32"),
+        sample_size,
+    )
+    scores = fitted.assess([text(n).encode() for n in range(20, 40)]).field("score")
+    assert scores.to_pylist() == pytest.approx([0, 1] * 10, abs=0.1)
+
+
 def test_held_out_accuracy(spark, medium_tables):
     labels = {row["doc_id"]: row["quality"] for row in given_rows(medium_tables, "labels")}
     scored = quality.score_document_quality(spark, medium_tables).collect()

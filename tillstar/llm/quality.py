@@ -36,9 +36,6 @@ _CLASS_OF = b"".join(
 )
 _SHAPE_SIZE = 14
 
-# A longer document is trained on as several chains, so that a sample's size is bounded.
-_CHAIN_LINES = 100
-
 _LINES_AT_ONCE = 1 << 13
 
 _ASSESSMENT = "score double, good_share double, line_quality array<float>"
@@ -88,7 +85,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 400
 
     Args:
         sample_size: The fit uses at most so many labelled documents, chosen by a hash of their
-            id, and of those at most so many chains of up to 100 lines.
+            id. Each is learned from and calibrated on whole, just as it is scored, so the fit's
+            memory grows with their number of lines.
     """
     limit_arrow_batches(docs.sparkSession)
     sampled = (
@@ -100,20 +98,18 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 400
         .limit(sample_size)
     )
 
-    @F.arrow_udf("array<array<float>>")
-    def chains_of(texts: pa.Array) -> pa.Array:
-        shapes = (_line_shapes(text.as_py()) for text in texts)
-        chains = [
-            [lines[at : at + _CHAIN_LINES].ravel() for at in range(0, len(lines), _CHAIN_LINES)]
-            for lines in shapes
-        ]
-        return pa.array(chains, pa.list_(pa.list_(pa.float32())))
+    @F.arrow_udf("array<float>")
+    def shapes_of(texts: pa.Array) -> pa.Array:
+        shapes = [_line_shapes(text.as_py()).ravel() for text in texts]
+        return pa.array(shapes, pa.list_(pa.float32()))
 
+    # Marked as it is, the function is not moved before the join and run on every document.
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sampled), "doc_id")
-        .select("doc_id", "good", F.posexplode(chains_of(utf8())).alias("part", "shapes"))
-        .orderBy("part", F.xxhash64("doc_id"), "shapes")
+        .select("doc_id", "good", shapes_of.asNondeterministic()(utf8()).alias("shapes"))
+        .where("size(shapes) > 0")
+        .orderBy(F.xxhash64("doc_id"), "shapes")
         .limit(sample_size)
         .toArrow()
     )
