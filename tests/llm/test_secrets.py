@@ -35,7 +35,7 @@ def known_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "([0-9a-f]+)", 32),
     ]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in shapes
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -65,7 +65,15 @@ def test_known_shapes_are_found_where_plain_patterns_find_them(spark):
     ]
     found = [[span for span in spans if span[0] != secrets.RANDOM] for spans in scan(spark, texts)]
     assert found == [known_spans(text) for text in texts]
-    assert found[2] == [("assign", 14, 28)]
+    assert found[2] == [("assign", 2, 28)]
+
+
+def test_an_assignment_is_marked_from_its_name_and_its_value_keeps_its_own_span(spark):
+    texts = ['é Token = "' + "0f" * 16 + '"', "api_key:AKIA" + "B" * 12]
+    assert scan(spark, texts) == [
+        [("assign", 2, 43), ("hex", 11, 43)],
+        [("assign", 0, 24), ("access", 8, 24)],
+    ]
 
 
 def test_the_battery_finds_keys_of_every_encoding_and_leaves_ordinary_tokens(spark):
