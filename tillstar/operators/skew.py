@@ -1,16 +1,20 @@
 """Finding the keys that hold too many rows for one task."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: a group with no more rows than this is never worth splitting.
 MIN_HOT_ROWS = "spark.tillstar.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 50_000
 
+# Session setting: about how many rows a task gets where it has to hold them all in memory.
+ROWS_PER_TASK = "spark.tillstar.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 500_000
+
 # A group is cut into pieces of a quarter of a task's fair share. Keys are counted in hash cells
 # that are sixteen times finer still, so that an ordinary cell stays far below a piece.
 _PIECES_PER_TASK = 4
@@ -27,6 +31,7 @@ class HotKeys:
 
     cell: Column
     pieces_by_cell: Mapping[int, int]
+    row_count: int
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_cell)
@@ -61,6 +66,31 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1L") -> H
     summary = sizes.selectExpr(
         f"greatest({floor}, sum(count) div {pieces}) AS piece",
         f"collect_list(struct(cell, count)) FILTER (WHERE count > {floor}) AS cells",
+        "nvl(sum(count), 0) AS total",
     )
-    piece, hot = summary.selectExpr("piece", "filter(cells, c -> c.count > piece)").first()
-    return HotKeys(cell, {number: math.ceil(size / piece) for number, size in sorted(hot)})
+    overfull = "filter(cells, c -> c.count > piece)"
+    piece, hot, total = summary.selectExpr("piece", overfull, "total").first()
+    return HotKeys(cell, {number: math.ceil(size / piece) for number, size in sorted(hot)}, total)
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep the cluster busy, and each one's share of ``rows`` bounded."""
+    share = int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / share))
+
+
+def in_bounded_tasks(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply an aggregation whose groups each lie within one key, with bounded memory per task.
+
+    Where nearly every row is a group of its own, folding before the shuffle saves nothing and makes
+    a task hold all that it reads. So rows are dealt out first, to a number of tasks that follows
+    their count. Only hot keys are folded where they are. The input is read more than once.
+    """
+    hot = find_hot_keys(rows, keys)
+    tasks = task_count(rows.sparkSession, hot.row_count)
+    if not hot:
+        return aggregate(rows.repartition(tasks, *keys))
+    ordinary = aggregate(rows.where(~hot.is_hot()).repartition(tasks, *keys))
+    return ordinary.union(aggregate(rows.where(hot.is_hot())))

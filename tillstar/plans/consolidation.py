@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar import conventions
-from tillstar.operators.joins import lookup
+from tillstar.operators import dense_ids
+from tillstar.operators.joins import fits_broadcast, null_safe_join
+from tillstar.operators.parcels import lookup_unique
 from tillstar.registry import query
 from tillstar.sources.operational import transactions_to_raw
 from tillstar.sources.tables import RAW_COLUMNS, read_table
@@ -32,8 +34,7 @@ def consolidate(sheet_rows: DataFrame, transactions: DataFrame, target: str) ->
     sheet = _from_origin(sheet_rows, "sheet")
     operational = _from_origin(transactions_to_raw(transactions), "oltp")
     taken = materialize(operational.where(is_loadable()).select("invoiceno").distinct())
-    marked = lookup(sheet, taken.withColumn("taken", F.lit(True)), ["invoiceno"], ["row_id"])
-    both = marked.unionByName(operational, allowMissingColumns=True)
+    both = _mark_taken(sheet, taken).unionByName(operational, allowMissingColumns=True)
     # The origins' ids may collide, so rows get new ones.
     rows = materialize(both.withColumn("row_id", F.monotonically_increasing_id()))
     is_superseded = (F.col("taken") & is_loadable()).eqNullSafe(True)
@@ -48,6 +49,31 @@ def consolidate(sheet_rows: DataFrame, transactions: DataFrame, target: str) ->
     return store
 
 
+def _mark_taken(sheet: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Add ``taken``, which is true for the rows of these invoices and null for all others.
+
+    If the invoices are too many to broadcast, only the blocks of ids that hold one are shuffled.
+    """
+
+    def marked(rows: DataFrame) -> DataFrame:
+        marks = invoices.withColumn("taken", F.lit(True))
+        return lookup_unique(rows, [(marks, ["invoiceno"])], "row_id")
+
+    if fits_broadcast(invoices):
+        return marked(sheet)
+    placed = sheet.withColumn(dense_ids.BLOCK, dense_ids.block_of("row_id"))
+    contents = placed.select("invoiceno", dense_ids.BLOCK).distinct()
+    holders = contents.join(invoices.hint("merge"), "invoiceno", "left_semi")
+    overlap = materialize(holders.select(dense_ids.BLOCK).distinct())
+    if not fits_broadcast(overlap):
+        return marked(sheet)
+    inside, outside = (
+        null_safe_join(placed, F.broadcast(overlap), [dense_ids.BLOCK], how).drop(dense_ids.BLOCK)
+        for how in ("left_semi", "left_anti")
+    )
+    return outside.unionByName(marked(inside), allowMissingColumns=True)
+
+
 def _from_origin(raw: DataFrame, origin: str) -> DataFrame:
     raw = cleaning.normalize_columns(raw).select(*RAW_COLUMNS)
     return raw.withColumns(
@@ -63,7 +89,7 @@ def consolidate_shop_sources(
     target = target or new_folder(spark, "warehouse")
     tables = (read_table(spark, data_dir, name) for name in ("invoice_lines", "oltp_transactions"))
     consolidate(*tables, target)
-    return star_lines(read_star(spark, target)).select(
+    columns = (
         "origin",
         "origin_id",
         "invoice_no",
@@ -76,3 +102,4 @@ def consolidate_shop_sources(
         "total_revenue",
         "is_return",
     )
+    return star_lines(read_star(spark, target), columns=columns)

@@ -1,6 +1,6 @@
 """The star: the sales fact with its four dimensions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillstar.errors import WarehouseNotReady
 from tillstar.functions import dates, money
 from tillstar.operators import dense_ids
-from tillstar.operators.joins import Lookup, lookup, lookup_all
+from tillstar.operators.joins import lookup
+from tillstar.operators.parcels import lookup_unique
 from tillstar.registry import query
 from tillstar.session import concurrently
 from tillstar.storage.store import Store, Table
@@ -55,22 +56,25 @@ def fact_rows(
         id_index: Their ``dense_ids.rank_index``, which numbers them without sorting them.
     """
     keys = [
-        Lookup(members[t].needed.select(*t.key, PRIMARY_KEY[t]), t.key, members[t].usage)
-        for t in (DIM_GEOGRAPHY, DIM_PRODUCT, DIM_CUSTOMER)
+        (members[table].needed.select(*table.key, PRIMARY_KEY[table]), table.key)
+        for table in (DIM_GEOGRAPHY, DIM_PRODUCT, DIM_CUSTOMER)
     ]
-    block_sizes = id_index.withColumn("line_count", F.bit_count("id_bits"))
-    keyed = lookup_all(
-        lines.withColumn(dense_ids.BLOCK, dense_ids.block_of("row_id")),
-        [*keys, Lookup(id_index, [dense_ids.BLOCK], block_sizes)],
-        spread=["row_id"],
+    keys.append((id_index, [dense_ids.BLOCK]))
+    values = lines.withColumns(
+        {
+            dense_ids.BLOCK: dense_ids.block_of("row_id"),
+            "date_key": dates.date_key(F.col("full_date")),
+            "unit_price": money.stored_price(F.col("price")),
+            "total_revenue": money.from_cents(F.col("revenue_cents"), precision=12),
+        }
     )
+    needed = {*FACT_SALES.file_columns, *(name for _, on in keys for name in on)}
+    line_count = id_index.agg(F.max("ids_through_block")).first()[0] or 0
+    keyed = lookup_unique(_only(values, needed), keys, "row_id", line_count)
     return keyed.withColumns(
         {
             "sale_id": dense_ids.id_rank("row_id") + last_sale_id,
             "loaded_at": F.lit(datetime.now(timezone.utc)),
-            "date_key": dates.date_key(F.col("full_date")),
-            "unit_price": money.stored_price(F.col("price")),
-            "total_revenue": money.from_cents(F.col("revenue_cents"), precision=12),
         }
     ).select(*FACT_SALES.columns, *FACT_SALES.extras)
 
@@ -114,14 +118,17 @@ def read_star(spark: SparkSession, path: str, without_reversals: bool = False) -
     return star
 
 
-def star_lines(star: Star, *through: Table) -> DataFrame:
+def star_lines(star: Star, *through: Table, columns: Sequence[str] = ()) -> DataFrame:
     """The fact as lines again, so that the analyses also run on a stored star.
 
     Name only the dimensions that an analysis reads, since each costs a join; the default is all.
     The star keeps days rather than times and prices in cents, and describes a line by its product.
+
+    Args:
+        columns: Return only these, so that no others are shuffled if a dimension is large.
     """
     fact = star[FACT_SALES].withColumn("line_count", F.lit(1))
-    return _as_lines(star, fact, through or DIMENSIONS)
+    return _as_lines(star, fact, through or DIMENSIONS, columns)
 
 
 def folded_lines(star: Star, *through: Table, per_invoice: bool = False) -> DataFrame:
@@ -143,17 +150,28 @@ def folded_lines(star: Star, *through: Table, per_invoice: bool = False) -> Data
     return materialize(_as_lines(star, materialize(totals.drop("minus")), through))
 
 
-def _as_lines(star: Star, fact: DataFrame, through: Sequence[Table]) -> DataFrame:
+def _as_lines(
+    star: Star, fact: DataFrame, through: Sequence[Table], columns: Sequence[str] = ()
+) -> DataFrame:
+    keys = [PRIMARY_KEY[table] for table in through]
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return _only(rows, {"row_id", *keys, *columns}) if columns else rows
+
     attributes = [
-        (star[table].select(PRIMARY_KEY[table], *_LINE_COLUMNS[table]), [PRIMARY_KEY[table]])
-        for table in through
+        (narrowed(star[table].select(key, *_LINE_COLUMNS[table])), [key])
+        for table, key in zip(through, keys)
     ]
-    return lookup_all(fact, attributes, spread=["row_id"]).withColumns(
-        {
-            "price": F.col("unit_price").cast("double"),
-            "revenue_cents": money.to_cents(F.col("total_revenue")),
-        }
-    )
+    amounts = {
+        "price": F.col("unit_price").cast("double"),
+        "revenue_cents": money.to_cents(F.col("total_revenue")),
+    }
+    lines = lookup_unique(narrowed(fact.withColumns(amounts)), attributes, "row_id")
+    return lines.select(*columns) if columns else lines
+
+
+def _only(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    return rows.select(*(name for name in rows.columns if name in names))
 
 
 @query
