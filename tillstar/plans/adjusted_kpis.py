@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.analysis import returns
 from tillstar.functions.money import from_cents
+from tillstar.operators.joins import fits_broadcast
 from tillstar.plans.stored_analyses import run_analysis
 from tillstar.registry import query
 from tillstar.sources.tables import read_table
@@ -77,7 +78,10 @@ def publish_adjusted(store: Store, database: str) -> None:
     store.commit()
     catalog.publish(store, database, EXCLUDED_LINES, ADJUSTED_CURVE)
     fact, excluded = (catalog.qualified(database, t.name) for t in (FACT_SALES, EXCLUDED_LINES))
-    counted = f"(SELECT * FROM {fact} ANTI JOIN {excluded} USING (source, row_id))"
+    keys = store.read(EXCLUDED_LINES).select(*FACT_SALES.key)
+    # The catalog knows no sizes, so without a hint every view would shuffle the whole fact.
+    hint = "/*+ BROADCAST(excluded) */" if fits_broadcast(keys) else ""
+    counted = f"(SELECT {hint} * FROM {fact} ANTI JOIN {excluded} excluded USING (source, row_id))"
     catalog.create_kpi_views(spark, database, PREFIX, fact_sales=counted)
 
 
