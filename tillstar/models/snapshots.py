@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import YEAR_OF_WEEKS
+from tillstar.operators.skew import in_bounded_tasks
 from tillstar.storage.workspace import materialize
 
 # What a snapshot keeps of an entity's days within a period.
@@ -48,20 +50,25 @@ class Snapshots:
 def take_snapshots(
     sales: DataFrame, entity: str, amount: str, cutoff: date, horizon: int
 ) -> Snapshots:
-    """Summarise sale lines per ``entity`` in a single scan. ``amount`` is the column to add up."""
+    """Summarise sale lines per ``entity`` in one shuffle. ``amount`` is the column to add up."""
     if not 0 < horizon <= YEAR_OF_WEEKS:
         raise ValueError(f"horizon must be from 1 to {YEAR_OF_WEEKS} days")
+    dated = sales.withColumn("before_cutoff", F.datediff(F.lit(cutoff), "full_date"))
+    rows = in_bounded_tasks(
+        dated.where(F.col("before_cutoff") >= -horizon),
+        [entity],
+        partial(_summarise, entity=entity, amount=amount, horizon=horizon),
+    )
+    return Snapshots(materialize(rows), entity, horizon)
+
+
+def _summarise(sales: DataFrame, entity: str, amount: str, horizon: int) -> DataFrame:
     log_size = F.log1p(F.greatest(amount, F.lit(0)))
-    daily = (
-        sales.withColumn("before_cutoff", F.datediff(F.lit(cutoff), "full_date"))
-        .where(F.col("before_cutoff") >= -horizon)
-        .groupBy(entity, "before_cutoff")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum(amount).alias("amount"),
-            F.sum(log_size).alias("log_size"),
-            F.sum(log_size * log_size).alias("log_size_squared"),
-        )
+    daily = sales.groupBy(entity, "before_cutoff").agg(
+        F.count("*").alias("lines"),
+        F.sum(amount).alias("amount"),
+        F.sum(log_size).alias("log_size"),
+        F.sum(log_size * log_size).alias("log_size_squared"),
     )
     lagged = daily.withColumn("lag", F.explode(F.lit(sorted({0, horizon, YEAR_OF_WEEKS}))))
     periods = {
@@ -84,7 +91,7 @@ def take_snapshots(
         .groupBy(entity, "lag")
         .agg(recency.alias("recency"), F.max("age").alias("tenure"), *totals)
     )
-    return Snapshots(materialize(rows.where("days > 0")), entity, horizon)
+    return rows.where("days > 0")
 
 
 def _windows(horizon: int) -> dict[str, int]:
