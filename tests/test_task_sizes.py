@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.comparing import rows_of
 from tillstar.models.snapshots import take_snapshots
+from tillstar.operators import itemsets
 from tillstar.operators.skew import MIN_HOT_ROWS, ROWS_PER_TASK
 
 
@@ -32,3 +33,19 @@ def test_snapshots_are_taken_in_tasks_of_bounded_size(small_tasks):
         (str(n), 1, 301 if n == 7 else 1) for n in range(1000)
     )
     assert largest_task(current) <= 100
+
+
+def test_baskets_are_gathered_in_tasks_of_bounded_size(small_tasks, monkeypatch):
+    sizes, materialize = [], itemsets.materialize
+
+    def measuring(rows):
+        stored = materialize(rows)
+        if stored.columns == ["basket", "item"] or "ids" in stored.columns:
+            sizes.append(largest_task(stored))
+        return stored
+
+    monkeypatch.setattr(itemsets, "materialize", measuring)
+    rows = small_tasks.range(1000).selectExpr("id div 2 AS basket", "id % 10 AS item")
+    found = itemsets.frequent_itemsets(rows, "basket", "item", min_baskets=5, max_size=2).collect()
+    assert sorted(row[:2] for row in found) == [([n, n + 1], 100) for n in range(0, 10, 2)]
+    assert len(sizes) == 2 and max(sizes) <= 100

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.dense_ids import id_bits
 from tillstar.operators.joins import lookup, lookup_all
 from tillstar.operators.ordering import number_rows
+from tillstar.operators.skew import in_bounded_tasks, task_count
 from tillstar.session import concurrently
 from tillstar.storage.workspace import materialize
 
@@ -29,6 +30,9 @@ WIDE_BASKET = 500
 # A prefix that is in more baskets than this has its extensions counted by several tasks.
 BASKETS_PER_TASK = 100_000
 
+# An extension is only a few numbers, so a task can count so many in place of one ordinary row.
+_EXTENSIONS_PER_ROW = 4
+
 
 def frequent_itemsets(
     rows: DataFrame,
@@ -46,7 +50,8 @@ def frequent_itemsets(
     """
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
-    held = materialize(rows.select(basket, item).toDF("basket", "item").distinct())
+    entries = rows.select(basket, item).toDF("basket", "item")
+    held = materialize(in_bounded_tasks(entries, entries.columns, lambda part: part.distinct()))
     supports = held.groupBy("item").agg(F.count("*").alias("baskets"))
     common = supports.where(F.col("baskets") >= min_baskets)
     items, sizes = concurrently(
@@ -65,13 +70,13 @@ def frequent_itemsets(
         wide = materialize(wide)
         wide_items = wide.select("basket", "item_1")
 
-    basket_count = sizes.count()
+    basket_count, found_rows = sizes.selectExpr("count(*)", "nvl(sum(count), 0)").first()
     levels = []
     for size in range(2, max_size + 1):
         slots = [f"item_{position}" for position in range(1, size + 1)]
-        tails = _tails(narrow, slots[:-1], baskets_per_task)
+        tails = _tails(narrow, found_rows, slots[:-1], baskets_per_task)
         if wide is None:
-            counts = _count_extensions(tails, slots, at_least=F.lit(min_baskets))
+            counts = _count_extensions(tails, slots, F.lit(min_baskets), _counting_tasks(tails))
         else:
             holders = materialize(wide.groupBy(*slots[:-1]).agg(F.count("*").alias("holders")))
             common_wide = holders.where(F.col("holders") >= min_baskets)
@@ -83,18 +88,22 @@ def frequent_itemsets(
         levels.append(_describe(frequent, slots, items, basket_count))
         if size < max_size:
             narrow = _occurrences(tails, frequent, slots)
+            found_rows = frequent.agg(F.sum("baskets")).first()[0] or 0
             if wide is not None:
                 probed = lookup(probed, frequent, slots, ["basket"], "inner")
                 wide = materialize(_occurrences(wide_tails, frequent, slots).unionByName(probed))
     return reduce(DataFrame.union, levels)
 
 
-def _tails(found: DataFrame, prefix: Sequence[str], baskets_per_task: int) -> DataFrame:
+def _tails(
+    found: DataFrame, row_count: int, prefix: Sequence[str], baskets_per_task: int
+) -> DataFrame:
     """Per found set, the ``tail`` of later items that also extend its parent in that basket."""
     *parent, last = prefix
     pieces = F.ceil(F.col("baskets") / baskets_per_task).alias("pieces")
+    tasks = task_count(found.sparkSession, row_count)
     # Collecting saves nothing before a shuffle, so the plain rows are shuffled instead.
-    by_basket = found.repartition("basket").groupBy("basket", *parent)
+    by_basket = found.repartition(tasks, "basket").groupBy("basket", *parent)
     siblings = by_basket.agg(
         F.sort_array(F.collect_list(F.struct(last, pieces))).alias("siblings")
     )
@@ -112,7 +121,15 @@ def _tails(found: DataFrame, prefix: Sequence[str], baskets_per_task: int) -> Da
     )
 
 
-def _count_extensions(tails: DataFrame, slots: Sequence[str], at_least: Column) -> DataFrame:
+def _counting_tasks(tails: DataFrame) -> int:
+    """Tasks for the opened tails. Spark would go by their far smaller size in the shuffle."""
+    extensions = tails.agg(F.sum(F.size("tail"))).first()[0] or 0
+    return task_count(tails.sparkSession, extensions // _EXTENSIONS_PER_ROW)
+
+
+def _count_extensions(
+    tails: DataFrame, slots: Sequence[str], at_least: Column, tasks: int
+) -> DataFrame:
     """Count each prefix's extensions; those in fewer than ``at_least`` baskets may be left out.
 
     Tails travel to their prefix as compact arrays and are opened only there, so the many rare
@@ -120,7 +137,7 @@ def _count_extensions(tails: DataFrame, slots: Sequence[str], at_least: Column)
     """
     *prefix, extension = slots
     salted = tails.withColumn("salt", F.pmod(F.xxhash64("basket"), F.col("pieces")))
-    opened = salted.repartition(*prefix, "salt").withColumn(extension, F.explode("tail"))
+    opened = salted.repartition(tasks, *prefix, "salt").withColumn(extension, F.explode("tail"))
     # The count of one piece of a hot prefix says nothing about the whole, so it is always kept.
     needed = F.when(F.col("pieces") == 1, at_least).otherwise(1)
     parts = opened.groupBy(*slots, "salt").agg(
@@ -200,7 +217,7 @@ def _count_with_wide(
     *parent, last = prefix
     backed = lookup(tails, holders, prefix, ["basket"])
     shortfall = F.expr(f"{min_baskets} - nvl(holders, 0)")
-    counted = _count_extensions(backed, slots, at_least=shortfall)
+    counted = _count_extensions(backed, slots, shortfall, _counting_tasks(tails))
     siblings = holders.toDF(*parent, extension, "sibling_holders")
     proposed = lookup_all(
         materialize(counted), [(holders, prefix), (siblings, [*parent, extension])], spread=slots
