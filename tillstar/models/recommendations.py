@@ -30,8 +30,12 @@ VOLUME_PRIOR = 100
 GENERAL_SHELF = -1
 
 _PAIR = ["customer_id", "stock_code"]
+_VISIT = ["customer_id", "shelf"]
 _PLACES_PER_ROW = 4096
 
+# The places at the front of a shelf that the bits of one number stand for.
+_FRONT = 64
+
 
 def taste_groups(purchases: DataFrame, passes: int = PROPAGATION_PASSES) -> DataFrame:
     """Each customer's ``taste``, from stored distinct pairs of customer and product.
@@ -49,14 +53,12 @@ def taste_groups(purchases: DataFrame, passes: int = PROPAGATION_PASSES) -> Data
 
 def unbought_favourites(purchases: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
     """The first ``count`` unbought products on each of a customer's two shelves."""
-    placed = lookup(purchases, tastes, ["customer_id"], spread=["stock_code"]).select(
-        *_PAIR, F.explode(F.array("taste", F.lit(GENERAL_SHELF))).alias("shelf")
-    )
+    both_shelves = F.explode(F.array("taste", F.lit(GENERAL_SHELF))).alias("shelf")
+    tasted = materialize(lookup(purchases, tastes, ["customer_id"], spread=["stock_code"]))
+    placed = tasted.select(*_PAIR, both_shelves)
     shelves = _stock_shelves(placed)
     places = shelves.select("shelf", "stock_code", "place")
-    owned = lookup(placed, places, ["shelf", "stock_code"], spread=["customer_id"])
-    owned = materialize(owned.drop("stock_code"))
-    free = _front_places(owned, count).join(owned, owned.columns, "left_anti")
+    free = _free_places(placed, tastes.select("customer_id", both_shelves), places, count)
     return materialize(lookup(free, shelves, ["shelf", "place"], ["customer_id"], how="inner"))
 
 
@@ -117,7 +119,35 @@ def _stock_shelves(placed: DataFrame) -> DataFrame:
 def _with_volume(counts: DataFrame, group: str, spread: str) -> DataFrame:
     counts = materialize(counts)
     volumes = counts.groupBy(group).agg((F.sum("count") + VOLUME_PRIOR).alias("volume"))
-    return lookup(counts, volumes, [group], spread=[spread])
+    return lookup(counts, materialize(volumes), [group], spread=[spread])
+
+
+def _free_places(placed: DataFrame, visits: DataFrame, places: DataFrame, count: int) -> DataFrame:
+    """At least the first ``count`` places that each customer does not own on each of their shelves.
+
+    Nearly everyone has enough of them at the very front, so only the purchases from there are
+    needed. All purchases are placed just for those who do not.
+    """
+
+    def owned_among(purchases: DataFrame, some_places: DataFrame) -> DataFrame:
+        found = lookup(purchases, some_places, ["shelf", "stock_code"], ["customer_id"], "inner")
+        return found.select(*_VISIT, "place")
+
+    in_front = owned_among(placed, places.where(F.col("place") <= _FRONT))
+    bits = in_front.selectExpr(*_VISIT, "shiftleft(1L, int(place - 1)) AS bit")
+    fronts = bits.union(visits.selectExpr(*_VISIT, "0L")).groupBy(_VISIT)
+    fronts = materialize(fronts.agg(F.bit_or("bit").alias("owned")))
+    depth = f"bit_count(owned) + {count}"
+    unowned = f"filter(sequence(1, {depth}), place -> getbit(owned, place - 1) = 0)"
+    free = fronts.where(f"{depth} BETWEEN 1 AND {_FRONT}").selectExpr(
+        *_VISIT, f"explode(CAST(slice({unowned}, 1, {count}) AS array<bigint>)) AS place"
+    )
+    crowded = fronts.where(f"{depth} > {_FRONT}").select(_VISIT)
+    if crowded.isEmpty():
+        return free
+    theirs = materialize(lookup(placed, crowded, _VISIT, ["stock_code"], "left_semi"))
+    owned = materialize(owned_among(theirs, places))
+    return free.union(_front_places(owned, count).join(owned, owned.columns, "left_anti"))
 
 
 def _front_places(owned: DataFrame, count: int) -> DataFrame:
