@@ -10,6 +10,7 @@ from tests.comparing import rows_of
 from tillstar.models.snapshots import take_snapshots
 from tillstar.operators import itemsets
 from tillstar.operators.skew import MIN_HOT_ROWS, ROWS_PER_TASK
+from tillstar.quality.profiling import repeated_rows
 
 
 @pytest.fixture
@@ -49,3 +50,13 @@ def test_baskets_are_gathered_in_tasks_of_bounded_size(small_tasks, monkeypatch)
     found = itemsets.frequent_itemsets(rows, "basket", "item", min_baskets=5, max_size=2).collect()
     assert sorted(row[:2] for row in found) == [([n, n + 1], 100) for n in range(0, 10, 2)]
     assert len(sizes) == 2 and max(sizes) <= 100
+
+
+def test_repeated_rows_are_found_in_tasks_of_bounded_size(small_tasks):
+    rows = [{"invoiceno": str(n // 2)} for n in range(1000)] + [{"invoiceno": "hot"}] * 300
+    groups = repeated_rows(samples.raw_frame(small_tasks, rows))
+    assert sorted(rows_of(groups, "first_row_id", "last_row_id", "copies")) == [
+        *((n, n + 1, 2) for n in range(1, 1000, 2)),
+        (1001, 1300, 300),
+    ]
+    assert largest_task(groups) <= 50

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.codes import filled_description
 from tillstar.functions.ratios import percent
+from tillstar.operators.skew import in_bounded_tasks
 from tillstar.operators.summaries import summary_rows
 from tillstar.registry import query
 from tillstar.sources.tables import RAW_COLUMNS, read_table
@@ -89,15 +90,17 @@ def sample_rows(rows: DataFrame, size: int, seed: int, id_column: str = "row_id"
 
 def repeated_rows(raw: DataFrame) -> DataFrame:
     """The groups of raw rows that differ only in ``row_id``, and the units that repeats add."""
-    groups = (
-        cleaning.nan_to_null(raw)
-        .groupBy(CONTENT_COLUMNS)
-        .agg(
+
+    def copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(CONTENT_COLUMNS).agg(
             F.min("row_id").alias("first_row_id"),
             F.max("row_id").alias("last_row_id"),
             F.count("*").alias("copies"),
         )
-    )
+
+    # Spark groups floats in a normalised form, and would shuffle again if rows were dealt by them.
+    exact = [name for name in CONTENT_COLUMNS if RAW_COLUMNS[name] != "double"]
+    groups = in_bounded_tasks(cleaning.nan_to_null(raw), exact, copies)
     return groups.where("copies > 1").selectExpr(
         "first_row_id",
         "last_row_id",
