@@ -28,7 +28,7 @@ from tillstar.llm.corpus import (
     read_corpus_table,
     text_or_empty,
 )
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup_sparse
 from tillstar.storage.workspace import materialize
 
 # Stretches are laid out for a length rounded down to a multiple of this, so that lines whose
@@ -237,7 +237,7 @@ def _stretches(
 def _sharing_context(gaps: DataFrame) -> DataFrame:
     """The rows whose ``context`` another row has too, however many that may be."""
     shared = materialize(gaps.groupBy("context").count().where("count > 1").select("context"))
-    return lookup(gaps, shared, ["context"], spread=["place"], how="left_semi")
+    return lookup_sparse(gaps, shared, ["context"], spread=["place"], how="inner")
 
 
 def _with_line(texts: DataFrame, requests: DataFrame) -> DataFrame:

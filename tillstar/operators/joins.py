@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -14,6 +14,9 @@ from tillstar.session import concurrently
 
 _SALT = "_salt"
 
+# What a row with a cell's number and its 64 bits counts for in a broadcast.
+_CELL_BYTES = 24
+
 
 class Lookup(NamedTuple):
     """A table to look rows up in, ``on`` some key columns.
@@ -39,9 +42,7 @@ def null_safe_join(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table's bytes against ``spark.sql.autoBroadcastJoinThreshold``."""
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    limit = _broadcast_limit(table.sparkSession)
     if limit <= 0:
         return False
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
@@ -81,6 +82,38 @@ def lookup_all(rows: DataFrame, tables: Sequence[tuple], spread: Sequence[str])
     return rows
 
 
+def lookup_sparse(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``left`` or ``inner`` :func:`lookup` in which most rows are expected to match nothing.
+
+    A table that is too large to broadcast is summarised by one hashed bit per key, in a bitmap
+    that is not. Only the rows whose bit is set are shuffled to the exact join. The more keys there
+    are for the bitmap's size, the fewer rows it spares.
+    """
+    if fits_broadcast(table):
+        return null_safe_join(rows, F.broadcast(table), on, how)
+    cells = _broadcast_limit(rows.sparkSession) // _CELL_BYTES
+    if cells < 1:
+        return lookup(rows, table, on, spread, how)
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in on)})"
+    cell, bit = F.expr(f"pmod({hashed} >> 6, {cells})"), f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = table.groupBy(cell.alias("_cell")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    tested = rows.withColumn("_cell", cell).join(F.broadcast(bitmap), "_cell", "left")
+    likely, others = (
+        tested.where(f"(nvl(_bits, 0L) & {bit}) {test} 0").drop("_cell", "_bits")
+        for test in ("!=", "=")
+    )
+    joined = lookup(likely, table, on, spread, how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def _choose_join(
     rows: DataFrame, target: Lookup, spread: Sequence[str]
 ) -> Callable[..., DataFrame]:
