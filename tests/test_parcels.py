@@ -2,11 +2,13 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
 from tests.comparing import rows_of
+from tillstar.operators import parcels
 from tillstar.operators.joins import null_safe_join
 from tillstar.operators.parcels import lookup_unique
 from tillstar.warehouse.lines import to_lines
@@ -44,3 +46,11 @@ def test_fact_rows_are_not_shuffled_one_by_one_for_each_large_dimension(strained
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert shuffled and not [columns for columns in shuffled if "invoice_no" in columns]
     assert rows_of(fact, "sale_id", "row_id") == [(1, 1), (2, 9000)]
+
+
+def test_neighbouring_ids_take_almost_no_room_in_a_parcel():
+    ids = range(10**9, 10**9 + 20_000)
+    rows = pa.table({"id": ids, "_task": pa.array([0] * len(ids), pa.int32())})
+    packed = pa.Table.from_batches(parcels._pack(iter(rows.to_batches())))
+    assert packed["parcel"].nbytes < len(ids) / 4
+    assert parcels._unpack(packed).equals(rows)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar import conventions
+from tillstar.operators.dense_ids import BLOCK, block_of, id_bit, id_bits
+from tillstar.operators.joins import lookup
 from tillstar.registry import query
 from tillstar.sources.batches import MARKETPLACE_CUTS, OPERATIONAL_CUTS, split_by_arrival
 from tillstar.sources.marketplace import CURRENT_LINES, messages_to_raw, stage_messages
 from tillstar.sources.operational import transactions_to_raw
 from tillstar.sources.tables import read_table
 from tillstar.storage.store import Store, Table
-from tillstar.storage.workspace import new_folder
+from tillstar.storage.workspace import materialize, new_folder
 from tillstar.warehouse.dimensions import customer_members
 from tillstar.warehouse.enrichment import update_dimension
 from tillstar.warehouse.loader import load_rows
@@ -88,7 +90,7 @@ def marketplace_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
         rejected.selectExpr("row_id AS event_id", "disposition AS status"), allowMissingColumns=True
     )
     identity = [*CURRENT_LINES.key, "revision"]
-    messages = store.read(CURRENT_LINES).select(*identity, "event_id")
+    messages = store.read(CURRENT_LINES, only=[*identity, "event_id"])
     return stored.join(messages, "event_id", "left").select(*identity, *stored.columns)
 
 
@@ -136,16 +138,27 @@ def member_usage(star: Star) -> DataFrame:
 
 
 def destinations_by_source(star: Star) -> DataFrame:
-    """Lines, products and net revenue per source, country and region."""
+    """Lines, products and net revenue per source, country and region.
+
+    Products are looked up and counted as bitmaps, so a task sends on one row for 64 of them.
+    """
+    block = block_of("product_key").alias(BLOCK)
+    members = star[DIM_PRODUCT].groupBy(block, "source").agg(id_bits("product_key").alias("held"))
+    lines = star[FACT_SALES].select(
+        "row_id", "geography_key", "total_revenue", block, id_bit("product_key").alias("bit")
+    )
     totals = (
-        star[FACT_SALES]
-        .groupBy("geography_key", "product_key")
-        .agg(F.count("*").alias("fact_rows"), F.sum("total_revenue").alias("revenue"))
-        .join(star[DIM_PRODUCT].select("product_key", "source"), "product_key")
+        lookup(lines, materialize(members), [BLOCK], ["row_id"], "inner", "(held & bit) != 0")
+        .groupBy("source", "geography_key", BLOCK)
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.bit_count(F.bit_or("bit")).alias("products"),
+            F.sum("total_revenue").alias("revenue"),
+        )
         .groupBy("source", "geography_key")
         .agg(
             F.sum("fact_rows").alias("fact_rows"),
-            F.count("*").alias("products"),
+            F.sum("products").alias("products"),
             F.sum("revenue").cast("decimal(22,2)").alias("net_revenue"),
         )
     )

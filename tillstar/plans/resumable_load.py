@@ -21,16 +21,18 @@ def monthly_completeness(star: Star) -> DataFrame:
     """Per month, the fact's rows, distinct source rows, net revenue and rows with an orphan key.
 
     The fact is joined only to the keys that its dimensions lack, which are normally none, and its
-    row ids are counted as bitmaps. So its rows are not shuffled, however large the dimensions.
+    keys and row ids are compared as bitmaps. So its rows are not shuffled, however large the
+    dimensions.
     """
     fact = star[FACT_SALES]
 
     def lacking(table: Table) -> tuple[DataFrame, list[str]]:
         key = PRIMARY_KEY[table]
-        orphans = fact.select(key).distinct().join(star[table], key, "left_anti")
+        orphans = dense_ids.missing_ids(fact, star[table], key)
         return materialize(orphans.withColumn(f"not_in_{table.name}", F.lit(True))), [key]
 
     orphans = concurrently(fact.sparkSession, *(partial(lacking, table) for table in DIMENSIONS))
+    is_orphan = " OR ".join(f"not_in_{t.name} OR {PRIMARY_KEY[t]} IS NULL" for t in DIMENSIONS)
     month = ("int(date_key div 10000) AS year", "int(date_key div 100 % 100) AS month")
     blocks = (
         lookup_all(fact, orphans, spread=["sale_id"])
@@ -39,7 +41,7 @@ def monthly_completeness(star: Star) -> DataFrame:
             F.count("*").alias("fact_rows"),
             F.bit_count(dense_ids.id_bits("row_id")).alias("source_rows"),
             F.sum("total_revenue").alias("net_revenue"),
-            F.count(F.coalesce(*(f"not_in_{t.name}" for t in DIMENSIONS))).alias("orphan_rows"),
+            F.count_if(F.expr(is_orphan)).alias("orphan_rows"),
         )
     )
     return blocks.groupBy("year", "month").agg(

@@ -7,7 +7,8 @@ overtake their originals, so only the revision, and then the event id, says whic
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.latest import keep_last
+from tillstar.operators.joins import fits_broadcast
+from tillstar.operators.latest import keep_last, keep_last_in_ranges
 from tillstar.registry import query
 from tillstar.sources.batches import MARKETPLACE_CUTS, split_by_arrival
 from tillstar.sources.tables import LAYOUTS, check_layout, read_table
@@ -22,13 +23,13 @@ CURRENT_LINES = Table(
     upserted=True,
 )
 
+# Of a line's messages, the one that is highest in these columns counts.
+_PRECEDENCE = ("revision", "event_id")
+
 
 def current_messages(feed: DataFrame) -> DataFrame:
     """The message that counts for each invoice line."""
-    messages = check_layout(feed, CURRENT_LINES.columns, "marketplace feed")
-    return keep_last(
-        messages.select(*CURRENT_LINES.columns), CURRENT_LINES.key, ["revision", "event_id"]
-    )
+    return keep_last(_messages(feed), CURRENT_LINES.key, _PRECEDENCE)
 
 
 def messages_to_raw(messages: DataFrame) -> DataFrame:
@@ -51,23 +52,47 @@ def messages_to_raw(messages: DataFrame) -> DataFrame:
 def stage_messages(store: Store, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of messages into the stored current lines, uncommitted.
 
-    Only the changed lines are written. Returns the messages that became current and those that
-    they replaced; a replayed batch has neither.
+    Batch and store are compared by key, revision and event id alone, and only the changed lines are
+    written. Returns the messages that became current and those that they replaced; a replayed
+    batch has neither.
     """
     key = list(CURRENT_LINES.key)
-    incoming = materialize(current_messages(feed))
-    stored = store.read_matching(CURRENT_LINES, incoming.select(key))
-    changes = incoming.join(stored.select(*key, F.struct("*").alias("old")), key, "left").where(
-        "old IS NULL OR (revision, event_id) > (old.revision, old.event_id)"
-    )
-    changes = materialize(changes) if store.folders(CURRENT_LINES) else changes
-    accepted, replaced = changes.drop("old"), changes.where("old IS NOT NULL").select("old.*")
-    if not changes.isEmpty():
-        store.append(CURRENT_LINES, accepted)
+    incoming = materialize(keep_last_in_ranges(_messages(feed), key, _PRECEDENCE))
+    accepted, replaced, in_ranges = incoming, incoming.limit(0), True
+    if store.folders(CURRENT_LINES):
+        known = _compare_with_stored(store, incoming)
+        newer, stale = (known.where(test).select(key) for test in ("is_newer", "NOT is_newer"))
+        if not newer.isEmpty():
+            replaced = materialize(store.read_matching(CURRENT_LINES, newer))
+        stale_count = stale.count()
+        if stale_count == incoming.count():
+            accepted = incoming.limit(0)
+        elif stale_count:
+            in_ranges = fits_broadcast(stale)
+            stale = F.broadcast(stale) if in_ranges else stale.hint("merge")
+            accepted = materialize(incoming.join(stale, key, "left_anti"))
+    if not accepted.isEmpty():
+        store.append(CURRENT_LINES, accepted, in_ranges)
         store.compact(CURRENT_LINES)
     return accepted, replaced
 
 
+def _compare_with_stored(store: Store, incoming: DataFrame) -> DataFrame:
+    """The keys of the incoming lines that are stored, and whether their message ``is_newer``."""
+    key = list(CURRENT_LINES.key)
+    stored = store.read_matching(CURRENT_LINES, incoming.select(key), only=[*key, *_PRECEDENCE])
+    new, old = (
+        rows.select(*key, F.struct(*_PRECEDENCE).alias(name))
+        for rows, name in ((incoming, "new"), (stored, "old"))
+    )
+    return materialize(new.join(old, key).selectExpr(*key, "new > old AS is_newer"))
+
+
+def _messages(feed: DataFrame) -> DataFrame:
+    checked = check_layout(feed, CURRENT_LINES.columns, "marketplace feed")
+    return checked.select(*CURRENT_LINES.columns)
+
+
 @query
 def upsert_marketplace_lines(
     spark: SparkSession, data_dir: str, target: str | None = None
