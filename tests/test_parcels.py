@@ -54,3 +54,16 @@ def test_neighbouring_ids_take_almost_no_room_in_a_parcel():
     packed = pa.Table.from_batches(parcels._pack(iter(rows.to_batches())))
     assert packed["parcel"].nbytes < len(ids) / 4
     assert parcels._unpack(packed).equals(rows)
+
+
+def test_fact_rows_stay_in_place_if_the_dimensions_fit_a_broadcast_when_compressed(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")
+    rows = [{"stockcode": str(n % 2000), "customerid": 1.0 + n % 1500} for n in range(3000)]
+    fact = build_star(samples.lines_frame(session, rows))[FACT_SALES]
+    fact.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and ") Exchange" not in plan
+    assert sorted(rows_of(fact, "sale_id", "product_key", "customer_key")) == [
+        (n + 1, n % 2000 + 1, n % 1500 + 1) for n in range(3000)
+    ]
