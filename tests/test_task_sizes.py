@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,9 @@ from tillstar.models.snapshots import take_snapshots
 from tillstar.operators import itemsets
 from tillstar.operators.skew import MIN_HOT_ROWS, ROWS_PER_TASK
 from tillstar.quality.profiling import repeated_rows
+from tillstar.storage.store import Store
+from tillstar.warehouse.loader import load_rows
+from tillstar.warehouse.schema import FACT_SALES
 
 
 @pytest.fixture
@@ -60,3 +64,16 @@ def test_repeated_rows_are_found_in_tasks_of_bounded_size(small_tasks):
         (1001, 1300, 300),
     ]
     assert largest_task(groups) <= 50
+
+
+def test_fact_rows_are_sorted_and_written_in_tasks_of_bounded_size(small_tasks, tmp_path, target):
+    small_tasks.conf.set(ROWS_PER_TASK, "5")
+    count = 80 * small_tasks.sparkContext.defaultParallelism
+    raw = samples.arrow_table("invoice_lines", [{}] * count)
+    pq.write_to_dataset(raw, tmp_path / "raw", max_rows_per_file=20, row_group_size=20)
+    store = Store(small_tasks, target)
+    load_rows(store, small_tasks.read.parquet(str(tmp_path / "raw")))
+    fact = store.read(FACT_SALES)
+    assert sorted(rows_of(fact, "sale_id", "row_id")) == [(n, n) for n in range(1, count + 1)]
+    assert max(size for _, size in fact.groupBy(F.input_file_name()).count().collect()) <= 40
+    assert small_tasks.conf.get("spark.sql.files.minPartitionNum", None) is None

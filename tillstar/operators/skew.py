@@ -1,7 +1,8 @@
 """Finding the keys that hold too many rows for one task."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ _DEFAULT_MIN_HOT_ROWS = 50_000
 ROWS_PER_TASK = "spark.tillstar.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 500_000
 
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
 # A group is cut into pieces of a quarter of a task's fair share. Keys are counted in hash cells
 # that are sixteen times finer still, so that an ordinary cell stays far below a piece.
 _PIECES_PER_TASK = 4
@@ -84,6 +87,27 @@ def needs_several_waves(spark: SparkSession, rows: int) -> bool:
     return task_count(spark, rows) > spark.sparkContext.defaultParallelism
 
 
+@contextmanager
+def bounded_scans(spark: SparkSession, rows: int) -> Iterator[None]:
+    """While the block runs, have the session's file scans split for :func:`task_count` tasks.
+
+    Spark sizes a scan's tasks by compressed bytes, which can be millions of rows. Splitting finer
+    bounds a task that holds all that it reads, without a shuffle. A row group is never split.
+    """
+    if not needs_several_waves(spark, rows):
+        yield
+        return
+    before = spark.conf.get(_MIN_SCAN_TASKS, None)
+    spark.conf.set(_MIN_SCAN_TASKS, max(task_count(spark, rows), int(before or 0)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_MIN_SCAN_TASKS)
+        else:
+            spark.conf.set(_MIN_SCAN_TASKS, before)
+
+
 def in_bounded_tasks(
     rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

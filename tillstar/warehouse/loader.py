@@ -15,6 +15,7 @@ from tillstar import conventions
 from tillstar.errors import IntegrityError, WarehouseNotReady
 from tillstar.operators import dense_ids
 from tillstar.operators.joins import lookup
+from tillstar.operators.skew import bounded_scans
 from tillstar.session import concurrently
 from tillstar.sources.tables import read_table
 from tillstar.storage.store import Store, Table
@@ -26,6 +27,10 @@ from tillstar.warehouse.schema import DIMENSIONS, FACT_SALES, REJECTED_ROWS
 from tillstar.warehouse.star import LAST_SALE_ID, UNFINISHED_LOAD, Star, fact_rows, read_star
 from tillstar.warehouse.validation import validate
 
+# A task sorts the fact rows that it writes. It takes so many times the usual number of rows, which
+# still fit its memory and make files of a useful size.
+_WRITE_SHARES = 4
+
 
 def take_census(raw: DataFrame, *measures: Column) -> DataFrame:
     """One scan that folds raw rows into stored blocks of neighbouring ids.
@@ -172,9 +177,9 @@ def _stage_rows(
         lambda: dimensions or _needed(_stage_dimensions(store, lines, batch, line_count)),
         lambda: store.append(REJECTED_ROWS, rejected_rows(unseen, source)),
     )
-    written = store.append(
-        FACT_SALES, fact_rows(lines, needed, id_index, store.state[LAST_SALE_ID])
-    )
+    fact = fact_rows(lines, needed, id_index, store.state[LAST_SALE_ID])
+    with bounded_scans(store.spark, line_count // _WRITE_SHARES):
+        written = store.append(FACT_SALES, fact)
     store.state[LAST_SALE_ID] += written.row_count
     return {**needed, FACT_SALES: written.rows}
 
