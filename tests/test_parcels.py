@@ -67,3 +67,9 @@ def test_fact_rows_stay_in_place_if_the_dimensions_fit_a_broadcast_when_compress
     assert sorted(rows_of(fact, "sale_id", "product_key", "customer_key")) == [
         (n + 1, n % 2000 + 1, n % 1500 + 1) for n in range(3000)
     ]
+
+
+def test_an_instant_survives_a_lookup_outside_utc(strained):
+    rows = strained.range(2).selectExpr("id", "timestamp_seconds(id) AS at")
+    found = lookup_unique(rows, [(strained.range(2).selectExpr("id", "-id AS rank"), ["id"])], "id")
+    assert sorted(rows_of(found.selectExpr("unix_seconds(at)", "rank"))) == [(0, 0), (1, -1)]

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.types import is_decimal, is_integer, is_string
+from pyarrow.types import is_decimal, is_integer, is_string, is_timestamp
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -176,7 +176,7 @@ def _join_in_tasks(rows: DataFrame, tables: Sequence[Keyed], tasks: int) -> Data
             parcels = sent.filter(pc.equal(sent["table"], number))
             table = _unpack(parcels, layout.names) if len(parcels) else layout.empty_table()
             result = _with_matches(result, table, on)
-        return result
+        return _in_utc(result)
 
     answers = reduce(DataFrame.union, (matches(n, *entry) for n, entry in enumerate(tables)))
     delivered = answers.repartitionById(tasks, _TASK).groupBy(_TASK)
@@ -188,6 +188,15 @@ def _joined_schema(rows: DataFrame, tables: Sequence[Keyed]) -> StructType:
     return StructType([*rows.schema, *added]).toNullable()
 
 
+def _in_utc(rows: pa.Table) -> pa.Table:
+    """Spark labels the instants that it sends with the session's zone, but wants UTC back."""
+    fields = (
+        f.with_type(pa.timestamp(f.type.unit, "UTC")) if is_timestamp(f.type) and f.type.tz else f
+        for f in rows.schema
+    )
+    return rows.cast(pa.schema(list(fields)))
+
+
 def _with_matches(rows: pa.Table, table: pa.Table, on: list[str]) -> pa.Table:
     found = table.drop_columns(on).take(_positions(rows, table, on))
     for name in found.column_names:
