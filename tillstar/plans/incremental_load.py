@@ -69,29 +69,41 @@ def load_both_channels(spark: SparkSession, data_dir: str, target: str) -> None:
 
 
 def marketplace_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Every stored marketplace row with its message and ``status``; fact rows with their values."""
+    """Every stored marketplace row with its message and ``status``; fact rows with their values.
+
+    Rows carry their own line number and revision, so the messages are joined to them only in a
+    warehouse that has stored some rows without those.
+    """
     store, star = open_warehouse(spark, warehouse), read_star(spark, warehouse)
     of_marketplace = F.col("source") == conventions.MARKETPLACE
-    loaded = star_lines({**star, FACT_SALES: star[FACT_SALES].where(of_marketplace)}).selectExpr(
-        "row_id AS event_id",
-        "'fact' AS status",
+    fact = star[FACT_SALES].where(of_marketplace).withColumn("status", F.lit("fact"))
+    header = ["invoice_no", "feed_line_no", "feed_revision", "row_id", "status"]
+    values = [
         "full_date",
         "stock_code",
         "customer_id",
         "country",
-        "ship_region AS region",
+        "ship_region",
         "quantity",
         "unit_price",
         "total_revenue",
         "is_return",
-    )
-    rejected = store.read(REJECTED_ROWS).where(of_marketplace)
-    stored = loaded.unionByName(
-        rejected.selectExpr("row_id AS event_id", "disposition AS status"), allowMissingColumns=True
+    ]
+    loaded = star_lines({**star, FACT_SALES: fact}, columns=[*header, *values])
+    rejected = (
+        store.read(REJECTED_ROWS, extras=True)
+        .where(of_marketplace)
+        .withColumnsRenamed({"invoiceno": "invoice_no", "disposition": "status"})
+        .select(header)
     )
     identity = [*CURRENT_LINES.key, "revision"]
+    names = dict(zip(header, [*identity, "event_id"]), ship_region="region")
+    stored = loaded.unionByName(rejected, allowMissingColumns=True).withColumnsRenamed(names)
+    headers = fact.select(header).union(rejected)
+    if headers.where("feed_line_no IS NULL OR feed_revision IS NULL").isEmpty():
+        return stored
     messages = store.read(CURRENT_LINES, only=[*identity, "event_id"])
-    return stored.join(messages, "event_id", "left").select(*identity, *stored.columns)
+    return stored.drop(*identity).join(messages, "event_id", "left").select(stored.columns)
 
 
 def refresh_customers(spark: SparkSession, target: str) -> DataFrame:

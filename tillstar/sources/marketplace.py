@@ -33,7 +33,10 @@ def current_messages(feed: DataFrame) -> DataFrame:
 
 
 def messages_to_raw(messages: DataFrame) -> DataFrame:
-    """Messages in the raw layout, plus category and region. The event id serves as row id."""
+    """Messages in the raw layout, plus category, region, line number and revision.
+
+    The event id serves as row id.
+    """
     return messages.selectExpr(
         "event_id AS row_id",
         "invoice_no AS invoiceno",
@@ -46,6 +49,8 @@ def messages_to_raw(messages: DataFrame) -> DataFrame:
         "country",
         "category",
         "ship_region",
+        "line_no AS feed_line_no",
+        "revision AS feed_revision",
     )
 
 

@@ -15,6 +15,7 @@
 ``line_count``     1, unless several lines were folded into the row
 ``digest``         tells the same raw row from another one under its id
 ``origin``         with ``origin_id``: null, unless the source was consolidated
+``feed_line_no``   with ``feed_revision``: null, unless the source is a change feed
 =================  ================================================================
 
 Every raw row is either a line or, with a reason, a rejected row.

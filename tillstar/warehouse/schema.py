@@ -60,8 +60,14 @@ DIM_CUSTOMER = Table(
     extras={"first_batch": "int"},
 )
 
-# Where a row came from, in a source that is consolidated from several tables; otherwise null.
-ORIGIN_COLUMNS = {"origin": "string", "origin_id": "bigint"}
+# Where a row came from: its table and id in a source that is consolidated from several tables, or
+# its invoice line and revision in a change feed. Those that do not apply are null.
+ORIGIN_COLUMNS = {
+    "origin": "string",
+    "origin_id": "bigint",
+    "feed_line_no": "int",
+    "feed_revision": "int",
+}
 
 FACT_SALES = Table(
     "fact_sales",
